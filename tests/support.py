@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterable, Sequence
 from datetime import UTC, date, datetime, timedelta
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tidecast.queries import sql
 from tidecast.schemas import INPUTS, ddl
 
 NAN, INF = math.nan, math.inf
@@ -74,7 +76,9 @@ def _comparable(rows: DataFrame | pa.Table) -> tuple[dict[str, str], list[tuple]
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     columns = {name: table[name] for name in sorted(table.column_names)}
     columns |= {
-        name: column.cast(pa.timestamp("us", "UTC")) for name, column in columns.items() if pa.types.is_timestamp(column.type)
+        name: column.cast(
+            pa.timestamp("us", "UTC")
+        ) for name, column in columns.items() if pa.types.is_timestamp(column.type)
     }
     kinds = {name: "list" if pa.types.is_list(column.type) else str(column.type) for name, column in columns.items()}
     return kinds, sorted(zip(*(column.to_pylist() for column in columns.values())), key=_order)
@@ -98,3 +102,15 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
         if path.exists():
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
     return connection
+
+
+def stated(data_dir: str, name: str) -> pd.DataFrame:
+    """The result of one of the library's DuckDB statements."""
+    return duckdb_over(data_dir).sql(sql.statement(name)).to_arrow_table().to_pandas()
+
+
+def snapshot(
+    name: str, stamp: str = "2025/03/01 09:00:00", series: int = 1, landed: datetime = EPOCH, **fields
+) -> tuple:
+    """A row of ``snapshot_files`` with a multi-line document."""
+    return series, name, landed, json.dumps({"timestamp": stamp, **fields}, indent=4)

@@ -27,6 +27,11 @@ def utc_date(instant: str) -> str:
     return f"date({_utc_wall_clock(instant)})"
 
 
+def utc_hour(instant: str) -> str:
+    """An instant's hour in UTC as ``yyyy-MM-dd HH``."""
+    return f"left(string({_utc_wall_clock(instant)}), 13)"
+
+
 def wall_clock(instant: str, zone: str = COLLECTOR_ZONE) -> str:
     return f"convert_timezone('UTC', {literal(zone)}, {_utc_wall_clock(instant)})"
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidecast.functions.numeric import finite, is_finite
 from tidecast.functions.sql import literal, quoted, require_columns
 from tidecast.models.settings import SEED, Bagging, Boosting
+from tidecast.operators.importance import IMPORTANCE_DECIMALS
 from tidecast.operators.scaling import fit_scaler
 from tidecast.operators.timeseries import to_long
 from tidecast.schemas import DATE, DAY_KEY
@@ -75,13 +76,20 @@ class Design:
         usable = rows.where(is_finite(quoted(label)))
         (n_rows, label_mean), statistics = concurrently(
             rows.sparkSession,
-            [usable.selectExpr("count(*)", f"avg({quoted(label)})").first, fit_scaler(to_long(usable, [], features)).collect],
+            [
+                usable.selectExpr("count(*)", f"avg({quoted(label)})").first,
+                fit_scaler(to_long(usable, [], features)).collect,
+            ],
         )
         if n_rows == 0:
             raise ValueError("there are no labelled rows to train on")
         stages = _scaling_stages({row.feature: (row.mean, row.deviation) for row in statistics}, features)
-        vectors = PipelineModel(stages).transform(usable).selectExpr(*DAY_KEY, f"double({quoted(label)}) AS label", _VECTOR)
-        laid_out = vectors.repartition(_partition_count(n_rows * len(features)), *DAY_KEY).sortWithinPartitions(*DAY_KEY)
+        vectors = PipelineModel(stages).transform(usable).selectExpr(
+            *DAY_KEY, f"double({quoted(label)}) AS label", _VECTOR
+        )
+        laid_out = vectors.repartition(
+            _partition_count(n_rows * len(features)), *DAY_KEY
+        ).sortWithinPartitions(*DAY_KEY)
         return cls(tuple(features), stages, materialize(laid_out.select(DATE, "label", _VECTOR)), n_rows, label_mean)
 
 
@@ -120,7 +128,8 @@ class Booster:
         are then shrunk. Here every tree counts by the error that it really removed.
         """
         spread = self.vectors.selectExpr("var_pop(label)").first()[0]
-        removed = np.maximum(-np.diff([spread, *self.model.evaluateEachIteration(self.vectors, "squared")]), 0)
+        errors = np.minimum.accumulate([spread, *self.model.evaluateEachIteration(self.vectors, "squared")])
+        removed = errors[:-1] - errors[1:]
         totals = removed @ np.array([tree.featureImportances.toArray() for tree in self.model.trees])
         return totals / totals.sum() if totals.any() else totals
 
@@ -136,12 +145,14 @@ def fit_members(design: Design, boosting: Boosting, bagging: Bagging = Bagging()
 
     # Spark adds the partition's number to a seed, so neighbouring seeds would share their random streams.
     seeds = np.random.default_rng(seed).integers(2**31 - 1, size=bagging.members).tolist()
-    return concurrently(design.vectors.sparkSession, [partial(fit_member, member_seed) for member_seed in seeds], workers=10)
+    return concurrently(
+        design.vectors.sparkSession, [partial(fit_member, member_seed) for member_seed in seeds], workers=10
+    )
 
 
 def mean_importances(design: Design, members: Sequence[Booster]) -> dict[str, float]:
     shares = concurrently(design.vectors.sparkSession, [member.importances for member in members])
-    return dict(zip(design.features, np.mean(shares, axis=0).tolist()))
+    return dict(zip(design.features, np.mean(shares, axis=0).round(IMPORTANCE_DECIMALS).tolist()))
 
 
 @dataclass(frozen=True)
@@ -178,4 +189,6 @@ class Forecaster:
         if not files.has("signature.json"):
             raise FileNotFoundError(f"there is no trained model in {folder}")
         fields = json.loads(files.read_text("signature.json"))["input_schema"]["fields"]
-        return cls(tuple(field["name"] for field in fields), PipelineModel.read().session(spark).load(f"{folder}/stages"))
+        return cls(
+            tuple(field["name"] for field in fields), PipelineModel.read().session(spark).load(f"{folder}/stages")
+        )

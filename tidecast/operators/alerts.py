@@ -72,8 +72,8 @@ def _trailing_means(samples: DataFrame, rules: DataFrame) -> DataFrame:
         "*", f"pmod(unix_micros(sampled_at), {width}) AS phase", "explode(array(0, 1)) AS slots_ahead"
     )
     slotted = copies.selectExpr("*", f"(unix_micros(sampled_at) - phase) div {width} + slots_ahead AS slot")
-    this_slot = over([*TRACK, "slot"], "phase, slots_ahead", THROUGH_THIS_ROW)
-    slot_before = over([*TRACK, "slot"], "phase DESC, slots_ahead", THROUGH_THIS_ROW)
+    this_slot = over(["slot", *TRACK], "phase, slots_ahead", THROUGH_THIS_ROW)
+    slot_before = over(["slot", *TRACK], "phase DESC, slots_ahead", THROUGH_THIS_ROW)
 
     def total(value: str) -> str:
         return f"sum(IF(slots_ahead = 0, {value}, 0)) {this_slot} + sum(IF(slots_ahead = 1, {value}, 0)) {slot_before}"
@@ -112,15 +112,15 @@ def episodes(spans: DataFrame) -> DataFrame:
 
     An episode is ``due_at`` to fire once it has lasted the rule's hold time; ``due_level`` is its level by then.
     """
-    tracks = with_time_blocks(spans).selectExpr(f"struct({', '.join(TRACK)}) AS track", f"* EXCEPT ({', '.join(TRACK)})")
-    due = f"stretch_start + {micros('for_s')}"
+    tracks = spans.selectExpr(f"struct({', '.join(TRACK)}, for_s) AS track", "since", "until", "level")
+    due = f"stretch_start + {micros('track.for_s')}"
     stretches = summarize(
-        label_stretches(tracks, ["track"], superseding=True),
-        ["track", "stretch_start", "for_s"],
+        label_stretches(with_time_blocks(tracks), ["track"], superseding=True),
+        ["track", "stretch_start"],
         {"stretch_end": "max_by(until, since)", "due_level": f"max_by(level, IF(since <= {due}, since, NULL))"},
     )
     return stretches.where("stretch_end > stretch_start").selectExpr(
-        "track.*",
+        *(f"track.{name}" for name in TRACK),
         "timestamp_micros(stretch_start) AS pending_at",
         f"timestamp_micros({due}) AS due_at",
         "timestamp_micros(stretch_end) AS holds_until",

@@ -84,9 +84,9 @@ def distribution(counts: DataFrame, keys: Sequence[str], bounded: bool) -> DataF
         return derive(counts, sums | running).where(_BOTH_SAMPLED)
 
     blocks = with_range_blocks(counts, keys, ["value"])
-    block_totals = summarize(blocks, [*keys, "block"], {name: f"sum({sql})" for name, sql in totals.items()})
+    block_totals = summarize(blocks, ["block", *keys], {name: f"sum({sql})" for name, sql in totals.items()})
     group_totals = derive(block_totals, {name: f"sum({name}) {over(keys)}" for name in totals}).where(_BOTH_SAMPLED)
-    return add_running(blocks, keys, ["value"], below, include_current=False).join(group_totals, [*keys, "block"])
+    return add_running(blocks, keys, ["value"], below, include_current=False).join(group_totals, ["block", *keys])
 
 
 def _class_counts(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -100,7 +100,9 @@ def kolmogorov_smirnov(samples: DataFrame, keys: Sequence[str], bounded: bool =
     """The greatest difference between the two distribution functions, and its exact two-sided p-value."""
     steps = distribution(value_counts(samples, keys), keys, bounded)
     tests = summarize(steps, [*keys, *SIZES], {"statistic": KS_STATISTIC, "gap": f"max({_GAP})"})
-    return tests.withColumn("p_value", ks_tail(*SIZES, "gap")).selectExpr("* EXCEPT (gap)", f"{_SIGNIFICANT} AS drifted")
+    return tests.withColumn("p_value", ks_tail(*SIZES, "gap")).selectExpr(
+        "* EXCEPT (gap)", f"{_SIGNIFICANT} AS drifted"
+    )
 
 
 def chi_square(samples: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -66,7 +66,9 @@ def best_trials(scores: DataFrame, runs: DataFrame) -> DataFrame:
     logged = runs.join(winners, "run_id").selectExpr(
         "run_id", SERIES, "best", "n_scored", "get(filter(trials, entry -> entry.trial = best.trial), 0) AS entry"
     )
-    return logged.selectExpr("run_id", SERIES, "best.trial", "best.score", "n_scored", "entry.model_family", "entry.params")
+    return logged.selectExpr(
+        "run_id", SERIES, "best.trial", "best.score", "n_scored", "entry.model_family", "entry.params"
+    )
 
 
 def current_runs(runs: DataFrame) -> DataFrame:

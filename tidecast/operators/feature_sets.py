@@ -45,7 +45,9 @@ def run_versions(runs: DataFrame) -> DataFrame:
     finished = runs.where("ended_at IS NOT NULL")
     saved = to_versions(top_features(finished).where("selected"), ["run_id"])
     dated = finished.selectExpr("run_id", SERIES, "started_at", f"{utc_date('started_at')} AS version_date")
-    return newest_rows(dated.join(saved, "run_id"), [SERIES, "version_date"], ["started_at", "run_id"]).drop("started_at")
+    return newest_rows(
+        dated.join(saved, "run_id"), [SERIES, "version_date"], ["started_at", "run_id"]
+    ).drop("started_at")
 
 
 def known_features(sets: DataFrame, available: Sequence[str] = FEATURES) -> DataFrame:
@@ -64,14 +66,14 @@ def project_vectors(
 ) -> DataFrame:
     """Each wide row as the ``keep`` columns, its series' chosen ``features`` and their ``feature_values``.
 
-    Values are picked by position, so features that a series does not use never become rows.
+    Values are picked by position, so features that a series does not use never become rows. A name that is not
+    ``available`` gets null.
     """
-    positions = chosen.where("size(features) > 0").selectExpr(
-        SERIES, "features", f"transform(features, name -> int(array_position(array({literal_list(available)}), name))) AS at"
-    )
+    places = f"transform(features, name -> int(array_position(array({literal_list(available)}), name)) - 1) AS places"
+    positions = chosen.where("size(features) > 0").selectExpr(SERIES, "features", places)
     packed = rows.selectExpr(*map(quoted, keep), f"array({column_list(available)}) AS every_value")
     return packed.join(positions, SERIES).selectExpr(
-        *map(quoted, keep), "features", "transform(at, place -> element_at(every_value, place)) AS feature_values"
+        *map(quoted, keep), "features", "transform(places, place -> get(every_value, place)) AS feature_values"
     )
 
 

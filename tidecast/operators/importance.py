@@ -13,6 +13,8 @@ from tidecast.schemas import SERIES
 SELECTED_FEATURES = 20
 MIN_IMPORTANCE = 0.001
 MONITORED_FEATURES = 5
+# Importances that agree to this many decimals tie.
+IMPORTANCE_DECIMALS = 12
 
 RUN_KEY = ("run_id", SERIES)
 
@@ -35,8 +37,8 @@ def rank_features(
     threshold: float = MIN_IMPORTANCE,
 ) -> DataFrame:
     """Rank one model's features per key, ties going by name, and mark those ``selected`` and ``monitored``."""
-    rank = f"row_number() {over(keys, 'round(importance, 12) DESC, feature')} AS importance_rank"
-    return importances.selectExpr("*", rank).selectExpr(
+    ranking = over(keys, f"round(importance, {IMPORTANCE_DECIMALS}) DESC, feature")
+    return importances.selectExpr("*", f"row_number() {ranking} AS importance_rank").selectExpr(
         "*",
         f"importance_rank <= {top_k} AND importance >= {literal(threshold)} AS selected",
         f"importance_rank <= {MONITORED_FEATURES} AS monitored",

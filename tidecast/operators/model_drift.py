@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tidecast.functions.numeric import is_finite, significant_digits
 from tidecast.functions.periods import SplitCalendar
 from tidecast.functions.sql import derive, literal, over
-from tidecast.operators import drift
+from tidecast.operators import drift, feature_sets
 from tidecast.operators.features import FEATURES, LABEL
 from tidecast.operators.timeseries import to_long
 from tidecast.schemas import DATE, SERIES
@@ -20,25 +20,41 @@ COMPARED_DIGITS = 10
 MIN_TEST_R2 = 0.5
 
 
-def monthly_samples(training: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The finite values of each series' last training months and of its test months."""
+def monthly_samples(months: DataFrame, columns: Sequence[str], chosen: DataFrame | None = None) -> DataFrame:
+    """The finite values of each series' last training months and of its test months.
+
+    With ``chosen``, a series contributes only those of the ``columns`` that are among its own ``features``.
+    """
     from_end = f"row_number() {over([SERIES, 'split_name'], f'{DATE} DESC')} AS from_end"
     baseline = f"split_name = 'train' AND from_end <= {BASELINE_MONTHS}"
-    months = drift.two_samples(training.selectExpr("*", from_end), baseline, "split_name = 'test'")
-    values = to_long(months, [SERIES, "is_current"], columns).where(is_finite("value"))
-    return derive(values, {"value": significant_digits("value", COMPARED_DIGITS)})
+    compared = drift.two_samples(months.selectExpr("*", from_end), baseline, "split_name = 'test'")
+    keep = [SERIES, "is_current"]
+    if chosen is None:
+        values = to_long(compared, keep, columns)
+    else:
+        values = feature_sets.unpack_vectors(feature_sets.project_vectors(compared, chosen, keep, columns), keep)
+    return derive(values.where(is_finite("value")), {"value": significant_digits("value", COMPARED_DIGITS)})
 
 
-def series_drift(training: DataFrame, calendar: SplitCalendar, columns: Sequence[str] = (*FEATURES, LABEL)) -> DataFrame:
+def series_drift(
+    months: DataFrame, calendar: SplitCalendar, columns: Sequence[str] = (
+        *FEATURES,
+        LABEL,
+    ), chosen: DataFrame | None = None
+) -> DataFrame:
     """One drift test per series and column."""
     largest = (BASELINE_MONTHS, calendar.test.months)
-    return drift.suitable_test(monthly_samples(training, columns), [SERIES, "feature"], largest)
+    return drift.suitable_test(monthly_samples(months, columns, chosen), [SERIES, "feature"], largest)
 
 
-def model_columns(column_drift: DataFrame, sets: DataFrame, label: str = LABEL) -> DataFrame:
-    """The drift rows of the label and of the features in each series' own set."""
-    joined = column_drift.join(sets.select(SERIES, "x_cols"), SERIES)
-    return joined.where(f"feature = {literal(label)} OR array_contains(x_cols, feature)").drop("x_cols")
+def model_input_drift(
+    months: DataFrame, calendar: SplitCalendar, sets: DataFrame, available: Sequence[str] = FEATURES, label: str = LABEL
+) -> DataFrame:
+    """One drift test for the label and for each feature in a series' own set."""
+    chosen = derive(
+        feature_sets.known_features(sets, available), {"features": f"array_append(features, {literal(label)})"}
+    )
+    return series_drift(months, calendar, [*available, label], chosen)
 
 
 def monitored_drift(column_drift: DataFrame, ranked: DataFrame, keys: Sequence[str] = (SERIES,)) -> DataFrame:

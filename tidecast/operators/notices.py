@@ -58,7 +58,9 @@ def due_notices(fired: DataFrame, cut_off: datetime, policy: NoticePolicy = Noti
     def next_look(time: str) -> str:
         return f"greatest(0, ({time} - {first_look} + {interval} - 1) div {interval})"
 
-    spans = fired.selectExpr(*TRACK, "unix_micros(fired_at) AS since", f"coalesce(unix_micros(resolved_at), {end} + 1) AS until")
+    spans = fired.selectExpr(
+        *TRACK, "unix_micros(fired_at) AS since", f"coalesce(unix_micros(resolved_at), {end} + 1) AS until"
+    )
     moves = label_stretches(with_time_blocks(spans), _GROUP).selectExpr(
         *_INCIDENT, "feature_name", f"stack(2, {next_look('since')}, 1, {next_look('until')}, -1) AS (look, move)"
     )
@@ -71,12 +73,18 @@ def due_notices(fired: DataFrame, cut_off: datetime, policy: NoticePolicy = Noti
         f"coalesce(lead(look) {over(_INCIDENT, 'look')} - 1, ({end} - {first_look}) div {interval}) AS quiet_until",
     )
     looks_per_repeat = math.ceil(policy.repeat_s / policy.interval_s)
-    due = changes.selectExpr("*", f"explode(sequence(look, IF(n_firing = 0, look, quiet_until), {looks_per_repeat})) AS due")
+    due = changes.selectExpr(
+        "*", f"explode(sequence(look, IF(n_firing = 0, look, quiet_until), {looks_per_repeat})) AS due"
+    )
     return due.selectExpr(
         *_GROUP,
         "timestamp_micros(stretch_start) AS incident_start",
         f"timestamp_micros({first_look} + due * {interval}) AS notice_at",
-        "CASE WHEN due > look THEN 'repeat' WHEN due = 0 THEN 'first' WHEN n_firing = 0 THEN 'resolved' ELSE 'changed' END AS kind",
+        """CASE
+            WHEN due > look THEN 'repeat'
+            WHEN due = 0 THEN 'first'
+            WHEN n_firing = 0 THEN 'resolved'
+            ELSE 'changed' END AS kind""",
         "n_firing",
     )
 
@@ -85,4 +93,6 @@ def with_wording(notices: DataFrame, rules: DataFrame) -> DataFrame:
     """Add each notice's ``severity``, ``title`` and ``message``."""
     state = f"IF(n_firing = 0, concat('no longer ', {_LIMIT}), concat({_LIMIT}, ' in ', n_firing, ' alert(s)'))"
     message = f"concat('[', kind, '] ', alert_name, ' on series ', {SERIES}, ': ', metric, ' is ', {state}, '.')"
-    return notices.join(rules, "alert_name").selectExpr(*notices.columns, "severity", "headline AS title", f"{message} AS message")
+    return notices.join(rules, "alert_name").selectExpr(
+        *notices.columns, "severity", "headline AS title", f"{message} AS message"
+    )

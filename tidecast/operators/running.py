@@ -37,12 +37,14 @@ def add_running(
     ``aggregates`` maps a column name to a function (``sum``, ``max`` or ``last``, which all skip nulls) and the
     SQL it applies to. What the earlier blocks amount to enters each block as one extra first row.
     """
-    block = [*keys, "block"]
+    block = ["block", *keys]
     ordering = column_list(order)
     functions = {f"{name}_input": function for name, (function, _) in aggregates.items()}
     own = derive(rows, {f"{name}_input": sql for name, (_, sql) in aggregates.items()} | {"is_own": "true"})
 
-    totals = summarize(own, block, {name: _over_block(call, quoted(name), ordering) for name, call in functions.items()})
+    totals = summarize(
+        own, block, {name: _over_block(call, quoted(name), ordering) for name, call in functions.items()}
+    )
     earlier_blocks = over(keys, "block", BEFORE_THIS_ROW)
     carried = {name: f"{_over_rows(call, quoted(name))} {earlier_blocks}" for name, call in functions.items()}
     seeded = own.unionByName(derive(totals, carried | {"is_own": "false"}), allowMissingColumns=True)
@@ -59,7 +61,7 @@ def label_stretches(spans: DataFrame, keys: Sequence[str], superseding: bool = F
     ``superseding``, a span also ends all earlier ones, as a new sample replaces the one before it.
     Keys must not be null; wrap nullable ones in a struct.
     """
-    block = [*keys, "block"]
+    block = ["block", *keys]
     reach = "last" if superseding else "max"
     reached = f"{_over_rows(reach, 'until')} {over(block, 'since', BEFORE_THIS_ROW)}"
     opening = spans.selectExpr("*", f"IF({reached} >= since, NULL, since) AS opening")
@@ -67,7 +69,9 @@ def label_stretches(spans: DataFrame, keys: Sequence[str], superseding: bool = F
 
     summary = {"first": "min(since)", "last_start": "max(local_start)", "reach": _over_block(reach, "until", "since")}
     earlier_blocks = over(keys, "block", BEFORE_THIS_ROW)
-    blocks = summarize(local, block, summary).selectExpr("*", f"{_over_rows(reach, 'reach')} {earlier_blocks} AS incoming")
+    blocks = summarize(local, block, summary).selectExpr(
+        "*", f"{_over_rows(reach, 'reach')} {earlier_blocks} AS incoming"
+    )
     if superseding:
         blocks = derive(blocks, {"incoming": "IF(incoming > first, first, incoming)"})
     open_stretch = f"max(IF(incoming >= last_start, NULL, last_start)) {earlier_blocks}"

@@ -58,13 +58,17 @@ def drift_distances(samples: DataFrame) -> DataFrame:
     }
     summary = materialize(summarize(values, ["feature", "is_current"], statistics))
 
-    quantiles = drift.value_counts(summary.selectExpr("feature", "is_current", "explode(quantiles) AS value"), ["feature"])
+    quantiles = drift.value_counts(
+        summary.selectExpr("feature", "is_current", "explode(quantiles) AS value"), ["feature"]
+    )
     steps = drift.distribution(quantiles, ["feature"], bounded=True)
     ks = summarize(steps, ["feature"], {"ks_statistic": drift.KS_STATISTIC})
 
     # One row per feature, and features are the columns of a table, so the broadcast does not grow with the rows.
     baseline = F.broadcast(summary.where("NOT is_current").select("feature", "center", "scale"))
-    placed = values.join(baseline, "feature").selectExpr("*", f"floor(asinh((value - center) / scale) / {CELL_WIDTH}) AS cell")
+    placed = values.join(baseline, "feature").selectExpr(
+        "*", f"floor(asinh((value - center) / scale) / {CELL_WIDTH}) AS cell"
+    )
     cells = summarize(placed, ["feature", "scale", "cell"], drift.COUNTS | {"value": "min(value) / 2 + max(value) / 2"})
     areas = summarize(
         drift.distribution(cells, ["feature"], bounded=True),

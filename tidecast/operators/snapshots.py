@@ -21,15 +21,19 @@ from tidecast.operators.running import add_running
 from tidecast.operators.timeseries import newest_rows
 from tidecast.schemas import DATE, DAY_KEY, FILE_KEY, MARKET_MEASURES, SERIES, SNAPSHOT_MEASURES
 
-# Numbers are declared as text because feeds write them with and without quotes.
-DOCUMENT_SHAPE = """struct<
-    timestamp: string,
-    spot_price: string,
-    funding_rate: struct<fundingRate: string>,
-    open_interest: string,
-    leverage_ratio: string,
-    fear_greed_index: struct<value: string, value_classification: string>,
-    usdt_supply: struct<symbol: string, circulating_supply: string, market_cap: string>>"""
+# The fields of a document, each with the columns that come from it. Numbers are declared as text because feeds
+# write them with and without quotes.
+_DOCUMENT_FIELDS = {
+    "spot_price: string": {"spot_price"},
+    "funding_rate: struct<fundingRate: string>": {"funding_rate"},
+    "open_interest: string": {"open_interest"},
+    "leverage_ratio: string": {"leverage_ratio"},
+    "fear_greed_index: struct<value: string, value_classification: string>": {"fear_greed_value", "fear_greed_cls"},
+    "usdt_supply: struct<symbol: string, circulating_supply: string, market_cap: string>": {
+        "usdt_supply",
+        "usdt_market_cap",
+    },
+}
 
 # A top-level zero is how a failed feed shows up. Nested zeros are real readings.
 ZERO_IS_MISSING = ("spot_price", "open_interest", "leverage_ratio")
@@ -60,8 +64,14 @@ _NUMBERED_NAME = r"(?s)\A[0-9]{8}_.*_[0-9]{1,18}\.json\z"
 _FILE_ORDER = ("file_day", "seq", "file_name")
 
 
+def document_shape(columns: Sequence[str] = READING_COLUMNS) -> str:
+    """The declared type of a document, with just the fields that ``columns`` need. The parser skips the rest."""
+    needed = [field for field, sourced in _DOCUMENT_FIELDS.items() if not sourced.isdisjoint(columns)]
+    return f"struct<{', '.join(['timestamp: string', *needed])}>"
+
+
 def document_fields(document: str) -> dict[str, str]:
-    """SQL for the typed fields of a ``DOCUMENT_SHAPE`` value. An unusable field is null."""
+    """SQL for the typed fields of a parsed document. An unusable field is null."""
     return {
         "local_time": f"{document}.timestamp",
         "spot_price": parse_decimal(f"{document}.spot_price"),
@@ -76,13 +86,13 @@ def document_fields(document: str) -> dict[str, str]:
     }
 
 
-def decode(files: DataFrame) -> DataFrame:
+def decode(files: DataFrame, columns: Sequence[str] = READING_COLUMNS) -> DataFrame:
     """Every listed file with its readings or, if it is unusable, a ``reason`` and its original ``payload``."""
     # The generator stops Catalyst from copying the parse into every filter that follows.
-    parsed = files.selectExpr("*", f"explode(array({parse_enclosed('payload', DOCUMENT_SHAPE)})) AS parsed")
+    parsed = files.selectExpr("*", f"explode(array({parse_enclosed('payload', document_shape(columns))})) AS parsed")
     documents = parsed.selectExpr("*", f"{complete_value('parsed')} AS document")
     dated = documents.selectExpr("*", f"{stamp_date('document.timestamp')} AS {DATE}")
-    fields = document_fields("document") | {DATE: DATE}
+    fields = document_fields("document")
     decoded = dated.selectExpr(
         *FILE_KEY,
         "landed_at",
@@ -93,9 +103,10 @@ def decode(files: DataFrame) -> DataFrame:
             WHEN document.timestamp IS NULL THEN 'no_timestamp'
             ELSE 'bad_timestamp' END AS reason""",
         f"IF({DATE} IS NULL, payload, NULL) AS payload",
-        *(f"{fields[name]} AS {name}" for name in READING_COLUMNS),
+        DATE,
+        *(f"{fields[name]} AS {name}" for name in columns if name != DATE),
     )
-    return derive(decoded, {name: f"IF({name} = 0, NULL, {name})" for name in ZERO_IS_MISSING})
+    return derive(decoded, {name: f"IF({name} = 0, NULL, {name})" for name in ZERO_IS_MISSING if name in columns})
 
 
 def accepted(decoded: DataFrame, columns: Sequence[str] = ("landed_at", *READING_COLUMNS)) -> DataFrame:
@@ -107,8 +118,8 @@ def rejected(decoded: DataFrame) -> DataFrame:
 
 
 def flatten(files: DataFrame, columns: Sequence[str] = READING_COLUMNS) -> DataFrame:
-    """One row per distinct readable file. Only the ``columns`` asked for are converted and shuffled."""
-    return accepted(decode(files), columns).distinct()
+    """One row per distinct readable file. Only the ``columns`` asked for are parsed and shuffled."""
+    return accepted(decode(files, columns), columns).distinct()
 
 
 def closed_files(files: DataFrame, as_of: date) -> DataFrame:
@@ -126,7 +137,7 @@ def daily_means(readings: DataFrame, counts: Mapping[str, str] | None = None) ->
 
 def newest_readings(files: DataFrame, columns: Sequence[str] = READING_COLUMNS) -> DataFrame:
     """Each series' newest readable file, by the day and then the number in its name. Works on a stream too."""
-    readings = accepted(decode(files.where(f"file_name RLIKE r'{_NUMBERED_NAME}'")), columns)
+    readings = accepted(decode(files.where(f"file_name RLIKE r'{_NUMBERED_NAME}'"), columns), columns)
     numbered = readings.selectExpr(
         *FILE_KEY,
         "left(file_name, 8) AS file_day",

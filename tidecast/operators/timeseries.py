@@ -47,7 +47,9 @@ def forward_fill(
     return derive(rows, {name: f"last({quoted(name)}, true) {window}" for name in columns})
 
 
-def add_changes(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = (SERIES,), time: str = DATE) -> DataFrame:
+def add_changes(
+    rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = (SERIES,), time: str = DATE
+) -> DataFrame:
     """Add ``<column>_change``, the percent change since the last known value. A gap counts as no change."""
     window = over(keys, quoted(time), BEFORE_THIS_ROW)
     previous = {name: quoted(f"previous_{name}") for name in columns}

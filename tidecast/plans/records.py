@@ -50,7 +50,9 @@ class Run:
         """Make each output this run's only rows in its table."""
         spark = self.warehouse.spark
         this_run = local_rows(spark, {"run_id": "bigint"}, [(self.run_id,)])
-        writes = [partial(self.warehouse[spec].replace_groups, this_run, self.stamp(rows)) for spec, rows in outputs.items()]
+        writes = [
+            partial(self.warehouse[spec].replace_groups, this_run, self.stamp(rows)) for spec, rows in outputs.items()
+        ]
         concurrently(spark, writes)
 
     def read(self, spec: TableSpec) -> DataFrame:
@@ -96,9 +98,9 @@ def save_feature_sets(warehouse: Warehouse, selected: DataFrame, target: str, as
     warehouse[catalog.FEATURE_SETS].upsert(derive(versions, {"version_date": literal(as_of), "run_id": "bigint(NULL)"}))
 
 
-def current_feature_sets(inputs: Inputs, warehouse: Warehouse, as_of: date) -> DataFrame:
+def current_feature_sets(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     """Each series' newest feature set, among the saved files and the versions that selection has stored."""
-    versions = warehouse[catalog.FEATURE_SETS].read().where(f"version_date <= {literal(as_of)}")
+    versions = warehouse[catalog.FEATURE_SETS].read()
     if inputs.has("feature_sets"):
         files = feature_sets.dated_versions(inputs.read("feature_sets"))
         unreplaced = join_on(files, versions, catalog.FEATURE_SETS.keys, "anti")

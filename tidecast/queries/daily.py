@@ -72,7 +72,7 @@ def keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_metrics_refresh(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The market table after loading the snapshot files of all finished days."""
     inputs, warehouse = _with_history(spark, data_dir, catalog.MARKET)
-    return refresh.refresh_market(warehouse, inputs.read("snapshot_files"), as_of).after
+    return refresh.refresh_market(warehouse, inputs.snapshot_files(), as_of).after
 
 
 def price_history_refresh(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -95,7 +95,8 @@ def data_refresh(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Dat
 def month_range_scan(spark: SparkSession, data_dir: str, first: str = "2024-10", last: str = "2025-01") -> DataFrame:
     """Store the price history by month, and read back only the months from ``first`` through ``last``."""
     _, warehouse = _with_history(spark, data_dir, catalog.PRICES)
-    return warehouse[catalog.PRICES].read_between(first, last).drop("premium_rate")
+    prices = warehouse[catalog.PRICES]
+    return prices.read(prices.partitions(first, last)).drop("premium_rate")
 
 
 def sql_source(spark: SparkSession, data_dir: str, days: DateRange = CALENDAR.test) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tidecast.functions.market import sentiment_class
-from tidecast.functions.sql import literal
+from tidecast.functions.sql import literal, summarize
 from tidecast.operators import drift, evaluation, features, importance, model_drift, run_records, sketches, snapshots
 from tidecast.operators.timeseries import sanitize, to_long
 from tidecast.plans import records
@@ -15,6 +15,7 @@ from tidecast.queries.defaults import CALENDAR, DRIFT_BASELINE, INTRADAY_SPLIT
 from tidecast.queries.monthly import daily_inputs, newest_sets, training_table
 from tidecast.queries.runs import regression_metrics
 from tidecast.schemas import DATE, MARKET_MEASURES, PRICE_MEASURES, SERIES, SNAPSHOT_MEASURES
+from tidecast.session import materialize
 from tidecast.sources import catalog
 from tidecast.sources.inputs import Inputs
 from tidecast.sources.table import Warehouse
@@ -29,7 +30,7 @@ def _market_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _readings(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
-    return snapshots.flatten(Inputs(spark, data_dir).read("snapshot_files"), [DATE, *columns])
+    return snapshots.flatten(Inputs(spark, data_dir).snapshot_files(), [DATE, *columns])
 
 
 def _intraday_samples(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
@@ -84,26 +85,27 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.column_profile(_readings(spark, data_dir, SNAPSHOT_MEASURES), [DATE], SNAPSHOT_MEASURES)
 
 
-def _series_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model_drift.series_drift(training_table(spark, data_dir), CALENDAR)
-
-
 def drift_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series and monthly column, a test of the last six training months against the test months."""
-    return _series_drift(spark, data_dir).drop("drift_score")
+    return model_drift.series_drift(training_table(spark, data_dir), CALENDAR).drop("drift_score")
 
 
 def dataset_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series, whether at least half of the columns of its model have drifted."""
     sets = newest_sets(Inputs(spark, data_dir).read("feature_sets"))
-    return drift.dataset_verdict(model_drift.model_columns(_series_drift(spark, data_dir), sets), [SERIES])
+    return drift.dataset_verdict(
+        model_drift.model_input_drift(training_table(spark, data_dir), CALENDAR, sets), [SERIES]
+    )
 
 
 def top_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drift scores of the five most important features of each series' current model."""
     runs = Inputs(spark, data_dir).read("training_runs")
-    ranked = importance.top_features(runs.join(evaluation.current_runs(runs), "run_id", "semi"))
-    monitored = model_drift.monitored_drift(_series_drift(spark, data_dir), ranked)
+    current = runs.join(evaluation.current_runs(runs), "run_id", "semi")
+    top = materialize(importance.top_features(current).where("monitored"))
+    chosen = summarize(top, [SERIES], {"features": "collect_list(feature)"})
+    column_drift = model_drift.series_drift(training_table(spark, data_dir), CALENDAR, chosen=chosen)
+    monitored = model_drift.monitored_drift(column_drift, top)
     return monitored.select(SERIES, "feature", "run_id", "importance_rank", "drift_score", "statistic")
 
 

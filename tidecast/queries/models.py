@@ -183,7 +183,7 @@ def per_series_selection(spark: SparkSession, data_dir: str, settings: Selection
 
 def _training_inputs(spark: SparkSession, data_dir: str, settings: Training) -> tuple[Warehouse, DataFrame, DataFrame]:
     warehouse = Warehouse.scratch(spark)
-    sets = current_feature_sets(Inputs(spark, data_dir), warehouse, settings.as_of)
+    sets = current_feature_sets(Inputs(spark, data_dir), warehouse)
     return warehouse, settings.months(*daily_inputs(spark, data_dir)), sets
 
 
@@ -192,7 +192,9 @@ def train_and_forecast(spark: SparkSession, data_dir: str, settings: Training =
     return training.train_for_all(*_training_inputs(spark, data_dir, settings), settings)
 
 
-def per_series_training(spark: SparkSession, data_dir: str, settings: Training = defaults.QUICK_SERIES_TRAINING) -> DataFrame:
+def per_series_training(
+    spark: SparkSession, data_dir: str, settings: Training = defaults.QUICK_SERIES_TRAINING
+) -> DataFrame:
     """Tune, bag and publish a model for every series, and return its train, test and next-month predictions."""
     return series_training.train_each(*_training_inputs(spark, data_dir, settings), settings)
 

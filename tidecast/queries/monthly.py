@@ -88,7 +88,9 @@ def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.label_correlation(values, LABEL, [SERIES])
 
 
-def correlation_select(spark: SparkSession, data_dir: str, threshold: float = correlation.CORRELATION_THRESHOLD) -> DataFrame:
+def correlation_select(
+    spark: SparkSession, data_dir: str, threshold: float = correlation.CORRELATION_THRESHOLD
+) -> DataFrame:
     """The columns, the label among them, that correlate with the label over all series together."""
     values = timeseries.to_long(training_table(spark, data_dir), [LABEL], [*FEATURES, LABEL])
     return correlation.correlated(correlation.label_correlation(values, LABEL), threshold)

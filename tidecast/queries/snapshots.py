@@ -20,12 +20,16 @@ from tidecast.sources.table import Warehouse
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).read("snapshot_files")
+    return Inputs(spark, data_dir).snapshot_files()
+
+
+def _listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Inputs(spark, data_dir).read("snapshot_files").drop("payload")
 
 
 def _collected(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = Warehouse.scratch(spark)
-    collect.collect_snapshots(warehouse, Inputs(spark, data_dir).read("api_responses"), _files(spark, data_dir))
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    collect.collect_snapshots(warehouse, inputs.api_responses(), inputs.read("snapshot_files"))
     return warehouse
 
 
@@ -37,7 +41,7 @@ def local_time_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_assemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed snapshot per poll, from the last successful response of each of its six feeds."""
-    return polls.assemble(polls.poll_answers(Inputs(spark, data_dir).read("api_responses")))
+    return polls.assemble(polls.poll_answers(Inputs(spark, data_dir).api_responses()))
 
 
 def snapshot_collect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,25 +62,25 @@ def snapshot_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the unusable snapshot files with their text, and list them with the reason."""
     quarantine = Warehouse.scratch(spark)[catalog.SNAPSHOT_QUARANTINE]
-    quarantine.insert_new(snapshots.rejected(snapshots.decode(_files(spark, data_dir))).distinct())
+    quarantine.insert_new(snapshots.rejected(snapshots.decode(_files(spark, data_dir), columns=())).distinct())
     return quarantine.read().selectExpr(*FILE_KEY, "landed_at", "reason", "length(payload) AS payload_chars")
 
 
 def closed_day_scan(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The distinct snapshot files that belong to a finished day."""
-    return snapshots.closed_files(_files(spark, data_dir), as_of).drop("payload").distinct()
+    return snapshots.closed_files(_listing(spark, data_dir), as_of).distinct()
 
 
 def consume_once(
     spark: SparkSession, data_dir: str, run_dates: Sequence[date] = (date(2025, 3, 4), date(2025, 3, 12), AS_OF)
 ) -> DataFrame:
     """Which of several runs, each at the collector's midnight, hands each closed file on to the inbox."""
-    warehouse, listing = Warehouse.scratch(spark), _files(spark, data_dir).drop("payload")
+    warehouse, listing = Warehouse.scratch(spark), _listing(spark, data_dir)
     for run_date in run_dates:
         visible = listing.where(f"landed_at <= {literal(clock.midnight(run_date, clock.COLLECTOR_ZONE))}")
-        fresh = snapshot_load.unconsumed_files(warehouse, visible, run_date)
-        with snapshot_load.consuming(warehouse, fresh, run_date) as taken:
-            warehouse[catalog.SNAPSHOT_INBOX].insert_new(taken)
+        with snapshot_load.consuming(warehouse, snapshots.closed_files(visible, run_date), run_date) as taken:
+            delivery = taken.selectExpr("*", f"{literal(run_date)} AS run_date")
+            warehouse[catalog.SNAPSHOT_INBOX].insert_new(delivery, [run_date.isoformat()])
     return warehouse[catalog.CONSUMED_FILES].read()
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -64,6 +64,19 @@ def concurrently(spark: SparkSession, calls: Iterable[Callable[[], Result]], wor
         return [future.result() for future in futures]
 
 
-def task_slots(spark: SparkSession) -> int:
-    """How many tasks keep the cluster busy with work that is heavy on CPU but light on bytes."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def task_count(spark: SparkSession) -> int:
+    """How many tasks keep the cluster busy with uneven work that is heavy on CPU but light on bytes.
+
+    It differs from the shuffle default on purpose: Spark drops a repartition that repeats the one before it, and
+    then merges the small partitions into one.
+    """
+    return 2 * max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def spread(scan: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hash a scan over all cores if it has far fewer splits, so that costly parsing leaves none of them idle.
+
+    Well-compressed documents make few splits. A large input has plenty and is returned as it is, unshuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, *keys) if 2 * scan.rdd.getNumPartitions() < cores else scan

@@ -5,12 +5,11 @@ In the tables of selections and runs, a null ``series_id`` stands for all series
 
 from __future__ import annotations
 
-from tidecast.functions.clock import month_label, utc_date
+from tidecast.functions.clock import month_label, utc_date, utc_hour
 from tidecast.functions.market import premium_rate, sentiment_class
 from tidecast.models.per_series import MODEL_TYPE
-from tidecast.operators.alerts import TRACK
 from tidecast.operators.bars import BAR_TYPE
-from tidecast.operators.polls import ANSWER_TYPES
+from tidecast.operators.polls import ANSWER_TYPES, DOCUMENT_TYPE
 from tidecast.schemas import (
     DATE,
     DAY_KEY,
@@ -21,43 +20,53 @@ from tidecast.schemas import (
     POLL_KEY,
     SERIES,
     SERIES_DAY,
-    SNAPSHOT_MEASURES,
     Schema,
     doubles,
 )
 from tidecast.sources.table import TableSpec
 
 RUNS_PER_PARTITION = 10_000
-
-_BY_MONTH = month_label(DATE)
-_BY_RUN = f"run_id div {RUNS_PER_PARTITION}"
+OPEN_ALERTS = "open"
 
 _FILE: Schema = {SERIES: "bigint", "file_name": "string"}
 _POLL: Schema = {SERIES: "bigint", "polled_at": "timestamp"}
 _RUN: Schema = {"run_id": "bigint", SERIES: "bigint"}
-_TRACK: Schema = {"alert_name": "string", SERIES: "bigint", "feature_name": "string"}
 _GAUGE: Schema = {SERIES: "bigint", "metric": "string", "feature_name": "string"}
+_MARKET_READINGS: Schema = {
+    **doubles(["spot_price", "funding_rate", "open_interest", "leverage_ratio"]),
+    "fear_greed_value": "int",
+    "fear_greed_cls": "string",
+}
+_SUPPLY_READINGS = doubles(["usdt_supply", "usdt_market_cap"])
+
+
+def _utc_month(instant: str) -> str:
+    return month_label(utc_date(instant))
+
+
+def _daily_table(name: str, columns: Schema, **options) -> TableSpec:
+    return TableSpec(name, SERIES_DAY | columns, DAY_KEY, month_label(DATE), fine_partition=DATE, **options)
+
+
+def _keyed_table(name: str, keys: Schema, values: Schema, *partitioning: str) -> TableSpec:
+    return TableSpec(name, keys | values, tuple(keys), *partitioning)
 
 
 def _run_table(name: str, keys: Schema, values: Schema) -> TableSpec:
-    return TableSpec(name, _RUN | keys | values, (*_RUN, *keys), _BY_RUN)
+    return _keyed_table(name, _RUN | keys, values, f"run_id div {RUNS_PER_PARTITION}")
 
 
 # The three daily tables.
 
-PRICES = TableSpec(
+PRICES = _daily_table(
     "price_history",
     INPUTS["price_history"] | {"premium_rate": "double"},
-    DAY_KEY,
-    _BY_MONTH,
     derived={"premium_rate": premium_rate()},
     finite_only=True,
 )
-MARKET = TableSpec(
+MARKET = _daily_table(
     "market_metrics",
     INPUTS["market_metrics"] | {"fear_greed_cls": "string"},
-    DAY_KEY,
-    _BY_MONTH,
     derived={"fear_greed_cls": sentiment_class()},
     finite_only=True,
 )
@@ -67,83 +76,61 @@ MACRO = TableSpec("macro_metrics", INPUTS["macro_metrics"], (DATE,), finite_only
 
 COLLECTED_SNAPSHOTS = TableSpec(
     "collected_snapshots",
-    _POLL
-    | {
-        "file_day": "string",
-        "seq": "bigint",
-        "snapshot": """struct<
-            timestamp: string,
-            spot_price: double,
-            funding_rate: variant,
-            open_interest: double,
-            leverage_ratio: double,
-            fear_greed_index: variant,
-            usdt_supply: struct<symbol: string, circulating_supply: double, market_cap: double>>""",
-    },
+    _POLL | {"file_day": "string", "seq": "bigint", "snapshot": DOCUMENT_TYPE},
     POLL_KEY,
     "file_day",
     file_format="json",
 )
-READINGS = TableSpec(
+POLL_ANSWERS = _keyed_table("poll_answers", _POLL, ANSWER_TYPES, utc_date("polled_at"), utc_hour("polled_at"))
+POLL_SNAPSHOTS = _keyed_table(
+    "poll_snapshots",
+    _POLL,
+    {"local_time": "string", **_MARKET_READINGS, "usdt_symbol": "string", **_SUPPLY_READINGS},
+    utc_date("polled_at"),
+    utc_hour("polled_at"),
+)
+CONSUMED_FILES = TableSpec("consumed_files", _FILE | {"run_date": "date"}, FILE_KEY, "run_date")
+SNAPSHOT_INBOX = _keyed_table("snapshot_inbox", _FILE, {"landed_at": "timestamp", "run_date": "date"}, "run_date")
+READINGS = _keyed_table(
     "snapshot_readings",
-    _FILE
-    | {"landed_at": "timestamp", "local_time": "string", DATE: "date"}
-    | doubles(SNAPSHOT_MEASURES)
-    | {"fear_greed_value": "int", "fear_greed_cls": "string"},
-    FILE_KEY,
+    _FILE,
+    {"landed_at": "timestamp", "local_time": "string", DATE: "date", **_MARKET_READINGS, **_SUPPLY_READINGS},
     DATE,
 )
-SNAPSHOT_MEANS = TableSpec(
+SNAPSHOT_MEANS = _daily_table(
     "snapshot_means",
-    SERIES_DAY | {"n_snapshots": "bigint", "n_late": "bigint"} | doubles(MARKET_MEASURES) | {"fear_greed_cls": "string"},
-    DAY_KEY,
-    _BY_MONTH,
+    {"n_snapshots": "bigint", "n_late": "bigint", **doubles(MARKET_MEASURES), "fear_greed_cls": "string"},
 )
-SNAPSHOT_QUARANTINE = TableSpec(
+SETTLED_BARS = _daily_table("settled_bars", dict.fromkeys(MARKETS, BAR_TYPE))
+SNAPSHOT_QUARANTINE = _keyed_table(
     "snapshot_quarantine",
-    _FILE | {"landed_at": "timestamp", "reason": "string", "payload": "string"},
-    FILE_KEY,
-    month_label(utc_date("landed_at")),
+    _FILE,
+    {"landed_at": "timestamp", "reason": "string", "payload": "string"},
+    _utc_month("landed_at"),
 )
 QUOTE_QUARANTINE = TableSpec(
     "quote_quarantine", INPUTS["indicator_quotes"] | {"reason": "string"}, ("quote_id",), month_label("quoted_at")
 )
-CONSUMED_FILES = TableSpec("consumed_files", _FILE | {"run_date": "date"}, FILE_KEY, month_label("run_date"))
-SNAPSHOT_INBOX = TableSpec("snapshot_inbox", _FILE | {"landed_at": "timestamp"}, FILE_KEY, month_label(utc_date("landed_at")))
-SETTLED_BARS = TableSpec("settled_bars", SERIES_DAY | dict.fromkeys(MARKETS, BAR_TYPE), DAY_KEY, _BY_MONTH)
-POLL_ANSWERS = TableSpec("poll_answers", _POLL | ANSWER_TYPES, POLL_KEY, utc_date("polled_at"))
-POLL_SNAPSHOTS = TableSpec(
-    "poll_snapshots",
-    _POLL
-    | {"local_time": "string"}
-    | doubles(["spot_price", "funding_rate", "open_interest", "leverage_ratio"])
-    | {"fear_greed_value": "int", "fear_greed_cls": "string", "usdt_symbol": "string"}
-    | doubles(["usdt_supply", "usdt_market_cap"]),
-    POLL_KEY,
-    utc_date("polled_at"),
-)
 
 # Selection and training.
 
-FEATURE_SETS = TableSpec(
+FEATURE_SETS = _keyed_table(
     "feature_sets",
-    {SERIES: "bigint", "version_date": "date"}
-    | {"x_cols": "array<string>", "y_col": "string", "time_col": "string", "run_id": "bigint"},
-    (SERIES, "version_date"),
+    {SERIES: "bigint", "version_date": "date"},
+    {"x_cols": "array<string>", "y_col": "string", "time_col": "string", "run_id": "bigint"},
     month_label("version_date"),
+    "version_date",
 )
-SCALERS = TableSpec(
-    "scalers", {SERIES: "bigint", "feature": "string"} | doubles(["mean", "deviation"]), (SERIES, "feature")
-)
-FINDINGS = TableSpec(
+SCALERS = _keyed_table("scalers", {SERIES: "bigint", "feature": "string"}, doubles(["mean", "deviation"]))
+FINDINGS = _keyed_table(
     "findings",
     {"job": "string", "run_date": "date", SERIES: "bigint", "reason": "string", "detail": "string"},
-    ("job", "run_date", SERIES, "reason", "detail"),
+    {},
     "concat(run_date, '_', job)",
 )
 RUN_LOG = _run_table("run_log", {"entry_name": "string"}, {"text_value": "string", "number_value": "double"})
 RUN_FEATURES = _run_table("run_features", {"feature": "string"}, {"importance": "double"})
-TEST_PREDICTIONS = _run_table("test_predictions", {DATE: "date"} | doubles(["y_true", "y_pred"]), {})
+TEST_PREDICTIONS = _run_table("test_predictions", {DATE: "date", **doubles(["y_true", "y_pred"])}, {})
 FORECASTS = _run_table("forecasts", {}, {DATE: "date", "prediction_month": "string", "predicted_change": "double"})
 TRIALS = _run_table(
     "trials", {"trial": "int"}, {"model_family": "string", "params": "string", "score": "double", "is_best": "boolean"}
@@ -151,10 +138,12 @@ TRIALS = _run_table(
 COLUMN_DRIFT = _run_table(
     "column_drift",
     {"feature": "string"},
-    dict.fromkeys(["n_baseline", "n_current", "n_distinct"], "bigint")
-    | {"test_name": "string"}
-    | doubles(["statistic", "p_value", "drift_score"])
-    | {"drifted": "boolean"},
+    {
+        **dict.fromkeys(["n_baseline", "n_current", "n_distinct"], "bigint"),
+        "test_name": "string",
+        **doubles(["statistic", "p_value", "drift_score"]),
+        "drifted": "boolean",
+    },
 )
 DATASET_DRIFT = _run_table(
     "dataset_drift", {}, {"n_columns": "int", "n_drifted": "int", "drift_share": "double", "dataset_drifted": "boolean"}
@@ -164,30 +153,39 @@ SERIES_MODELS = _run_table("series_models", {}, {"features": "array<string>", "p
 
 # Monitoring.
 
-MODEL_GAUGES = TableSpec("model_gauges", _GAUGE | {"run_id": "bigint", "metric_value": "double"}, (*_GAUGE,))
-METRIC_HISTORY = _run_table("metric_history", {"metric": "string", "feature_name": "string"}, {"metric_value": "double"})
-MARKET_GAUGES = TableSpec(
-    "market_gauges",
-    {SERIES: "bigint", "metric": "string", "metric_value": "double", "file_name": "string"},
-    (SERIES, "metric"),
+MODEL_GAUGES = _keyed_table("model_gauges", _GAUGE, {"run_id": "bigint", "metric_value": "double"})
+METRIC_HISTORY = _run_table(
+    "metric_history", {"metric": "string", "feature_name": "string"}, {"metric_value": "double"}
 )
-PUNCTUAL_SAMPLES = TableSpec("punctual_samples", INPUTS["metric_samples"], (*_GAUGE, "sampled_at"), utc_date("sampled_at"))
-LATE_SAMPLES = TableSpec(
-    "late_samples", INPUTS["metric_samples"], (*_GAUGE, "sampled_at"), month_label(utc_date("sampled_at"))
+MARKET_GAUGES = _keyed_table(
+    "market_gauges", {SERIES: "bigint", "metric": "string"}, {"metric_value": "double", "file_name": "string"}
 )
-OPEN_ALERTS = "open"
-ALERTS = TableSpec(
+PUNCTUAL_SAMPLES = TableSpec(
+    "punctual_samples",
+    INPUTS["metric_samples"],
+    (*_GAUGE, "sampled_at"),
+    utc_date("sampled_at"),
+    utc_hour("sampled_at"),
+)
+LATE_SAMPLES = TableSpec("late_samples", INPUTS["metric_samples"], (*_GAUGE, "sampled_at"), _utc_month("sampled_at"))
+# An alert moves to another partition when it ends, so this table is only written by replacing partitions.
+ALERTS = _keyed_table(
     "alerts",
-    _TRACK
-    | dict.fromkeys(["pending_at", "fired_at", "ended_at"], "timestamp")
-    | {"alert_state": "string", "due_at": "timestamp", "holds_until": "timestamp"},
-    (*TRACK, "pending_at"),
-    f"coalesce({month_label(utc_date('ended_at'))}, '{OPEN_ALERTS}')",
+    {"alert_name": "string", SERIES: "bigint", "feature_name": "string", "pending_at": "timestamp"},
+    {
+        "fired_at": "timestamp",
+        "ended_at": "timestamp",
+        "alert_state": "string",
+        "due_at": "timestamp",
+        "holds_until": "timestamp",
+    },
+    f"coalesce({_utc_month('ended_at')}, '{OPEN_ALERTS}')",
+    f"coalesce({utc_hour('ended_at')}, '{OPEN_ALERTS}')",
 )
-OUTBOX = TableSpec(
+OUTBOX = _keyed_table(
     "alert_outbox",
-    {"alert_name": "string", SERIES: "bigint", "incident_start": "timestamp", "notice_at": "timestamp"}
-    | {"kind": "string", "n_firing": "int", "severity": "string", "title": "string", "message": "string"},
-    ("alert_name", SERIES, "incident_start", "notice_at"),
-    month_label(utc_date("notice_at")),
+    {"alert_name": "string", SERIES: "bigint", "incident_start": "timestamp", "notice_at": "timestamp"},
+    {"kind": "string", "n_firing": "int", "severity": "string", "title": "string", "message": "string"},
+    _utc_month("notice_at"),
+    utc_date("notice_at"),
 )

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from tidecast.functions.sql import require_columns
-from tidecast.schemas import INPUTS, ddl
+from tidecast.schemas import FILE_KEY, INPUTS, POLL_KEY, ddl
+from tidecast.session import spread
 from tidecast.sources.filesystem import Folder
 
 FILE_FORMATS = {
@@ -39,6 +40,14 @@ class Inputs:
         require_columns(reader.load(path), INPUTS[name], path)
         return reader.schema(ddl(INPUTS[name])).load(path)
 
+    def snapshot_files(self) -> DataFrame:
+        """The snapshot listing, partitioned for parsing its documents."""
+        return spread(self.read("snapshot_files"), FILE_KEY)
+
+    def api_responses(self) -> DataFrame:
+        """The collector's responses, partitioned for parsing their payloads."""
+        return spread(self.read("api_responses"), POLL_KEY)
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Follow a table as files are added to it, oldest first."""
         reader = self.spark.readStream

@@ -11,8 +11,8 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,8 @@ from tidecast.schemas import Schema, ddl
 from tidecast.session import materialize, scratch_folder
 from tidecast.sources.filesystem import Folder
 
-Listing = dict[str, list[str]]
+# A partition that has been appended to this often is rewritten, so that streams do not pile up small files.
+MAX_APPENDS = 32
 
 _FORMAT_OPTIONS = {
     "parquet": {},
@@ -31,167 +32,184 @@ _FORMAT_OPTIONS = {
 }
 
 
-def _version_file(version: int) -> str:
-    return f"versions/{version:010d}.json"
-
-
 @dataclass(frozen=True, eq=False)
 class TableSpec:
     """What a stored table holds.
 
-    ``partition`` is SQL over the key columns. ``derived`` columns are recomputed whenever a row is written.
-    With ``finite_only``, NaN and infinities are stored as null.
+    ``partition`` is SQL that is equal for rows with equal keys; a large warehouse uses ``fine_partition`` instead.
+    ``derived`` columns are recomputed whenever a row is written. With ``finite_only``, NaN and infinities are
+    stored as null.
     """
 
     name: str
     columns: Schema
     keys: Sequence[str]
     partition: str = "'all'"
+    fine_partition: str | None = None
     derived: Mapping[str, str] = field(default_factory=dict)
     finite_only: bool = False
     file_format: str = "parquet"
 
 
+@dataclass(frozen=True)
+class Version:
+    """A table at one moment: how it is partitioned, and the folders of each partition."""
+
+    number: int
+    partitioned_by: str
+    folders: dict[str, list[str]]
+
+
+def _version_file(number: int) -> str:
+    return f"versions/{number:010d}.json"
+
+
 class Table:
-    """A stored table. Every method that takes keys into account can be repeated without harm."""
+    """A stored table. Every write that takes keys into account can be repeated without harm."""
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, fine: bool = False):
         self.spark = spark
         self.spec = spec
         self._folder = Folder(spark, path)
+        self._unwritten = Version(0, spec.fine_partition if fine and spec.fine_partition else spec.partition, {})
+
+    def version(self) -> Version:
+        """The current version. Numbers are consecutive, so a few probes find it without listing a long history."""
+
+        def is_missing(number: int) -> bool:
+            return not self._folder.has(_version_file(number))
 
-    def partitions(self) -> list[str]:
-        return sorted(self._latest()[1])
+        bound = 1
+        while not is_missing(bound):
+            bound *= 2
+        newest = bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_missing) - 1
+        return Version(**json.loads(self._folder.read_text(_version_file(newest)))) if newest else self._unwritten
+
+    def partitions(self, first: str = "", last: str | None = None) -> list[str]:
+        """The partitions, by default all. The bounds are times such as ``2025-01`` or ``2025-01-31 09``, and may be
+        coarser or finer than the partitions."""
+        names = sorted(self.version().folders)
+        return [name for name in names if first[: len(name)] <= name and (last is None or name[: len(last)] <= last)]
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that ``rows`` belong to. Their number grows with the calendar, not with the rows."""
+        return [name for (name,) in rows.selectExpr(f"string({self.version().partitioned_by})").distinct().collect()]
 
     def is_empty(self) -> bool:
-        return not self.partitions()
+        return not self.version().folders
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table as it is now, or only the given partitions. Later writes do not change the result."""
-        listing = self._latest()[1]
-        wanted = sorted(listing if partitions is None else set(listing) & set(partitions))
-        paths = [f"{self._folder.path}/{folder}" for partition in wanted for folder in listing[partition]]
+    def read(self, partitions: Collection[str] | None = None, version: Version | None = None) -> DataFrame:
+        """The table, or some partitions without even listing the others. Later writes do not change the result."""
+        folders = (version or self.version()).folders
+        wanted = sorted(folders if partitions is None else set(folders) & set(partitions))
+        paths = [f"{self._folder.path}/{folder}" for partition in wanted for folder in folders[partition]]
         if not paths:
             return self._conform(self.spark.range(0)).where("false")
         reader = self.spark.read.format(self.spec.file_format).options(**_FORMAT_OPTIONS[self.spec.file_format])
         return reader.schema(ddl(self.spec.columns)).load(paths)
 
-    def read_between(self, first: str, last: str | None = None) -> DataFrame:
-        """The partitions from ``first`` through ``last``; other files are not even listed."""
-        return self.read([name for name in self.partitions() if first <= name and (last is None or name <= last)])
-
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that ``rows`` belong to: days, months or a fixed number of hash buckets."""
-        return [row[0] for row in rows.selectExpr(f"string({self.spec.partition})").distinct().collect()]
-
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys are known to be new."""
-        self.replace_partitions((), rows)
+        written = self.replace_partitions((), rows)
+        crowded = [name for name, folders in written.folders.items() if len(folders) > MAX_APPENDS]
+        if crowded:
+            self.replace_partitions(crowded, self.read(crowded))
 
-    def insert_new(self, rows: DataFrame) -> None:
-        """Add the rows whose key is not stored yet, without rewriting anything."""
+    def insert_new(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
+        """Add the rows whose key is not stored yet.
+
+        A caller that knows which ``partitions`` the rows belong to saves a pass over them.
+        """
         if not self.is_empty():
-            rows = materialize(rows)
-            rows = join_on(rows, self.read(self.partitions_of(rows)), self.spec.keys, "anti")
+            if partitions is None:
+                rows = materialize(rows)
+                partitions = self.partitions_of(rows)
+            # Keys compress so well that Spark would take a large table for small and broadcast it.
+            rows = join_on(rows, self.read(partitions).hint("merge"), self.spec.keys, "anti")
         self.append(rows)
 
     def upsert(self, batch: DataFrame) -> DataFrame:
         """Overwrite the columns that ``batch`` supplies, even with null, and insert its new keys.
 
-        The batch holds each key once. Columns that it lacks keep their stored values. Returns it as ``merge`` does.
+        The batch holds each key once. Columns that it lacks keep their stored values. Returns the batch,
+        materialized if the merge needed that.
         """
-        require_columns(batch, self.spec.keys, f"the batch for {self.spec.name}")
         keys = self.spec.keys
-        untouched = [name for name in self.spec.columns if name not in (*batch.columns, *self.spec.derived)]
-
-        def overwrite(stored: DataFrame, rows: DataFrame) -> DataFrame:
-            whole = join_on(rows, stored.select(*keys, *untouched), keys, "left") if untouched else rows
-            return join_on(stored, rows, keys, "anti").unionByName(whole, allowMissingColumns=True)
-
-        return self.merge(batch, overwrite)
+        require_columns(batch, keys, f"the batch for {self.spec.name}")
+        if self.is_empty():
+            self.append(batch)
+            return batch
+        batch = materialize(batch)
+        touched = self.partitions_of(batch)
+        stored = self.read(touched)
+        lacking = [name for name in self.spec.columns if name not in (*batch.columns, *self.spec.derived)]
+        whole = join_on(batch, stored.select(*keys, *lacking), keys, "left") if lacking else batch
+        others = join_on(stored, batch, keys, "anti")
+        self.replace_partitions(touched, others.unionByName(whole, allowMissingColumns=True))
+        return batch
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
         """Make ``rows`` the only rows of the ``groups``, which name some of the key columns.
 
         A group without new rows ends up empty. The groups' columns must determine the partition.
         """
-        if self.is_empty():
-            self.append(rows)
-            return
-        touched = self.partitions_of(groups)
-        others = join_on(self.read(touched), groups, groups.columns, "anti")
-        self.replace_partitions(touched, others.unionByName(rows, allowMissingColumns=True))
-
-    def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
-        """Rewrite the partitions that ``batch`` touches as ``combine(stored, batch)``.
-
-        An empty table takes the batch as it is. Returns the batch, materialized if that was needed.
-        """
-        if self.is_empty():
-            self.append(batch)
-            return batch
-        batch = materialize(batch)
-        touched = self.partitions_of(batch)
+        touched = [] if self.is_empty() else self.partitions_of(groups)
         if touched:
-            self.replace_partitions(touched, combine(self.read(touched), batch))
-        return batch
+            others = join_on(self.read(touched), groups, groups.columns, "anti")
+            rows = others.unionByName(rows, allowMissingColumns=True)
+        self.replace_partitions(touched, rows)
 
-    def replace_partitions(self, partitions: Collection[str], rows: DataFrame) -> None:
+    def replace_partitions(self, partitions: Collection[str], rows: DataFrame) -> Version:
         """In one step, retire the content of ``partitions`` and add ``rows``."""
-        version, listing = self._latest()
+        current = self.version()
         target = f"data/{uuid.uuid4().hex}"
-        placed = self._conform(rows).selectExpr("*", f"string({self.spec.partition}) AS part")
+        placed = self._conform(rows).selectExpr("*", f"string({current.partitioned_by}) AS part")
+        # Rebalancing gathers small partitions into few files, and splits a large one over many tasks.
         writer = placed.hint("rebalance", "part").write.partitionBy("part").format(self.spec.file_format)
         writer.options(**_FORMAT_OPTIONS[self.spec.file_format]).save(f"{self._folder.path}/{target}")
 
-        updated = {name: list(folders) for name, folders in listing.items() if name not in partitions}
+        folders = {name: list(kept) for name, kept in current.folders.items() if name not in partitions}
         for child in self._folder.children(target):
             if child.startswith("part="):
-                updated.setdefault(unquote(child.removeprefix("part=")), []).append(f"{target}/{child}")
-        if updated != listing:
-            self._folder.publish_text(_version_file(version + 1), json.dumps(updated))
+                folders.setdefault(unquote(child.removeprefix("part=")), []).append(f"{target}/{child}")
+        if folders == current.folders:
+            return current
+        following = Version(current.number + 1, current.partitioned_by, folders)
+        self._folder.publish_text(_version_file(following.number), json.dumps(asdict(following)))
+        return following
 
     def retired_folders(self) -> list[str]:
         """Folders that the current version does not use, for a retention job to remove while no writer runs."""
-        live = {folder for folders in self._latest()[1].values() for folder in folders}
-        written = (
-            f"data/{write}/{child}"
-            for write in self._folder.children("data")
-            for child in self._folder.children(f"data/{write}")
-            if child.startswith("part=")
-        )
-        return [f"{self._folder.path}/{folder}" for folder in written if folder not in live]
-
-    def _latest(self) -> tuple[int, Listing]:
-        """Versions are consecutive, so a few probes find the newest without listing a long history."""
-
-        def is_missing(version: int) -> bool:
-            return not self._folder.has(_version_file(version))
-
-        bound = 1
-        while not is_missing(bound):
-            bound *= 2
-        version = bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_missing) - 1
-        return version, json.loads(self._folder.read_text(_version_file(version))) if version else {}
+        live = {folder for folders in self.version().folders.values() for folder in folders}
+        retired = []
+        for write in (f"data/{name}" for name in self._folder.children("data")):
+            parts = {f"{write}/{name}" for name in self._folder.children(write) if name.startswith("part=")}
+            retired += sorted(parts - live) if parts & live else [write]
+        return [f"{self._folder.path}/{folder}" for folder in retired]
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Exactly the table's columns, in their types; null where ``rows`` lacks one."""
         present = set(rows.columns)
 
-        def stored_value(name: str, kind: str) -> str:
+        def stored_column(name: str, kind: str) -> str:
             value = f"CAST({quoted(name) if name in present else 'NULL'} AS {kind})"
-            return finite(value) if self.spec.finite_only and kind == "double" else value
+            return f"{finite(value) if self.spec.finite_only and kind == 'double' else value} AS {quoted(name)}"
 
-        typed = rows.selectExpr(*(f"{stored_value(*column)} AS {quoted(column[0])}" for column in self.spec.columns.items()))
+        typed = rows.selectExpr(*(stored_column(name, kind) for name, kind in self.spec.columns.items()))
         return derive(typed, self.spec.derived) if self.spec.derived else typed
 
 
 class Warehouse:
-    """A folder of stored tables, models and stream checkpoints."""
+    """A folder of stored tables, models and stream checkpoints.
+
+    With ``fine_partitions``, new tables are cut by day instead of month, or by hour instead of day. That pays once
+    a day fills whole files, as updates then rewrite far less. A table keeps the choice that it was created with.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, fine_partitions: bool = False):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.fine_partitions = fine_partitions
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -199,4 +217,4 @@ class Warehouse:
         return cls(spark, scratch_folder(spark))
 
     def __getitem__(self, spec: TableSpec) -> Table:
-        return Table(self.spark, f"{self.path}/{spec.name}", spec)
+        return Table(self.spark, f"{self.path}/{spec.name}", spec, self.fine_partitions)

@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tidecast.functions.clock import utc_date
+from tidecast.functions.clock import utc_hour
 from tidecast.functions.numeric import is_finite
 from tidecast.functions.sql import join_on, summarize
 from tidecast.operators import alerts
@@ -44,7 +44,7 @@ def _revised(stored: DataFrame, samples: DataFrame, rules: DataFrame, points: Da
     spans = onwards.drop("restart", "needed_from").unionByName(
         under_way.join(rules.select("alert_name", "for_s"), "alert_name"), allowMissingColumns=True
     )
-    return settled.unionByName(alerts.episodes(materialize(spans)), allowMissingColumns=True)
+    return settled.unionByName(alerts.episodes(spans), allowMissingColumns=True)
 
 
 def evaluate_batch(warehouse: Warehouse, batch: DataFrame, rules: DataFrame, now: datetime, late_after_s: int) -> None:
@@ -61,20 +61,24 @@ def evaluate_batch(warehouse: Warehouse, batch: DataFrame, rules: DataFrame, now
             lambda: warehouse[catalog.LATE_SAMPLES].insert_new(samples.where(is_late)),
         ],
     )
-    first_day = points.selectExpr(f"string({utc_date('timestamp_micros(min(needed_from))')})").first()[0]
-    if first_day is None:
+    earliest = "min(needed_from)"
+    first_micro, first_hour = points.selectExpr(earliest, utc_hour(f"timestamp_micros({earliest})")).first()
+    if first_micro is None:
         advance_clock(warehouse, now)
         return
-    touched = [name for name in table.partitions() if name == catalog.OPEN_ALERTS or name >= first_day[:7]]
-    revised = _revised(table.read(touched), history.read_between(first_day), rules, points)
-    table.replace_partitions(touched, alerts.with_state(revised, now))
+    recent = history.read(history.partitions(first_hour)).where(f"sampled_at >= timestamp_micros({first_micro})")
+    touched = {*table.partitions(first_hour), catalog.OPEN_ALERTS}
+    table.replace_partitions(touched, alerts.with_state(_revised(table.read(touched), recent, rules, points), now))
 
 
 def advance_clock(warehouse: Warehouse, now: datetime) -> None:
     """Let time pass without samples: pending alerts fire, and those of series that fell silent end."""
     table = warehouse[catalog.ALERTS]
-    if catalog.OPEN_ALERTS in table.partitions():
-        table.replace_partitions([catalog.OPEN_ALERTS], alerts.with_state(table.read([catalog.OPEN_ALERTS]), now))
+    if catalog.OPEN_ALERTS not in table.partitions():
+        return
+    restated = alerts.with_state(table.read([catalog.OPEN_ALERTS]).selectExpr("*", "alert_state AS stored_state"), now)
+    if not restated.where("NOT alert_state <=> stored_state").isEmpty():
+        table.replace_partitions([catalog.OPEN_ALERTS], restated)
 
 
 def follow_alerts(
@@ -85,8 +89,9 @@ def follow_alerts(
     every: str | None = None,
     late_after_s: int = LATE_AFTER_S,
 ) -> StreamingQuery:
-    """Evaluate ``rules`` on a stream of samples. States are as of ``now``, read at the start and at every batch."""
-    advance_clock(warehouse, now())
-    return runner.start(
-        warehouse, catalog.ALERTS.name, samples, lambda batch: evaluate_batch(warehouse, batch, rules, now(), late_after_s), every
-    )
+    """Evaluate ``rules`` on a stream of samples. States are as of ``now``, which is read again in every interval."""
+
+    def store(batch: DataFrame) -> None:
+        evaluate_batch(warehouse, batch, rules, now(), late_after_s)
+
+    return runner.start(warehouse, catalog.ALERTS.name, samples, store, every, lambda: advance_clock(warehouse, now()))

@@ -22,9 +22,10 @@ def follow_bars(warehouse: Warehouse, price_bars: DataFrame, every: str | None =
 
     def store(batch: DataFrame) -> None:
         arrived = materialize(bars.settle(batch))
-        months = settled.partitions_of(arrived)
-        settled.replace_partitions(months, bars.latest_versions(settled.read(months).unionByName(arrived)))
-        winners = settled.read(months).join(arrived, list(DAY_KEY), "semi")
-        prices.replace_partitions(months, bars.overlay(prices.read(months), winners))
+        touched = settled.partitions_of(arrived)
+        settled.replace_partitions(touched, bars.latest_versions(settled.read(touched).unionByName(arrived)))
+        winners = settled.read(touched).join(arrived, list(DAY_KEY), "semi")
+        repriced = prices.partitions_of(arrived)
+        prices.replace_partitions(repriced, bars.overlay(prices.read(repriced), winners))
 
     return runner.start(warehouse, prices.spec.name, price_bars, store, every)

@@ -11,17 +11,37 @@ from tidecast.sources.table import Warehouse
 
 
 def start(
-    warehouse: Warehouse, name: str, stream: DataFrame, store: Callable[[DataFrame], object], every: str | None
+    warehouse: Warehouse,
+    name: str,
+    stream: DataFrame,
+    store: Callable[[DataFrame], object],
+    every: str | None,
+    when_idle: Callable[[], None] | None = None,
 ) -> StreamingQuery:
     """Pass new and updated rows to ``store``, resuming where the stream of this name last stopped.
 
     With an interval such as ``30 minutes`` it runs until it is stopped. Without one, it ends once it has caught up.
+    ``when_idle`` is for results that change as time passes: it runs at the start and in every interval without rows.
     """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
+
+    def handle(batch: DataFrame, _batch_id: int) -> None:
+        if when_idle and batch.isEmpty():
+            when_idle()
+        else:
+            store(batch)
+
+    if when_idle:
+        when_idle()
+    if when_idle and every:
+        # Spark starts a batch only if a source has advanced. This one always has, and contributes no rows.
+        heartbeat = warehouse.spark.readStream.format("rate").option("numPartitions", 1).load()
+        stream = stream.unionByName(heartbeat.where("value < 0").select(), allowMissingColumns=True)
+        # A checkpoint is tied to its sources. Switching modes reads the files again, which the sinks tolerate.
+        name = f"{name}_with_heartbeat"
     return (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{warehouse.path}/stream_checkpoints/{name}")
-        .trigger(**trigger)
-        .foreachBatch(lambda batch, _: store(batch))
+        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+        .foreachBatch(handle)
         .start()
     )

@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tidecast.functions.sql import literal
 from tidecast.operators import polls, snapshots
 from tidecast.plans import snapshot_load
-from tidecast.schemas import DATE
-from tidecast.session import materialize
+from tidecast.schemas import DATE, FILE_KEY, POLL_KEY
+from tidecast.session import materialize, spread
 from tidecast.sources import catalog
 from tidecast.sources.table import Warehouse
 from tidecast.streaming import runner
@@ -45,23 +45,24 @@ def follow_daily_means(
     def store(batch: DataFrame) -> None:
         open_day = today()
         release_finished_days(warehouse, open_day)
-        decoded = materialize(snapshots.decode(batch).distinct())
-        snapshot_load.store_decoded(warehouse, decoded)
-        finished = decoded.where(f"{DATE} < {literal(open_day)}")
-        warehouse[catalog.SNAPSHOT_MEANS].upsert(snapshot_load.touched_means(warehouse, finished))
+        decoded = materialize(snapshots.decode(spread(batch, FILE_KEY)).distinct())
+        means = snapshot_load.store_decoded(warehouse, decoded)
+        warehouse[catalog.SNAPSHOT_MEANS].upsert(means.where(f"{DATE} < {literal(open_day)}"))
 
-    release_finished_days(warehouse, today())
-    return runner.start(warehouse, catalog.SNAPSHOT_MEANS.name, files, store, every)
+    def catch_up() -> None:
+        release_finished_days(warehouse, today())
+
+    return runner.start(warehouse, catalog.SNAPSHOT_MEANS.name, files, store, every, catch_up)
 
 
 def follow_polls(warehouse: Warehouse, responses: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep one snapshot per poll current while its responses arrive apart, repeated and in any order."""
-    answers = warehouse[catalog.POLL_ANSWERS]
+    answers, assembled = warehouse[catalog.POLL_ANSWERS], warehouse[catalog.POLL_SNAPSHOTS]
 
     def store(batch: DataFrame) -> None:
-        arrived = materialize(polls.poll_answers(batch))
-        days = answers.partitions_of(arrived)
-        answers.replace_partitions(days, polls.latest_answers(answers.read(days).unionByName(arrived)))
-        warehouse[catalog.POLL_SNAPSHOTS].replace_partitions(days, polls.assemble(answers.read(days)))
+        arrived = materialize(polls.poll_answers(spread(batch, POLL_KEY)))
+        touched = answers.partitions_of(arrived)
+        answers.replace_partitions(touched, polls.latest_answers(answers.read(touched).unionByName(arrived)))
+        assembled.upsert(polls.assemble(answers.read(touched).join(arrived, list(POLL_KEY), "semi")))
 
-    return runner.start(warehouse, catalog.POLL_SNAPSHOTS.name, responses, store, every)
+    return runner.start(warehouse, assembled.spec.name, responses, store, every)
