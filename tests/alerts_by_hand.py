@@ -43,9 +43,8 @@ def episodes(samples, rules, now):
         window, hold, age = (timedelta(seconds=seconds) for seconds in lengths)
         times, stretches = sorted(values), []
         for time, following in zip(times, [*times[1:], None]):
-            level = round(
-                fmean(v for t, v in values.items() if time - window < t <= time), 9
-            ) if window else values[time]
+            recent = [value for taken, value in values.items() if time - window < taken <= time]
+            level = round(fmean(recent), 9) if window else values[time]
             if comparison == ">" and level > threshold or comparison == "<" and level < threshold:
                 if not stretches or stretches[-1][-1][1] != time:
                     stretches.append([])

@@ -75,11 +75,9 @@ def _agree(left, right) -> bool:
 def _comparable(rows: DataFrame | pa.Table) -> tuple[dict[str, str], list[tuple]]:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     columns = {name: table[name] for name in sorted(table.column_names)}
-    columns |= {
-        name: column.cast(
-            pa.timestamp("us", "UTC")
-        ) for name, column in columns.items() if pa.types.is_timestamp(column.type)
-    }
+    for name, column in columns.items():
+        if pa.types.is_timestamp(column.type):
+            columns[name] = column.cast(pa.timestamp("us", "UTC"))
     kinds = {name: "list" if pa.types.is_list(column.type) else str(column.type) for name, column in columns.items()}
     return kinds, sorted(zip(*(column.to_pylist() for column in columns.values())), key=_order)
 

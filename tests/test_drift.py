@@ -23,9 +23,8 @@ def samples(spark, groups):
         for is_current, side in enumerate(sides)
         for value in side
     ]
-    return frame(
-        spark, "feature string, is_current boolean, value double", [*rows, ("all_null", True, None)]
-    ).repartition(5)
+    rows.append(("all_null", True, None))
+    return frame(spark, "feature string, is_current boolean, value double", rows).repartition(5)
 
 
 def daily_pairs(table, keys):

@@ -35,9 +35,8 @@ def stage_correlations(base, survivors):
 def assert_selection_holds(kept, base):
     survivors = kept.feature[kept.stage == 1].tolist()
     assert set(kept.feature[kept.stage == 2]) <= set(with_lag_names(survivors))
-    assert (kept.abs_corr > 0.05).all() and (
-        kept.importance >= 0.001
-    ).all() and kept.groupby("stage").size().max() <= 20
+    assert (kept.abs_corr > 0.05).all() and (kept.importance >= 0.001).all()
+    assert kept.groupby("stage").size().max() <= 20
     for stage, expected in enumerate(stage_correlations(base, survivors), start=1):
         rows = kept[kept.stage == stage]
         np.testing.assert_allclose(rows.abs_corr, expected[rows.feature], rtol=1e-7)
@@ -139,9 +138,7 @@ def test_refit_uses_the_latest_winning_parameters(spark, data_dir, warehouse, mo
         series_training.refit_each(warehouse, months, sets, runs.best_trial(spark, data_dir), TRAINING)
     )
     assert_beats_the_train_mean(predicted)
-    latest = stated(data_dir, "best_trial").sort_values("run_id").drop_duplicates(
-        "series_id", keep="last"
-    ).set_index("series_id")
+    latest = stated(data_dir, "best_trial").sort_values("run_id").groupby("series_id").tail(1).set_index("series_id")
     assert (predicted.run_id == predicted.series_id.map(latest.run_id)).all()
     for series, trees in tuples(warehouse[catalog.SERIES_MODELS].read().selectExpr("series_id", "size(model.trees)")):
         assert trees == json.loads(latest.params[series])["trees"]
@@ -163,8 +160,7 @@ def test_a_cycle_that_stops_while_publishing_doubles_nothing(spark, small_dir, w
         stored = tuples(warehouse[spec].read(), *spec.keys)
         assert len(stored) == len(set(stored)) > 0
 
-    prices = stated(small_dir, "price_history_refresh").query(
-        "series_id == @series"
-    ).set_index("trade_date").sort_index()
+    refreshed = stated(small_dir, "price_history_refresh")
+    prices = refreshed[refreshed.series_id == series].set_index("trade_date").sort_index()
     assert (month, label) == (day("2025-02-28"), "2025-03")
     assert spot_close == pytest.approx(prices.spot_close.ffill()[day("2025-02-01") : month].mean())

@@ -71,7 +71,7 @@ def test_a_bag_is_the_mean_of_different_members(rows, design, bag):
 
 
 def test_importances_find_the_planted_features(design, bag):
-    shares = mean_importances(design, bag)
+    shares = dict(tuples(mean_importances(design, bag)))
     assert sum(shares.values()) == pytest.approx(1)
     assert shares["x0"] > shares["x1"] > 0.2
     assert shares["flat"] == shares["void"] == 0
@@ -82,7 +82,7 @@ def test_a_constant_label_is_predicted_and_makes_nothing_important(rows, kept):
     flat = derive(rows.where(kept), {"y": "0.3D"})
     design = prepare(flat)
     members = fit_members(design, SMALL, Bagging(members=2, fraction=0.1))
-    assert set(mean_importances(design, members).values()) == {0}
+    assert set(tuples(mean_importances(design, members), "importance")) == {(0,)}
     np.testing.assert_allclose(predictions(Forecaster.of(design, members), flat).y_pred, 0.3)
 
 

@@ -18,7 +18,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 
 from tidecast.functions.numeric import finite, is_finite
-from tidecast.functions.sql import literal, quoted, require_columns
+from tidecast.functions.sql import literal, local_rows, quoted, require_columns
 from tidecast.models.settings import SEED, Bagging, Boosting
 from tidecast.operators.importance import IMPORTANCE_DECIMALS
 from tidecast.operators.scaling import fit_scaler
@@ -28,6 +28,7 @@ from tidecast.session import concurrently, materialize
 from tidecast.sources.filesystem import Folder
 
 MIN_LEAF_ROWS = 5
+CONCURRENT_FITS = 10
 
 _VECTOR = "scaled_features"
 _SMALL_PARTITION_CELLS = 100_000
@@ -74,23 +75,21 @@ class Design:
         makes a fit repeatable however the input was ordered or split, and spreads long series evenly.
         """
         usable = rows.where(is_finite(quoted(label)))
-        (n_rows, label_mean), statistics = concurrently(
-            rows.sparkSession,
-            [
-                usable.selectExpr("count(*)", f"avg({quoted(label)})").first,
-                fit_scaler(to_long(usable, [], features)).collect,
-            ],
-        )
+        totals = usable.selectExpr("count(*)", f"avg({quoted(label)})")
+        scaler = fit_scaler(to_long(usable, [], features))
+        (n_rows, label_mean), per_feature = concurrently(rows.sparkSession, [totals.first, scaler.collect])
         if n_rows == 0:
             raise ValueError("there are no labelled rows to train on")
-        stages = _scaling_stages({row.feature: (row.mean, row.deviation) for row in statistics}, features)
-        vectors = PipelineModel(stages).transform(usable).selectExpr(
-            *DAY_KEY, f"double({quoted(label)}) AS label", _VECTOR
+
+        stages = _scaling_stages({row.feature: (row.mean, row.deviation) for row in per_feature}, features)
+        vectors = (
+            PipelineModel(stages)
+            .transform(usable)
+            .repartition(_partition_count(n_rows * len(features)), *DAY_KEY)
+            .sortWithinPartitions(*DAY_KEY)
+            .selectExpr(DATE, f"double({quoted(label)}) AS label", _VECTOR)
         )
-        laid_out = vectors.repartition(
-            _partition_count(n_rows * len(features)), *DAY_KEY
-        ).sortWithinPartitions(*DAY_KEY)
-        return cls(tuple(features), stages, materialize(laid_out.select(DATE, "label", _VECTOR)), n_rows, label_mean)
+        return cls(tuple(features), stages, materialize(vectors), n_rows, label_mean)
 
 
 @dataclass(frozen=True)
@@ -145,14 +144,16 @@ def fit_members(design: Design, boosting: Boosting, bagging: Bagging = Bagging()
 
     # Spark adds the partition's number to a seed, so neighbouring seeds would share their random streams.
     seeds = np.random.default_rng(seed).integers(2**31 - 1, size=bagging.members).tolist()
-    return concurrently(
-        design.vectors.sparkSession, [partial(fit_member, member_seed) for member_seed in seeds], workers=10
-    )
+    fits = [partial(fit_member, member_seed) for member_seed in seeds]
+    return concurrently(design.vectors.sparkSession, fits, CONCURRENT_FITS)
 
 
-def mean_importances(design: Design, members: Sequence[Booster]) -> dict[str, float]:
-    shares = concurrently(design.vectors.sparkSession, [member.importances for member in members])
-    return dict(zip(design.features, np.mean(shares, axis=0).round(IMPORTANCE_DECIMALS).tolist()))
+def mean_importances(design: Design, members: Sequence[Booster]) -> DataFrame:
+    """Each ``feature`` with its ``importance``, averaged over the members."""
+    spark = design.vectors.sparkSession
+    shares = np.mean(concurrently(spark, [member.importances for member in members]), axis=0)
+    rows = zip(design.features, shares.round(IMPORTANCE_DECIMALS).tolist())
+    return local_rows(spark, {"feature": "string", "importance": "double"}, rows)
 
 
 @dataclass(frozen=True)
@@ -189,6 +190,5 @@ class Forecaster:
         if not files.has("signature.json"):
             raise FileNotFoundError(f"there is no trained model in {folder}")
         fields = json.loads(files.read_text("signature.json"))["input_schema"]["fields"]
-        return cls(
-            tuple(field["name"] for field in fields), PipelineModel.read().session(spark).load(f"{folder}/stages")
-        )
+        pipeline = PipelineModel.read().session(spark).load(f"{folder}/stages")
+        return cls(tuple(field["name"] for field in fields), pipeline)

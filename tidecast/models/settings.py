@@ -45,9 +45,8 @@ class Boosting:
         _check_family(self.family)
         _check(type(self.trees) is int and self.trees >= 1, "trees must be a positive whole number")
         _check(type(self.depth) is int and 1 <= self.depth <= MAX_DEPTH, f"depth must be from 1 to {MAX_DEPTH}")
-        _check(
-            type(self.learning_rate) in (int, float) and 0 < self.learning_rate <= 1, "learning_rate must be in (0, 1]"
-        )
+        _check(type(self.learning_rate) in (int, float), "learning_rate must be a number")
+        _check(0 < self.learning_rate <= 1, "learning_rate must be in (0, 1]")
         for option in ("bootstrap", "row_fraction", "feature_fraction", "leaves"):
             unused = getattr(self, option) is None
             _check(unused or option in FAMILY_OPTIONS[self.family], f"the {self.family} family has no {option}")
@@ -125,9 +124,7 @@ class Tuning:
         An expanding fold trains on the periods before them, a contiguous one on all others.
         """
         needed = self.folds + 1 if self.validation == "expanding" else CONTIGUOUS_FOLDS
-        _check(
-            periods >= needed, f"{self.validation} validation needs {needed} training months, but there are {periods}"
-        )
+        _check(periods >= needed, f"{self.validation} folds need {needed} training months, but there are {periods}")
         if self.validation == "expanding":
             return [range(period, period + 1) for period in range(periods - self.folds, periods)]
         size, longer = divmod(periods, CONTIGUOUS_FOLDS)

@@ -16,11 +16,15 @@ from tidecast.functions.significance import chi_square_tail, ks_tail, normal_two
 from tidecast.functions.sql import ALL_ROWS, BEFORE_THIS_ROW, derive, literal, over, summarize
 from tidecast.operators.running import add_running, with_range_blocks
 
+# A p-value below the significance level is drift, and so is a distance at or above the limit.
 SIGNIFICANCE = 0.05
 DISTANCE_LIMIT = 0.1
+# Distances are measured in baseline deviations, of at least this size.
 DEVIATION_FLOOR = 0.001
+# The bounds at which the choice of a test changes.
 SMALL_BASELINE = 1000
 FEW_VALUES = 5
+# The share of drifted columns from which a whole data set has drifted.
 DATASET_SHARE = 0.5
 
 SIZES = ("n_baseline", "n_current")
@@ -31,26 +35,27 @@ _BOTH_SAMPLED = "n_baseline > 0 AND n_current > 0"
 _SIGNIFICANT = f"p_value < {literal(SIGNIFICANCE)}"
 _DISTANT = f"drift_score >= {literal(DISTANCE_LIMIT)}"
 
-# The difference of the two distribution functions just below a value, times both sample sizes: a whole number.
+# Aggregates over the rows of ``distribution``. The gap is the difference of the two distribution functions just
+# below a value. Multiplied by both sample sizes it is a whole number, as the exact KS p-value needs.
 _GAP = "abs(coalesce(below_baseline, 0D) * n_current - coalesce(below_current, 0D) * n_baseline)"
-_CELLS = "(double(n_baseline) * n_current)"
-_EXPECTED = "(double(in_baseline) * n_current / n_baseline)"
-_OFFSET = "(value - baseline_sum / n_baseline)"
+_SIZE_PRODUCT = "(double(n_baseline) * n_current)"
+KS_STATISTIC = f"max({_GAP} / {_SIZE_PRODUCT})"
+WASSERSTEIN_DISTANCE = f"coalesce(sum({_GAP} / {_SIZE_PRODUCT} * (value - previous_value)), 0D)"
 
+# The second term corrects for rounding in the mean, which matters for large values that hardly vary.
+_OFFSET = "(value - baseline_sum / n_baseline)"
+_BASELINE_VARIANCE = f"""
+    sum(in_baseline * {_OFFSET} * {_OFFSET}) / n_baseline - pow(sum(in_baseline * {_OFFSET}) / n_baseline, 2)"""
+_BASELINE_SCALE = f"greatest({literal(DEVIATION_FLOOR)}, sqrt(greatest(0D, {_BASELINE_VARIANCE})))"
 
-def _divergence(own: str, other: str) -> str:
-    share, other_share = f"(in_{own} / n_{own})", f"(in_{other} / n_{other})"
-    return f"IF(in_{own} = 0, 0D, {share} * ln(2 * {share} / ({share} + {other_share})))"
+_EXPECTED = "(double(in_baseline) * n_current / n_baseline)"
+_CHI_SQUARE = f"sum(IF(in_baseline = 0, {INFINITY}, pow(in_current - {_EXPECTED}, 2) / {_EXPECTED}))"
 
+_P, _Q = "(in_baseline / n_baseline)", "(in_current / n_current)"
+_JENSEN_SHANNON = f"""sqrt(greatest(0D, sum(
+    IF(in_baseline = 0, 0D, {_P} * ln(2 * {_P} / ({_P} + {_Q}))) +
+    IF(in_current = 0, 0D, {_Q} * ln(2 * {_Q} / ({_P} + {_Q})))) / 2))"""
 
-KS_STATISTIC = f"max({_GAP} / {_CELLS})"
-WASSERSTEIN_DISTANCE = f"coalesce(sum({_GAP} / {_CELLS} * (value - previous_value)), 0D)"
-_BASELINE_SCALE = f"""greatest({literal(DEVIATION_FLOOR)}, sqrt(greatest(0D,
-    sum(in_baseline * {_OFFSET} * {_OFFSET}) / n_baseline - pow(sum(in_baseline * {_OFFSET}) / n_baseline, 2))))"""
-_CHI_SQUARE = f"sum(IF(in_baseline = 0, {INFINITY}, pow(in_current - {_EXPECTED}, 2) / {_EXPECTED}))"
-_JENSEN_SHANNON = (
-    f"sqrt(greatest(0D, sum({_divergence('baseline', 'current')} + {_divergence('current', 'baseline')}) / 2))"
-)
 _POOLED_SHARE = "((hits_baseline + hits_current) / (n_baseline + n_current))"
 _Z_STATISTIC = f"""coalesce(try_divide(
     abs(hits_baseline / n_baseline - hits_current / n_current),
@@ -100,9 +105,8 @@ def kolmogorov_smirnov(samples: DataFrame, keys: Sequence[str], bounded: bool =
     """The greatest difference between the two distribution functions, and its exact two-sided p-value."""
     steps = distribution(value_counts(samples, keys), keys, bounded)
     tests = summarize(steps, [*keys, *SIZES], {"statistic": KS_STATISTIC, "gap": f"max({_GAP})"})
-    return tests.withColumn("p_value", ks_tail(*SIZES, "gap")).selectExpr(
-        "* EXCEPT (gap)", f"{_SIGNIFICANT} AS drifted"
-    )
+    tested = tests.withColumn("p_value", ks_tail(*SIZES, "gap")).drop("gap")
+    return tested.selectExpr("*", f"{_SIGNIFICANT} AS drifted")
 
 
 def chi_square(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -172,7 +176,7 @@ def suitable_test(samples: DataFrame, keys: Sequence[str], largest: tuple[int, i
         },
     )
     statistic = f"""CASE test_name
-        WHEN 'ks' THEN gap / {_CELLS}
+        WHEN 'ks' THEN gap / {_SIZE_PRODUCT}
         WHEN 'chi_square' THEN chi_square
         WHEN 'z' THEN {_Z_STATISTIC}
         WHEN 'wasserstein' THEN wasserstein

@@ -45,9 +45,8 @@ def run_versions(runs: DataFrame) -> DataFrame:
     finished = runs.where("ended_at IS NOT NULL")
     saved = to_versions(top_features(finished).where("selected"), ["run_id"])
     dated = finished.selectExpr("run_id", SERIES, "started_at", f"{utc_date('started_at')} AS version_date")
-    return newest_rows(
-        dated.join(saved, "run_id"), [SERIES, "version_date"], ["started_at", "run_id"]
-    ).drop("started_at")
+    last_of_day = newest_rows(dated.join(saved, "run_id"), [SERIES, "version_date"], ["started_at", "run_id"])
+    return last_of_day.drop("started_at")
 
 
 def known_features(sets: DataFrame, available: Sequence[str] = FEATURES) -> DataFrame:

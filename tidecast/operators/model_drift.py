@@ -37,10 +37,10 @@ def monthly_samples(months: DataFrame, columns: Sequence[str], chosen: DataFrame
 
 
 def series_drift(
-    months: DataFrame, calendar: SplitCalendar, columns: Sequence[str] = (
-        *FEATURES,
-        LABEL,
-    ), chosen: DataFrame | None = None
+    months: DataFrame,
+    calendar: SplitCalendar,
+    columns: Sequence[str] = (*FEATURES, LABEL),
+    chosen: DataFrame | None = None,
 ) -> DataFrame:
     """One drift test per series and column."""
     largest = (BASELINE_MONTHS, calendar.test.months)
@@ -51,9 +51,8 @@ def model_input_drift(
     months: DataFrame, calendar: SplitCalendar, sets: DataFrame, available: Sequence[str] = FEATURES, label: str = LABEL
 ) -> DataFrame:
     """One drift test for the label and for each feature in a series' own set."""
-    chosen = derive(
-        feature_sets.known_features(sets, available), {"features": f"array_append(features, {literal(label)})"}
-    )
+    known = feature_sets.known_features(sets, available)
+    chosen = derive(known, {"features": f"array_append(features, {literal(label)})"})
     return series_drift(months, calendar, [*available, label], chosen)
 
 

@@ -17,10 +17,8 @@ MODEL_GAUGES = {"ml_model_r2": "r2", "ml_model_smape": "smape", "ml_model_rmse":
 
 
 def _entries(rows: DataFrame, triples: list[str]) -> DataFrame:
-    stacked = rows.selectExpr(
-        *RUN_KEY, f"stack({len(triples)}, {', '.join(triples)}) AS (entry_name, text_value, number_value)"
-    )
-    return stacked.where(f"text_value IS NOT NULL OR {is_finite('number_value')}")
+    stacked = f"stack({len(triples)}, {', '.join(triples)}) AS (entry_name, text_value, number_value)"
+    return rows.selectExpr(*RUN_KEY, stacked).where(f"text_value IS NOT NULL OR {is_finite('number_value')}")
 
 
 def log_entries(runs: DataFrame, texts: Mapping[str, str], numbers: Mapping[str, str]) -> DataFrame:
@@ -33,9 +31,8 @@ def log_entries(runs: DataFrame, texts: Mapping[str, str], numbers: Mapping[str,
 def metric_entries(metrics: DataFrame) -> DataFrame:
     """Log rows such as ``train_rmse`` and ``test_sample_size``, from one row of metrics per run and split."""
     sources = {name: name for name in METRICS} | {"sample_size": "n_rows"}
-    return _entries(
-        metrics, [f"concat(split_name, '_{name}'), string(NULL), double({sql})" for name, sql in sources.items()]
-    )
+    triples = [f"concat(split_name, '_{name}'), string(NULL), double({sql})" for name, sql in sources.items()]
+    return _entries(metrics, triples)
 
 
 def setting_entries(runs: DataFrame) -> DataFrame:

@@ -37,21 +37,22 @@ def add_running(
     ``aggregates`` maps a column name to a function (``sum``, ``max`` or ``last``, which all skip nulls) and the
     SQL it applies to. What the earlier blocks amount to enters each block as one extra first row.
     """
-    block = ["block", *keys]
-    ordering = column_list(order)
-    functions = {f"{name}_input": function for name, (function, _) in aggregates.items()}
-    own = derive(rows, {f"{name}_input": sql for name, (_, sql) in aggregates.items()} | {"is_own": "true"})
-
-    totals = summarize(
-        own, block, {name: _over_block(call, quoted(name), ordering) for name, call in functions.items()}
-    )
+    block, ordering = ["block", *keys], column_list(order)
     earlier_blocks = over(keys, "block", BEFORE_THIS_ROW)
-    carried = {name: f"{_over_rows(call, quoted(name))} {earlier_blocks}" for name, call in functions.items()}
-    seeded = own.unionByName(derive(totals, carried | {"is_own": "false"}), allowMissingColumns=True)
+    within_block = over(block, f"is_own, {ordering}", THROUGH_THIS_ROW if include_current else BEFORE_THIS_ROW)
+
+    inputs, totals, carried, running = {}, {}, {}, {}
+    for name, (function, sql) in aggregates.items():
+        column = f"{name}_input"
+        inputs[column] = sql
+        totals[column] = _over_block(function, quoted(column), ordering)
+        carried[column] = f"{_over_rows(function, quoted(column))} {earlier_blocks}"
+        running[name] = f"{_over_rows(function, quoted(column))} {within_block}"
 
-    window = over(block, f"is_own, {ordering}", THROUGH_THIS_ROW if include_current else BEFORE_THIS_ROW)
-    running = {name: f"{_over_rows(call, quoted(f'{name}_input'))} {window}" for name, (call, _) in aggregates.items()}
-    return derive(seeded, running).where("is_own").drop("is_own", *functions)
+    own_rows = derive(rows, inputs | {"is_own": "true"})
+    first_rows = derive(summarize(own_rows, block, totals), carried | {"is_own": "false"})
+    seeded = own_rows.unionByName(first_rows, allowMissingColumns=True)
+    return derive(seeded, running).where("is_own").drop("is_own", *inputs)
 
 
 def label_stretches(spans: DataFrame, keys: Sequence[str], superseding: bool = False) -> DataFrame:
@@ -63,20 +64,22 @@ def label_stretches(spans: DataFrame, keys: Sequence[str], superseding: bool = F
     """
     block = ["block", *keys]
     reach = "last" if superseding else "max"
+
+    # Chain the spans of each block as if nothing came before it.
     reached = f"{_over_rows(reach, 'until')} {over(block, 'since', BEFORE_THIS_ROW)}"
     opening = spans.selectExpr("*", f"IF({reached} >= since, NULL, since) AS opening")
     local = opening.selectExpr(*spans.columns, f"max(opening) {over(block, 'since')} AS local_start")
 
-    summary = {"first": "min(since)", "last_start": "max(local_start)", "reach": _over_block(reach, "until", "since")}
+    # Find how far the earlier blocks reach into each block, and where the chain that reaches it began.
     earlier_blocks = over(keys, "block", BEFORE_THIS_ROW)
-    blocks = summarize(local, block, summary).selectExpr(
-        "*", f"{_over_rows(reach, 'reach')} {earlier_blocks} AS incoming"
-    )
+    summary = {"first": "min(since)", "last_start": "max(local_start)", "reach": _over_block(reach, "until", "since")}
+    blocks = derive(summarize(local, block, summary), {"incoming": f"{_over_rows(reach, 'reach')} {earlier_blocks}"})
     if superseding:
         blocks = derive(blocks, {"incoming": "IF(incoming > first, first, incoming)"})
     open_stretch = f"max(IF(incoming >= last_start, NULL, last_start)) {earlier_blocks}"
     carried = blocks.selectExpr(*block, "incoming", f"{open_stretch} AS incoming_start")
 
+    # Local chains that start within that reach belong to the incoming chain.
     start = "IF(incoming >= local_start, incoming_start, local_start) AS stretch_start"
     return local.join(carried, block).selectExpr(*spans.columns, start)
 

@@ -42,13 +42,31 @@ def column_profile(rows: DataFrame, keys: Sequence[str], columns: Sequence[str])
     )
 
 
-def drift_distances(samples: DataFrame) -> DataFrame:
-    """Per ``feature``, the KS statistic within 0.005 and the Wasserstein score within 0.006 plus 0.2%.
+def _estimated_ks(summary: DataFrame) -> DataFrame:
+    """The exact statistic between evenly spaced quantiles, which stand in for the two samples."""
+    quantiles = summary.selectExpr("feature", "is_current", "explode(quantiles) AS value")
+    steps = drift.distribution(drift.value_counts(quantiles, ["feature"]), ["feature"], bounded=True)
+    return summarize(steps, ["feature"], {"ks_statistic": drift.KS_STATISTIC})
+
+
+def _estimated_wasserstein(values: DataFrame, summary: DataFrame) -> DataFrame:
+    """The exact score between histograms. Quantiles would miss the far tails, which can dominate this distance.
 
-    The KS statistic compares evenly spaced quantiles of the two samples. Quantiles say little about far tails,
-    which can dominate the Wasserstein distance. So that comes from a histogram whose cells are ``CELL_WIDTH``
-    baseline deviations wide at the baseline's mean, and widen in proportion to their distance from it.
+    Cells are ``CELL_WIDTH`` baseline deviations wide at the baseline's mean and widen in proportion to their
+    distance from it, so their number is bounded whatever the values are.
     """
+    # One row per feature, and features are the columns of a table, so the broadcast does not grow with the rows.
+    baseline = F.broadcast(summary.where("NOT is_current").select("feature", "center", "scale"))
+    cell = f"floor(asinh((value - center) / scale) / {CELL_WIDTH}) AS cell"
+    placed = values.join(baseline, "feature").selectExpr("*", cell)
+    cells = summarize(placed, ["feature", "scale", "cell"], drift.COUNTS | {"value": "min(value) / 2 + max(value) / 2"})
+    steps = drift.distribution(cells, ["feature"], bounded=True)
+    score = f"{drift.WASSERSTEIN_DISTANCE} / scale"
+    return summarize(steps, ["feature", "scale", *drift.SIZES], {"wasserstein_score": score})
+
+
+def drift_distances(samples: DataFrame) -> DataFrame:
+    """Per ``feature``, the KS statistic within 0.005 and the Wasserstein score within 0.006 plus 0.2%."""
     values = samples.where("value IS NOT NULL")
     levels = ", ".join(f"{(step + 0.5) / KS_LEVELS}D" for step in range(KS_LEVELS))
     statistics = {
@@ -57,23 +75,6 @@ def drift_distances(samples: DataFrame) -> DataFrame:
         "quantiles": f"percentile_approx(value, array({levels}), {QUANTILE_ACCURACY})",
     }
     summary = materialize(summarize(values, ["feature", "is_current"], statistics))
-
-    quantiles = drift.value_counts(
-        summary.selectExpr("feature", "is_current", "explode(quantiles) AS value"), ["feature"]
-    )
-    steps = drift.distribution(quantiles, ["feature"], bounded=True)
-    ks = summarize(steps, ["feature"], {"ks_statistic": drift.KS_STATISTIC})
-
-    # One row per feature, and features are the columns of a table, so the broadcast does not grow with the rows.
-    baseline = F.broadcast(summary.where("NOT is_current").select("feature", "center", "scale"))
-    placed = values.join(baseline, "feature").selectExpr(
-        "*", f"floor(asinh((value - center) / scale) / {CELL_WIDTH}) AS cell"
-    )
-    cells = summarize(placed, ["feature", "scale", "cell"], drift.COUNTS | {"value": "min(value) / 2 + max(value) / 2"})
-    areas = summarize(
-        drift.distribution(cells, ["feature"], bounded=True),
-        ["feature", "scale", *drift.SIZES],
-        {"wasserstein_score": f"{drift.WASSERSTEIN_DISTANCE} / scale"},
-    )
+    estimates = _estimated_wasserstein(values, summary).join(_estimated_ks(summary), "feature")
     drifted = f"wasserstein_score >= {literal(drift.DISTANCE_LIMIT)} AS drifted"
-    return areas.join(ks, "feature").selectExpr("feature", *drift.SIZES, "ks_statistic", "wasserstein_score", drifted)
+    return estimates.selectExpr("feature", *drift.SIZES, "ks_statistic", "wasserstein_score", drifted)

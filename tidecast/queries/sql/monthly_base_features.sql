@@ -8,7 +8,7 @@ WITH padded AS (
 ), changes AS (
     SELECT
         series AS series_id, month AS trade_date,
-        coalesce(nullif(100 * (COLUMNS('.*_.*') / lag(COLUMNS('.*_.*')) OVER months - 1), 'NaN'::DOUBLE), 0)
+        coalesce(nullif(100 * (COLUMNS('.*_.*') / (lag(COLUMNS('.*_.*')) OVER months + 0) - 1), 'NaN'::DOUBLE), 0)
             AS '\0_change'
     FROM padded
     WINDOW months AS (PARTITION BY series ORDER BY month)

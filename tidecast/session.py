@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,6 +22,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -64,13 +66,15 @@ def concurrently(spark: SparkSession, calls: Iterable[Callable[[], Result]], wor
         return [future.result() for future in futures]
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks keep the cluster busy with uneven work that is heavy on CPU but light on bytes.
-
-    It differs from the shuffle default on purpose: Spark drops a repartition that repeats the one before it, and
-    then merges the small partitions into one.
-    """
-    return 2 * max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+@contextmanager
+def one_shuffle_partition_per_core(spark: SparkSession) -> Iterator[None]:
+    """For starting a stateful stream, which keeps a state store per shuffle partition and never merges them."""
+    configured = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, min(int(configured), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, configured)
 
 
 def spread(scan: DataFrame, keys: Sequence[str]) -> DataFrame:

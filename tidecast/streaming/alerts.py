@@ -1,8 +1,9 @@
 """The rule evaluator: follow metric samples and keep the table of pending, firing and ended alerts.
 
-A sample cannot change anything that happened before it. So for each track in a batch, only the time from its
-earliest new sample onwards is evaluated again, by the same operators as a full replay, with the episode that was
-under way at that moment as a starting point. The order of arrival and the batch boundaries do not matter.
+A sample cannot change anything that happened before it. So only the time from a batch's earliest sample onwards is
+evaluated again, by the same operators as a full replay, starting from the alerts that were under way at that moment.
+Samples over an hour late are set apart, which keeps that time short. Neither the order of arrival nor the batch
+boundaries affect the result.
 """
 
 from __future__ import annotations
@@ -14,8 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tidecast.functions.clock import utc_hour
-from tidecast.functions.numeric import is_finite
-from tidecast.functions.sql import join_on, summarize
 from tidecast.operators import alerts
 from tidecast.operators.alerts import TRACK, micros
 from tidecast.session import concurrently, materialize
@@ -26,25 +25,19 @@ from tidecast.streaming import runner
 LATE_AFTER_S = 3600
 
 
-def _restart_points(samples: DataFrame, rules: DataFrame) -> DataFrame:
-    """Per track, when its earliest new sample was taken, and from when samples bear on the level at that time."""
-    restart = "min(unix_micros(sampled_at))"
-    points = {"restart": restart, "needed_from": f"{restart} - {micros('greatest(max(window_s), 0)')}"}
-    return summarize(samples.where(is_finite("metric_value")).join(rules, "metric"), TRACK, points)
-
-
-def _revised(stored: DataFrame, samples: DataFrame, rules: DataFrame, points: DataFrame) -> DataFrame:
-    """The ``stored`` alerts, with everything from each track's restart point onwards derived from ``samples``."""
-    placed = join_on(stored, points, TRACK, "left")
-    settled = placed.where("restart IS NULL OR unix_micros(holds_until) < restart").select(stored.columns)
-    under_way = placed.where("unix_micros(pending_at) < restart AND restart <= unix_micros(holds_until)").selectExpr(
-        *TRACK, "unix_micros(pending_at) AS since", "restart AS until"
+def _revised(stored: DataFrame, samples: DataFrame, rules: DataFrame, restart_micros: int) -> DataFrame:
+    """The ``stored`` alerts, with everything from the restart onwards derived from ``samples``."""
+    restart = f"timestamp_micros({restart_micros})"
+    # An alert under way acts as one long breach, until the first sample after the restart supersedes it.
+    under_way = stored.where(f"pending_at < {restart} AND {restart} <= holds_until").selectExpr(
+        *TRACK,
+        "int(unix_seconds(due_at) - unix_seconds(pending_at)) AS for_s",
+        "unix_micros(pending_at) AS since",
+        "unix_micros(holds_until) AS until",
     )
-    onwards = join_on(alerts.breach_spans(samples, rules), points, TRACK).where("since >= restart")
-    spans = onwards.drop("restart", "needed_from").unionByName(
-        under_way.join(rules.select("alert_name", "for_s"), "alert_name"), allowMissingColumns=True
-    )
-    return settled.unionByName(alerts.episodes(spans), allowMissingColumns=True)
+    onwards = alerts.breach_spans(samples, rules).where(f"since >= {restart_micros}")
+    replayed = alerts.episodes(onwards.unionByName(under_way, allowMissingColumns=True))
+    return stored.where(f"holds_until < {restart}").unionByName(replayed, allowMissingColumns=True)
 
 
 def evaluate_batch(warehouse: Warehouse, batch: DataFrame, rules: DataFrame, now: datetime, late_after_s: int) -> None:
@@ -53,22 +46,26 @@ def evaluate_batch(warehouse: Warehouse, batch: DataFrame, rules: DataFrame, now
     samples = materialize(batch.distinct())
     is_late = f"unix_micros(received_at) - unix_micros(sampled_at) > {micros(late_after_s)}"
     punctual = samples.where(f"NOT {is_late}")
-    points, _, _ = concurrently(
+    concurrently(
         warehouse.spark,
         [
-            lambda: materialize(_restart_points(punctual, rules)),
             lambda: history.insert_new(punctual),
             lambda: warehouse[catalog.LATE_SAMPLES].insert_new(samples.where(is_late)),
         ],
     )
-    earliest = "min(needed_from)"
-    first_micro, first_hour = points.selectExpr(earliest, utc_hour(f"timestamp_micros({earliest})")).first()
-    if first_micro is None:
+
+    (longest_window,) = rules.selectExpr("greatest(max(window_s), 0)").first()
+    restart, needed_from, first_hour = punctual.selectExpr(
+        "min(unix_micros(sampled_at)) AS restart",
+        f"restart - {micros(longest_window)} AS needed_from",
+        utc_hour("timestamp_micros(needed_from)"),
+    ).first()
+    if restart is None:
         advance_clock(warehouse, now)
         return
-    recent = history.read(history.partitions(first_hour)).where(f"sampled_at >= timestamp_micros({first_micro})")
+    recent = history.read(history.partitions(first_hour)).where(f"sampled_at >= timestamp_micros({needed_from})")
     touched = {*table.partitions(first_hour), catalog.OPEN_ALERTS}
-    table.replace_partitions(touched, alerts.with_state(_revised(table.read(touched), recent, rules, points), now))
+    table.replace_partitions(touched, alerts.with_state(_revised(table.read(touched), recent, rules, restart), now))
 
 
 def advance_clock(warehouse: Warehouse, now: datetime) -> None:

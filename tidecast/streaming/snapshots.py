@@ -12,7 +12,7 @@ from tidecast.functions.sql import literal
 from tidecast.operators import polls, snapshots
 from tidecast.plans import snapshot_load
 from tidecast.schemas import DATE, FILE_KEY, POLL_KEY
-from tidecast.session import materialize, spread
+from tidecast.session import materialize, one_shuffle_partition_per_core, spread
 from tidecast.sources import catalog
 from tidecast.sources.table import Warehouse
 from tidecast.streaming import runner
@@ -22,7 +22,8 @@ def follow_gauges(warehouse: Warehouse, files: DataFrame, every: str | None = No
     """Keep four gauges per series at the values of its newest snapshot. The state is one row per series."""
     newest = snapshots.newest_readings(files, list(snapshots.GAUGE_SOURCES.values()))
     table = warehouse[catalog.MARKET_GAUGES]
-    return runner.start(warehouse, table.spec.name, snapshots.market_gauges(newest), table.upsert, every)
+    with one_shuffle_partition_per_core(warehouse.spark):
+        return runner.start(warehouse, table.spec.name, snapshots.market_gauges(newest), table.upsert, every)
 
 
 def release_finished_days(warehouse: Warehouse, today: date) -> None:
