@@ -70,7 +70,8 @@ def test_significant_digits_merge_only_rounding_noise(spark):
 
 
 @pytest.mark.parametrize("largest", [None, (3000, 3000)])
-def test_each_group_gets_the_test_that_suits_it(spark, configure, largest):
+def test_each_group_gets_the_test_that_suits_it(spark, configure, monkeypatch, largest):
+    monkeypatch.setattr("tidecast.operators.running.BLOCK_ROWS", 64)
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     random = np.random.default_rng(1)
     groups = {

@@ -47,9 +47,11 @@ def test_query_needs_one_shuffle(plan_of, query):
         alerts.alert_messages,
     ],
 )
-def test_query_stays_distributed_and_in_the_jvm_without_broadcasts(plan_of, configure, query):
+def test_query_stays_distributed_in_the_jvm_and_broadcasts_only_the_macro_table(plan_of, configure, query):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    assert not re.search("Broadcast|Cartesian|SinglePartition|Python|Pandas", plan_of(query))
+    plan = plan_of(query)
+    assert not re.search("NestedLoop|Cartesian|SinglePartition|Python|Pandas", plan)
+    assert plan.count("BroadcastExchange") == plan.count("macro_metrics.parquet")
 
 
 def test_dates_and_columns_reach_the_scan(plan_of):

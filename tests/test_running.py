@@ -35,10 +35,11 @@ def test_running_aggregates_cross_time_blocks(spark, width, include_current):
     assert tuples(actual) == list(plain_running(readings(), include_current))
 
 
-def test_range_blocks_split_a_hot_group(spark, configure):
+def test_range_blocks_split_a_hot_group(spark, configure, monkeypatch):
+    monkeypatch.setattr("tidecast.operators.running.BLOCK_ROWS", 16)
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     blocked = with_range_blocks(frame(spark, "k string, t int, x int", readings()), ["k"], ["t"])
-    assert max(size for _, size in tuples(blocked.groupBy("block").count())) < 100
+    assert max(size for _, size in tuples(blocked.groupBy("block").count())) == 16
     assert tuples(add_running(blocked, ["k"], ["t"], AGGREGATES).drop("block")) == list(plain_running(readings(), True))
 
 

@@ -2,10 +2,12 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from tests.support import arrow_table, assert_same_rows, day, frame, land, snapshot, tuples
 from tidecast.functions.periods import DateRange
 from tidecast.queries import daily, snapshots, streams
+from tidecast.schemas import DAY_KEY, ddl
 from tidecast.session import scratch_folder, shared_folder
 from tidecast.sources.inputs import Inputs
 from tidecast.sources.relational import embedded_database
@@ -19,6 +21,16 @@ def test_a_missing_table_or_column_is_an_error(inputs, landing, small_dir):
         inputs.read("price_bars")
 
 
+def test_one_download_without_a_column_is_an_error_but_one_without_values_is_not(inputs, landing, small_dir):
+    bars = pq.read_table(f"{small_dir}/price_bars.parquet")
+    land(landing, "price_bars", bars)
+    land(landing, "price_bars", [row | {"volume": None} for row in bars.to_pylist()])
+    assert inputs.read("price_bars").count() == 2 * bars.num_rows
+    land(landing, "price_bars", bars.drop_columns("volume"))
+    with pytest.raises(ValueError, match="part-0002.parquet lacks the columns volume"):
+        inputs.read("price_bars")
+
+
 def test_extra_columns_are_ignored(inputs, landing):
     schema = "note string, trade_date date, fed_rate double, sp500_index double, vix_index double, dxy_index double"
     land(landing, "macro_metrics", arrow_table(schema, [("x", day("2025-01-01"), 1, 2, 3, 4)]))
@@ -59,8 +71,11 @@ def test_relational_round_trip_is_exact(spark):
     ]
     outside = [(1, day("2024-12-31"), 1.0), (1, day("2025-02-01"), 1.0)]
     with embedded_database(spark) as database:
-        database.create_table("days", columns, ["series_id", "trade_date"])
-        database.append("days", frame(spark, "series_id bigint, trade_date date, x double", inside + outside))
+        database.create_table("days", columns, DAY_KEY)
+        database.upsert("days", frame(spark, ddl(columns), [(-5, day("2025-01-31"), 7.0), *outside]), DAY_KEY)
+        database.upsert("days", frame(spark, ddl(columns), inside * 2), DAY_KEY)
+        with pytest.raises(Py4JJavaError, match="duplicate key"):
+            database.upsert("days", frame(spark, ddl(columns), [(-5, day("2025-01-31"), x) for x in (1, 2)]), DAY_KEY)
         assert tuples(database.read_days("days", columns, DateRange(day("2025-01-01"), day("2025-01-31")))) == inside
         assert tuples(
             database.read_days("days", columns, DateRange(day("2025-01-31"), day("2025-01-31")))

@@ -29,7 +29,8 @@ def micros(seconds: str | int) -> str:
 
 
 def with_time_blocks(spans: DataFrame) -> DataFrame:
-    return spans.selectExpr("*", f"since div {micros(BLOCK_SECONDS)} AS block")
+    # Were the block nullable, Spark would infer a filter for only one of its readers, and shuffle the spans twice.
+    return spans.selectExpr("*", f"coalesce(since div {micros(BLOCK_SECONDS)}, 0) AS block")
 
 
 def _breaches(level: str) -> str:
@@ -44,18 +45,16 @@ def up_to(samples: DataFrame, cut_off: datetime) -> DataFrame:
     return samples.where(f"sampled_at <= {literal(cut_off)}")
 
 
-def _watched(samples: DataFrame, rules: DataFrame) -> DataFrame:
-    """The finite samples, once for every rule that watches their metric."""
-    return samples.where(is_finite("metric_value")).join(rules, "metric")
-
-
 def _track_samples(samples: DataFrame, rules: DataFrame) -> DataFrame:
-    return _watched(samples, rules).selectExpr(*TRACK, "sampled_at", "metric_value", *_RULE_SETTINGS).distinct()
+    """The distinct finite samples, once for every rule that watches their metric."""
+    finite = samples.where(is_finite("metric_value"))
+    distinct = finite.select(SERIES, "metric", "feature_name", "sampled_at", "metric_value").distinct()
+    return distinct.join(rules, "metric").selectExpr(*TRACK, "sampled_at", "metric_value", *_RULE_SETTINGS)
 
 
 def threshold_breaches(samples: DataFrame, rules: DataFrame, cut_off: datetime) -> DataFrame:
     """The recent samples that break a rule without an averaging window."""
-    watched = _watched(up_to(samples, cut_off), rules.where("window_s <= 0"))
+    watched = up_to(samples, cut_off).where(is_finite("metric_value")).join(rules.where("window_s <= 0"), "metric")
     breaches = watched.where(f"{_is_recent(cut_off)} AND {_breaches('metric_value')}")
     return breaches.select(*TRACK, "sampled_at", "metric_value", "severity").distinct()
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidecast.functions.market import high_low_range, premium_rate
 from tidecast.functions.numeric import is_finite
@@ -60,7 +61,8 @@ def add_ranges(prices: DataFrame) -> DataFrame:
 
 def attach_macro(prices: DataFrame, macro: DataFrame) -> DataFrame:
     """Each daily price row with the macro measures of the same date, non-finite values as null."""
-    joined = prices.join(macro.select(DATE, *MACRO_MEASURES), DATE, "left")
+    # The macro table has one row per date, about 2 MB per century, however many series there are.
+    joined = prices.join(F.broadcast(macro.select(DATE, *MACRO_MEASURES)), DATE, "left")
     return sanitize(joined.selectExpr(*DAY_KEY, *DAILY_MEASURES))
 
 

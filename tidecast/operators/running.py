@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from tidecast.functions.sql import BEFORE_THIS_ROW, THROUGH_THIS_ROW, column_list, derive, over, quoted, summarize
 from tidecast.session import materialize
 
+BLOCK_ROWS = 8192
+
 
 def _over_rows(function: str, value: str) -> str:
     return f"last({value}, true)" if function == "last" else f"{function}({value})"
@@ -85,10 +87,10 @@ def label_stretches(spans: DataFrame, keys: Sequence[str], superseding: bool = F
 
 
 def with_range_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add a ``block`` column that cuts the rows into ranges of about equal size.
+    """Add a ``block`` column that cuts rows, distinct in ``keys`` and ``order``, into runs of ``BLOCK_ROWS``.
 
-    This serves orders without a natural unit, such as measured values. Spark picks the cuts from a sample, so
-    the result is materialized: every later reader, and every retried task, sees the same blocks.
+    Unlike slices of time, such blocks are even however the values bunch up. Spark's sort picks its ranges from a
+    sample, so the result is materialized: every later reader, and every retried task, sees the same blocks.
     """
-    ranged = rows.repartitionByRange(*map(quoted, (*keys, *order)))
-    return materialize(ranged.selectExpr("*", "spark_partition_id() AS block"))
+    ordered = rows.sort(*map(quoted, (*keys, *order)))
+    return materialize(ordered.selectExpr("*", f"monotonically_increasing_id() div {BLOCK_ROWS} AS block"))

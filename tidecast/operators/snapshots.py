@@ -17,7 +17,7 @@ from tidecast.functions.market import sentiment_class
 from tidecast.functions.numeric import parse_decimal
 from tidecast.functions.periods import ONE_DAY
 from tidecast.functions.sql import derive, literal, summarize
-from tidecast.operators.running import add_running
+from tidecast.operators.running import add_running, with_range_blocks
 from tidecast.operators.timeseries import newest_rows
 from tidecast.schemas import DATE, DAY_KEY, FILE_KEY, MARKET_MEASURES, SERIES, SNAPSHOT_MEASURES
 
@@ -154,7 +154,7 @@ def market_gauges(newest: DataFrame) -> DataFrame:
 
 
 def fill_readings(readings: DataFrame, columns: Sequence[str] = SNAPSHOT_MEASURES) -> DataFrame:
-    """Carry the last known readings over failed polls. Each hour of a series is filled on its own task."""
-    hours = readings.selectExpr("*", "left(local_time, 13) AS block")
-    filled = add_running(hours, [SERIES], ["local_time", "file_name"], {name: ("last", name) for name in columns})
-    return filled.drop("block")
+    """Carry the last known readings over failed polls. A long series is filled by many tasks, in equal shares."""
+    order = ["local_time", "file_name"]
+    blocks = with_range_blocks(readings, [SERIES], order)
+    return add_running(blocks, [SERIES], order, {name: ("last", name) for name in columns}).drop("block")

@@ -104,7 +104,7 @@ def sql_source(spark: SparkSession, data_dir: str, days: DateRange = CALENDAR.te
     table, columns = "market_metrics", INPUTS["market_metrics"]
     with embedded_database(spark) as database:
         database.create_table(table, columns, DAY_KEY)
-        database.append(table, _clean(spark, data_dir, table))
+        database.upsert(table, _clean(spark, data_dir, table), DAY_KEY)
         return materialize(database.read_days(table, columns, days))
 
 

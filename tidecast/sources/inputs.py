@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from tidecast.functions.sql import require_columns
+from tidecast.functions.sql import require_columns, summarize
 from tidecast.schemas import FILE_KEY, INPUTS, POLL_KEY, ddl
 from tidecast.session import spread
 from tidecast.sources.filesystem import Folder
@@ -14,6 +16,16 @@ FILE_FORMATS = {
     "parquet": {},
     "csv": {"header": "true", "enforceSchema": "false", "mode": "FAILFAST"},
 }
+# These overwrite stored values, nulls included, so even a single file without some column must not get through.
+DOWNLOADS = ("price_bars", "indicator_quotes")
+
+
+def _require_columns_in_every_file(table: DataFrame) -> None:
+    """Only a file in which some column is null throughout can lack that column, so only those are opened."""
+    blank = " OR ".join(f"count({name}) = 0" for name in table.columns)
+    files = summarize(table.selectExpr("*", "_metadata.file_path"), ["file_path"], {"has_blank_column": blank})
+    for path, _ in files.where("has_blank_column").toLocalIterator():
+        require_columns(table.sparkSession.read.parquet(unquote(path)), table.columns, path)
 
 
 class Inputs:
@@ -38,7 +50,10 @@ class Inputs:
         path = f"{self._folder.path}/{name}.{file_format}"
         reader = self.spark.read.format(file_format).options(**FILE_FORMATS[file_format])
         require_columns(reader.load(path), INPUTS[name], path)
-        return reader.schema(ddl(INPUTS[name])).load(path)
+        table = reader.schema(ddl(INPUTS[name])).load(path)
+        if name in DOWNLOADS and file_format == "parquet" and len(table.inputFiles()) > 1:
+            _require_columns_in_every_file(table)
+        return table
 
     def snapshot_files(self) -> DataFrame:
         """The snapshot listing, partitioned for parsing its documents."""

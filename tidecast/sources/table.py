@@ -164,8 +164,10 @@ class Table:
         current = self.version()
         target = f"data/{uuid.uuid4().hex}"
         placed = self._conform(rows).selectExpr("*", f"string({current.partitioned_by}) AS part")
-        # Rebalancing gathers small partitions into few files, and splits a large one over many tasks.
-        writer = placed.hint("rebalance", "part").write.partitionBy("part").format(self.spec.file_format)
+        # Rebalancing gathers small partitions into few files. Only adaptive execution splits a large one again.
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+            placed = placed.hint("rebalance", "part")
+        writer = placed.write.partitionBy("part").format(self.spec.file_format)
         writer.options(**_FORMAT_OPTIONS[self.spec.file_format]).save(f"{self._folder.path}/{target}")
 
         folders = {name: list(kept) for name, kept in current.folders.items() if name not in partitions}
