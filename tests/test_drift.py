@@ -58,6 +58,15 @@ def test_ks_p_values_stay_precise_in_the_far_tail():
     )
 
 
+def test_a_p_value_at_the_level_is_not_drift(spark):
+    groups = {"at": (range(39), [99]), "below": (range(40), [99])}
+    tested = drift.kolmogorov_smirnov(samples(spark, groups), ["feature"])
+    assert tuples(tested, "feature", "p_value", "drifted") == [
+        ("at", close(2 / 40), False),
+        ("below", close(2 / 41), True),
+    ]
+
+
 def test_huge_samples_get_the_limiting_ks_distribution():
     size = np.array([1e8])
     assert significance.ks_tails(size, size, 1.3581 / np.sqrt(size / 2) * size**2) == pytest.approx([0.05], abs=1e-4)

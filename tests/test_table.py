@@ -72,6 +72,16 @@ def test_a_write_that_fails_loses_nothing(spark, table):
     assert tuples(table.read()) == before
 
 
+def test_the_slower_of_two_writers_fails_instead_of_undoing_the_other(spark, table):
+    def overtaken(stored):
+        table.upsert(frame(spark, SCHEMA, [(2, 0, 0)]))
+        return stored
+
+    with pytest.raises(FileExistsError):
+        table.rewrite(["0"], overtaken)
+    assert tuples(table.read(["0"]), "k") == [(1,), (2,)]
+
+
 def test_the_newest_of_many_versions_is_found(spark, warehouse):
     folder = Folder(spark, f"{warehouse.path}/{SPEC.name}")
     for version in range(1, 20):

@@ -24,6 +24,14 @@ from tidecast.streaming.alerts import follow_alerts
 from tidecast.streaming.prices import follow_bars
 from tidecast.streaming.snapshots import follow_daily_means, follow_gauges, follow_polls
 
+STREAM_SOURCES = {
+    "gauges": "snapshot_files",
+    "means": "snapshot_files",
+    "polls": "api_responses",
+    "bars": "price_bars",
+    "alerts": "metric_samples",
+}
+
 
 class Jobs:
     """One method per command. Each may return a DataFrame, of which the first rows are shown."""
@@ -40,9 +48,9 @@ class Jobs:
     def _now(self) -> datetime:
         return midnight(self.options.as_of) if self.options.as_of else datetime.now(UTC)
 
-    def _daily_tables(self) -> tuple[DataFrame, DataFrame]:
+    def _daily_tables(self, calendar: SplitCalendar) -> tuple[DataFrame, DataFrame]:
         refresh.import_history(self.inputs, self.warehouse, [catalog.PRICES, catalog.MACRO])
-        return self.warehouse[catalog.PRICES].read(), self.warehouse[catalog.MACRO].read()
+        return refresh.stored_prices_and_macro(self.warehouse, calendar.scan)
 
     def _training(self) -> training.Training:
         given = self.options
@@ -67,20 +75,20 @@ class Jobs:
             self._today(), given.target, given.train_years, given.test_months, given.train_only
         )
         job = selection.select_for_each if given.per_series else selection.select_for_all
-        return job(self.warehouse, *self._daily_tables(), settings)
+        return job(self.warehouse, *self._daily_tables(settings.calendar), settings)
 
     def train(self) -> DataFrame:
         """Tune, bag, evaluate and publish, and forecast next month."""
         settings = self._training()
         sets = records.current_feature_sets(self.inputs, self.warehouse)
+        months = settings.months(*self._daily_tables(settings.calendar))
         job = series_training.train_each if self.options.per_series else training.train_for_all
-        return job(self.warehouse, settings.months(*self._daily_tables()), sets, settings).where(
-            "split_name = 'forecast'"
-        )
+        return job(self.warehouse, months, sets, settings).where("split_name = 'forecast'")
 
     def predict(self) -> DataFrame:
         """Score every complete month with the stored model, and write the predictions to a new folder."""
-        monthly = features.monthly_features(*self._daily_tables(), SplitCalendar.as_of(self._today()).scan)
+        calendar = SplitCalendar.as_of(self._today())
+        monthly = features.monthly_features(*self._daily_tables(calendar), calendar.scan)
         if self.options.per_series:
             scored = series_training.score_with_stored(self.warehouse, monthly)
         else:
@@ -117,15 +125,6 @@ class Jobs:
         query.awaitTermination()
 
 
-STREAM_SOURCES = {
-    "gauges": "snapshot_files",
-    "means": "snapshot_files",
-    "polls": "api_responses",
-    "bars": "price_bars",
-    "alerts": "metric_samples",
-}
-
-
 def _add_split_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--target", default=features.TARGET, help="the monthly measure to forecast")
     command.add_argument("--train-years", type=int, default=training.Training.train_years)

@@ -32,7 +32,8 @@ COUNTS = {"in_baseline": "count_if(NOT is_current)", "in_current": "count_if(is_
 
 _TOTALS = {"n_baseline": "in_baseline", "n_current": "in_current"}
 _BOTH_SAMPLED = "n_baseline > 0 AND n_current > 0"
-_SIGNIFICANT = f"p_value < {literal(SIGNIFICANCE)}"
+# An exact p-value can equal the level, and must not slip below it through rounding.
+_SIGNIFICANT = f"round(p_value, 14) < {literal(SIGNIFICANCE)}"
 _DISTANT = f"drift_score >= {literal(DISTANCE_LIMIT)}"
 
 # Aggregates over the rows of ``distribution``. The gap is the difference of the two distribution functions just

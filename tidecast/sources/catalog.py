@@ -168,7 +168,7 @@ PUNCTUAL_SAMPLES = TableSpec(
     utc_hour("sampled_at"),
 )
 LATE_SAMPLES = TableSpec("late_samples", INPUTS["metric_samples"], (*_GAUGE, "sampled_at"), _utc_month("sampled_at"))
-# An alert moves to another partition when it ends, so this table is only written by replacing partitions.
+# An alert moves to another partition when it ends, so this table is only written by rewriting partitions.
 ALERTS = _keyed_table(
     "alerts",
     {"alert_name": "string", SERIES: "bigint", "feature_name": "string", "pending_at": "timestamp"},

@@ -3,7 +3,7 @@
 Spark has no ``MERGE`` for plain files, and overwriting a partition in place loses rows if the job stops half
 way. So every write goes to a new folder and then publishes a small list of the folders that now make up each
 partition. A write that stops early is never seen, only touched partitions are rewritten, and nothing is deleted.
-A table takes one writer at a time and any number of readers.
+If two jobs write a table at once, the second to finish fails and can be run again.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 
@@ -108,25 +108,26 @@ class Table:
         reader = self.spark.read.format(self.spec.file_format).options(**_FORMAT_OPTIONS[self.spec.file_format])
         return reader.schema(ddl(self.spec.columns)).load(paths)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, base: Version | None = None) -> None:
         """Add rows whose keys are known to be new."""
-        written = self.replace_partitions((), rows)
+        written = self.replace_partitions((), rows, base)
         crowded = [name for name, folders in written.folders.items() if len(folders) > MAX_APPENDS]
         if crowded:
-            self.replace_partitions(crowded, self.read(crowded))
+            self.rewrite(crowded, lambda stored: stored)
 
     def insert_new(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Add the rows whose key is not stored yet.
 
         A caller that knows which ``partitions`` the rows belong to saves a pass over them.
         """
-        if not self.is_empty():
+        base = self.version()
+        if base.folders:
             if partitions is None:
                 rows = materialize(rows)
                 partitions = self.partitions_of(rows)
             # Keys compress so well that Spark would take a large table for small and broadcast it.
-            rows = join_on(rows, self.read(partitions).hint("merge"), self.spec.keys, "anti")
-        self.append(rows)
+            rows = join_on(rows, self.read(partitions, base).hint("merge"), self.spec.keys, "anti")
+        self.append(rows, base)
 
     def upsert(self, batch: DataFrame) -> DataFrame:
         """Overwrite the columns that ``batch`` supplies, even with null, and insert its new keys.
@@ -134,18 +135,19 @@ class Table:
         The batch holds each key once. Columns that it lacks keep their stored values. Returns the batch,
         materialized if the merge needed that.
         """
-        keys = self.spec.keys
+        keys, base = self.spec.keys, self.version()
         require_columns(batch, keys, f"the batch for {self.spec.name}")
-        if self.is_empty():
-            self.append(batch)
+        if not base.folders:
+            self.append(batch, base)
             return batch
         batch = materialize(batch)
-        touched = self.partitions_of(batch)
-        stored = self.read(touched)
         lacking = [name for name in self.spec.columns if name not in (*batch.columns, *self.spec.derived)]
-        whole = join_on(batch, stored.select(*keys, *lacking), keys, "left") if lacking else batch
-        others = join_on(stored, batch, keys, "anti")
-        self.replace_partitions(touched, others.unionByName(whole, allowMissingColumns=True))
+
+        def merged(stored: DataFrame) -> DataFrame:
+            whole = join_on(batch, stored.select(*keys, *lacking), keys, "left") if lacking else batch
+            return join_on(stored, batch, keys, "anti").unionByName(whole, allowMissingColumns=True)
+
+        self.rewrite(self.partitions_of(batch), merged)
         return batch
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
@@ -153,15 +155,23 @@ class Table:
 
         A group without new rows ends up empty. The groups' columns must determine the partition.
         """
-        touched = [] if self.is_empty() else self.partitions_of(groups)
-        if touched:
-            others = join_on(self.read(touched), groups, groups.columns, "anti")
-            rows = others.unionByName(rows, allowMissingColumns=True)
-        self.replace_partitions(touched, rows)
-
-    def replace_partitions(self, partitions: Collection[str], rows: DataFrame) -> Version:
-        """In one step, retire the content of ``partitions`` and add ``rows``."""
-        current = self.version()
+
+        def replaced(stored: DataFrame) -> DataFrame:
+            return join_on(stored, groups, groups.columns, "anti").unionByName(rows, allowMissingColumns=True)
+
+        self.rewrite([] if self.is_empty() else self.partitions_of(groups), replaced)
+
+    def rewrite(self, partitions: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows of ``partitions`` with what ``change`` makes of them."""
+        base = self.version()
+        self.replace_partitions(partitions, change(self.read(partitions, base)), base)
+
+    def replace_partitions(self, partitions: Collection[str], rows: DataFrame, base: Version | None = None) -> Version:
+        """In one step, retire the content of ``partitions`` and add ``rows``.
+
+        Fails with ``FileExistsError`` if another job has written since ``base``, the version that the rows build on.
+        """
+        current = base or self.version()
         target = f"data/{uuid.uuid4().hex}"
         placed = self._conform(rows).selectExpr("*", f"string({current.partitioned_by}) AS part")
         # Rebalancing gathers small partitions into few files. Only adaptive execution splits a large one again.

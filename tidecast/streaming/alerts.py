@@ -65,7 +65,7 @@ def evaluate_batch(warehouse: Warehouse, batch: DataFrame, rules: DataFrame, now
         return
     recent = history.read(history.partitions(first_hour)).where(f"sampled_at >= timestamp_micros({needed_from})")
     touched = {*table.partitions(first_hour), catalog.OPEN_ALERTS}
-    table.replace_partitions(touched, alerts.with_state(_revised(table.read(touched), recent, rules, restart), now))
+    table.rewrite(touched, lambda stored: alerts.with_state(_revised(stored, recent, rules, restart), now))
 
 
 def advance_clock(warehouse: Warehouse, now: datetime) -> None:
@@ -75,7 +75,7 @@ def advance_clock(warehouse: Warehouse, now: datetime) -> None:
         return
     restated = alerts.with_state(table.read([catalog.OPEN_ALERTS]).selectExpr("*", "alert_state AS stored_state"), now)
     if not restated.where("NOT alert_state <=> stored_state").isEmpty():
-        table.replace_partitions([catalog.OPEN_ALERTS], restated)
+        table.rewrite([catalog.OPEN_ALERTS], lambda stored: alerts.with_state(stored, now))
 
 
 def follow_alerts(

@@ -23,9 +23,8 @@ def follow_bars(warehouse: Warehouse, price_bars: DataFrame, every: str | None =
     def store(batch: DataFrame) -> None:
         arrived = materialize(bars.settle(batch))
         touched = settled.partitions_of(arrived)
-        settled.replace_partitions(touched, bars.latest_versions(settled.read(touched).unionByName(arrived)))
+        settled.rewrite(touched, lambda stored: bars.latest_versions(stored.unionByName(arrived)))
         winners = settled.read(touched).join(arrived, list(DAY_KEY), "semi")
-        repriced = prices.partitions_of(arrived)
-        prices.replace_partitions(repriced, bars.overlay(prices.read(repriced), winners))
+        prices.rewrite(prices.partitions_of(arrived), lambda stored: bars.overlay(stored, winners))
 
     return runner.start(warehouse, prices.spec.name, price_bars, store, every)

@@ -63,7 +63,7 @@ def follow_polls(warehouse: Warehouse, responses: DataFrame, every: str | None =
     def store(batch: DataFrame) -> None:
         arrived = materialize(polls.poll_answers(spread(batch, POLL_KEY)))
         touched = answers.partitions_of(arrived)
-        answers.replace_partitions(touched, polls.latest_answers(answers.read(touched).unionByName(arrived)))
+        answers.rewrite(touched, lambda stored: polls.latest_answers(stored.unionByName(arrived)))
         assembled.upsert(polls.assemble(answers.read(touched).join(arrived, list(POLL_KEY), "semi")))
 
     return runner.start(warehouse, assembled.spec.name, responses, store, every)
