@@ -62,3 +62,13 @@ def test_dates_and_columns_reach_the_scan(plan_of):
 
 def test_each_document_is_parsed_once(plan_of):
     assert plan_of(snapshots.daily_snapshot_mean).count("from_json(") == 1
+
+
+@pytest.mark.parametrize("query", [drift.drift_jensen_shannon, drift.drift_chi_square, alerts.alert_episodes])
+def test_branches_of_a_query_share_one_scan_of_its_large_table(spark, small_dir, capsys, configure, query):
+    configure("spark.sql.maxMetadataStringLength", "2000")
+    result = query(spark, small_dir)
+    result.collect()
+    result.explain()
+    executed = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[series_id", executed)) == 1

@@ -48,7 +48,8 @@ def _scaling_stages(scaler: dict[str, tuple[float, float]], features: Sequence[s
             return "0D"
         # The last digits of a distributed mean depend on which task finishes first.
         mean, deviation = (literal(float(f"{value:.12g}")) for value in scaler[name])
-        return f"coalesce(({finite(quoted(name))} - {mean}) / {deviation}, 0D)"
+        standardised = f"({quoted(name)} - {mean}) / {deviation}"
+        return f"coalesce({finite(standardised)}, 0D)"
 
     columns = ", ".join(f"{scaled(name)} AS scaled_{place}" for place, name in enumerate(features))
     return [
@@ -118,7 +119,8 @@ class Booster:
         return cls(estimator.fit(vectors), vectors)
 
     def rmse(self, vectors: DataFrame) -> float:
-        return math.sqrt(self.model.evaluateEachIteration(vectors.selectExpr("*", "1D AS weight"), "squared")[-1])
+        equally_weighted = vectors.selectExpr("*", "1D AS weight")
+        return math.sqrt(self.model.evaluateEachIteration(equally_weighted, "squared")[-1])
 
     def importances(self) -> np.ndarray:
         """Each feature's share of the reduction in training error; all zero if no tree splits.

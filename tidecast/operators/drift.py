@@ -7,7 +7,7 @@ values, for instance one per day, and may use a plain window. Otherwise groups a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -30,6 +30,7 @@ DATASET_SHARE = 0.5
 SIZES = ("n_baseline", "n_current")
 COUNTS = {"in_baseline": "count_if(NOT is_current)", "in_current": "count_if(is_current)"}
 
+_CLASS_BLOCKS = 1024
 _TOTALS = {"n_baseline": "in_baseline", "n_current": "in_current"}
 _BOTH_SAMPLED = "n_baseline > 0 AND n_current > 0"
 # An exact p-value can equal the level, and must not slip below it through rounding.
@@ -72,6 +73,12 @@ def value_counts(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
     return summarize(samples.where("value IS NOT NULL"), [*keys, "value"], COUNTS)
 
 
+def _totals_per_block(blocks: DataFrame, keys: Sequence[str], totals: Mapping[str, str]) -> DataFrame:
+    """Each group's sums, repeated for every one of its blocks, so that joining them does not gather the group."""
+    partial = summarize(blocks, ["block", *keys], {name: f"sum({sql})" for name, sql in totals.items()})
+    return derive(partial, {name: f"sum({name}) {over(keys)}" for name in totals}).where(_BOTH_SAMPLED)
+
+
 def distribution(counts: DataFrame, keys: Sequence[str], bounded: bool) -> DataFrame:
     """Value counts with their group's sample sizes and with what lies below each value.
 
@@ -86,20 +93,18 @@ def distribution(counts: DataFrame, keys: Sequence[str], bounded: bool) -> DataF
     if bounded:
         whole, lower = over(keys, "value", ALL_ROWS), over(keys, "value", BEFORE_THIS_ROW)
         sums = {name: f"sum({sql}) {whole}" for name, sql in totals.items()}
-        running = {name: f"{function}({sql}) {lower}" for name, (function, sql) in below.items()}
-        return derive(counts, sums | running).where(_BOTH_SAMPLED)
+        cumulated = {name: f"{function}({sql}) {lower}" for name, (function, sql) in below.items()}
+        return derive(counts, sums | cumulated).where(_BOTH_SAMPLED)
 
     blocks = with_range_blocks(counts, keys, ["value"])
-    block_totals = summarize(blocks, ["block", *keys], {name: f"sum({sql})" for name, sql in totals.items()})
-    group_totals = derive(block_totals, {name: f"sum({name}) {over(keys)}" for name in totals}).where(_BOTH_SAMPLED)
-    return add_running(blocks, keys, ["value"], below, include_current=False).join(group_totals, ["block", *keys])
+    running = add_running(blocks, keys, ["value"], below, include_current=False)
+    return running.join(_totals_per_block(blocks, keys, totals), ["block", *keys])
 
 
 def _class_counts(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Value counts with their group's sample sizes, for tests in which values have no order."""
-    counts = value_counts(samples, keys)
-    sizes = summarize(counts, keys, {name: f"sum({sql})" for name, sql in _TOTALS.items()})
-    return counts.join(sizes.where(_BOTH_SAMPLED), list(keys))
+    blocks = value_counts(samples, keys).selectExpr("*", f"hash(value) & {_CLASS_BLOCKS - 1} AS block")
+    return blocks.join(_totals_per_block(blocks, keys, _TOTALS), ["block", *keys])
 
 
 def kolmogorov_smirnov(samples: DataFrame, keys: Sequence[str], bounded: bool = False) -> DataFrame:

@@ -1,8 +1,8 @@
 """Ordered computations over groups of any size.
 
 A plain window sends each group to one task. Here the rows carry a ``block`` column that never decreases along
-their order, such as the hour of a timestamp. Blocks are processed in parallel, and only one summary row per
-block takes part in the pass that tells each block what came before it.
+their order, such as the hour of a timestamp; null comes first. Blocks are processed in parallel, and only one
+summary row per block takes part in the pass that tells each block what came before it.
 """
 
 from __future__ import annotations

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -60,10 +61,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def concurrently(spark: SparkSession, calls: Iterable[Callable[[], Result]], workers: int = 8) -> list[Result]:
-    """Run independent Spark actions side by side and return their results in order."""
+    """Run independent Spark actions side by side for their results. A failure cancels those still waiting."""
     with ThreadPoolExecutor(workers) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(call)) for call in calls]
-        return [future.result() for future in futures]
+        return list(pool.map(operator.call, [inheritable_thread_target(spark)(call) for call in calls]))
 
 
 @contextmanager
