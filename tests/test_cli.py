@@ -25,6 +25,7 @@ def test_jobs_build_on_each_other(spark, run, warehouse, tmp_path):
     ("words", "spec"),
     [
         (["collect"], catalog.COLLECTED_SNAPSHOTS),
+        (["refit"], catalog.SERIES_MODELS),
         (["notify"], catalog.OUTBOX),
         *zip(
             (["stream", name] for name in STREAM_SOURCES),

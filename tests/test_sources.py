@@ -31,6 +31,11 @@ def test_one_download_without_a_column_is_an_error_but_one_without_values_is_not
         inputs.read("price_bars")
 
 
+def test_a_folder_without_files_is_an_empty_table(inputs, landing):
+    (landing / "price_bars.parquet").mkdir(parents=True)
+    assert inputs.read("price_bars").isEmpty()
+
+
 def test_extra_columns_are_ignored(inputs, landing):
     schema = "note string, trade_date date, fed_rate double, sp500_index double, vix_index double, dxy_index double"
     land(landing, "macro_metrics", arrow_table(schema, [("x", day("2025-01-01"), 1, 2, 3, 4)]))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from tidecast.functions.clock import COLLECTOR_ZONE, midnight
 from tidecast.functions.periods import SplitCalendar
 from tidecast.models.settings import FAMILY_OPTIONS, VALIDATION_METHODS, Bagging, Tuning
-from tidecast.operators import features
+from tidecast.operators import evaluation, features
 from tidecast.plans import collect, cycle, notify, records, refresh, selection, series_training, training
 from tidecast.schemas import DAY_KEY
 from tidecast.session import build_session
@@ -85,6 +85,16 @@ class Jobs:
         job = series_training.train_each if self.options.per_series else training.train_for_all
         return job(self.warehouse, months, sets, settings).where("split_name = 'forecast'")
 
+    def refit(self) -> DataFrame:
+        """Refit every series with the best parameters of its logged runs, without tuning, and forecast."""
+        settings = training.Training(self._today())
+        scores = evaluation.trial_scores(self.inputs.read("run_predictions"))
+        winners = evaluation.best_trials(scores, self.inputs.read("training_runs"))
+        sets = records.current_feature_sets(self.inputs, self.warehouse)
+        months = settings.months(*self._daily_tables(settings.calendar))
+        predictions = series_training.refit_each(self.warehouse, months, sets, winners, settings)
+        return predictions.where("split_name = 'forecast'")
+
     def predict(self) -> DataFrame:
         """Score every complete month with the stored model, and write the predictions to a new folder."""
         calendar = SplitCalendar.as_of(self._today())
@@ -148,7 +158,7 @@ def build_parser() -> argparse.ArgumentParser:
     )
     subparsers = parser.add_subparsers(dest="command", required=True)
     commands = {}
-    for name in ("collect", "refresh", "select", "train", "predict", "cycle", "notify", "stream"):
+    for name in ("collect", "refresh", "select", "train", "refit", "predict", "cycle", "notify", "stream"):
         command = commands[name] = subparsers.add_parser(name, help=getattr(Jobs, name).__doc__)
         command.add_argument("--inputs", required=True, help="the folder of input tables")
         command.add_argument("--warehouse", required=True, help="the folder of stored tables")

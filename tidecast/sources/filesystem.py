@@ -21,6 +21,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._system.exists(self._resolve(name))
 
+    def count(self, name: str) -> int:
+        """The number of entries in a subfolder; 1 for a file."""
+        return len(self._system.listStatus(self._resolve(name)))
+
     def children(self, name: str) -> list[str]:
         """The sorted names in a subfolder; none if it does not exist."""
         if not self.has(name):

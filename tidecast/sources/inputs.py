@@ -48,10 +48,12 @@ class Inputs:
         if file_format is None:
             return read_documents(self.spark.read, f"{self._folder.path}/{name}")
         path = f"{self._folder.path}/{name}.{file_format}"
+        entries = self._folder.count(f"{name}.{file_format}")
         reader = self.spark.read.format(file_format).options(**FILE_FORMATS[file_format])
-        require_columns(reader.load(path), INPUTS[name], path)
+        if entries > 0:
+            require_columns(reader.load(path), INPUTS[name], path)
         table = reader.schema(ddl(INPUTS[name])).load(path)
-        if name in DOWNLOADS and file_format == "parquet" and len(table.inputFiles()) > 1:
+        if entries > 1 and name in DOWNLOADS and file_format == "parquet":
             _require_columns_in_every_file(table)
         return table
 
