@@ -121,7 +121,9 @@ def test_publishing_replaces_all_gauges_of_a_series(spark, warehouse):
     earlier = [(1, "r2", None, 1, 0.1), (1, "drift", "x", 1, 0.2), (2, "r2", None, 2, 0.3), (3, "r2", None, 3, 0.4)]
     newer = (1, "r2", None, 4, 0.9)
     publish([1, 2, 3], earlier)
+    publish([1, 2], [(*newer[:4], 0.8)])
     publish([1, 2], [newer])
     publish([1, 2], [newer])
     assert tuples(warehouse[catalog.MODEL_GAUGES].read()) == [newer, earlier[3]]
-    assert warehouse[catalog.METRIC_HISTORY].read().count() == 5
+    history = tuples(warehouse[catalog.METRIC_HISTORY].read(), "run_id", "metric_value")
+    assert history == [(1, 0.1), (1, 0.2), (2, 0.3), (3, 0.4), (4, 0.9)]

@@ -58,6 +58,7 @@ def due_notices(fired: DataFrame, cut_off: datetime, policy: NoticePolicy = Noti
     def next_look(time: str) -> str:
         return f"greatest(0, ({time} - {first_look} + {interval} - 1) div {interval})"
 
+    # Chain episodes into incidents. Each episode moves its feature in (+1) at one look and out (-1) at another.
     spans = fired.selectExpr(
         *TRACK, "unix_micros(fired_at) AS since", f"coalesce(unix_micros(resolved_at), {end} + 1) AS until"
     )
@@ -65,6 +66,8 @@ def due_notices(fired: DataFrame, cut_off: datetime, policy: NoticePolicy = Noti
         *_INCIDENT, "feature_name", f"stack(2, {next_look('since')}, 1, {next_look('until')}, -1) AS (look, move)"
     )
     seen = moves.where(f"{first_look} + look * {interval} <= {end}")
+
+    # A feature that came and went between two looks, or went and came back, has changed nothing.
     features = summarize(seen, [*_INCIDENT, "look", "feature_name"], {"move": "sum(move)"}).where("move != 0")
     changes = summarize(features, [*_INCIDENT, "look"], {"move": "sum(move)"}).selectExpr(
         *_INCIDENT,
@@ -72,6 +75,8 @@ def due_notices(fired: DataFrame, cut_off: datetime, policy: NoticePolicy = Noti
         f"int(sum(move) {over(_INCIDENT, 'look')}) AS n_firing",
         f"coalesce(lead(look) {over(_INCIDENT, 'look')} - 1, ({end} - {first_look}) div {interval}) AS quiet_until",
     )
+
+    # Every change is a notice, and is followed by reminders for as long as nothing else changes.
     looks_per_repeat = math.ceil(policy.repeat_s / policy.interval_s)
     due = changes.selectExpr(
         "*", f"explode(sequence(look, IF(n_firing = 0, look, quiet_until), {looks_per_repeat})) AS due"

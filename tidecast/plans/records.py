@@ -20,6 +20,7 @@ from tidecast.sources.table import TableSpec, Warehouse
 
 logger = logging.getLogger(__name__)
 
+# The last digit of a run's id, after its date. Stored ids depend on these, so they must never be reassigned.
 JOB_NUMBERS = {"train": 1, "tune": 2, "fit": 3, "train_each": 4, "refit_each": 5}
 
 
@@ -81,13 +82,13 @@ def log_runs(warehouse: Warehouse, runs: DataFrame, predictions: DataFrame) -> N
 
 
 def publish_gauges(warehouse: Warehouse, owners: DataFrame, gauges: DataFrame) -> None:
-    """Replace all gauges of the series in ``owners``, and add values that it lacks to the metric history."""
+    """Replace all gauges of the series in ``owners``, and enter each run's values in the metric history once."""
     gauges = materialize(gauges)
     concurrently(
         warehouse.spark,
         [
             partial(warehouse[catalog.MODEL_GAUGES].replace_groups, owners.select(SERIES), gauges),
-            partial(warehouse[catalog.METRIC_HISTORY].insert_new, gauges),
+            partial(warehouse[catalog.METRIC_HISTORY].upsert, gauges),
         ],
     )
 
