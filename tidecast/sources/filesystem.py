@@ -38,13 +38,16 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
+    def publish(self, name: str, content: bytes) -> None:
         """Create a file that readers see whole or not at all. It must not exist yet."""
         draft = self._resolve(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not self._system.rename(draft, self._resolve(name)):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
+
+    def publish_text(self, name: str, text: str) -> None:
+        self.publish(name, text.encode())
