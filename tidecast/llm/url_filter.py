@@ -5,6 +5,7 @@ All Python workers of a machine share one mapping of the index, so even millions
 
 from __future__ import annotations
 
+import math
 import uuid
 from dataclasses import dataclass
 
@@ -22,7 +23,7 @@ from tidecast.session import scratch_folder
 from tidecast.sources.filesystem import Folder
 
 ALLOW, BLOCK = "allow", "block"
-MAX_INDEX_BYTES = 1 << 28
+SHARD_BYTES = 1 << 27
 
 _SPARK_HASH_SEED = 42
 _HOST_AND_PATH = r"://(?P<host>[^/?#]*)(?P<path>[^?#]*)"
@@ -44,20 +45,35 @@ def find_keys(entries: pa.RecordBatch, keys: pa.StringArray, digest_bits: int) -
     return rows[distinct.indices.to_numpy()]
 
 
-@dataclass(frozen=True)
-class UrlIndex:
-    """An Arrow file that Spark hands to every executor, with one entry for each rule and each host that has rules.
+def _index_file(rules: DataFrame, digest_bits: int) -> bytes:
+    """An Arrow file with one entry for each rule and each host that has rules, sorted by digest.
 
     A host's entry lists the lengths of its rules' paths, so only those prefixes of a URL's path are looked up.
     """
+    keyed = rules.selectExpr("stack(2, host || path, verdict, NULL, host, NULL, length(path)) AS (key, verdict, size)")
+    fields = {
+        "digest": f"shiftright(xxhash64(key), {64 - digest_bits})",
+        "blocks": f"bool_or(verdict = '{BLOCK}')",
+        "path_lengths": "collect_set(size)",
+    }
+    table = summarize(keyed, ["key"], fields).orderBy("digest", "key").toArrow()
+    content = pa.BufferOutputStream()
+    with pa.ipc.new_file(content, table.schema) as writer:
+        writer.write_batch(pa.record_batch([column.combine_chunks() for column in table.columns], table.schema))
+    return content.getvalue().to_pybytes()
+
+
+@dataclass(frozen=True)
+class UrlIndex:
+    """Files of rules that Spark hands to every executor, including those that replace lost ones."""
 
-    file_name: str
+    file_names: tuple[str, ...]
     digest_bits: int
     max_labels: int
 
     @classmethod
-    def build(cls, rules: DataFrame, max_bytes: int = MAX_INDEX_BYTES, digest_bits: int = 64) -> UrlIndex:
-        """Index a table of ``host``, ``path`` and ``verdict``; one that needs more than ``max_bytes`` is refused.
+    def build(cls, rules: DataFrame, shard_bytes: int = SHARD_BYTES, digest_bits: int = 64) -> UrlIndex:
+        """Index a table of ``host``, ``path`` and ``verdict`` of any size, one file of about ``shard_bytes`` at a time.
 
         A null path is the empty one and fits every URL of the host. Rules without a host, with another verdict than
         ``allow`` or ``block``, or with a path that does not start with ``/`` are ignored. Of equal rules, a blocking
@@ -67,56 +83,50 @@ class UrlIndex:
         usable = rules.selectExpr(f"{ascii_lower('host')} AS host", "coalesce(path, '') AS path", "verdict").where(
             f"host <> '' AND NOT contains(host, '/') AND left(path, 1) IN ('', '/') AND verdict IN {(ALLOW, BLOCK)}"
         )
-        keyed = usable.selectExpr("stack(2, host || path, verdict, NULL, host, NULL, length(path)) AS (key, verdict, size)")
-        fields = {
-            "digest": f"shiftright(xxhash64(key), {64 - digest_bits})",
-            "blocks": f"bool_or(verdict = '{BLOCK}')",
-            "path_lengths": "collect_set(size)",
-        }
         size, max_labels = usable.selectExpr(
             "coalesce(sum(2 * octet_length(host) + octet_length(path) + 40), 0)",
             r"coalesce(max(size(split(host, '\\.'))), 0)",
         ).first()
-        if size > max_bytes:
-            raise ValueError(f"the rules need {size} bytes, more than {max_bytes}")
-
-        table = summarize(keyed, ["key"], fields).orderBy("digest", "key").toArrow()
-        content = pa.BufferOutputStream()
-        with pa.ipc.new_file(content, table.schema) as writer:
-            writer.write_batch(pa.record_batch([column.combine_chunks() for column in table.columns], table.schema))
-        folder, file_name = Folder(spark, scratch_folder(spark)), f"url-rules-{uuid.uuid4().hex}.arrow"
-        folder.publish(file_name, content.getvalue().to_pybytes())
-        spark.sparkContext.addFile(f"{folder.path}/{file_name}")
-        return cls(file_name, digest_bits, max_labels)
+        folder = Folder(spark, scratch_folder(spark))
+        file_names = tuple(f"url-rules-{uuid.uuid4().hex}.arrow" for _ in range(math.ceil(size / shard_bytes)))
+        for shard, file_name in enumerate(file_names):
+            own = usable.where(f"pmod(hash(host, path), {len(file_names)}) = {shard}")
+            folder.publish(file_name, _index_file(own, digest_bits))
+            spark.sparkContext.addFile(f"{folder.path}/{file_name}")
+        return cls(file_names, digest_bits, max_labels)
 
     def judge(self, urls: pa.StringArray, default: str) -> dict:
         parts = pc.extract_regex(urls, _HOST_AND_PATH).fill_null({"host": "", "path": ""})
         hosts, paths = pc.ascii_lower(parts.field("host")), parts.field("path")
-        with pa.memory_map(SparkFiles.get(self.file_name)) as mapping:
-            entries = pa.ipc.open_file(mapping).get_batch(0)
-            rows = self._longest_rules(entries, hosts, paths)
-            rules = entries.select(["key", "blocks"]).take(pa.array(rows, mask=rows < 0))
-        verdicts = pc.if_else(rules["blocks"], BLOCK, ALLOW).fill_null(default)
-        return {"host": hosts, "path": paths, "rule": rules["key"], "verdict": verdicts}
-
-    def _longest_rules(self, entries: pa.RecordBatch, hosts: pa.StringArray, paths: pa.StringArray) -> np.ndarray:
-        best, best_length = np.full(len(hosts), -1), np.zeros(len(hosts), np.int64)
+        rules, verdicts = np.full(len(urls), None, object), np.full(len(urls), default, object)
+        best = np.zeros(len(urls), np.int64)
         for labels in range(1, self.max_labels + 1):
             suffix = rf"(?:^|\.)(?P<domain>[^.]*(?:\.[^.]*){{{labels - 1}}})$"
             domains = pc.struct_field(pc.extract_regex(hosts, suffix), "domain").fill_null("")
-            host_rows = find_keys(entries, domains, self.digest_bits)
-            lengths = entries["path_lengths"].take(pa.array(host_rows, mask=host_rows < 0))
-            urls = lengths.value_parent_indices().to_numpy()
-            prefixes = [path[:size] for path, size in zip(paths.take(urls).to_pylist(), lengths.flatten().to_pylist())]
-            keys = pc.binary_join_element_wise(domains.take(urls), pa.array(prefixes, pa.string()), "")
-
-            rows = find_keys(entries, keys, self.digest_bits)
-            fits = np.asarray(entries["blocks"].take(pa.array(rows, mask=rows < 0)).is_valid())
-            urls, rows, sizes = urls[fits], rows[fits], pc.utf8_length(keys).to_numpy()[fits]
-            np.maximum.at(best_length, urls, sizes)
-            wins = sizes == best_length[urls]
-            best[urls[wins]] = rows[wins]
-        return best
+            for file_name in self.file_names:
+                with pa.memory_map(SparkFiles.get(file_name)) as mapping:
+                    owners, fitting = self._fitting_rules(pa.ipc.open_file(mapping).get_batch(0), domains, paths)
+                ranks = pc.utf8_length(fitting["key"]).to_numpy().astype(np.int64) * self.max_labels + labels
+                np.maximum.at(best, owners, ranks)
+                wins = ranks == best[owners]
+                rules[owners[wins]] = np.asarray(fitting["key"].filter(wins))
+                verdicts[owners[wins]] = np.asarray(pc.if_else(fitting["blocks"].filter(wins), BLOCK, ALLOW))
+        return {"host": hosts, "path": paths, "rule": rules, "verdict": verdicts}
+
+    def _fitting_rules(
+        self, entries: pa.RecordBatch, domains: pa.StringArray, paths: pa.StringArray
+    ) -> tuple[np.ndarray, pa.RecordBatch]:
+        """The rules of exactly each URL's domain that its path starts with, and the number of the URL for each."""
+        host_rows = find_keys(entries, domains, self.digest_bits)
+        lengths = entries["path_lengths"].take(pa.array(host_rows, mask=host_rows < 0))
+        owners = lengths.value_parent_indices().to_numpy()
+        prefixes = [path[:size] for path, size in zip(paths.take(owners).to_pylist(), lengths.flatten().to_pylist())]
+        keys = pc.binary_join_element_wise(domains.take(owners), pa.array(prefixes, pa.string()), "")
+
+        rows = find_keys(entries, keys, self.digest_bits)
+        found = entries.select(["key", "blocks"]).take(pa.array(rows, mask=rows < 0))
+        is_rule = found["blocks"].is_valid()
+        return owners[np.asarray(is_rule)], found.filter(is_rule)
 
 
 def filter_urls(pages: DataFrame, index: UrlIndex, url_col: str = "url", default: str = ALLOW) -> DataFrame:
