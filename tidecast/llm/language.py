@@ -113,18 +113,20 @@ def train_language_model(
     text_col: str = "text",
     lang_col: str = "lang",
     excerpts_per_language: int = EXCERPTS_PER_LANGUAGE,
+    excerpt_chars: int = EXCERPT_CHARS,
+    max_languages: int = MAX_LANGUAGES,
 ) -> LanguageModel:
-    """Learn from one excerpt of each of at most ``excerpts_per_language`` documents per language.
+    """Learn from ``excerpt_chars`` characters of each of at most ``excerpts_per_language`` documents per language.
 
-    Documents and excerpts are drawn by a hash of the id. Rows without a language or text, and excerpts without a
-    letter, teach nothing.
+    A hash of the id draws the documents, and each excerpt's place anywhere in its text. Rows without a language or
+    text, and excerpts without a letter, teach nothing. More than ``max_languages`` labels are an error.
     """
     labelled = docs.selectExpr(
         f"xxhash64({quoted(id_col)}) AS lot", f"string({quoted(lang_col)}) AS lang", f"{text_of(text_col)} AS text"
     ).where("lang IS NOT NULL AND text <> ''")
-    start = f"int(pmod(lot, greatest(length(text) - {EXCERPT_CHARS} + 1, 1))) + 1"
-    candidates = labelled.selectExpr("lot", "lang", f"substring(text, {start}, {EXCERPT_CHARS}) AS excerpt")
-    sample = bounded_sample(candidates, excerpts_per_language, "lot", "lang", MAX_LANGUAGES)
+    start = f"int(pmod(lot, greatest(length(text) - {excerpt_chars} + 1, 1))) + 1"
+    candidates = labelled.selectExpr("lot", "lang", f"substring(text, {start}, {excerpt_chars}) AS excerpt")
+    sample = bounded_sample(candidates, excerpts_per_language, "lot", "lang", max_languages)
     excerpts: dict[str, list[str]] = {}
     for _, language, excerpt in sorted(sample.collect()):
         if any(map(str.isalpha, excerpt)):
