@@ -1,6 +1,5 @@
-import math
+import struct
 from functools import cache
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +14,18 @@ from tidecast.llm import queries
 from tidecast.llm.trie import DoubleArrayTrie
 from tidecast.llm.unigram import MARKER, UNKNOWN_PENALTY, PieceModel, decode_pieces, encode_pieces
 
-# Appended to a model file, this protocol-buffer field makes the library search it as a unigram model.
-AS_UNIGRAM = b"\x12\x02\x18\x01"
+
+def as_unigram_model(library: sentencepiece.SentencePieceProcessor) -> bytes:
+    """The protocol buffer of a unigram model with the same pieces, and log scores that are made up for the test."""
+    normal, unknown, control, byte = 1, 2, 3, 6
+    scores, content = np.random.default_rng(0).uniform(-12, -2, len(library)), b""
+    for i, score in enumerate(scores):
+        kind = byte if library.is_byte(i) else control if library.is_control(i) else unknown if i == 0 else normal
+        piece = library.id_to_piece(i).encode()
+        fields = bytes([0x0A, len(piece)]) + piece + struct.pack("<BfBB", 0x15, score, 0x18, kind)
+        content += bytes([0x0A, len(fields)]) + fields
+    unigram_with_byte_fallback, keeps_all_blanks = b"\x12\x05\x18\x01\x98\x02\x01", b"\x1a\x02\x20\x00"
+    return content + unigram_with_byte_fallback + keeps_all_blanks
 
 
 @pytest.fixture(scope="module")
@@ -65,12 +74,16 @@ def test_of_equal_paths_the_longer_last_piece_wins():
     assert ids.to_pylist() == [[256, 257, 258]]
 
 
-def test_paths_score_like_those_of_the_librarys_unigram_search(path, corpus):
-    library = sentencepiece.SentencePieceProcessor(model_proto=Path(path).read_bytes() + AS_UNIGRAM)
-    pieces = {i: (library.id_to_piece(i), library.get_score(i)) for i in range(259, len(library))}
-    words = sorted({word for text in list(corpus.values())[:100] for word in text.split() if word.isalpha()})
-    for word, ids in zip(words, PieceModel(pieces, range(3, 259)).encode(pa.array(words)).to_pylist()):
-        assert math.isclose(sum(library.get_score(ids)), sum(library.get_score(library.encode(word))), rel_tol=1e-6)
+def test_a_unigram_model_gives_the_ids_that_the_library_gives(path, corpus, tmp_path):
+    file = tmp_path / "unigram.model"
+    file.write_bytes(as_unigram_model(sentencepiece.SentencePieceProcessor(model_file=path)))
+    library = sentencepiece.SentencePieceProcessor(model_file=str(file))
+    words = sorted({word for text in list(corpus.values())[:100] for word in text.split()})
+    texts = [*words, "  two  blanks, a\ttab \n", "Ünï 東京は晴れ 😀👍🏽"]
+    found = PieceModel.load(str(file)).encode(pa.array(texts)).to_pylist()
+    # The same pieces in another order score alike, and rounding decides between them.
+    assert [sorted(ids) for ids in found] == [sorted(ids) for ids in library.encode(texts)]
+    assert library.decode(found) == texts
 
 
 def test_odd_texts_survive_the_round_trip(spark, model, path):
