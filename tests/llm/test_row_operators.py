@@ -11,7 +11,7 @@ from tests.support import frame
 from tidecast.llm import queries
 from tidecast.llm.batches import chunks
 from tidecast.llm.boosted_trees import fit_forest
-from tidecast.llm.decontamination import BenchmarkIndex, find_contamination
+from tidecast.llm.decontamination import find_contamination, index_benchmark
 from tidecast.llm.language import LanguageModel, identify_language
 from tidecast.llm.licenses import scan_licenses
 from tidecast.llm.quality_model import score_quality, text_statistics
@@ -28,15 +28,19 @@ OPERATORS = {
     "scores": lambda docs: score_quality(docs, fit_forest(text_statistics(pa.array(["a b", "#"])), np.array([1, 0]))),
     "rules": apply_quality_rules,
     "language": partial(identify_language, model=LanguageModel({"en": ["same words"]})),
-    "contamination": partial(find_contamination, index=BenchmarkIndex(["1"], pa.array(["same words"]))),
+    "contamination": lambda docs: find_contamination(docs, benchmark_index(docs.sparkSession)),
 }
-WORKING_NAMES = ["body", "source", "words", "lines", "found", "c", "e", "i", "m", "s", "t", "a.b"]
+WORKING_NAMES = ["body", "given", "input_0", "source", "words", "lines", "found", "c", "e", "i", "m", "s", "t", "a.b"]
 
 
 def url_index(spark) -> UrlIndex:
     return UrlIndex.build(frame(spark, "host string, path string, verdict string", queries.URL_RULES))
 
 
+def benchmark_index(spark) -> list:
+    return index_benchmark(frame(spark, "item_id string, text string", [("1", "same words")]))
+
+
 @pytest.fixture(params=OPERATORS)
 def operator(request):
     return OPERATORS[request.param]

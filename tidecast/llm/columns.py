@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidecast.functions.sql import quoted
+from tidecast.functions.sql import literal, quoted
 
 
 def text_of(column: str) -> str:
@@ -51,12 +51,34 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.select(*(quoted(name) for name in rows.columns if name.lower() not in added), fields)
 
 
-def wrap(rows: DataFrame, text_col: str) -> DataFrame:
-    """Each row's text as ``body``, and its columns packed into ``source``, safe from working columns of any name."""
-    return rows.selectExpr("struct(*) AS source", f"{text_of(text_col)} AS body")
+def set_aside(rows: DataFrame, text_col: str) -> DataFrame:
+    """The columns under numbered names that no working column clashes with, and the text as ``given`` and ``body``."""
+    numbered = (f"input_{place}" for place in range(len(rows.columns)))
+    return rows.selectExpr("*", quoted(text_col), text_of(text_col)).toDF(*numbered, "given", "body")
 
 
-def unwrap(rows: DataFrame, name: str, value: str) -> DataFrame:
-    """The columns of ``source`` again, with one added or replaced in its place."""
-    columns = {field.lower(): f"source.{quoted(field)}" for field in rows.schema["source"].dataType.names}
-    return rows.selectExpr(*(columns | {name.lower(): f"{value} AS {quoted(name)}"}).values())
+def restore(work: DataFrame, rows: DataFrame, added: Mapping[str, str]) -> DataFrame:
+    """The columns of ``rows`` that were set aside, followed by the ``added`` ones in place of any of their names."""
+    replaced = {name.lower() for name in added}
+    kept = [(name, f"input_{place}") for place, name in enumerate(rows.columns) if name.lower() not in replaced]
+    return work.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in [*kept, *added.items()]))
+
+
+def restore_without(work: DataFrame, rows: DataFrame, text_col: str, spans: str, placeholder: str = "") -> DataFrame:
+    """The columns of ``rows``, with a placeholder in the text for each span or stretch of overlapping spans.
+
+    ``spans`` is SQL for an array of ``start`` and ``end`` in code points. A text without any stays as it was given.
+    """
+
+    # UTF-32 reaches any code point in one step. Each part gets a byte order mark, so that one in the text survives.
+    def part(start: str, end: str) -> str:
+        return f"decode(concat(X'0000FEFF', substring(wide, 4 * {start} + 1, 4 * ({end} - {start}))), 'UTF-32')"
+
+    before = "coalesce(get(reach, i - 1), 0)"
+    values = {"wide": "encode(body, 'UTF-32')", "reach": running("transform(cuts, c -> c.end)", "greatest({}, {})")}
+    up_to_cut = f"if(c.start < {before}, '', {part(before, 'c.start')} || {literal(placeholder)})"
+    rest = part("element_at(reach, -1)", "length(body)")
+    edited = let(values, f"array_join(transform(cuts, (c, i) -> {up_to_cut}), '') || {rest}")
+    text = let({"cuts": f"sort_array({spans})"}, f"if(size(cuts) = 0, given, {edited})")
+    columns = (text if name.lower() == text_col.lower() else f"input_{i}" for i, name in enumerate(rows.columns))
+    return work.selectExpr(*columns).toDF(*rows.columns)

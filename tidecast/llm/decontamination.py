@@ -2,33 +2,35 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from tidecast.functions.sql import quoted
+from tidecast.functions.sql import derive, literal, quoted
 from tidecast.llm.batches import NOT_ALPHANUMERIC, Words, per_text
-from tidecast.llm.columns import text_of, unwrap, with_fields, wrap
+from tidecast.llm.columns import let, restore, restore_without, running, set_aside, struct_of, text_of, with_fields
 from tidecast.llm.suffix_automaton import ROOT, SuffixAutomaton
+from tidecast.session import materialize
 
 WINDOW = 13
 CONTAMINATED_PERCENT = 5
-MAX_BENCHMARK_BYTES = 4 << 20
+SHARD_BYTES = 4 << 20
 
 _WORD = re.compile(f"[^{re.escape(NOT_ALPHANUMERIC.decode())}]+")
 _PAIR_SLOTS = 1 << 22
 _OVERLAP = {
     "n_words": "bigint",
-    "n_hit": "bigint",
     "longest_match": "bigint",
     "items": "array<string>",
-    "spans": "array<struct<start: int, end: int, n_words: int>>",
-    "contaminated": "boolean",
+    "spans": "array<struct<start: int, end: int, first_word: int, n_words: int>>",
 }
 
 
@@ -45,7 +47,7 @@ class BenchmarkIndex:
     def __init__(self, item_ids: Sequence[str | None], texts: pa.StringArray, window: int = WINDOW):
         words = Words.split(texts, NOT_ALPHANUMERIC)
         items = [part.tolist() for part in np.split(words.indexes, words.bounds[1:-1])]
-        self.window = window
+        self._window = window
         self._vocabulary = words.distinct
         self._automaton = automaton = SuffixAutomaton(items)
         shortest_first = sorted(range(1, len(automaton.link)), key=automaton.length.__getitem__)
@@ -55,14 +57,14 @@ class BenchmarkIndex:
         for state in shortest_first:
             if automaton.length[automaton.link[state]] >= window:
                 last_window[state] = last_window[automaton.link[state]]
-        self._windows: dict[int, tuple[int, set[str | None]]] = {}
+        self._windows: dict[int, tuple[int, list[str | None]]] = {}
         self._shortest_window = np.full(len(words.distinct) + 1, np.iinfo(np.int32).max, np.int32)
         for item_id, item in zip(item_ids, items):
             size = min(window, len(item))
             np.minimum.at(self._shortest_window, item, size)
             for state, length in automaton.longest_matches(item):
                 if length >= size:
-                    self._windows.setdefault(last_window[state], (size, set()))[1].add(item_id)
+                    self._windows.setdefault(last_window[state], (size, []))[1].append(item_id)
 
         self._nearest_window = [ROOT] * len(automaton.link)
         for state in shortest_first:
@@ -71,35 +73,23 @@ class BenchmarkIndex:
         self._pair_seen = np.zeros(_PAIR_SLOTS, bool)
         self._pair_seen[_pair_slots(words.indexes)] = True
 
-    @classmethod
-    def build(
-        cls,
-        benchmark: DataFrame,
-        id_col: str = "item_id",
-        text_col: str = "text",
-        window: int = WINDOW,
-        max_bytes: int = MAX_BENCHMARK_BYTES,
-    ) -> BenchmarkIndex:
-        """Index a table of items. Every task gets a copy, so a table of more than ``max_bytes`` is refused."""
-        items = benchmark_items(benchmark, id_col, text_col)
-        if benchmark_bytes(items) > max_bytes:
-            raise ValueError(f"the benchmark exceeds {max_bytes} bytes")
-        table = items.toArrow()
-        return cls(table["id"].to_pylist(), table["text"].combine_chunks().cast(pa.string()), window)
-
-    def occurrences(self, words: Words) -> Iterator[tuple[int, int, int, int, set[str | None]]]:
-        """Each occurrence of a window, by its end: text, first word, end, longest match there, and items."""
+    def occurrences(self, words: Words) -> Iterator[tuple[int, int, int, int, int]]:
+        """Each occurrence of a window, by its end: text, first word, end, longest match there, and its state."""
         symbols = words.positions_in(self._vocabulary)[words.indexes]
         for start, end in self._stretches(symbols, words.bounds):
             text = int(np.searchsorted(words.bounds, start, "right")) - 1
             matches = self._automaton.longest_matches(symbols[start:end].tolist())
             for stop, (state, length) in enumerate(matches, start - int(words.bounds[text]) + 1):
                 while (state := self._nearest_window[state]) != ROOT:
-                    size, items = self._windows[state]
+                    size, _ = self._windows[state]
                     if size <= length:
-                        yield text, stop - size, stop, length, items
+                        yield text, stop - size, stop, length if size == self._window else size, state
                     state = self._automaton.link[state]
 
+    def items_of(self, states: set[int]) -> list[str]:
+        """The sorted ids of the items that hold the windows of these states."""
+        return sorted({item for state in states for item in self._windows[state][1]} - {None})
+
     def _stretches(self, symbols: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int]]:
         """The stretches worth streaming: no window spans two neighbours that are neighbours in no item."""
         opens = np.ones(len(symbols) + 1, bool)
@@ -112,69 +102,102 @@ class BenchmarkIndex:
         return zip(cuts[worthwhile].tolist(), cuts[worthwhile + 1].tolist())
 
 
-def benchmark_items(benchmark: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    return benchmark.selectExpr(f"string({quoted(id_col)}) AS id", f"{text_of(text_col)} AS text")
-
-
-def benchmark_bytes(items: DataFrame) -> int:
-    return items.selectExpr("coalesce(sum(octet_length(concat_ws(' ', id, text)) + 8), 0)").first()[0]
-
-
-def _overlap(index: BenchmarkIndex, texts: pa.StringArray, percent: float) -> dict:
-    words = Words.split(texts, NOT_ALPHANUMERIC)
-    n_words = np.diff(words.bounds)
-    n_hit, longest = np.zeros((2, len(texts)), np.int64)
-    items, spans = [[]] * len(texts), [[]] * len(texts)
+def index_benchmark(
+    benchmark: DataFrame,
+    id_col: str = "item_id",
+    text_col: str = "text",
+    window: int = WINDOW,
+    shard_bytes: int = SHARD_BYTES,
+) -> list[Broadcast[BenchmarkIndex]]:
+    """Index a table of items in shards of about ``shard_bytes`` of text. No process ever needs two shards at once."""
+    items = benchmark.selectExpr(f"string({quoted(id_col)}) AS id", f"{text_of(text_col)} AS text").distinct()
+    size = items.selectExpr("coalesce(sum(octet_length(concat_ws(' ', id, text)) + 8), 1)").first()[0]
+    n_shards, shards = math.ceil(size / shard_bytes), []
+    for shard in range(n_shards):
+        table = items.where(f"pmod(xxhash64(id, text), {n_shards}) = {shard}").toArrow()
+        index = BenchmarkIndex(table["id"].to_pylist(), table["text"].combine_chunks().cast(pa.string()), window)
+        shards.append(benchmark.sparkSession.sparkContext.broadcast(index))
+    return shards
+
+
+def _overlap(shard: Broadcast[BenchmarkIndex], texts: pa.StringArray) -> dict:
+    index, words = shard.value, Words.split(texts, NOT_ALPHANUMERIC)
+    longest, items, spans = [0] * len(texts), [[]] * len(texts), [[]] * len(texts)
     for text, occurrences in groupby(index.occurrences(words), itemgetter(0)):
         runs: list[tuple[int, int]] = []
-        found: set[str | None] = set()
-        for _, first, end, length, owners in occurrences:
+        states: set[int] = set()
+        for _, first, end, length, state in occurrences:
             while runs and runs[-1][1] >= first:
                 first = min(first, runs.pop()[0])
             runs.append((first, end))
-            found |= owners
+            states.add(state)
             longest[text] = max(longest[text], length)
         places = [word.span() for word in _WORD.finditer(texts[text].as_py())]
-        spans[text] = [(places[first][0], places[end - 1][1], end - first) for first, end in runs]
-        items[text] = sorted(found - {None})
-        n_hit[text] = sum(end - first for first, end in runs)
-    contaminated = (n_hit > 0) & (100 * n_hit >= percent * n_words)
-    return dict(zip(_OVERLAP, (n_words, n_hit, longest, items, spans, contaminated)))
+        spans[text] = [(places[first][0], places[end - 1][1], first, end - first) for first, end in runs]
+        items[text] = index.items_of(states)
+    return dict(zip(_OVERLAP, (np.diff(words.bounds), longest, items, spans)))
+
+
+def _joined(spans: str) -> str:
+    """SQL that makes one span of those whose words overlap or follow one another."""
+    values = {
+        "parts": f"sort_array({spans})",
+        "stops": running("transform(parts, p -> p.first_word + p.n_words)", "greatest({}, {})"),
+        "ends": running("transform(parts, p -> p.end)", "greatest({}, {})"),
+        "opens": "filter(transform(parts, (p, i) -> i), i -> i = 0 OR parts[i].first_word > get(stops, i - 1))",
+    }
+    last = "coalesce(get(opens, k + 1), size(parts)) - 1"
+    span = {"start": "parts[i].start", "end": f"ends[{last}]", "first_word": "parts[i].first_word"}
+    span["n_words"] = f"stops[{last}] - parts[i].first_word"
+    return let(values, f"transform(opens, (i, k) -> {struct_of(span)})")
+
+
+def _with_overlap(docs: DataFrame, shards: Sequence[Broadcast], text_col: str, percent: float) -> DataFrame:
+    """Each input row, set aside, with its hits. Every shard after the first takes one more pass over the texts."""
+
+    def searched(rows: DataFrame, shard: Broadcast) -> DataFrame:
+        return with_fields(rows, per_text(partial(_overlap, shard), _OVERLAP, "given"))
+
+    rows = searched(set_aside(docs, text_col), shards[0])
+    combined = {
+        "longest_match": "greatest(longest_match, earlier_longest_match)",
+        "items": "sort_array(array_union(items, earlier_items))",
+        "spans": _joined("spans || earlier_spans"),
+    }
+    for shard in shards[1:]:
+        earlier = materialize(derive(rows, {f"earlier_{name}": name for name in combined}))
+        rows = derive(searched(earlier, shard), combined)
+    counted = derive(rows, {"n_hit": "aggregate(spans, 0L, (total, s) -> total + s.n_words)"})
+    return derive(counted, {"contaminated": f"n_hit > 0 AND 100 * n_hit >= {literal(percent)} * n_words"})
 
 
 def find_contamination(
-    docs: DataFrame, index: BenchmarkIndex, text_col: str = "text", percent: float = CONTAMINATED_PERCENT
+    docs: DataFrame, shards: Sequence[Broadcast], text_col: str = "text", percent: float = CONTAMINATED_PERCENT
 ) -> DataFrame:
-    """Add how much of each text is benchmark material.
+    """Add how much of each text is benchmark material, given the ``shards`` of ``index_benchmark``.
 
     ``n_hit`` of its ``n_words`` lie in an occurrence of a window, and form ``spans`` (code points, end excluded).
-    ``longest_match`` is the most words that such a place shares in a row with one item. ``items`` are the ids of all
+    ``longest_match`` is the most words that such a place shares in a row with its item. ``items`` are the ids of all
     items that hold an occurring window, sorted as strings; an item with a null id hits but is not listed. A text is
     ``contaminated`` if it has hits and they make up at least ``percent`` of its words.
 
     Null and empty texts, of documents and items alike, have no words, and long ones are read whole. Repeated rows
     stay, columns with these names are replaced, an empty benchmark hits nothing and an empty table stays empty.
     """
-    return with_fields(docs, per_text(lambda texts: _overlap(index, texts, percent), _OVERLAP, text_col))
+    added = {name: name for name in ("n_words", "n_hit", "longest_match", "items", "spans", "contaminated")}
+    return restore(_with_overlap(docs, shards, text_col, percent), docs, added)
 
 
 def decontaminate(
-    docs: DataFrame, index: BenchmarkIndex, text_col: str = "text", percent: float = CONTAMINATED_PERCENT
+    docs: DataFrame,
+    shards: Sequence[Broadcast],
+    text_col: str = "text",
+    percent: float = CONTAMINATED_PERCENT,
+    cut_words: int = WINDOW,
 ) -> DataFrame:
-    """Drop contaminated documents, and cut spans of at least a full window out of the others.
+    """Drop contaminated documents, and cut spans of at least ``cut_words`` words out of the others.
 
     The columns stay as they are, and so does every row without such a span.
     """
-
-    def compute(texts: pa.StringArray) -> dict:
-        overlap = _overlap(index, texts, percent)
-        shortened: list[str | None] = [None] * len(texts)
-        for row in np.flatnonzero((overlap["n_hit"] >= index.window) & ~overlap["contaminated"]):
-            text = texts[row].as_py()
-            cuts = [place for *span, size in overlap["spans"][row] if size >= index.window for place in span]
-            shortened[row] = "".join(text[start:end] for start, end in zip([0, *cuts[1::2]], [*cuts[::2], None]))
-        return {"contaminated": overlap["contaminated"], "shortened": shortened}
-
-    verdict = per_text(compute, {"contaminated": "boolean", "shortened": "string"}, "body")
-    clean = with_fields(wrap(docs, text_col), verdict).where("NOT contaminated")
-    return unwrap(clean, text_col, f"coalesce(shortened, source.{quoted(text_col)})")
+    clean = _with_overlap(docs, shards, text_col, percent).where("NOT contaminated")
+    return restore_without(clean, docs, text_col, f"filter(spans, s -> s.n_words >= {cut_words})")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidecast.functions.sql import literal, literal_list
-from tidecast.llm.columns import let, struct_of, text_of, with_fields
+from tidecast.llm.columns import let, restore, set_aside, struct_of, text_of, with_fields
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -140,3 +140,14 @@ def apply_quality_rules(
     }
     result = struct_of(MEASURES | {"failed_rules": "failed", "kept": "size(failed) = 0"})
     return with_fields(docs, F.expr(let(values, result)))
+
+
+def drop_low_quality(
+    docs: DataFrame,
+    text_col: str = "text",
+    thresholds: Sequence[Threshold] = THRESHOLDS,
+    stop_words: Iterable[str] = STOP_WORDS,
+) -> DataFrame:
+    """The rows that break no rule, with their own columns and no others."""
+    judged = apply_quality_rules(set_aside(docs, text_col), "given", thresholds, stop_words)
+    return restore(judged.where("kept"), docs, {})

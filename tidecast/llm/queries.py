@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tidecast.functions.sql import literal_list, local_rows
-from tidecast.llm.decontamination import BenchmarkIndex, find_contamination
+from tidecast.llm.decontamination import find_contamination, index_benchmark
 from tidecast.llm.language import identify_language, train_language_model
 from tidecast.llm.licenses import scan_licenses
 from tidecast.llm.near_duplicates import find_near_duplicates
@@ -124,7 +124,7 @@ def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many of each document's words come from benchmark items, and a digest of those items' ids."""
-    index = BenchmarkIndex.build(read_table(spark, sf_dir, "benchmark"))
+    index = index_benchmark(read_table(spark, sf_dir, "benchmark"))
     return find_contamination(read_table(spark, sf_dir, "documents").select("doc_id", "text"), index).selectExpr(
         "doc_id",
         "n_words",

@@ -12,8 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidecast.functions.sql import literal, literal_list, quoted
-from tidecast.llm.columns import let, running, struct_of, unwrap, with_fields, wrap
+from tidecast.functions.sql import literal, literal_list
+from tidecast.llm.columns import let, restore, restore_without, running, set_aside, struct_of, with_fields
 
 
 @dataclass(frozen=True)
@@ -132,8 +132,8 @@ def _chance_ordinary(tests: str, length: str) -> str:
 
 
 def _with_spans(docs: DataFrame, text_col: str, rate: float) -> DataFrame:
-    """Each input row as ``source``, with its text as ``body`` and its sorted ``spans``."""
-    texts = wrap(docs, text_col)
+    """Each input row, set aside, with its sorted ``spans``."""
+    texts = set_aside(docs, text_col)
     known = ", ".join(_signature_spans(rank, signature) for rank, signature in enumerate(SIGNATURES))
     tested = struct_of({"start": "m.start", "end": "m.end", "tests": randomness_tests("m.token")})
     rated = struct_of(
@@ -176,28 +176,15 @@ def find_secrets(docs: DataFrame, text_col: str = "text", rate: float = FALSE_DI
     ``secrets`` is replaced, and an empty table stays empty.
     """
     public = struct_of({field: f"s.{field}" for field in ("kind", "start", "end", "value_start")})
-    return unwrap(_with_spans(docs, text_col, rate), "secrets", f"transform(spans, s -> {public})")
+    return restore(_with_spans(docs, text_col, rate), docs, {"secrets": f"transform(spans, s -> {public})"})
 
 
 def redact_secrets(
     docs: DataFrame, text_col: str = "text", rate: float = FALSE_DISCOVERY_RATE, placeholder: str = PLACEHOLDER
 ) -> DataFrame:
-    """Replace each secret, or stretch of overlapping ones, in the text. Other texts, null included, stay as they are."""
-
-    # UTF-32 reaches any code point in one step. Each part gets a byte order mark, so that one in the text survives.
-    def part(start: str, end: str) -> str:
-        return f"decode(concat(X'0000FEFF', substring(wide, 4 * {start} + 1, 4 * ({end} - {start}))), 'UTF-32')"
-
-    before = "coalesce(get(reach, i - 1), 0)"
-    values = {
-        "wide": "encode(body, 'UTF-32')",
-        "cuts": "sort_array(transform(spans, s -> named_struct('start', s.value_start, 'end', s.end)))",
-        "reach": running("transform(cuts, c -> c.end)", "greatest({}, {})"),
-    }
-    parts = f"transform(cuts, (c, i) -> if(c.start < {before}, '', {part(before, 'c.start')} || {literal(placeholder)}))"
-    redacted = let(values, f"array_join({parts}, '') || {part('element_at(reach, -1)', 'length(body)')}")
-    text = f"if(size(spans) = 0, source.{quoted(text_col)}, {redacted})"
-    return unwrap(_with_spans(docs, text_col, rate), text_col, text)
+    """Replace each secret, or stretch of overlapping ones, in the text. Other texts, null included, are unchanged."""
+    values = "transform(spans, s -> named_struct('start', s.value_start, 'end', s.end))"
+    return restore_without(_with_spans(docs, text_col, rate), docs, text_col, values, placeholder)
 
 
 def from_signature(span: str) -> str:
