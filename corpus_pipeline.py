@@ -15,10 +15,9 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from tidecast.functions.sql import derive
-from tidecast.llm.columns import wrap
-from tidecast.llm.decontamination import BenchmarkIndex, decontaminate
+from tidecast.llm.decontamination import decontaminate, index_benchmark
 from tidecast.llm.near_duplicates import drop_near_duplicates
-from tidecast.llm.quality_rules import apply_quality_rules
+from tidecast.llm.quality_rules import drop_low_quality
 from tidecast.llm.queries import PIECE_TOKENIZER, read_table, tokenizer_path
 from tidecast.llm.secrets import redact_secrets
 from tidecast.llm.unigram import PieceModel, encode_pieces
@@ -32,7 +31,7 @@ def _recount(docs: DataFrame) -> DataFrame:
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that break a quality rule."""
-    return apply_quality_rules(wrap(docs, "text"), "body").where("kept").select("source.*")
+    return drop_low_quality(docs)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +41,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a benchmark contaminates, and cut its passages out of the others."""
-    return _recount(decontaminate(docs, BenchmarkIndex.build(read_table(spark, sf_dir, "benchmark"))))
+    return _recount(decontaminate(docs, index_benchmark(read_table(spark, sf_dir, "benchmark"))))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
