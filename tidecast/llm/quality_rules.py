@@ -41,6 +41,7 @@ class Threshold:
 THRESHOLDS = (
     Threshold("n_words", low=MIN_WORDS),
     Threshold("repeat_word_ratio", high=MAX_REPEAT_PERCENT / 100),
+    Threshold("stutter_ratio", high=0.4),
     Threshold("mean_word_length", low=2.5, high=14, from_words=1),
     Threshold("symbol_ratio", high=0.2),
     Threshold("non_letter_ratio", high=0.5),
@@ -53,11 +54,12 @@ THRESHOLDS = (
 
 _COUNTS = (
     "n_words word_chars n_symbols n_dup_lines n_repeat_words n_lines n_stop_words n_non_letters n_capitals "
-    "n_bullet_lines n_ellipsis_lines"
+    "n_stutters n_bullet_lines n_ellipsis_lines"
 ).split()
 _RATIOS = {
     "mean_word_length": ("word_chars", "n_words"),
     "repeat_word_ratio": ("n_repeat_words", "n_words"),
+    "stutter_ratio": ("n_stutters", "n_words"),
     "symbol_ratio": ("n_symbols", "n_words"),
     "stop_word_ratio": ("n_stop_words", "n_words"),
     "non_letter_ratio": ("n_non_letters", "word_chars"),
@@ -105,6 +107,7 @@ def _counts(stop_words: Iterable[str]) -> str:
         "n_symbols": signs(r"[#*$%&|<>]"),
         "n_dup_lines": "size(lines) - size(array_distinct(lines))",
         "n_repeat_words": _repeated_words(),
+        "n_stutters": "size(filter(words, (word, i) -> word = get(words, i - 1)))",
         "n_lines": "size(lines)",
         "n_stop_words": f"size(filter(words, word -> word IN ({literal_list(spellings or [''])})))",
         "n_non_letters": signs(r"[^\p{L}\p{M}\s]"),
