@@ -6,7 +6,7 @@ from tests.llm.texts import ODD_TEXTS, by_id, documents, prose
 from tests.support import frame, pandas_of, tuples
 from tidecast.llm import queries
 from tidecast.llm.boosted_trees import Boosting, fit_forest
-from tidecast.llm.groups import bounded_sample
+from tidecast.llm.groups import bounded_sample, stratified_sample
 from tidecast.llm.quality_model import STATISTICS, score_quality, text_statistics, train_quality_model
 
 
@@ -66,10 +66,15 @@ def test_without_labels_every_text_scores_a_half(spark):
 
 def test_sample_is_bounded_per_stratum_and_repeatable(spark):
     rows = spark.range(5000).selectExpr("id", "if(id < 7, 'rare', 'hot') AS kind")
-    first, second = (tuples(bounded_sample(r, 20, "xxhash64(id)", "kind", 2)) for r in (rows, rows.repartition(5)))
+    first, second = (tuples(stratified_sample(r, 20, "xxhash64(id)", "kind", 2)) for r in (rows, rows.repartition(5)))
     assert first == second and [kind for _, kind in first] == ["rare"] * 7 + ["hot"] * 20
     with pytest.raises(ValueError, match="more than 1 distinct"):
-        bounded_sample(rows, 20, "xxhash64(id)", "kind")
+        stratified_sample(rows, 20, "xxhash64(id)", "kind", 1)
+
+
+def test_sample_nearly_fills_its_bound_and_takes_a_small_table_whole(spark):
+    large, small = (bounded_sample(spark.range(size), 1000, "xxhash64(id)").count() for size in (50_000, 1000))
+    assert 980 < large <= small == 1000
 
 
 def test_report_is_accurate_on_held_out_labels_and_never_reads_them(spark, data_dir, tmp_path):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +37,23 @@ def broadcast_if_few(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
 
 
-def bounded_sample(rows: DataFrame, size: int, draw: str, stratum: str = "''", max_strata: int = 1) -> DataFrame:
+def top_grades(rows: DataFrame, grade: str, limit: int) -> DataFrame:
+    """The rows of as many of the highest grades as fit into ``limit``. A histogram finds the cut without a sort.
+
+    ``grade`` is SQL for a whole number with a few thousand values at most, such as a rounded logarithm.
+    """
+    histogram = sorted(rows.groupBy(F.expr(grade)).count().collect(), reverse=True)
+    totals = accumulate(count for _, count in histogram)
+    fitting = [value for (value, _), total in zip(histogram, totals) if total <= limit]
+    return rows.where(f"{grade} >= {fitting[-1]}" if fitting else "false")
+
+
+def bounded_sample(rows: DataFrame, size: int, draw: str) -> DataFrame:
+    """Up to ``size`` rows, and nearly that many, with the lowest ``draw``: SQL for a 64-bit hash of a unique key."""
+    return top_grades(rows, f"floor(-256 * log2(({draw} + pow(2, 63) + 1) / pow(2, 64)))", size)
+
+
+def stratified_sample(rows: DataFrame, size: int, draw: str, stratum: str, max_strata: int) -> DataFrame:
     """The ``size`` rows of each stratum with the lowest ``draw``, an evenly spread 64-bit hash given as SQL.
 
     The sample does not depend on row order or partitioning. Strata are counted first, so that only a few times

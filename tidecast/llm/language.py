@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from tidecast.functions.sql import quoted
 from tidecast.llm.batches import bounds_of, bytes_of, per_text, run_sums
 from tidecast.llm.columns import text_of, with_fields
-from tidecast.llm.groups import bounded_sample
+from tidecast.llm.groups import stratified_sample
 from tidecast.llm.suffix_automaton import ROOT, SuffixAutomaton
 
 UNDETERMINED = "und"
@@ -126,7 +126,7 @@ def train_language_model(
     ).where("lang IS NOT NULL AND text <> ''")
     start = f"int(pmod(lot, greatest(length(text) - {excerpt_chars} + 1, 1))) + 1"
     candidates = labelled.selectExpr("lot", "lang", f"substring(text, {start}, {excerpt_chars}) AS excerpt")
-    sample = bounded_sample(candidates, excerpts_per_language, "lot", "lang", max_languages)
+    sample = stratified_sample(candidates, excerpts_per_language, "lot", "lang", max_languages)
     excerpts: dict[str, list[str]] = {}
     for _, language, excerpt in sorted(sample.collect()):
         if any(map(str.isalpha, excerpt)):

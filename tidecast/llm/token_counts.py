@@ -21,6 +21,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from tidecast.functions.sql import quoted, summarize
 from tidecast.llm.batches import Characters, Words, bounds_of, chunks, lists_of, per_text, run_sums, strings_of
 from tidecast.llm.columns import text_of, with_fields
+from tidecast.llm.groups import top_grades
 from tidecast.session import materialize
 
 MAX_COMMON_PRETOKENS = 500_000
@@ -125,13 +126,9 @@ def pretoken_vocabulary(texts: DataFrame, splitter: PreTokenizer, tokenizer: Tok
 
 
 def _common_pretokens(vocabulary: DataFrame, limit: int) -> pa.Table:
-    """At most ``limit`` of the most frequent short pre-tokens. A histogram finds the cut without a global sort."""
+    """At most ``limit`` of the most frequent short pre-tokens."""
     short = vocabulary.where(f"octet_length(pretoken) <= {MAX_COMMON_BYTES}")
-    graded = short.selectExpr("pretoken", "pieces", "int(8 * log2(occurrences)) AS grade")
-    histogram = sorted(graded.groupBy("grade").count().collect(), reverse=True)
-    totals = np.cumsum([count for _, count in histogram])
-    grades = [grade for (grade, _), total in zip(histogram, totals) if total <= limit]
-    return graded.where(F.col("grade").isin(grades)).select("pretoken", "pieces").toArrow()
+    return top_grades(short, "int(8 * log2(occurrences))", limit).select("pretoken", "pieces").toArrow()
 
 
 def count_tokens(
