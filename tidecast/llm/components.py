@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tidecast.functions.sql import summarize
-from tidecast.llm.groups import lookup_table, with_group_summary
-from tidecast.session import materialize
+from tidecast.llm.groups import FileBudget, lookup_table, with_group_summary
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, budget: FileBudget = FileBudget()) -> DataFrame:
     """From links between ``a`` and ``b``: each ``node`` with the smallest node that it reaches as its ``component``.
 
     That smallest node itself is not listed. The number of passes is logarithmic even for long chains, no pass adds
     edges, and no task ever holds a node's neighbours as a group.
     """
-    edges = materialize(links.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low", "true AS moved"))
+    edges = links.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low", "true AS moved")
+    edges = budget.store(edges)
     while not edges.where("moved").isEmpty():
         # Large star: an edge slides from its lower end on to that end's smallest neighbour.
         parents = lookup_table(edges, "high", {"parent": "min(low)"}).withColumnRenamed("high", "low")
@@ -26,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         handed = with_group_summary(slid, "high", {"parent": "min(low)"}).selectExpr(
             "if(low = parent, high, low) AS high", "parent AS low", "moved OR low <> parent AS moved"
         )
-        edges = materialize(summarize(handed, ["high", "low"], {"moved": "bool_or(moved)"}))
+        edges = budget.store(summarize(handed, ["high", "low"], {"moved": "bool_or(moved)"}))
     return edges.selectExpr("high AS node", "low AS component")
 
 

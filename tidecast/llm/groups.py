@@ -1,18 +1,40 @@
-"""Joins and samples that stay balanced and bounded when one group holds much of the corpus."""
+"""Joins, samples and checkpoints that stay balanced and bounded when one group holds much of the corpus."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidecast.functions.sql import local_rows, over, summarize
+from tidecast.session import materialize
 
 MAX_BROADCAST_IDS = 1_000_000
 
 
+@dataclass(frozen=True)
+class FileBudget:
+    """How many files a result derived from a corpus gets; by default one for each of its partitions."""
+
+    files: int | None = None
+
+    @classmethod
+    def of(cls, docs: DataFrame) -> FileBudget:
+        """A session sized for far more data would write each result of a small corpus as hundreds of tiny files."""
+        spark, splits = docs.sparkSession, docs.rdd.getNumPartitions()
+        oversized = int(spark.conf.get("spark.sql.shuffle.partitions")) > 2 * splits
+        return cls(max(splits // 4, spark.sparkContext.defaultParallelism) if oversized else None)
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.files) if self.files else rows
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        return materialize(self.gather(rows))
+
+
 def with_group_summary(rows: DataFrame, key: str, aggregates: Mapping[str, str], having: str = "true") -> DataFrame:
     """Give every row some aggregates of its group, and keep the groups that meet ``having``.
 

@@ -17,9 +17,8 @@ from tidecast.functions.sql import quoted, summarize
 from tidecast.llm.batches import per_text
 from tidecast.llm.columns import with_fields
 from tidecast.llm.components import connected_components, with_components
-from tidecast.llm.groups import broadcast_if_few, lookup_table, with_group_summary
+from tidecast.llm.groups import FileBudget, broadcast_if_few, lookup_table, with_group_summary
 from tidecast.llm.minhash import SHINGLES, SKETCH, MinHash
-from tidecast.session import materialize
 
 THRESHOLD = 0.75
 
@@ -35,7 +34,7 @@ def _largest_set_per_id(rows: DataFrame, payload: str) -> DataFrame:
     return summarize(rows, ["id"], chosen).select("id", "n_rows", "chosen.*")
 
 
-def _spokes(sketches: DataFrame) -> DataFrame:
+def _spokes(sketches: DataFrame, budget: FileBudget) -> DataFrame:
     """Every ``node`` of a shared ``bucket`` beside that bucket's ``centre``.
 
     A node's ``weight`` is its number of bucket mates in all bands. The heaviest is the most typical of its group, and
@@ -44,7 +43,7 @@ def _spokes(sketches: DataFrame) -> DataFrame:
     nodes = summarize(sketches.where("size > 0"), ["fingerprint"], {"node": "min(id)", "buckets": "first(buckets)"})
     entries = nodes.selectExpr("node", "explode(buckets) AS bucket")
     shared = with_group_summary(entries, "bucket", {"mates": "count(*) - 1"}, having="mates > 0")
-    weighted = materialize(summarize(shared, ["node"], {"weight": "sum(mates)", "buckets": "collect_list(bucket)"}))
+    weighted = budget.store(summarize(shared, ["node"], {"weight": "sum(mates)", "buckets": "collect_list(bucket)"}))
     members = weighted.selectExpr("node", "weight", "explode(buckets) AS bucket")
     return with_group_summary(members, "bucket", {"centre": "max(struct(weight, node)).node"})
 
@@ -57,7 +56,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame
     return pairs.where(linked).drop("a_set", "b_set")
 
 
-def _bridges(nodes: DataFrame, threshold: float) -> DataFrame:
+def _bridges(nodes: DataFrame, threshold: float, budget: FileBudget) -> DataFrame:
     """All pairs of nodes from different components that can reach the threshold.
 
     Only shingles that occur in two components can be shared. Taken from rarest to commonest, a similar pair's first
@@ -75,7 +74,7 @@ def _bridges(nodes: DataFrame, threshold: float) -> DataFrame:
         .where(_similar("remaining", "size + remaining", threshold))
     )
     partners = {"smallest": "min(size)", "leader": "max(struct(weight, component)).component"}
-    viable = with_group_summary(materialize(postings), "shingle", partners)
+    viable = with_group_summary(budget.store(postings), "shingle", partners)
     viable = viable.where(_similar("remaining", "size + smallest", threshold))
     within_reach = _similar("least(x.remaining, y.remaining)", "x.size + y.size", threshold)
     once = "y.component = y.leader OR x.component < y.component"
@@ -84,27 +83,31 @@ def _bridges(nodes: DataFrame, threshold: float) -> DataFrame:
     return pairs.where(f"({once}) AND {within_reach}").selectExpr(*sides).distinct()
 
 
-def _groups(docs: DataFrame, id_col: str, text_col: str, threshold: float, minhash: MinHash) -> DataFrame:
+def _groups(
+    docs: DataFrame, id_col: str, text_col: str, threshold: float, minhash: MinHash, budget: FileBudget
+) -> DataFrame:
     """Each ``id`` with its ``n_rows``, its set's ``size`` and its ``component``."""
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
     texts = docs.selectExpr(f"{quoted(id_col)} AS id", f"{quoted(text_col)} AS text").where("id IS NOT NULL")
-    sketches = materialize(_largest_set_per_id(with_fields(texts, per_text(minhash.sketch, SKETCH, "text")), "buckets"))
-    spokes = materialize(_spokes(sketches))
+    sketched = with_fields(texts, per_text(minhash.sketch, SKETCH, "text"))
+    sketches = budget.store(_largest_set_per_id(sketched, "buckets"))
+    spokes = budget.store(_spokes(sketches, budget))
 
     # Full sets are made only for the nodes that share a bucket.
     candidates = texts.join(broadcast_if_few(spokes.selectExpr("node AS id").distinct()), "id", "semi")
     sets = _largest_set_per_id(with_fields(candidates, per_text(minhash.shingles, SHINGLES, "text")), "shingles")
-    sets = materialize(sets.selectExpr("id AS node", "size", "shingles"))
+    sets = budget.store(sets.selectExpr("id AS node", "size", "shingles"))
 
     rim = spokes.where("node <> centre")
-    stars = connected_components(_confirmed(rim.selectExpr("node AS a", "centre AS b").distinct(), sets, threshold))
+    links = _confirmed(rim.selectExpr("node AS a", "centre AS b").distinct(), sets, threshold)
+    stars = connected_components(links, budget)
 
     mixed = {"mixed": "min(component) <> max(component)"}
     unsettled = with_group_summary(with_components(rim, stars), "bucket", mixed, having="mixed")
-    nodes = sets.hint("merge").join(materialize(unsettled.select("node", "component", "weight").distinct()), "node")
-    bridges = _confirmed(_bridges(nodes, threshold), sets, threshold)
-    merged = connected_components(bridges.selectExpr("a_component AS a", "b_component AS b"))
+    nodes = sets.hint("merge").join(budget.store(unsettled.select("node", "component", "weight").distinct()), "node")
+    bridges = _confirmed(_bridges(nodes, threshold, budget), sets, threshold)
+    merged = connected_components(bridges.selectExpr("a_component AS a", "b_component AS b"), budget)
 
     copies = sketches.join(lookup_table(sketches, "fingerprint", {"first_id": "min(id)"}), "fingerprint")
     members = copies.selectExpr("id", "n_rows", "size", "if(size = 0, id, first_id) AS node")
@@ -128,7 +131,8 @@ def find_near_duplicates(
     judged by their largest set; rows with a null id are left out. Other columns are ignored, and an empty table gives
     no rows.
     """
-    return _groups(docs, id_col, text_col, threshold, minhash).selectExpr(
+    budget = FileBudget.of(docs)
+    return budget.gather(_groups(docs, id_col, text_col, threshold, minhash, budget)).selectExpr(
         f"id AS {quoted(id_col)}", "size AS n_shingles", "component AS component_id", "id = component AS kept"
     )
 
@@ -144,8 +148,9 @@ def drop_near_duplicates(
 
     Rows with a null id all stay.
     """
-    groups = _groups(docs, id_col, text_col, threshold, minhash)
-    surplus = materialize(groups.where("id <> component OR n_rows > 1").selectExpr("id", "id = component AS kept"))
+    budget = FileBudget.of(docs)
+    groups = _groups(docs, id_col, text_col, threshold, minhash, budget)
+    surplus = budget.store(groups.where("id <> component OR n_rows > 1").selectExpr("id", "id = component AS kept"))
     rows = docs.selectExpr(f"{quoted(id_col)} AS id", "struct(*) AS source")
     single = rows.join(broadcast_if_few(surplus), "id", "anti")
     repeated = rows.join(broadcast_if_few(surplus.where("kept")), "id", "semi")
