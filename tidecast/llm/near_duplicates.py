@@ -75,7 +75,8 @@ def _bridges(nodes: DataFrame, threshold: float, budget: FileBudget) -> DataFram
     )
     partners = {"smallest": "min(size)", "leader": "max(struct(weight, component)).component"}
     viable = with_group_summary(budget.store(postings), "shingle", partners)
-    viable = viable.where(_similar("remaining", "size + smallest", threshold))
+    # Once stored, the postings are shuffled anew for their self-join, and Spark can split a hot shingle in both joins.
+    viable = budget.store(viable.where(_similar("remaining", "size + smallest", threshold)))
     within_reach = _similar("least(x.remaining, y.remaining)", "x.size + y.size", threshold)
     once = "y.component = y.leader OR x.component < y.component"
     pairs = viable.where("component <> leader").alias("x").join(viable.alias("y"), "shingle")
