@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from tidecast.llm.columns import text_of
 from tidecast.schemas import Schema, ddl
 
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 19
 
 WHITE_SPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
@@ -116,22 +116,33 @@ def chunks(values: pa.Array, size: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
     chunk_of = bounds_of(lengths.fill_null(0).to_numpy())[:-1] // size
     cuts = [0, *(np.flatnonzero(np.diff(chunk_of)) + 1), len(values)]
-    return (values[start:end] for start, end in zip(cuts, cuts[1:]))
+    for start, end in zip(cuts, cuts[1:]):
+        yield values[start:end]
+    # Workers outlive their tasks, and Arrow's allocator would keep all that it has ever needed.
+    pa.default_memory_pool().release_unused()
 
 
-def per_chunk(compute: Callable[[pa.Array], Mapping], schema: Schema, values: Column) -> Column:
-    """A struct per row, from a function that maps a chunk of values to one array or list for each field."""
+def per_chunk(
+    compute: Callable[[pa.Array], Mapping], schema: Schema, values: Column, size: int = CHUNK_BYTES
+) -> Column:
+    """A struct per row, from a function that maps a chunk of values to one array or list for each field.
+
+    Each chunk's result leaves the worker at once, so it never holds more than one batch and one chunk's work.
+    """
     struct = StructType.fromDDL(ddl(schema))
     fields = list(to_arrow_type(struct))
 
-    def apply(batch: pa.Array) -> pa.Array:
-        results = map(compute, chunks(batch))
-        columns = ([pa.array(result[field.name], field.type) for field in fields] for result in results)
-        return pa.concat_arrays([pa.StructArray.from_arrays(arrays, fields=fields) for arrays in columns])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for result in map(compute, chunks(batch, size)):
+                arrays = [pa.array(result[field.name], field.type) for field in fields]
+                yield pa.StructArray.from_arrays(arrays, fields=fields)
 
     return F.arrow_udf(apply, struct)(values)
 
 
-def per_text(compute: Callable[[pa.StringArray], Mapping], schema: Schema, text_col: str) -> Column:
+def per_text(
+    compute: Callable[[pa.StringArray], Mapping], schema: Schema, text_col: str, size: int = CHUNK_BYTES
+) -> Column:
     """``per_chunk`` for a text column. The function never sees a null or invalid UTF-8."""
-    return per_chunk(compute, schema, F.expr(text_of(text_col)))
+    return per_chunk(compute, schema, F.expr(text_of(text_col)), size)

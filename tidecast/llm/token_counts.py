@@ -27,6 +27,8 @@ from tidecast.session import materialize
 MAX_COMMON_PRETOKENS = 500_000
 MAX_COMMON_BYTES = 32
 
+# Larger chunks repeat more pre-tokens, so fewer are shuffled and looked up.
+_CHUNK_BYTES = 1 << 21
 _UNSEEN, _LETTER, _NUMBER, _OTHER, _SPACE = range(5)
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 _TALLY = {
@@ -114,7 +116,7 @@ def pretoken_vocabulary(texts: DataFrame, splitter: PreTokenizer, tokenizer: Tok
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for words in map(splitter.split, chunks(batch["text"])):
+            for words in map(splitter.split, chunks(batch["text"], _CHUNK_BYTES)):
                 yield pa.record_batch({"pretoken": words.distinct, "occurrences": np.bincount(words.indexes)})
 
     def count_pieces(pretokens: pa.StringArray) -> dict:
@@ -169,7 +171,7 @@ def count_tokens(
         }
 
     # A document's totals travel on its first row. One without rare pre-tokens joins on its id to avoid a null hot key.
-    tallies = with_fields(texts.withColumn("variant", F.hash("text")), per_text(tally, _TALLY, "text"))
+    tallies = with_fields(texts.withColumn("variant", F.hash("text")), per_text(tally, _TALLY, "text", _CHUNK_BYTES))
     entries = tallies.selectExpr("*", "posexplode_outer(rare) AS (place, entry)").selectExpr(
         "id",
         "variant",
