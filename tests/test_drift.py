@@ -67,9 +67,9 @@ def test_a_p_value_at_the_level_is_not_drift(spark):
     ]
 
 
-def test_huge_samples_get_the_limiting_ks_distribution():
-    size = np.array([1e8])
-    assert significance.ks_tails(size, size, 1.3581 / np.sqrt(size / 2) * size**2) == pytest.approx([0.05], abs=1e-4)
+@pytest.mark.parametrize("test", [(6, 1_000_001, 3_120_003), (2500, 2400, 240_000)])
+def test_ks_p_values_are_exact_for_large_samples(test):
+    assert significance.ks_tails(*np.array([test]).T) == close([by_hand.ks_share(*test)])
 
 
 def test_significant_digits_merge_only_rounding_noise(spark):

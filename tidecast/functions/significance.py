@@ -9,11 +9,7 @@ from pyspark.sql import functions as F
 
 from tidecast.functions.numeric import INFINITY
 
-# The exact count takes about n * m steps. Beyond these sizes the limiting distribution stands in.
-EXACT_KS_CELLS = 10**9
-EXACT_KS_VALUES = 10**6
-_TESTS_PER_PASS = 256
-
+_CELLS_PER_PASS = 50_000
 _SPECIAL_FUNCTIONS = "org.apache.commons.math3.special"
 
 
@@ -27,44 +23,37 @@ def normal_two_tails(statistic: str) -> str:
     return f"double(reflect('{_SPECIAL_FUNCTIONS}.Erf', 'erfc', {statistic} / sqrt(2D)))"
 
 
-def _exact_ks_tails(n: np.ndarray, m: np.ndarray, gap: np.ndarray) -> np.ndarray:
-    """The share of lattice paths from (0, 0) to (n, m) on which ``|i * m - j * n|`` reaches ``gap``.
+def _lattice_tails(n: np.ndarray, m: np.ndarray, gap: np.ndarray) -> np.ndarray:
+    """The share of lattice paths from (0, 0) to (n, m) on which ``|i * m - j * n|`` reaches ``gap``, for n <= m.
 
     The recursion carries shares rather than counts (Viehmann 2021), so nothing overflows and small tails keep
-    their precision. It advances one anti-diagonal at a time, for all tests at once.
+    their precision. It takes one step per value of the smaller sample. Along the larger one it is linear, and is
+    solved by repeated doubling within the band in which some path has not reached the gap yet.
     """
-    i = np.arange(n.max() + 1)
-    reached = np.zeros((len(n), len(i)))
+    reached = (np.arange(m.max() + 1) * n[:, None] >= gap[:, None]).astype(float)
     tails = np.ones(len(n))
-    position = i * (n + m)[:, None]
-    for step in range(1, (n + m).max() + 1):
-        from_first = np.minimum(i[1:] / step, 1)
-        reached[:, 1:] = from_first * reached[:, :-1] + (1 - from_first) * reached[:, 1:]
-        position -= n[:, None]
-        reached[np.abs(position) >= gap[:, None]] = 1
-        finished = np.flatnonzero(n + m == step)
-        tails[finished] = reached[finished, n[finished]]
+    for i in range(1, n.max() + 1):
+        band = slice(max(((i * m - gap) // n).min(), 0), min(((i * m + gap) // n).max(), m.max()) + 1)
+        j = np.arange(band.start, band.stop)
+        inside = np.abs(i * m[:, None] - j * n[:, None]) < gap[:, None]
+        shares, carried = np.where(inside, reached[:, band] * (i / (i + j)), 1), inside * (j / (i + j))
+        for step in 2 ** np.arange(len(j).bit_length()):
+            shares[:, step:] += carried[:, step:] * shares[:, :-step]
+            carried[:, step:] *= carried[:, :-step]
+        reached[:, band] = shares
+        tails[n == i] = reached[n == i, m[n == i]]
     return tails
 
 
-def _limiting_ks_tails(n: np.ndarray, m: np.ndarray, gap: np.ndarray) -> np.ndarray:
-    """Kolmogorov's limiting distribution with the finite-sample correction of Stephens (1970)."""
-    size = np.sqrt(n * m / (n + m))
-    scaled = (size + 0.12 + 0.11 / size) * gap / (n * m)
-    k = np.arange(1, 101)[:, None]
-    series = 2 * np.sum((-1.0) ** (k - 1) * np.exp(-2 * (k * scaled) ** 2), axis=0)
-    return np.where(scaled < 0.2, 1.0, series)
-
-
 def ks_tails(n_baseline: np.ndarray, n_current: np.ndarray, gap: np.ndarray) -> np.ndarray:
-    """Two-sided Kolmogorov-Smirnov p-values, ``gap`` being the statistic times both sample sizes."""
-    sizes = np.sort(np.column_stack([n_baseline, n_current]).astype(float), axis=1)
-    tests, test_of_row = np.unique(np.column_stack([sizes, gap]), axis=0, return_inverse=True)
-    tails = _limiting_ks_tails(*tests.T)
-    exact = np.flatnonzero((tests[:, 0] * tests[:, 1] <= EXACT_KS_CELLS) & (tests[:, 1] <= EXACT_KS_VALUES))
-    for first in range(0, len(exact), _TESTS_PER_PASS):
-        batch = exact[first : first + _TESTS_PER_PASS]
-        tails[batch] = _exact_ks_tails(*tests[batch].T.astype(np.int64))
+    """Exact two-sided Kolmogorov-Smirnov p-values, ``gap`` being the statistic times both sample sizes."""
+    asked = np.column_stack([np.maximum(n_baseline, n_current), np.minimum(n_baseline, n_current), gap])
+    tests, test_of_row = np.unique(asked.astype(np.int64), axis=0, return_inverse=True)
+    tails, end = np.ones(len(tests)), len(tests)
+    while end:
+        start = max(end - 1 - _CELLS_PER_PASS // tests[end - 1, 0], 0)
+        m, n, gaps = tests[start:end].T
+        tails[start:end], end = _lattice_tails(n, m, gaps), start
     return np.clip(tails, 0, 1)[test_of_row.ravel()]
 
 
