@@ -18,6 +18,10 @@ class Folder:
     def _resolve(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 
+    def uri(self, name: str) -> str:
+        """The full, escaped address of an entry, which means the same on every machine."""
+        return self._system.makeQualified(self._resolve(name)).toUri().toASCIIString()
+
     def has(self, name: str) -> bool:
         return self._system.exists(self._resolve(name))
 

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from tidecast.functions.sql import require_columns, summarize
+from tidecast.functions.sql import require_columns
 from tidecast.schemas import FILE_KEY, INPUTS, POLL_KEY, ddl
 from tidecast.session import spread
+from tidecast.sources.files import SKIPPED_BY_SPARK, read_documents, require_columns_in_every_file
 from tidecast.sources.filesystem import Folder
 
 FILE_FORMATS = {
@@ -20,14 +19,6 @@ FILE_FORMATS = {
 DOWNLOADS = ("price_bars", "indicator_quotes")
 
 
-def _require_columns_in_every_file(table: DataFrame) -> None:
-    """Only a file in which some column is null throughout can lack that column, so only those are opened."""
-    blank = " OR ".join(f"count({name}) = 0" for name in table.columns)
-    files = summarize(table.selectExpr("*", "_metadata.file_path"), ["file_path"], {"has_blank_column": blank})
-    for path, _ in files.where("has_blank_column").toLocalIterator():
-        require_columns(table.sparkSession.read.parquet(unquote(path)), table.columns, path)
-
-
 class Inputs:
     """A folder of input tables.
 
@@ -46,16 +37,15 @@ class Inputs:
         """Read a table. A missing column is an error, where Spark alone would fill it with nulls."""
         file_format = self._format_of(name)
         if file_format is None:
-            return read_documents(self.spark.read, f"{self._folder.path}/{name}")
+            return read_documents(self.spark, self._folder.uri(name))
         path = f"{self._folder.path}/{name}.{file_format}"
         entries = self._folder.count(f"{name}.{file_format}")
         reader = self.spark.read.format(file_format).options(**FILE_FORMATS[file_format])
         if entries > 0:
             require_columns(reader.load(path), INPUTS[name], path)
-        table = reader.schema(ddl(INPUTS[name])).load(path)
         if entries > 1 and name in DOWNLOADS and file_format == "parquet":
-            _require_columns_in_every_file(table)
-        return table
+            require_columns_in_every_file(self.spark, path, INPUTS[name])
+        return reader.schema(ddl(INPUTS[name])).load(path)
 
     def snapshot_files(self) -> DataFrame:
         """The snapshot listing, partitioned for parsing its documents."""
@@ -72,11 +62,17 @@ class Inputs:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         file_format = self._format_of(name)
         if file_format is None:
-            return read_documents(reader, f"{self._folder.path}/{name}")
+            return _stream_documents(reader, f"{self._folder.path}/{name}")
         # A file stream refuses the path of a single file, but accepts a pattern that matches it.
         pattern = f"{self._folder.path}/{{{name}.{file_format}}}"
         return reader.format(file_format).options(**FILE_FORMATS[file_format]).schema(ddl(INPUTS[name])).load(pattern)
 
+    def unstreamed_snapshots(self) -> DataFrame | None:
+        """The documents that a file stream passes over, being empty or named like hidden files; none in a table."""
+        if self._format_of("snapshot_files"):
+            return None
+        return read_documents(self.spark, self._folder.uri("snapshot_files"), only=SKIPPED_BY_SPARK)
+
     def _format_of(self, name: str) -> str | None:
         """The table's file format, or ``None`` for a folder of snapshot documents."""
         for file_format in FILE_FORMATS:
@@ -87,14 +83,9 @@ class Inputs:
         raise FileNotFoundError(f"there is no table {name} in {self._folder.path}")
 
 
-def read_documents(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """List ``<path>/<series_id>/<file_name>`` as rows of ``snapshot_files``, each with its file's whole text.
-
-    The text is parsed later, by ``operators.snapshots``, so that an unreadable document can be quarantined as
-    it was written. Spark does not list files of zero bytes.
-    """
+def _stream_documents(reader: DataStreamReader, path: str) -> DataFrame:
     files = reader.format("binaryFile").schema("path string, modificationTime timestamp, length bigint, content binary")
-    listing = files.load(f"{path}/[0-9]*").selectExpr(
+    listing = files.load(f"{path}/*").selectExpr(
         "try_cast(split_part(path, '/', -2) AS bigint) AS series_id",
         "split_part(path, '/', -1) AS file_name",
         "modificationTime AS landed_at",
