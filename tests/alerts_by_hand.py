@@ -30,7 +30,7 @@ def random_samples(seed, count=120):
     return rows + source.sample(rows, 20)
 
 
-def episodes(samples, rules, now):
+def episodes(samples, rules, now, superseded=None):
     """``(alert_name, series, feature, pending_at, fired_at, ended_at, fired_level)`` for every episode begun."""
     tracks = defaultdict(dict)
     for series, metric, feature, time, value, _ in samples:
@@ -48,7 +48,8 @@ def episodes(samples, rules, now):
             if comparison == ">" and level > threshold or comparison == "<" and level < threshold:
                 if not stretches or stretches[-1][-1][1] != time:
                     stretches.append([])
-                stretches[-1].append((time, min(time + age, following or time + age), level))
+                ends = (time + age, following, (superseded or {}).get((series, time)))
+                stretches[-1].append((time, min(filter(None, ends)), level))
         for stretch in stretches:
             start, end = stretch[0][0], stretch[-1][1]
             levels = [level for since, until, level in stretch if since <= start + hold < until and start + hold <= now]

@@ -7,9 +7,13 @@ from tests import alerts_by_hand as by_hand
 from tests.support import at, frame, stated, tuples
 from tidecast.functions.numeric import two_decimals
 from tidecast.operators import alerts, notices
-from tidecast.plans.notify import fill_outbox
-from tidecast.queries.alerts import alert_messages
+from tidecast.plans.notify import fill_outbox, published_samples
+from tidecast.plans.records import publish_gauges
+from tidecast.queries.alerts import alert_messages, training_alert_notices
+from tidecast.queries.defaults import CUT_OFF
+from tidecast.queries.drift import drift_by_column, top_feature_drift
 from tidecast.sources import catalog
+from tidecast.sources.inputs import Inputs
 
 
 @pytest.fixture
@@ -79,3 +83,45 @@ def test_every_firing_and_resolution_has_a_complete_message(spark, data_dir):
         assert float(value) == pytest.approx(expected[name, series, feature, status, moment], abs=0.005001)
         assert (severity, title) == (rules[name].severity, rules[name].headline)
         assert all(str(part) in message for part in (name, series, feature or "", status, value, rules[name].threshold))
+
+
+def test_a_poor_model_gives_one_notice_until_the_next_publication_and_a_good_one_none(spark, warehouse):
+    def publish(run, second, scores):
+        times = [(run, series, at(second)) for series in scores]
+        values = [(run, series, "r2", score) for series, score in scores.items() if score]
+        publish_gauges(
+            warehouse,
+            frame(spark, "run_id bigint, series_id bigint, published_at timestamp", times),
+            frame(spark, "run_id bigint, series_id bigint, metric string, watched_value double", values),
+        )
+        fill_outbox(warehouse, published_samples(warehouse), rules, at(second + 1000))
+        return tuples(warehouse[catalog.OUTBOX].read().where("message IS NOT NULL"), "series_id", "kind")
+
+    rules = frame(spark, "alert_rules", [("low_r2", "r2", "<", 0.5, 0, 60, 86400, "warning", "Poor fit")])
+    assert publish(1, 0, {None: 0.1, 1: 0.2, 2: 0.9}) == [(None, "first"), (1, "first")]
+    assert publish(2, 5000, {1: None}) == [(None, "first"), (1, "first"), (1, "resolved")]
+
+
+def test_notices_of_training_runs_equal_a_step_by_step_replay(spark, small_dir):
+    inputs = Inputs(spark, small_dir)
+    finished = tuples(inputs.read("training_runs").where("ended_at IS NOT NULL"), "series_id", "ended_at", "run_id")
+    run_at = {(series, time): run for series, time, run in finished}
+    published = {run: key for key, run in run_at.items()}
+    superseded = {key: later[1] for key, later in zip(run_at, list(run_at)[1:]) if key[0] == later[0]}
+
+    tested = stated(small_dir, "regression_metrics").query("split_name == 'test'").to_dict("records")
+    gauges = [(row["run_id"], f"ml_model_{name}", None, row[name]) for row in tested for name in ("r2", "smape", "rmse")]
+    by_ks = drift_by_column(spark, small_dir).where("test_name = 'ks'")
+    drifts = top_feature_drift(spark, small_dir).join(by_ks, ["series_id", "feature"], "semi")
+    gauges += tuples(drifts.selectExpr("run_id", "'ml_feature_drift_score'", "feature", "statistic"))
+    samples = [
+        (published[run][0], metric, feature, published[run][1], round(value, 9), None)
+        for run, metric, feature, value in gauges
+        if run in published
+    ]
+    episodes = by_hand.episodes(samples, tuples(inputs.read("alert_rules")), CUT_OFF, superseded)
+    expected = [
+        (*notice, run_at[max(key for key in run_at if key <= (notice[1], notice[3]))])
+        for notice in by_hand.notices([episode for episode in episodes if episode[4]], CUT_OFF, timedelta(days=20))
+    ]
+    assert tuples(training_alert_notices(spark, small_dir)) == sorted(expected) != []

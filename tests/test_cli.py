@@ -10,9 +10,9 @@ def run(small_dir, warehouse):
     return lambda *words: main([*words, "--inputs", small_dir, "--warehouse", warehouse.path, "--as-of", "2025-03-21"])
 
 
-def test_jobs_build_on_each_other(spark, run, warehouse, tmp_path):
+def test_jobs_build_on_each_other(spark, run, warehouse, tmp_path, capsys):
     run("select", "--per-series")
-    run("train", "--per-series", "--trials", "1", "--max-trees", "3", "--members", "2", "--validation", "contiguous")
+    run("train", "--per-series", "--trials", "1", "--tree-counts", "3", "--members", "2", "--validation", "contiguous")
     run("predict", "--per-series", "--output", str(tmp_path / "scores"))
 
     selected = tuples(warehouse[catalog.FEATURE_SETS].read(), "x_cols")
@@ -20,6 +20,14 @@ def test_jobs_build_on_each_other(spark, run, warehouse, tmp_path):
     [forecast] = tuples(warehouse[catalog.FORECASTS].read(), "prediction_month", "predicted_change")
     assert forecast in tuples(spark.read.parquet(str(tmp_path / "scores")), "prediction_month", "y_pred")
 
+    run("refit")
+    tuned, refitted = tuples(warehouse[catalog.SERIES_MODELS].read(), "params")
+    assert tuned == refitted
+    run("review")
+    assert str(forecast[1]) in capsys.readouterr().out
+    run("retired")
+    assert f"{warehouse.path}/series_models/data/" in capsys.readouterr().out
+
 
 @pytest.mark.parametrize(
     ("words", "spec"),

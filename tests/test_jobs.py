@@ -9,17 +9,19 @@ import pytest
 from tests.planted import assert_beats_the_train_mean
 from tests.support import day, pandas_of, stated, tuples
 from tidecast.models.settings import Bagging, Boosting, Tuning
+from tidecast.operators import feature_sets
 from tidecast.operators.features import LABEL, TARGET, with_lag_names
-from tidecast.plans import cycle, records, selection, series_training, training
-from tidecast.queries import runs
+from tidecast.plans import cycle, history, records, selection, series_training, training
+from tidecast.plans.notify import published_samples
+from tidecast.queries import models, runs
 from tidecast.queries.defaults import AS_OF
 from tidecast.queries.monthly import daily_inputs, monthly_feature_table
 from tidecast.sources import catalog
 from tidecast.sources.inputs import Inputs
 
 SELECTION = selection.Selection(AS_OF, model=Boosting(trees=4))
-TRAINING = training.Training(AS_OF, tuning=Tuning(trials=2, folds=2, max_trees=2), bagging=Bagging(members=2))
-SERIES_TRAINING = replace(TRAINING, tuning=Tuning(trials=2, max_trees=20))
+TRAINING = training.Training(AS_OF, tuning=Tuning(trials=2, folds=2, tree_counts=(1, 2)), bagging=Bagging(members=2))
+SERIES_TRAINING = replace(TRAINING, tuning=Tuning(trials=2, tree_counts=(50, 100)))
 
 
 def stage_correlations(base, survivors):
@@ -148,13 +150,14 @@ def test_a_cycle_that_stops_while_publishing_doubles_nothing(spark, small_dir, w
     def stop(*_):
         raise RuntimeError("stopped")
 
-    inputs, settings = Inputs(spark, small_dir), replace(TRAINING, tuning=Tuning(trials=1, folds=1, max_trees=1))
+    inputs, settings = Inputs(spark, small_dir), replace(TRAINING, tuning=Tuning(trials=1, folds=1, tree_counts=(1,)))
+    sets = records.current_feature_sets(inputs, warehouse)
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
         patch.setattr(records, "publish_gauges", stop)
-        cycle.refresh_and_forecast(inputs, warehouse, settings)
+        cycle.refresh_and_forecast(inputs, warehouse, sets, settings)
     first_attempt = tuples(warehouse[catalog.FORECASTS].read())
 
-    [(series, month, spot_close, _, label, _)] = tuples(cycle.refresh_and_forecast(inputs, warehouse, settings))
+    [(series, month, spot_close, _, label, _)] = tuples(cycle.refresh_and_forecast(inputs, warehouse, sets, settings))
     assert tuples(warehouse[catalog.FORECASTS].read()) == first_attempt
     for spec in (catalog.RUN_LOG, catalog.MODELS, catalog.TRIALS, catalog.MODEL_GAUGES, catalog.METRIC_HISTORY):
         stored = tuples(warehouse[spec].read(), *spec.keys)
@@ -164,3 +167,41 @@ def test_a_cycle_that_stops_while_publishing_doubles_nothing(spark, small_dir, w
     prices = refreshed[refreshed.series_id == series].set_index("trade_date").sort_index()
     assert (month, label) == (day("2025-02-28"), "2025-03")
     assert spot_close == pytest.approx(prices.spot_close.ffill()[day("2025-02-01") : month].mean())
+
+
+def test_training_after_selection_uses_exactly_the_selected_set(spark, data_dir, warehouse):
+    later = spark.sql("SELECT bigint(NULL) AS series_id, 'fed_rate' AS feature")
+    records.save_feature_sets(warehouse, later, "vix_index", day("2025-04-21"))
+    result = cycle.select_and_train(warehouse, *daily_inputs(spark, data_dir), TRAINING, SELECTION.model)
+    assert_beats_the_train_mean(pandas_of(result))
+
+    def pooled_set(as_of):
+        sets = records.current_feature_sets(Inputs(spark, data_dir), warehouse, as_of)
+        return feature_sets.require_target(feature_sets.for_pooled_model(sets), TARGET)
+
+    assert tuples(result.select("x_cols").distinct()) == tuples(pooled_set(AS_OF), "x_cols")
+    with pytest.raises(ValueError, match="selected for vix_index"):
+        pooled_set(day("2025-04-21"))
+    with pytest.raises(FileNotFoundError, match="no trained model"):
+        training.load_model(warehouse, day("2025-03-20"))
+
+
+def test_a_backdated_run_ignores_the_future_and_leaves_later_results_alone(spark, small_dir, warehouse):
+    inputs, (prices, macro), earlier = Inputs(spark, small_dir), daily_inputs(spark, small_dir), day("2025-02-21")
+    history.catch_up(inputs, warehouse, prices, macro, SERIES_TRAINING, [AS_OF, earlier])
+    specs = (catalog.FORECASTS, catalog.TRIALS, catalog.MODEL_GAUGES)
+    before = [tuples(warehouse[spec].read()) for spec in specs]
+    assert len(before[0]) == 2 and {gauge[3] for gauge in before[2]} == {before[0][1][0]}
+
+    history.catch_up(inputs, warehouse, prices.where(prices.trade_date < earlier), macro, SERIES_TRAINING, [earlier])
+    assert [tuples(warehouse[spec].read()) for spec in specs] == before
+    scored = series_training.score_with_stored(warehouse, monthly_feature_table(spark, small_dir), earlier)
+    assert (before[0][0][3], pytest.approx(before[0][0][4])) in tuples(scored, "prediction_month", "y_pred")
+    assert published_samples(warehouse).where("metric = 'ml_model_r2'").count() == 2
+
+
+def test_both_selection_queries_hold_at_their_default_settings(spark, data_dir):
+    base = stated(data_dir, "monthly_base_features")
+    assert_selection_holds(pandas_of(models.two_stage_selection(spark, data_dir)), base)
+    for series, rows in pandas_of(models.per_series_selection(spark, data_dir)).groupby("series_id"):
+        assert_selection_holds(rows, base[base.series_id == series])

@@ -1,15 +1,14 @@
-"""The modelling queries on the given tables, with few trees."""
+"""The modelling queries on the given tables, at their default settings unless a test names others."""
 
 import numpy as np
 import pytest
 
 from tests.planted import assert_beats_the_train_mean
-from tests.support import pandas_of, stated
-from tidecast.models.settings import Bagging, Boosting, Tuning
+from tests.support import day, pandas_of, stated
+from tidecast.models.settings import Tuning
 from tidecast.operators.features import LABEL
 from tidecast.queries import models
 
-SMALL = Boosting(trees=3)
 KEY = ["series_id", "trade_date"]
 
 
@@ -24,38 +23,31 @@ def labelled(data_dir):
 
 
 @pytest.mark.parametrize(
-    ("query", "settings"),
-    [
-        (models.gbt_fit_basic, [SMALL]),
-        (models.gbt_fit_subspace, [Boosting("subspace", trees=3, leaves=8, row_fraction=0.8, feature_fraction=0.7)]),
-        (models.bagging_fit, [SMALL, Bagging(members=2)]),
-        (models.model_roundtrip, [SMALL, Bagging(members=2)]),
-    ],
+    "query", [models.gbt_fit_basic, models.gbt_fit_subspace, models.bagging_fit, models.model_roundtrip]
 )
-def test_fit_covers_all_rows_and_beats_the_mean_on_unseen_months(spark, data_dir, labelled, query, settings):
-    result = pandas_of(query(spark, data_dir, *settings))
+def test_fit_covers_all_rows_and_beats_the_mean_on_unseen_months(spark, data_dir, labelled, query):
+    result = pandas_of(query(spark, data_dir))
+    if "member_preds" in result:
+        assert len({tuple(member) for member in np.stack(result.member_preds).T}) == 10
     assert keys(result) == keys(labelled)
     assert_beats_the_train_mean(result)
 
 
 def test_both_bootstraps_are_fitted(spark, data_dir, labelled):
-    bernoulli = Boosting("sampled", trees=3, bootstrap="bernoulli", row_fraction=0.8)
-    result = pandas_of(
-        models.gbt_fit_sampled(spark, data_dir, bernoulli, Boosting("sampled", trees=3, bootstrap="bayesian"))
-    )
+    result = pandas_of(models.gbt_fit_sampled(spark, data_dir))
     for name in ("bernoulli", "bayesian"):
         assert keys(result[result.bootstrap == name]) == keys(labelled)
         assert_beats_the_train_mean(result[result.bootstrap == name])
 
 
 def test_loaded_model_scores_every_month_like_the_fitted_one(spark, data_dir):
-    result = pandas_of(models.batch_predict(spark, data_dir, SMALL))
+    result = pandas_of(models.batch_predict(spark, data_dir))
     assert keys(result) == keys(stated(data_dir, "monthly_feature_table"))
     assert result.y_pred.tolist() == result.y_pred_fitted.tolist()
 
 
 def test_forecasts_come_from_each_series_newest_month(spark, data_dir):
-    result = pandas_of(models.next_month_forecast(spark, data_dir, SMALL))
+    result = pandas_of(models.next_month_forecast(spark, data_dir))
     assert keys(result) == keys(
         stated(data_dir, "monthly_feature_table").groupby("series_id").trade_date.max().reset_index()
     )
@@ -64,7 +56,7 @@ def test_forecasts_come_from_each_series_newest_month(spark, data_dir):
 
 
 def test_backtest_beats_the_running_mean(spark, data_dir, labelled):
-    result = pandas_of(models.walk_forward_backtest(spark, data_dir, SMALL))
+    result = pandas_of(models.walk_forward_backtest(spark, data_dir))
     assert keys(result) == keys(labelled[labelled.split_name == "test"])
     for row in result.itertuples():
         earlier = labelled[LABEL][labelled.trade_date < row.trade_date]
@@ -73,7 +65,7 @@ def test_backtest_beats_the_running_mean(spark, data_dir, labelled):
 
 
 def test_search_marks_the_trial_with_the_lowest_mean_error(spark, small_dir):
-    result = pandas_of(models.hyperparameter_search(spark, small_dir, Tuning(trials=2, wave_size=None, max_trees=1)))
+    result = pandas_of(models.hyperparameter_search(spark, small_dir, Tuning(trials=2, tree_counts=(1, 2))))
     scores = result.groupby("trial").fold_rmse.mean()
     assert sorted(set(result.n_train)) == [32, 33, 34, 35]
     np.testing.assert_allclose(result.score, result.trial.map(scores))
@@ -81,15 +73,81 @@ def test_search_marks_the_trial_with_the_lowest_mean_error(spark, small_dir):
 
 
 def test_adaptive_search_spends_its_budget_in_waves(spark, small_dir):
-    tuning = Tuning(trials=3, wave_size=2, folds=1, max_trees=1)
+    tuning = Tuning(trials=3, wave_size=2, folds=1, tree_counts=(1, 2))
     result = pandas_of(models.adaptive_search(spark, small_dir, tuning)).sort_values("trial")
     assert result.wave.tolist() == [0, 0, 1]
     assert result.best_score_so_far.tolist() == result.score.cummin().tolist()
 
 
 def test_the_best_correlated_feature_is_selected(spark, data_dir):
-    result = pandas_of(models.importance_select(spark, data_dir, SMALL)).sort_values("importance_rank")
+    result = pandas_of(models.importance_select(spark, data_dir)).sort_values("importance_rank")
     correlations = stated(data_dir, "correlation_select").set_index("feature").abs_corr.drop(LABEL)
     assert result.importance_rank.tolist() == list(range(1, 100))
     assert result.importance.is_monotonic_decreasing and result.importance.sum() == pytest.approx(1)
     assert correlations.idxmax() in set(result.feature[result.selected])
+
+
+def usable_months(folder, split):
+    projected = stated(folder, "feature_projection")
+    projected = projected[(projected.split_name == split) & np.isfinite(projected[LABEL])]
+    return projected.drop_duplicates(KEY).groupby("series_id")[LABEL]
+
+
+@pytest.mark.parametrize("query", [models.per_series_training, models.best_model_refit])
+def test_models_of_single_series_beat_their_train_means(spark, data_dir, query):
+    result = pandas_of(query(spark, data_dir))
+    means = result.series_id.map(usable_months(data_dir, "train").mean())
+    assert_beats_the_train_mean(result.assign(y_true=result.y_true - means, y_pred=result.y_pred - means), ["train"])
+    assert sorted(result.series_id[result.split_name == "forecast"]) == sorted(set(result.series_id))
+
+
+def test_cycle_of_single_series_lists_every_series_with_its_refreshed_month(spark, data_dir):
+    result = pandas_of(models.per_series_cycle(spark, data_dir)).set_index("series_id").sort_index()
+    prices = stated(data_dir, "price_history_refresh").set_index(KEY).sort_index().spot_close
+    assert result.index.tolist() == prices.index.unique("series_id").tolist()
+    assert result.n_train[result.n_train > 0].to_dict() == usable_months(data_dir, "train").size().to_dict()
+    assert (result.trained == (result.n_train >= 5)).all()
+    assert result.loc[~result.trained, "trade_date":].isna().all(axis=None)
+    assert result.test_rmse.mean() < result.baseline_rmse.mean()
+    for series, row in result[result.trained].iterrows():
+        month = prices[series].ffill()[row.trade_date.replace(day=1) : row.trade_date]
+        assert row.spot_close == pytest.approx(month.mean()) and np.isfinite(row.predicted_change)
+
+
+def test_track_record_sets_each_stored_forecast_beside_its_outcome(spark, data_dir):
+    result = pandas_of(models.forecast_track_record(spark, data_dir))
+    assert result.groupby("as_of").prediction_month.max().tolist() == ["2025-01", "2025-02", "2025-03"]
+    assert (result.version_date <= result.as_of).all() and not result.duplicated(["series_id", "as_of"]).any()
+    assert np.isfinite(result[["best_score", "predicted_change"]]).all(axis=None)
+
+    newest, train = result[result.as_of == day("2025-03-21")].set_index("series_id"), usable_months(data_dir, "train")
+    assert newest.n_train.to_dict() == train.size()[train.size() >= 5].to_dict()
+    np.testing.assert_allclose(newest.baseline_change, train.mean()[newest.index])
+
+    base = stated(data_dir, "monthly_base_features")
+    changes = {(row.series_id, f"{row.trade_date:%Y-%m}"): row.spot_close_change for row in base.itertuples()}
+    actual = [changes.get(key, np.nan) for key in zip(result.series_id, result.prediction_month)]
+    np.testing.assert_allclose(result.forecast_error, result.predicted_change - actual)
+
+
+@pytest.mark.slow
+@pytest.mark.parametrize("query", [models.train_and_forecast, models.select_then_train])
+def test_tuned_pooled_model_beats_the_train_mean(spark, data_dir, labelled, query):
+    result = pandas_of(query(spark, data_dir))
+    assert keys(result[result.split_name != "forecast"]) == keys(labelled)
+    assert_beats_the_train_mean(result)
+
+
+@pytest.mark.slow
+def test_monthly_cycle_forecasts_each_series_once(spark, data_dir):
+    result = pandas_of(models.monthly_cycle(spark, data_dir))
+    assert result.series_id.is_unique and np.isfinite(result.predicted_change).all()
+    assert result.prediction_month.max() == "2025-03"
+
+
+@pytest.mark.slow
+@pytest.mark.parametrize("query", [models.hyperparameter_search, models.adaptive_search])
+def test_search_tries_whole_tree_counts(spark, data_dir, query):
+    result = pandas_of(query(spark, data_dir))
+    assert set(result.trees) >= {50, 100, 150, 200} and result.score.nunique() == result.trial.nunique()
+    assert (result.is_best == (result.score == result.score.min())).all()

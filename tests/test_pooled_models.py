@@ -116,12 +116,22 @@ def test_folds_follow_the_calendar(design):
         assert (fold.train.count(), fold.validation.count()) == (fold.n_train, fold.n_validation)
 
 
-def test_a_fold_error_is_the_rmse_on_its_held_out_month(design):
-    tuning = Tuning(trials=2, folds=2, max_trees=1)
+def test_a_fold_error_is_the_held_out_rmse_of_a_model_with_the_drawn_tree_count(design):
+    tuning = Tuning(trials=2, folds=2, tree_counts=(1, 3))
     folds = validation.time_folds(design, tuning)
-    trial = validation.tune(folds, tuning)[1]
-    scored = pooled.Booster.fit(folds[0].train, trial.boosting).model.transform(folds[0].validation)
-    assert trial.fold_errors[0] == pytest.approx(scored.selectExpr("sqrt(avg(pow(label - prediction, 2)))").first()[0])
+    trials = validation.tune(folds, tuning)
+    assert sorted(trial.boosting.trees for trial in trials) == [1, 3]
+    for trial in trials:
+        model = pooled.Booster.fit(folds[0].train, trial.boosting).model
+        (error,) = model.transform(folds[0].validation).selectExpr("sqrt(avg(pow(label - prediction, 2)))").first()
+        assert (len(model.trees), trial.fold_errors[0]) == (trial.boosting.trees, pytest.approx(error))
+
+
+def test_a_bootstrap_sample_depends_on_keys_and_not_on_partitions(design):
+    layouts = (design.vectors, design.vectors.repartition(3))
+    one, three = (tuples(pooled.bootstrap_sample(vectors, 1.0, 42, 0), "lot") for vectors in layouts)
+    assert one == three and len(one) == pytest.approx(design.n_rows, rel=0.15)
+    assert len(set(one)) == pytest.approx(0.632 * design.n_rows, rel=0.15)
 
 
 def test_backtest_never_looks_ahead(rows):

@@ -47,11 +47,10 @@ def test_query_needs_one_shuffle(plan_of, query):
         alerts.alert_messages,
     ],
 )
-def test_query_stays_distributed_in_the_jvm_and_broadcasts_only_the_macro_table(plan_of, configure, query):
+def test_query_stays_distributed_in_the_jvm_and_forces_no_broadcast(plan_of, configure, query):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     plan = plan_of(query)
-    assert not re.search("NestedLoop|Cartesian|SinglePartition|Python|Pandas", plan)
-    assert plan.count("BroadcastExchange") == plan.count("macro_metrics.parquet")
+    assert not re.search("NestedLoop|Cartesian|SinglePartition|Python|Pandas|Broadcast", plan)
 
 
 def test_dates_and_columns_reach_the_scan(plan_of):
@@ -60,6 +59,11 @@ def test_dates_and_columns_reach_the_scan(plan_of):
     assert "payload" not in plan_of(snapshots.closed_day_scan)
 
 
+@pytest.mark.parametrize("query", [alerts.threshold_alerts, alerts.rolling_drift_alert])
+def test_the_age_limit_reaches_the_scan(plan_of, query):
+    assert re.search(r"PushedFilters: .*GreaterThan\(sampled_at,2025-02-1[89]", plan_of(query))
+
+
 def test_each_document_is_parsed_once(plan_of):
     assert plan_of(snapshots.daily_snapshot_mean).count("from_json(") == 1
 

@@ -39,3 +39,21 @@ def test_result_ignores_the_sessions_zone_and_modes(spark, small_dir, configure,
     configure("spark.sql.adaptive.enabled", "false")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     check(spark, small_dir, name)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "snapshot_assemble",
+        "snapshot_rejects",
+        "latest_snapshot",
+        "data_refresh",
+        "monthly_feature_table",
+        "best_trial",
+        "rolling_drift_alert",
+        "alert_digest",
+        "price_breakouts",
+    ],
+)
+def test_query_matches_its_statement_on_nulls_and_repeats(spark, data_root, name):
+    check(spark, str(data_root / "odd"), name)

@@ -10,10 +10,10 @@ RANDOM_SEARCH = Tuning(families=tuple(FAMILY_OPTIONS), trials=60, wave_size=None
 
 
 def bowl(wave):
-    return [
-        [abs(model.learning_rate - 0.07) * 10 + abs(model.depth - 4) / 4 + (model.family != "sampled")]
-        for model in wave
-    ]
+    def error(model):
+        return abs(model.learning_rate - 0.07) * 10 + abs(model.depth - 4) / 4 + (model.family != "sampled")
+
+    return [[[error(model)] * model.trees] for model in wave]
 
 
 @pytest.mark.parametrize(
@@ -74,13 +74,25 @@ def test_random_trials_depend_only_on_seed_and_number():
 def test_later_waves_learn_from_earlier_scores():
     def outcomes(wave_size):
         return [
-            run_trials(replace(RANDOM_SEARCH, wave_size=wave_size, trials=30, seed=seed), bowl) for seed in range(8)
+            run_trials(replace(RANDOM_SEARCH, wave_size=wave_size, trials=120, seed=seed), bowl) for seed in range(8)
         ]
 
-    adaptive, blind = outcomes(5), outcomes(None)
-    assert [trial.wave for trial in adaptive[0]] == [number // 5 for number in range(30)]
+    adaptive, blind = outcomes(20), outcomes(None)
+    assert [trial.wave for trial in adaptive[0]] == [number // 20 for number in range(120)]
     assert fmean(best_trial(trials).score for trials in adaptive) < fmean(best_trial(trials).score for trials in blind)
 
 
 def test_the_earlier_trial_wins_a_tie():
-    assert best_trial(run_trials(RANDOM_SEARCH, lambda wave: [[3.0, 4.0]] * len(wave))).number == 0
+    assert best_trial(run_trials(RANDOM_SEARCH, lambda wave: [[[3.0] * 500, [4.0] * 500]] * len(wave))).number == 0
+
+
+def test_one_fit_scores_four_different_tree_counts():
+    fitted = []
+
+    def curves(wave):
+        fitted.extend(wave)
+        return [[range(1, model.trees + 1)] for model in wave]
+
+    trials = run_trials(Tuning(), curves)
+    assert (len(fitted), len({trial.boosting for trial in trials})) == (25, 100)
+    assert all(trial.score == trial.boosting.trees for trial in trials)

@@ -3,6 +3,7 @@ import pytest
 from tests.support import EPOCH, NAN, day, frame, snapshot, tuples
 from tidecast.functions.market import sentiment_class
 from tidecast.operators import snapshots
+from tidecast.operators.breakouts import find_breakouts
 
 STAMP = '"timestamp": "2025/03/01 09:00:00"'
 
@@ -19,6 +20,9 @@ UNUSABLE = {
         "{" + STAMP + "} and more",
         "{" + STAMP + "}}",
         "{" + STAMP + "}]",
+        "{" + STAMP + '}],"x":[',
+        "{" + STAMP + '}],"enclosure_closed":true}junk',
+        "{" + STAMP + '},{"enclosure_seal":"1"}]junk',
         "{" + STAMP + "}{" + STAMP + "}",
         "{" + STAMP + "},{" + STAMP + "}",
         "[{" + STAMP + "}]",
@@ -123,6 +127,28 @@ def test_newest_file_goes_by_day_and_number(spark):
     )
 
 
+def test_a_series_whose_newest_days_are_unreadable_falls_back_however_far(spark):
+    unreadable = [snapshot(f"202503{n:02d}_x_1.json", "soon", series) for n in range(1, 20) for series in (1, 2, 3)]
+    listing = files(spark, *unreadable, snapshot("20190101_x_1.json"), snapshot("20250319_x_0.json", series=2))
+    found = tuples(snapshots.latest_stored_readings(listing), "series_id", "file_day")
+    assert found == [(1, "20190101"), (2, "20250319")]
+
+
+def test_a_breakout_spans_gaps_but_not_a_kept_limit_or_a_new_period(spark):
+    days = [("2025-01-09", 10, 5), ("2025-01-10", NAN, None), ("2025-02-01", 11, 5)]
+    schema = "series_id bigint, trade_date date, spot_high double, spot_low double"
+    prices = frame(spark, schema, [(1, day(date), high, low) for date, high, low in days])
+    quotes = {"02/01": 12, "02/02": None, "02/20": 13, "02/21": 10, "02/28": 12, "03/01": 12, "03/02": 4}
+    rows = [snapshot(name, f"2025/{name} 09:00:00", spot_price=price) for name, price in quotes.items()]
+    found = find_breakouts(snapshots.flatten(files(spark, *rows, *rows)), prices)
+    assert tuples(found, "side", "first_file", "limit_price", "n_snapshots", "extreme_price") == [
+        ("high", "02/01", 10, 2, 13),
+        ("high", "02/28", 10, 1, 12),
+        ("high", "03/01", 11, 1, 12),
+        ("low", "03/02", 5, 1, 4),
+    ]
+
+
 def test_fill_crosses_days_but_not_series(spark):
     listing = files(
         spark,

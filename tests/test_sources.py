@@ -31,6 +31,19 @@ def test_one_download_without_a_column_is_an_error_but_one_without_values_is_not
         inputs.read("price_bars")
 
 
+def test_checking_many_downloads_takes_as_many_jobs_as_checking_two(spark, inputs, landing):
+    jobs, quote = [], arrow_table("indicator_quotes", [{"quote_id": 1, "symbol": "DFF"}])
+    for added in (2, 198):
+        for _ in range(added):
+            land(landing, "indicator_quotes", quote)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", f"downloads-{added}")
+        inputs.read("indicator_quotes")
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"downloads-{added}")))
+    assert jobs[0] == jobs[1] <= 3
+
+
 def test_a_folder_without_files_is_an_empty_table(inputs, landing):
     (landing / "price_bars.parquet").mkdir(parents=True)
     assert inputs.read("price_bars").isEmpty()
@@ -67,6 +80,27 @@ def test_snapshots_may_lie_one_document_per_file(spark, landing):
     assert ("price_usdt", 1) in tuples(streams.stream_latest_gauges(spark, str(landing)), "metric", "metric_value")
 
 
+def test_every_file_of_a_folder_is_flattened_or_rejected(spark, landing):
+    whole = snapshot("")[3]
+    # The broken documents are made up for the test.
+    documents = {
+        (-3, "negative.json"): (whole, None),
+        (1, ".hidden"): (whole, None),
+        (1, "_draft.json.gz"): (whole, None),
+        (1, "closed.json"): (whole + '],"enclosure_closed":true}junk', "malformed"),
+        (1, "empty.json"): ("", "empty"),
+        (1, "reopened.json"): (whole + '],"x":[', "malformed"),
+    }
+    for (series, name), (text, _) in documents.items():
+        (landing / "snapshot_files" / str(series)).mkdir(parents=True, exist_ok=True)
+        (landing / "snapshot_files" / str(series) / name).write_text(text)
+
+    flat = snapshots.snapshot_flatten(spark, str(landing)).selectExpr("series_id", "file_name", "NULL")
+    rejects = snapshots.snapshot_rejects(spark, str(landing)).select("series_id", "file_name", "reason")
+    assert tuples(rejects.union(flat)) == [(*key, reason) for key, (_, reason) in documents.items()]
+    assert tuples(streams.stream_daily_mean(spark, str(landing)), "series_id", "n_snapshots") == [(-3, 1), (1, 2)]
+
+
 def test_relational_round_trip_is_exact(spark):
     columns = {"series_id": "bigint", "trade_date": "date", "x": "double"}
     inside = [

@@ -114,16 +114,19 @@ def test_logging_a_run_again_adds_nothing(spark, warehouse):
 
 
 def test_publishing_replaces_all_gauges_of_a_series(spark, warehouse):
-    def publish(owners, gauges):
+    def publish(runs, gauges):
+        times = [(series, run, at(run)) for series, run in runs.items()]
+        publications = frame(spark, "series_id bigint, run_id bigint, published_at timestamp", times)
         schema = "series_id bigint, metric string, feature_name string, run_id bigint, metric_value double"
-        records.publish_gauges(warehouse, frame(spark, "series_id bigint", zip(owners)), frame(spark, schema, gauges))
+        records.publish_gauges(warehouse, publications, frame(spark, schema, gauges))
 
     earlier = [(1, "r2", None, 1, 0.1), (1, "drift", "x", 1, 0.2), (2, "r2", None, 2, 0.3), (3, "r2", None, 3, 0.4)]
     newer = (1, "r2", None, 4, 0.9)
-    publish([1, 2, 3], earlier)
-    publish([1, 2], [(*newer[:4], 0.8)])
-    publish([1, 2], [newer])
-    publish([1, 2], [newer])
+    publish({1: 1, 2: 2, 3: 3}, earlier)
+    publish({1: 4, 2: 4}, [(*newer[:4], 0.8)])
+    publish({1: 4, 2: 4}, [newer])
+    publish({1: 4, 2: 4}, [newer])
+    publish({1: 1, 2: 2}, earlier[:3])
     assert tuples(warehouse[catalog.MODEL_GAUGES].read()) == [newer, earlier[3]]
     history = tuples(warehouse[catalog.METRIC_HISTORY].read(), "run_id", "metric_value")
     assert history == [(1, 0.1), (1, 0.2), (2, 0.3), (3, 0.4), (4, 0.9)]

@@ -18,6 +18,7 @@ from tidecast.queries.streams import stream_alerts
 from tidecast.sources import catalog
 from tidecast.sources.filesystem import Folder
 from tidecast.sources.inputs import Inputs
+from tidecast.sources.table import Warehouse
 from tidecast.streaming.alerts import follow_alerts
 from tidecast.streaming.prices import follow_bars
 from tidecast.streaming.snapshots import follow_daily_means, follow_gauges, follow_polls
@@ -159,3 +160,37 @@ def test_alert_query_equals_a_step_by_step_replay(spark, data_dir):
         [tuple(row.values()) for row in given(data_dir, name).to_pylist()] for name in ("metric_samples", "alert_rules")
     )
     assert Counter(tuples(stream_alerts(spark, data_dir))) == alerts_by_hand(samples, rules, CUT_OFF)
+
+
+def row_of_day(name: str, n: int):
+    time = at(n * 86400)
+    return {
+        "snapshot_files": snapshot(f"{n}.json", f"{time:%Y/%m/%d} 09:00:00"),
+        "api_responses": {"response_id": n, "series_id": 1, "polled_at": time, "feed": "spot_price"},
+        "price_bars": {"bar_id": n, "series_id": 1, "market": "spot", "bar_date": time.date(), "fetched_at": time},
+        "metric_samples": (1, "m", None, time, 0.9, time),
+    }[name]
+
+
+@pytest.mark.parametrize(
+    ("name", "specs"),
+    [
+        ("snapshot_files", [catalog.READINGS, catalog.READING_TOTALS, catalog.SNAPSHOT_MEANS]),
+        ("api_responses", [catalog.POLL_ANSWERS, catalog.POLL_SNAPSHOTS]),
+        ("price_bars", [catalog.SETTLED_BARS, catalog.PRICES]),
+        ("metric_samples", [catalog.PUNCTUAL_SAMPLES, catalog.ALERTS]),
+    ],
+)
+def test_a_small_batch_leaves_the_files_of_other_days_alone(spark, inputs, landing, warehouse, name, specs):
+    rules = frame(spark, "alert_rules", by_hand.RULES[:1])
+    follow = {
+        "snapshot_files": lambda stream: follow_daily_means(warehouse, stream, lambda: AS_OF),
+        "api_responses": lambda stream: follow_polls(warehouse, stream),
+        "price_bars": lambda stream: follow_bars(Warehouse(spark, warehouse.path, fine_partitions=True), stream),
+        "metric_samples": lambda stream: follow_alerts(warehouse, stream, rules, lambda: CUT_OFF),
+    }[name]
+    for days in ([0, 1], [2]):
+        land(landing, name, [row_of_day(name, n) for n in days])
+        follow(inputs.stream(name)).awaitTermination()
+    for spec in specs:
+        assert len(warehouse[spec].partitions()) == 3 and warehouse[spec].retired_folders() == []

@@ -5,21 +5,23 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, date, datetime
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame
 
-from tidecast.functions.clock import COLLECTOR_ZONE, midnight
-from tidecast.functions.periods import SplitCalendar
+from tidecast.functions.clock import COLLECTOR_ZONE, midnight, utc_date
+from tidecast.functions.periods import DateRange, SplitCalendar
+from tidecast.functions.sql import literal
 from tidecast.models.settings import FAMILY_OPTIONS, VALIDATION_METHODS, Bagging, Tuning
-from tidecast.operators import evaluation, features
-from tidecast.plans import collect, cycle, notify, records, refresh, selection, series_training, training
-from tidecast.schemas import DAY_KEY
+from tidecast.operators import evaluation, feature_sets, features
+from tidecast.plans import collect, cycle, history, notify, records, refresh, selection, series_training, training
+from tidecast.schemas import DAY_KEY, SERIES
 from tidecast.session import build_session
 from tidecast.sources import catalog
 from tidecast.sources.inputs import Inputs
-from tidecast.sources.table import Warehouse
+from tidecast.sources.table import TableSpec, Warehouse
 from tidecast.streaming.alerts import follow_alerts
 from tidecast.streaming.prices import follow_bars
 from tidecast.streaming.snapshots import follow_daily_means, follow_gauges, follow_polls
@@ -48,15 +50,19 @@ class Jobs:
     def _now(self) -> datetime:
         return midnight(self.options.as_of) if self.options.as_of else datetime.now(UTC)
 
-    def _daily_tables(self, calendar: SplitCalendar) -> tuple[DataFrame, DataFrame]:
+    def _daily_tables(self, days: DateRange) -> tuple[DataFrame, DataFrame]:
         refresh.import_history(self.inputs, self.warehouse, [catalog.PRICES, catalog.MACRO])
-        return refresh.stored_prices_and_macro(self.warehouse, calendar.scan)
+        return refresh.stored_prices_and_macro(self.warehouse, days)
+
+    def _feature_sets(self, settings: training.Training, per_series: bool) -> DataFrame:
+        sets = records.current_feature_sets(self.inputs, self.warehouse, settings.as_of)
+        used = sets.where(f"{SERIES} IS NOT NULL") if per_series else feature_sets.for_pooled_model(sets)
+        return feature_sets.require_target(used, settings.target)
 
     def _training(self) -> training.Training:
         given = self.options
-        tuning = Tuning(
-            tuple(given.families), given.trials, given.wave_size, given.validation, given.folds, given.max_trees
-        )
+        families, tree_counts = tuple(given.families), tuple(given.tree_counts)
+        tuning = Tuning(families, given.trials, given.wave_size, given.validation, given.folds, tree_counts)
         bagging = Bagging(given.members, given.sample_share)
         return training.Training(self._today(), given.target, given.train_years, given.test_months, tuning, bagging)
 
@@ -75,46 +81,74 @@ class Jobs:
             self._today(), given.target, given.train_years, given.test_months, given.train_only
         )
         job = selection.select_for_each if given.per_series else selection.select_for_all
-        return job(self.warehouse, *self._daily_tables(settings.calendar), settings)
+        return job(self.warehouse, *self._daily_tables(settings.calendar.scan), settings)
 
     def train(self) -> DataFrame:
         """Tune, bag, evaluate and publish, and forecast next month."""
-        settings = self._training()
-        sets = records.current_feature_sets(self.inputs, self.warehouse)
-        months = settings.months(*self._daily_tables(settings.calendar))
-        job = series_training.train_each if self.options.per_series else training.train_for_all
+        settings, per_series = self._training(), self.options.per_series
+        sets = self._feature_sets(settings, per_series)
+        months = settings.months(*self._daily_tables(settings.calendar.scan))
+        job = series_training.train_each if per_series else training.train_for_all
         return job(self.warehouse, months, sets, settings).where("split_name = 'forecast'")
 
+    def renew(self) -> DataFrame:
+        """Select one feature set over all series, then train on exactly that set and forecast."""
+        settings = self._training()
+        predictions = cycle.select_and_train(self.warehouse, *self._daily_tables(settings.calendar.scan), settings)
+        return predictions.where("split_name = 'forecast'")
+
     def refit(self) -> DataFrame:
-        """Refit every series with the best parameters of its logged runs, without tuning, and forecast."""
+        """Refit every series with the best parameters of its latest tuning, stored or logged, and forecast."""
         settings = training.Training(self._today())
-        scores = evaluation.trial_scores(self.inputs.read("run_predictions"))
-        winners = evaluation.best_trials(scores, self.inputs.read("training_runs"))
-        sets = records.current_feature_sets(self.inputs, self.warehouse)
-        months = settings.months(*self._daily_tables(settings.calendar))
+        winners = history.stored_winners(self.warehouse, settings.as_of)
+        if self.inputs.has("training_runs"):
+            runs = self.inputs.read("training_runs").where(f"{utc_date('started_at')} <= {literal(settings.as_of)}")
+            logged = evaluation.best_trials(evaluation.trial_scores(self.inputs.read("run_predictions")), runs)
+            winners = winners.unionByName(logged.join(winners, SERIES, "anti").select(winners.columns))
+        sets = self._feature_sets(settings, per_series=True)
+        months = settings.months(*self._daily_tables(settings.calendar.scan))
         predictions = series_training.refit_each(self.warehouse, months, sets, winners, settings)
         return predictions.where("split_name = 'forecast'")
 
+    def review(self) -> DataFrame:
+        """Train every series for any missed days, then set all stored forecasts beside what happened."""
+        settings, missed = self._training(), self.options.missed
+        earliest = replace(settings, as_of=min([settings.as_of, *missed]))
+        days = DateRange(earliest.calendar.scan.start, settings.calendar.scan.end)
+        daily = self._daily_tables(days)
+        history.catch_up(self.inputs, self.warehouse, *daily, settings, missed)
+        return history.stored_track_record(self.warehouse, features.monthly_base(*daily, days))
+
     def predict(self) -> DataFrame:
         """Score every complete month with the stored model, and write the predictions to a new folder."""
         calendar = SplitCalendar.as_of(self._today())
-        monthly = features.monthly_features(*self._daily_tables(calendar), calendar.scan)
+        monthly = features.monthly_features(*self._daily_tables(calendar.scan), calendar.scan)
         if self.options.per_series:
-            scored = series_training.score_with_stored(self.warehouse, monthly)
+            scored = series_training.score_with_stored(self.warehouse, monthly, self._today())
         else:
-            scored = training.load_model(self.warehouse).predict(monthly)
+            scored = training.load_model(self.warehouse, self._today()).predict(monthly)
         training.with_prediction_month(scored.select(*DAY_KEY, "y_pred")).write.parquet(self.options.output)
         return self.warehouse.spark.read.parquet(self.options.output)
 
     def cycle(self) -> DataFrame:
         """Refresh the daily tables, then train on them and forecast."""
-        return cycle.refresh_and_forecast(self.inputs, self.warehouse, self._training())
+        settings, per_series = self._training(), self.options.per_series
+        job = cycle.refresh_and_forecast_each if per_series else cycle.refresh_and_forecast
+        return job(self.inputs, self.warehouse, self._feature_sets(settings, per_series), settings)
 
     def notify(self) -> None:
-        """Evaluate the alert rules and add the notices that are due to the outbox."""
-        notify.fill_outbox(
-            self.warehouse, self.inputs.read("metric_samples"), self.inputs.read("alert_rules"), self._now()
-        )
+        """Apply the alert rules to published and scraped gauges, and add the notices that are due to the outbox."""
+        samples = notify.published_samples(self.warehouse)
+        if self.inputs.has("metric_samples"):
+            samples = samples.unionByName(self.inputs.read("metric_samples"), allowMissingColumns=True)
+        notify.fill_outbox(self.warehouse, samples, self.inputs.read("alert_rules"), self._now())
+
+    def retired(self) -> None:
+        """Print the folders that no table uses any more, for a retention job to remove."""
+        for spec in vars(catalog).values():
+            if isinstance(spec, TableSpec):
+                for folder in self.warehouse[spec].retired_folders():
+                    print(folder)
 
     def stream(self) -> None:
         """Keep a table current from a stream."""
@@ -122,12 +156,13 @@ class Jobs:
         source = self.inputs.stream(STREAM_SOURCES[self.options.name], self.options.files_per_batch)
         match self.options.name:
             case "gauges":
-                query = follow_gauges(warehouse, source, every)
+                query = follow_gauges(warehouse, source, every, self.options.state_partitions)
             case "means":
-                query = follow_daily_means(warehouse, source, self._today, every)
+                query = follow_daily_means(warehouse, source, self._today, every, self.inputs.unstreamed_snapshots())
             case "polls":
                 query = follow_polls(warehouse, source, every)
             case "bars":
+                warehouse = Warehouse(warehouse.spark, warehouse.path, fine_partitions=True)
                 refresh.import_history(self.inputs, warehouse, [catalog.PRICES])
                 query = follow_bars(warehouse, source, every)
             case _:
@@ -147,7 +182,7 @@ def _add_budget_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--wave-size", type=int, default=Tuning.wave_size, help="trials between updates of the search")
     command.add_argument("--validation", choices=VALIDATION_METHODS, default=Tuning.validation)
     command.add_argument("--folds", type=int, default=Tuning.folds, help="the number of expanding folds")
-    command.add_argument("--max-trees", type=int, help="lower the drawn tree counts to this")
+    command.add_argument("--tree-counts", nargs="+", type=int, default=(), help="search these instead of the usual")
     command.add_argument("--members", type=int, default=training.Training.bagging.members, help="models in the bag")
     command.add_argument("--sample-share", type=float, default=Bagging.fraction, help="size of each bootstrap sample")
 
@@ -158,7 +193,7 @@ def build_parser() -> argparse.ArgumentParser:
     )
     subparsers = parser.add_subparsers(dest="command", required=True)
     commands = {}
-    for name in ("collect", "refresh", "select", "train", "refit", "predict", "cycle", "notify", "stream"):
+    for name in (name for name in vars(Jobs) if not name.startswith("_")):
         command = commands[name] = subparsers.add_parser(name, help=getattr(Jobs, name).__doc__)
         command.add_argument("--inputs", required=True, help="the folder of input tables")
         command.add_argument("--warehouse", required=True, help="the folder of stored tables")
@@ -167,17 +202,19 @@ def build_parser() -> argparse.ArgumentParser:
 
     for bound in ("--start", "--end"):
         commands["refresh"].add_argument(bound, type=date.fromisoformat, help="give both bounds to reload that range")
-    for name in ("select", "train", "cycle"):
+    for name in ("select", "train", "renew", "review", "cycle"):
         _add_split_options(commands[name])
-    for name in ("train", "cycle"):
+    for name in ("train", "renew", "review", "cycle"):
         _add_budget_options(commands[name])
-    for name in ("select", "train", "predict"):
+    for name in ("select", "train", "predict", "cycle"):
         commands[name].add_argument("--per-series", action="store_true", help="treat every series on its own")
     commands["select"].add_argument("--train-only", action="store_true", help="keep the test months out of selection")
     commands["predict"].add_argument("--output", required=True, help="a folder that does not exist yet")
     commands["stream"].add_argument("name", choices=STREAM_SOURCES)
     commands["stream"].add_argument("--every", help="keep running at this interval, such as '30 minutes'")
     commands["stream"].add_argument("--files-per-batch", type=int)
+    commands["stream"].add_argument("--state-partitions", type=int, help="of the gauges; fixed at the first start")
+    commands["review"].add_argument("--missed", nargs="+", type=date.fromisoformat, default=(), help="days to make up")
     return parser
 
 

@@ -5,18 +5,26 @@ from __future__ import annotations
 _OPTIONS = "map('allowSingleQuotes', 'false')"
 
 
+def _seal(text: str) -> str:
+    return f"string(xxhash64({text}))"
+
+
 def parse_enclosed(text: str, shape: str) -> str:
-    """Parse ``text`` as the SQL type ``shape``. Keep the result in a column and pass that to ``complete_value``.
+    """Parse ``text`` as a struct or an ``array<string>``. Keep the result in a column for ``complete_value``.
 
-    ``from_json`` alone ignores text after the first value and returns the readable part of a cut-off one.
-    Here the text is enclosed in a document whose last field the parser only reaches if the text is whole.
-    A field of the wrong type still nulls only itself.
+    ``from_json`` alone ignores text after the first value and returns the readable part of a cut-off one. Here the
+    text is the first element of an array whose second is a seal made of its hash. A stray bracket ends that array
+    for good, and a text cannot bring its own seal. A field of the wrong type still nulls only itself.
     """
-    enclosed = f"""concat('{{"enclosed_values":[', {text}, '],"enclosure_closed":true}}')"""
-    return f"from_json({enclosed}, 'enclosed_values array<{shape}>, enclosure_closed boolean', {_OPTIONS})"
+    if shape.startswith("struct<"):
+        shape, opening, closing = f"{shape[:-1]}, enclosure_seal: string>", '{"enclosure_seal":', "}"
+    else:
+        opening, closing = "[", "]"
+    enclosed = f"""concat('[', {text}, ',{opening}"', {_seal(text)}, '"{closing}]')"""
+    return f"from_json({enclosed}, 'array<{shape}>', {_OPTIONS})"
 
 
-def complete_value(parsed: str) -> str:
+def complete_value(parsed: str, text: str, shape: str) -> str:
     """The value that ``parse_enclosed`` read, or null unless the text was exactly one complete JSON value."""
-    values = f"{parsed}.enclosed_values"
-    return f"IF({parsed}.enclosure_closed AND size({values}) = 1, get({values}, 0), NULL)"
+    seal = f"get({parsed}, 1).enclosure_seal" if shape.startswith("struct<") else f"get(get({parsed}, 1), 0)"
+    return f"IF({seal} = {_seal(text)}, get({parsed}, 0), NULL)"

@@ -10,6 +10,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate, count
 
 import numpy as np
 from pyspark.ml import PipelineModel
@@ -18,7 +19,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 
 from tidecast.functions.numeric import finite, is_finite
-from tidecast.functions.sql import literal, local_rows, quoted, require_columns
+from tidecast.functions.sql import column_list, literal, literal_list, local_rows, quoted, require_columns
 from tidecast.models.settings import SEED, Bagging, Boosting
 from tidecast.operators.importance import IMPORTANCE_DECIMALS
 from tidecast.operators.scaling import fit_scaler
@@ -33,6 +34,8 @@ CONCURRENT_FITS = 10
 _VECTOR = "scaled_features"
 _SMALL_PARTITION_CELLS = 100_000
 _LARGE_PARTITION_CELLS = 16_000_000
+# The chance of more copies is below the resolution of a double.
+_MOST_COPIES = 20
 
 
 def _partition_count(cells: int) -> int:
@@ -40,6 +43,11 @@ def _partition_count(cells: int) -> int:
     return max(math.isqrt(cells // _SMALL_PARTITION_CELLS), math.ceil(cells / _LARGE_PARTITION_CELLS), 1)
 
 
+def _uniform(*salts: int) -> str:
+    """SQL for a number between 0 and 1 that depends only on a row's ``lot`` and the salts."""
+    return f"(shiftrightunsigned(xxhash64(lot, {', '.join(map(str, salts))}), 12) + 0.5D) / pow(2, 52)"
+
+
 def _scaling_stages(scaler: dict[str, tuple[float, float]], features: Sequence[str]) -> list:
     """Stages that standardise raw features into one vector. A missing or infinite value takes the train mean."""
 
@@ -70,25 +78,25 @@ class Design:
 
     @classmethod
     def prepare(cls, rows: DataFrame, features: Sequence[str], label: str) -> Design:
-        """Use the ``rows`` with a finite label. They are read three times, so pass them materialized.
+        """Use the ``rows`` with a finite label. They are read twice, so pass them materialized.
 
-        MLlib samples by partition and position. The vectors are therefore laid out by their keys alone, which
-        makes a fit repeatable however the input was ordered or split, and spreads long series evenly.
+        Each vector gets a ``lot`` from its key, from which its weights and its copies in a bag are drawn. MLlib's
+        own draws go by position, so the vectors are also laid out by key, however the input was ordered or split.
         """
         usable = rows.where(is_finite(quoted(label)))
-        totals = usable.selectExpr("count(*)", f"avg({quoted(label)})")
-        scaler = fit_scaler(to_long(usable, [], features))
-        (n_rows, label_mean), per_feature = concurrently(rows.sparkSession, [totals.first, scaler.collect])
-        if n_rows == 0:
+        scaler = fit_scaler(to_long(usable, [], [*features, label]), counts={"n_values": "count(*)"})
+        statistics = {row.feature: row for row in scaler.collect()}
+        if label not in statistics:
             raise ValueError("there are no labelled rows to train on")
 
-        stages = _scaling_stages({row.feature: (row.mean, row.deviation) for row in per_feature}, features)
+        n_rows, label_mean = statistics[label].n_values, statistics[label].mean
+        stages = _scaling_stages({name: (row.mean, row.deviation) for name, row in statistics.items()}, features)
         vectors = (
             PipelineModel(stages)
             .transform(usable)
             .repartition(_partition_count(n_rows * len(features)), *DAY_KEY)
             .sortWithinPartitions(*DAY_KEY)
-            .selectExpr(DATE, f"double({quoted(label)}) AS label", _VECTOR)
+            .selectExpr(DATE, f"xxhash64({column_list(DAY_KEY)}) AS lot", f"double({quoted(label)}) AS label", _VECTOR)
         )
         return cls(tuple(features), stages, materialize(vectors), n_rows, label_mean)
 
@@ -114,13 +122,14 @@ class Booster:
             seed=seed,
         )
         if boosting.bootstrap == "bayesian":
-            vectors = vectors.selectExpr("*", f"-ln(1 - rand({seed})) AS weight")
+            vectors = vectors.selectExpr("*", f"-ln({_uniform(seed)}) AS weight")
             estimator.setWeightCol("weight")
         return cls(estimator.fit(vectors), vectors)
 
-    def rmse(self, vectors: DataFrame) -> float:
+    def error_curve(self, vectors: DataFrame) -> list[float]:
+        """The RMSE on ``vectors`` after each tree."""
         equally_weighted = vectors.selectExpr("*", "1D AS weight")
-        return math.sqrt(self.model.evaluateEachIteration(equally_weighted, "squared")[-1])
+        return [math.sqrt(error) for error in self.model.evaluateEachIteration(equally_weighted, "squared")]
 
     def importances(self) -> np.ndarray:
         """Each feature's share of the reduction in training error; all zero if no tree splits.
@@ -135,18 +144,28 @@ class Booster:
         return totals / totals.sum() if totals.any() else totals
 
 
+def bootstrap_sample(vectors: DataFrame, fraction: float, seed: int, member: int) -> DataFrame:
+    """Each vector a Poisson number of times, as in drawing with replacement. An empty sample is drawn again."""
+    chances = (math.exp(-fraction) * fraction**copies / math.factorial(copies) for copies in range(_MOST_COPIES))
+    steps = f"array({literal_list(accumulate(chances))})"
+    for attempt in count():
+        copies = f"explode(filter({steps}, step -> step < {_uniform(seed, member, attempt)})) AS copy"
+        sample = vectors.selectExpr("*", copies).drop("copy")
+        if not sample.isEmpty():
+            return sample
+
+
 def fit_members(design: Design, boosting: Boosting, bagging: Bagging = Bagging(), seed: int = SEED) -> list[Booster]:
     """Fit the members of a bag side by side, each on its own sample drawn with replacement."""
     if bagging.members == 1:
         return [Booster.fit(design.vectors, boosting, seed)]
 
-    def fit_member(member_seed: int) -> Booster:
-        sample = design.vectors.sample(True, float(bagging.fraction), member_seed)
-        return Booster.fit(design.vectors if sample.isEmpty() else sample, boosting, member_seed)
+    def fit_member(member: int, member_seed: int) -> Booster:
+        return Booster.fit(bootstrap_sample(design.vectors, bagging.fraction, seed, member), boosting, member_seed)
 
-    # Spark adds the partition's number to a seed, so neighbouring seeds would share their random streams.
+    # MLlib adds the tree's and the partition's number to a seed, so neighbouring seeds would share their draws.
     seeds = np.random.default_rng(seed).integers(2**31 - 1, size=bagging.members).tolist()
-    fits = [partial(fit_member, member_seed) for member_seed in seeds]
+    fits = [partial(fit_member, *numbered) for numbered in enumerate(seeds)]
     return concurrently(design.vectors.sparkSession, fits, CONCURRENT_FITS)
 
 

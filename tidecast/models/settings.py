@@ -99,15 +99,15 @@ class Tuning:
     """The budget and method of a parameter search.
 
     Trials run in waves of ``wave_size``. The first wave is random and each later one learns from all scores so
-    far; without a wave size the whole search is random. ``max_trees`` lowers the drawn tree counts.
+    far; without a wave size the whole search is random. ``tree_counts`` replaces the families' own choices.
     """
 
     families: tuple[str, ...] = ("basic",)
     trials: int = 100
-    wave_size: int | None = 10
+    wave_size: int | None = 20
     validation: str = "expanding"
     folds: int = 4
-    max_trees: int | None = None
+    tree_counts: tuple[int, ...] = ()
     seed: int = SEED
 
     def __post_init__(self):
@@ -115,7 +115,7 @@ class Tuning:
         for family in self.families:
             _check_family(family)
         _check(self.validation in VALIDATION_METHODS, f"validation must be one of {', '.join(VALIDATION_METHODS)}")
-        for name in ("trials", "wave_size", "folds", "max_trees"):
+        for name in ("trials", "wave_size", "folds"):
             _check(getattr(self, name) is None or getattr(self, name) >= 1, f"{name} must be at least 1")
 
     def held_out(self, periods: int) -> list[range]:

@@ -45,16 +45,32 @@ def up_to(samples: DataFrame, cut_off: datetime) -> DataFrame:
     return samples.where(f"sampled_at <= {literal(cut_off)}")
 
 
+def _within_reach(samples: DataFrame, rules: DataFrame, cut_off: datetime) -> DataFrame:
+    """The samples that some rule counts at ``cut_off`` or averages into one that it counts, as bounds for the scan."""
+    (reach,) = rules.selectExpr("greatest(max(bigint(max_age_s) + greatest(window_s, 0)), 0)").first()
+    oldest = f"timestamp_micros(unix_micros({literal(cut_off)}) - {micros(reach)})"
+    return up_to(samples, cut_off).where(f"sampled_at > {oldest}")
+
+
 def _track_samples(samples: DataFrame, rules: DataFrame) -> DataFrame:
-    """The distinct finite samples, once for every rule that watches their metric."""
+    """The distinct finite samples, once for every rule that watches their metric.
+
+    A sample ``expires`` at the rule's age limit, or earlier if it has a column ``superseded_at``.
+    """
+    ends = [name for name in samples.columns if name == "superseded_at"]
     finite = samples.where(is_finite("metric_value"))
-    distinct = finite.select(SERIES, "metric", "feature_name", "sampled_at", "metric_value").distinct()
-    return distinct.join(rules, "metric").selectExpr(*TRACK, "sampled_at", "metric_value", *_RULE_SETTINGS)
+    distinct = finite.select(SERIES, "metric", "feature_name", "sampled_at", "metric_value", *ends).distinct()
+    too_old = f"unix_micros(sampled_at) + {micros('max_age_s')}"
+    expires = f"least({too_old}, unix_micros(superseded_at))" if ends else too_old
+    return distinct.join(rules, "metric").selectExpr(
+        *TRACK, "sampled_at", "metric_value", f"{expires} AS expires", *_RULE_SETTINGS
+    )
 
 
 def threshold_breaches(samples: DataFrame, rules: DataFrame, cut_off: datetime) -> DataFrame:
     """The recent samples that break a rule without an averaging window."""
-    watched = up_to(samples, cut_off).where(is_finite("metric_value")).join(rules.where("window_s <= 0"), "metric")
+    plain = rules.where("window_s <= 0")
+    watched = _within_reach(samples, plain, cut_off).where(is_finite("metric_value")).join(plain, "metric")
     breaches = watched.where(f"{_is_recent(cut_off)} AND {_breaches('metric_value')}")
     return breaches.select(*TRACK, "sampled_at", "metric_value", "severity").distinct()
 
@@ -79,13 +95,14 @@ def _trailing_means(samples: DataFrame, rules: DataFrame) -> DataFrame:
 
     totals = slotted.selectExpr("*", f"{total('1')} AS n_samples", f"{total('metric_value')} AS window_sum")
     return totals.where("slots_ahead = 0").selectExpr(
-        *TRACK, "sampled_at", *_RULE_SETTINGS, "n_samples", "window_sum / n_samples AS window_mean"
+        *TRACK, "sampled_at", "expires", *_RULE_SETTINGS, "n_samples", "window_sum / n_samples AS window_mean"
     )
 
 
 def window_breaches(samples: DataFrame, rules: DataFrame, cut_off: datetime) -> DataFrame:
     """Every recent sample of a windowed rule, with its trailing mean and whether that breaks the rule."""
-    recent = _trailing_means(up_to(samples, cut_off), rules).where(_is_recent(cut_off))
+    needed = _within_reach(samples, rules.where("window_s > 0"), cut_off)
+    recent = _trailing_means(needed, rules).where(_is_recent(cut_off))
     breached = _breaches(f"round(window_mean, {LEVEL_DECIMALS})")
     return recent.selectExpr(*TRACK, "sampled_at", "n_samples", "window_mean", f"{breached} AS breached")
 
@@ -93,7 +110,7 @@ def window_breaches(samples: DataFrame, rules: DataFrame, cut_off: datetime) ->
 def breach_spans(samples: DataFrame, rules: DataFrame) -> DataFrame:
     """Per track and sample, its ``level`` and for how long it would keep the rule broken if none followed.
 
-    A breach lasts ``since`` the sample ``until`` it is too old to count. Any other sample has no length.
+    A breach lasts ``since`` the sample ``until`` it expires. Any other sample has no length.
     """
     plain = derive(_track_samples(samples, rules.where("window_s <= 0")), {"level": "metric_value"})
     averaged = derive(_trailing_means(samples, rules), {"level": f"round(window_mean, {LEVEL_DECIMALS})"})
@@ -102,7 +119,7 @@ def breach_spans(samples: DataFrame, rules: DataFrame) -> DataFrame:
         "for_s",
         "level",
         "unix_micros(sampled_at) AS since",
-        f"unix_micros(sampled_at) + IF({_breaches('level')}, {micros('max_age_s')}, 0) AS until",
+        f"IF({_breaches('level')}, expires, unix_micros(sampled_at)) AS until",
     )
 
 

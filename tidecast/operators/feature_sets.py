@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -29,9 +30,24 @@ def series_without_version(files: DataFrame) -> DataFrame:
     return usable.where("n_versions = 0").select(SERIES)
 
 
-def newest_versions(versions: DataFrame) -> DataFrame:
-    """Each series' newest version, even if it is empty. An older one never stands in."""
-    return newest_rows(versions.select(SERIES, "version_date", *CONTENT), order=["version_date"])
+def newest_versions(versions: DataFrame, as_of: date = date.max) -> DataFrame:
+    """Each series' newest version dated through ``as_of``, even if it is empty. An older one never stands in."""
+    known = versions.where(f"version_date <= {literal(as_of)}")
+    return newest_rows(known.select(SERIES, "version_date", *CONTENT), order=["version_date"])
+
+
+def for_pooled_model(sets: DataFrame) -> DataFrame:
+    """The set that was selected over all series together or, without one, those of the single series."""
+    pooled = sets.where(f"{SERIES} IS NULL")
+    return sets if pooled.isEmpty() else pooled
+
+
+def require_target(sets: DataFrame, target: str) -> DataFrame:
+    """The sets, once it is clear that none was selected for another target."""
+    other = sets.where(f"y_col <> {literal(target)}").first()
+    if other:
+        raise ValueError(f"the feature set of {other.version_date} was selected for {other.y_col}, not for {target}")
+    return sets
 
 
 def to_versions(selected: DataFrame, keys: Sequence[str], target: str = TARGET) -> DataFrame:

@@ -16,6 +16,7 @@ from tidecast.schemas import SERIES
 
 _GROUP = ("alert_name", SERIES)
 _INCIDENT = (*_GROUP, "stretch_start")
+_SUBJECT = f"concat(alert_name, ' on ', coalesce(concat('series ', {SERIES}), 'all series'))"
 _LIMIT = "concat(IF(comparison = '<', 'below ', 'above '), threshold)"
 
 
@@ -36,7 +37,7 @@ def status_messages(fired: DataFrame, rules: DataFrame) -> DataFrame:
         "stack(2, 'firing', fired_at, 'resolved', resolved_at) AS (status, event_at)",
     )
     message = f"""concat(
-        '[', status, '] ', alert_name, ' on series ', {SERIES}, coalesce(concat(', feature ', feature_name), ''), ': ',
+        '[', status, '] ', {_SUBJECT}, coalesce(concat(', feature ', feature_name), ''), ': ',
         metric, ' was ', value_text, ' when the alert fired, ', {_LIMIT}, '.')"""
     described = events.where("event_at IS NOT NULL").join(rules, "alert_name")
     return described.selectExpr(
@@ -62,7 +63,8 @@ def due_notices(fired: DataFrame, cut_off: datetime, policy: NoticePolicy = Noti
     spans = fired.selectExpr(
         *TRACK, "unix_micros(fired_at) AS since", f"coalesce(unix_micros(resolved_at), {end} + 1) AS until"
     )
-    moves = label_stretches(with_time_blocks(spans), _GROUP).selectExpr(
+    grouped = with_time_blocks(spans).selectExpr("*", f"struct({', '.join(_GROUP)}) AS subject")
+    moves = label_stretches(grouped, ["subject"]).selectExpr(
         *_INCIDENT, "feature_name", f"stack(2, {next_look('since')}, 1, {next_look('until')}, -1) AS (look, move)"
     )
     seen = moves.where(f"{first_look} + look * {interval} <= {end}")
@@ -97,7 +99,7 @@ def due_notices(fired: DataFrame, cut_off: datetime, policy: NoticePolicy = Noti
 def with_wording(notices: DataFrame, rules: DataFrame) -> DataFrame:
     """Add each notice's ``severity``, ``title`` and ``message``."""
     state = f"IF(n_firing = 0, concat('no longer ', {_LIMIT}), concat({_LIMIT}, ' in ', n_firing, ' alert(s)'))"
-    message = f"concat('[', kind, '] ', alert_name, ' on series ', {SERIES}, ': ', metric, ' is ', {state}, '.')"
+    message = f"concat('[', kind, '] ', {_SUBJECT}, ': ', metric, ' is ', {state}, '.')"
     return notices.join(rules, "alert_name").selectExpr(
         *notices.columns, "severity", "headline AS title", f"{message} AS message"
     )

@@ -54,12 +54,19 @@ def setting_entries(runs: DataFrame) -> DataFrame:
 
 
 def model_gauges(metrics: DataFrame, monitored: DataFrame) -> DataFrame:
-    """Each run's test metrics and the drift scores of its monitored features, as gauges."""
+    """Each run's test metrics and the drift scores of its monitored features, as gauges.
+
+    Alert rules see the ``watched_value``. For drift that is a distance, because a p-value falls as drift grows.
+    """
     pairs = ", ".join(f"{literal(gauge)}, {source}" for gauge, source in MODEL_GAUGES.items())
     fit = metrics.where("split_name = 'test'").selectExpr(
         *RUN_KEY, "string(NULL) AS feature_name", f"stack({len(MODEL_GAUGES)}, {pairs}) AS (metric, metric_value)"
     )
     drift = monitored.selectExpr(
-        *RUN_KEY, "feature AS feature_name", f"{literal(DRIFT_GAUGE)} AS metric", "drift_score AS metric_value"
+        *RUN_KEY,
+        "feature AS feature_name",
+        f"{literal(DRIFT_GAUGE)} AS metric",
+        "drift_score AS metric_value",
+        "IF(test_name IN ('ks', 'wasserstein', 'jensen_shannon'), statistic, NULL) AS watched_value",
     )
-    return fit.unionByName(drift).where("metric_value IS NOT NULL")
+    return fit.selectExpr("*", "metric_value AS watched_value").unionByName(drift).where("metric_value IS NOT NULL")

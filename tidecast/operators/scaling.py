@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -10,11 +10,12 @@ from tidecast.functions.numeric import finite, is_finite, steady_mean
 from tidecast.functions.sql import summarize
 
 
-def fit_scaler(values: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def fit_scaler(values: DataFrame, keys: Sequence[str] = (), counts: Mapping[str, str] | None = None) -> DataFrame:
     """The ``mean`` and population ``deviation`` of each feature's finite values; a constant is divided by 1."""
     deviation = "IF(min(value) < max(value) AND stddev_pop(value) > 0, stddev_pop(value), 1D)"
     usable = values.where(is_finite("value"))
-    return summarize(usable, [*keys, "feature"], {"mean": steady_mean("value"), "deviation": deviation})
+    statistics = {"mean": steady_mean("value"), "deviation": deviation, **(counts or {})}
+    return summarize(usable, [*keys, "feature"], statistics)
 
 
 def apply_scaler(values: DataFrame, scaler: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -6,7 +6,7 @@ typed columns instead of the documents, and each task first drops the copies tha
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -20,6 +20,7 @@ from tidecast.functions.sql import derive, literal, summarize
 from tidecast.operators.running import add_running, with_range_blocks
 from tidecast.operators.timeseries import newest_rows
 from tidecast.schemas import DATE, DAY_KEY, FILE_KEY, MARKET_MEASURES, SERIES, SNAPSHOT_MEASURES
+from tidecast.session import broadcast_if_few, materialize
 
 # The fields of a document, each with the columns that come from it. Numbers are declared as text because feeds
 # write them with and without quotes.
@@ -60,6 +61,15 @@ GAUGE_SOURCES = {
 
 IS_LATE = f"date({wall_clock('landed_at')}) > {DATE}"
 
+# What one reading adds to the totals of its day.
+_TOTALS = {
+    "n_snapshots": "1",
+    "n_late": f"IF({IS_LATE}, 1, 0)",
+    **{f"n_{name}": f"IF({name} IS NULL, 0, 1)" for name in MARKET_MEASURES},
+    **{f"sum_{name}": name for name in MARKET_MEASURES},
+}
+TOTAL_TYPES = {name: "double" if name.startswith("sum_") else "bigint" for name in _TOTALS}
+
 _NUMBERED_NAME = r"(?s)\A[0-9]{8}_.*_[0-9]{1,18}\.json\z"
 _FILE_ORDER = ("file_day", "seq", "file_name")
 
@@ -88,9 +98,10 @@ def document_fields(document: str) -> dict[str, str]:
 
 def decode(files: DataFrame, columns: Sequence[str] = READING_COLUMNS) -> DataFrame:
     """Every listed file with its readings or, if it is unusable, a ``reason`` and its original ``payload``."""
+    shape = document_shape(columns)
     # The generator stops Catalyst from copying the parse into every filter that follows.
-    parsed = files.selectExpr("*", f"explode(array({parse_enclosed('payload', document_shape(columns))})) AS parsed")
-    documents = parsed.selectExpr("*", f"{complete_value('parsed')} AS document")
+    parsed = files.selectExpr("*", f"explode(array({parse_enclosed('payload', shape)})) AS parsed")
+    documents = parsed.selectExpr("*", f"{complete_value('parsed', 'payload', shape)} AS document")
     dated = documents.selectExpr("*", f"{stamp_date('document.timestamp')} AS {DATE}")
     fields = document_fields("document")
     decoded = dated.selectExpr(
@@ -128,10 +139,24 @@ def closed_files(files: DataFrame, as_of: date) -> DataFrame:
     return files.where(f"startswith(file_name, '2') AND substring_index(file_name, '_', 1) <= {yesterday}")
 
 
-def daily_means(readings: DataFrame, counts: Mapping[str, str] | None = None) -> DataFrame:
-    """Means per series and day, with the class of the mean sentiment and any further ``counts``."""
+def daily_means(readings: DataFrame) -> DataFrame:
+    """Means per series and day, with the class of the mean sentiment."""
     means = {name: f"avg({name})" for name in MARKET_MEASURES}
-    daily = summarize(readings, DAY_KEY, {"n_snapshots": "count(*)", **(counts or {}), **means})
+    daily = summarize(readings, DAY_KEY, {"n_snapshots": "count(*)", **means})
+    return daily.selectExpr("*", f"{sentiment_class()} AS fear_greed_cls")
+
+
+def add_to_totals(totals: DataFrame, readings: DataFrame) -> DataFrame:
+    """Sums and counts per series and day, with further readings in them and the highest ``load_number`` of all."""
+    shares = (f"CAST({sql} AS {TOTAL_TYPES[name]}) AS {name}" for name, sql in _TOTALS.items())
+    stacked = totals.unionByName(readings.selectExpr(*DAY_KEY, "load_number", *shares))
+    return summarize(stacked, DAY_KEY, {name: f"sum({name})" for name in _TOTALS} | {"load_number": "max(load_number)"})
+
+
+def means_of_totals(totals: DataFrame) -> DataFrame:
+    """The ``daily_means`` that totals stand for, and ``n_late``, the number of files that landed after their day."""
+    means = (f"try_divide(sum_{name}, n_{name}) AS {name}" for name in MARKET_MEASURES)
+    daily = totals.selectExpr(*DAY_KEY, "n_snapshots", "n_late", *means)
     return daily.selectExpr("*", f"{sentiment_class()} AS fear_greed_cls")
 
 
@@ -147,6 +172,20 @@ def newest_readings(files: DataFrame, columns: Sequence[str] = READING_COLUMNS)
     return newest_rows(numbered, order=_FILE_ORDER)
 
 
+def latest_stored_readings(files: DataFrame) -> DataFrame:
+    """``newest_readings`` of a stored listing, which parses just each series' newest day by name.
+
+    The older files are parsed only for series that have no readable file on that day.
+    """
+    named = files.where(f"file_name RLIKE r'{_NUMBERED_NAME}'").selectExpr("*", "left(file_name, 8) AS file_day")
+    days = materialize(summarize(named, [SERIES], {"file_day": "max(file_day)"}))
+    found = materialize(newest_readings(named.join(broadcast_if_few(days), days.columns, "semi")))
+    unreadable = materialize(days.join(found, SERIES, "anti"))
+    if unreadable.isEmpty():
+        return found
+    return found.unionByName(newest_readings(named.join(broadcast_if_few(unreadable), SERIES, "semi")))
+
+
 def market_gauges(newest: DataFrame) -> DataFrame:
     """Four gauges per series from its newest readings. A missing reading shows as 0, never as an older value."""
     pairs = ", ".join(f"{literal(metric)}, coalesce(double({name}), 0D)" for metric, name in GAUGE_SOURCES.items())

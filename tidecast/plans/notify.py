@@ -8,11 +8,17 @@ from pyspark.sql import DataFrame
 
 from tidecast.operators.alerts import fired_episodes
 from tidecast.operators.notices import NoticePolicy, due_notices, with_wording
+from tidecast.operators.publications import as_samples
 from tidecast.session import materialize
 from tidecast.sources import catalog
 from tidecast.sources.table import Warehouse
 
 
+def published_samples(warehouse: Warehouse) -> DataFrame:
+    """All gauges that training runs have published into the warehouse, as samples for the rules."""
+    return as_samples(warehouse[catalog.METRIC_HISTORY].read(), warehouse[catalog.PUBLICATIONS].read())
+
+
 def fill_outbox(
     warehouse: Warehouse, samples: DataFrame, rules: DataFrame, cut_off: datetime, policy: NoticePolicy = NoticePolicy()
 ) -> None:

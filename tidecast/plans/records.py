@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from tidecast.functions.sql import derive, join_on, literal, local_rows
 from tidecast.operators import evaluation, feature_sets, importance, run_records
+from tidecast.operators.timeseries import newest_rows
 from tidecast.schemas import SERIES
 from tidecast.session import concurrently, materialize
 from tidecast.sources import catalog
@@ -22,6 +23,7 @@ logger = logging.getLogger(__name__)
 
 # The last digit of a run's id, after its date. Stored ids depend on these, so they must never be reassigned.
 JOB_NUMBERS = {"train": 1, "tune": 2, "fit": 3, "train_each": 4, "refit_each": 5}
+RUN_DATE = f"to_date(string(run_id div {catalog.RUNS_PER_PARTITION}), 'yyyyMMdd')"
 
 
 @dataclass(frozen=True)
@@ -81,16 +83,23 @@ def log_runs(warehouse: Warehouse, runs: DataFrame, predictions: DataFrame) -> N
     concurrently(warehouse.spark, [partial(warehouse[spec].insert_new, rows) for spec, rows in additions.items()])
 
 
-def publish_gauges(warehouse: Warehouse, owners: DataFrame, gauges: DataFrame) -> None:
-    """Replace all gauges of the series in ``owners``, and enter each run's values in the metric history once."""
-    gauges = materialize(gauges)
-    concurrently(
-        warehouse.spark,
-        [
-            partial(warehouse[catalog.MODEL_GAUGES].replace_groups, owners.select(SERIES), gauges),
-            partial(warehouse[catalog.METRIC_HISTORY].upsert, gauges),
-        ],
-    )
+def publish_gauges(warehouse: Warehouse, publications: DataFrame, gauges: DataFrame) -> None:
+    """Enter the gauges of ``publications``, each a run and series with ``published_at``, in the metric history once.
+
+    A series' newest publication replaces all its current gauges. A backdated one leaves them as they are.
+    """
+    key, known = importance.RUN_KEY, warehouse[catalog.PUBLICATIONS]
+    publications = materialize(publications.select(*known.spec.columns))
+    gauges = materialize(join_on(gauges, publications, key))
+    newest = newest_rows(known.read().unionByName(publications), order=["published_at", "run_id"])
+    current = join_on(publications, newest, key, "semi")
+    shown = join_on(gauges, current, key, "semi")
+    writes = [
+        partial(warehouse[catalog.MODEL_GAUGES].replace_groups, current.select(SERIES), shown),
+        partial(warehouse[catalog.METRIC_HISTORY].replace_groups, publications.select(*key), gauges),
+        partial(known.upsert, publications),
+    ]
+    concurrently(warehouse.spark, writes)
 
 
 def save_feature_sets(warehouse: Warehouse, selected: DataFrame, target: str, as_of: date) -> None:
@@ -99,11 +108,11 @@ def save_feature_sets(warehouse: Warehouse, selected: DataFrame, target: str, as
     warehouse[catalog.FEATURE_SETS].upsert(derive(versions, {"version_date": literal(as_of), "run_id": "bigint(NULL)"}))
 
 
-def current_feature_sets(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
-    """Each series' newest feature set, among the saved files and the versions that selection has stored."""
+def current_feature_sets(inputs: Inputs, warehouse: Warehouse, as_of: date = date.max) -> DataFrame:
+    """Each series' newest feature set through ``as_of``, among the saved files and those that selection stored."""
     versions = warehouse[catalog.FEATURE_SETS].read()
     if inputs.has("feature_sets"):
         files = feature_sets.dated_versions(inputs.read("feature_sets"))
         unreplaced = join_on(files, versions, catalog.FEATURE_SETS.keys, "anti")
         versions = versions.unionByName(unreplaced, allowMissingColumns=True)
-    return feature_sets.newest_versions(versions)
+    return feature_sets.newest_versions(versions, as_of)

@@ -1,4 +1,4 @@
-"""Queries that apply the alert rules to the history of metric samples."""
+"""Queries that raise alerts: on metric samples, on the results of training runs, and on prices."""
 
 from __future__ import annotations
 
@@ -6,9 +6,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidecast.operators import alerts, notices
-from tidecast.plans.notify import fill_outbox
+from tidecast.operators import alerts, breakouts, notices, publications, snapshots
+from tidecast.plans.notify import fill_outbox, published_samples
 from tidecast.queries.defaults import CUT_OFF
+from tidecast.queries.drift import with_published_runs
+from tidecast.schemas import DATE
+from tidecast.session import materialize
 from tidecast.sources import catalog
 from tidecast.sources.inputs import Inputs
 from tidecast.sources.table import Warehouse
@@ -45,3 +48,18 @@ def alert_digest(spark: SparkSession, data_dir: str, cut_off: datetime = CUT_OFF
     warehouse = Warehouse.scratch(spark)
     fill_outbox(warehouse, *_samples_and_rules(spark, data_dir), cut_off)
     return warehouse[catalog.OUTBOX].read().drop("severity", "title", "message")
+
+
+def training_alert_notices(spark: SparkSession, data_dir: str, cut_off: datetime = CUT_OFF) -> DataFrame:
+    """The notices that the gauges of finished runs give rise to, each with the run that was current at its time."""
+    warehouse, rules = with_published_runs(spark, data_dir), Inputs(spark, data_dir).read("alert_rules")
+    fill_outbox(warehouse, materialize(published_samples(warehouse)), rules, cut_off)
+    due = warehouse[catalog.OUTBOX].read().drop("severity", "title", "message")
+    return publications.with_publishing_run(due, warehouse[catalog.PUBLICATIONS].read())
+
+
+def price_breakouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stretch in which an intraday price stood above the high, or below the low, of last month or last year."""
+    inputs = Inputs(spark, data_dir)
+    readings = snapshots.flatten(inputs.snapshot_files(), ["local_time", DATE, "spot_price"])
+    return breakouts.find_breakouts(readings, inputs.read("price_history"))

@@ -6,7 +6,7 @@ from datetime import date
 
 from tidecast.functions.clock import midnight
 from tidecast.functions.periods import DateRange, SplitCalendar, first_of_month
-from tidecast.models.settings import FAMILY_OPTIONS, Bagging, Tuning
+from tidecast.models.settings import FAMILY_OPTIONS, Tuning
 from tidecast.operators.model_drift import BASELINE_MONTHS
 from tidecast.plans.training import Training
 
@@ -18,8 +18,12 @@ CALENDAR = SplitCalendar.as_of(AS_OF)
 DRIFT_BASELINE = DateRange(first_of_month(CALENDAR.test.start, -BASELINE_MONTHS), CALENDAR.train.end)
 INTRADAY_SPLIT = date(2025, 3, 8)
 
-# Budgets for an answer within seconds. The jobs themselves default to 100 trials, all trees and ten members.
-QUICK_SEARCH = Tuning(families=tuple(FAMILY_OPTIONS), trials=4, wave_size=None, max_trees=5)
-QUICK_ADAPTIVE_SEARCH = Tuning(trials=6, wave_size=2, folds=3, max_trees=5)
-QUICK_TRAINING = Training(AS_OF, tuning=Tuning(trials=2, max_trees=10), bagging=Bagging(members=4))
-QUICK_SERIES_TRAINING = Training(AS_OF, tuning=Tuning(trials=3, max_trees=30), bagging=Bagging(members=5))
+SERIES_TRAINING = Training(AS_OF)
+TRACKED_RUNS = (AS_OF, date(2025, 1, 21), date(2025, 2, 21))
+
+# Every tree level of a pooled model is a Spark job, so its ready-made searches stop after fewer trials than the 100
+# of the jobs. Tree counts, folds and bag members are the jobs' own.
+POOLED_TRIALS = 8
+RANDOM_SEARCH = Tuning(families=tuple(FAMILY_OPTIONS), trials=POOLED_TRIALS, wave_size=None)
+ADAPTIVE_SEARCH = Tuning(trials=POOLED_TRIALS, wave_size=POOLED_TRIALS // 2)
+POOLED_TRAINING = Training(AS_OF, tuning=ADAPTIVE_SEARCH)

@@ -8,7 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidecast.functions.market import sentiment_class
 from tidecast.functions.sql import literal, summarize
-from tidecast.operators import drift, evaluation, features, importance, model_drift, run_records, sketches, snapshots
+from tidecast.operators import (
+    drift,
+    evaluation,
+    features,
+    importance,
+    model_drift,
+    publications,
+    run_records,
+    sketches,
+    snapshots,
+)
 from tidecast.operators.timeseries import sanitize, to_long
 from tidecast.plans import records
 from tidecast.queries.defaults import CALENDAR, DRIFT_BASELINE, INTRADAY_SPLIT
@@ -98,24 +108,33 @@ def dataset_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def top_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The drift scores of the five most important features of each series' current model."""
+def _monitored_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = Inputs(spark, data_dir).read("training_runs")
     current = runs.join(evaluation.current_runs(runs), "run_id", "semi")
     top = materialize(importance.top_features(current).where("monitored"))
     chosen = summarize(top, [SERIES], {"features": "collect_list(feature)"})
     column_drift = model_drift.series_drift(training_table(spark, data_dir), CALENDAR, chosen=chosen)
-    monitored = model_drift.monitored_drift(column_drift, top)
+    return model_drift.monitored_drift(column_drift, top)
+
+
+def top_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drift scores of the five most important features of each series' current model."""
+    monitored = _monitored_drift(spark, data_dir)
     return monitored.select(SERIES, "feature", "run_id", "importance_rank", "drift_score", "statistic")
 
 
+def with_published_runs(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A new warehouse in which every finished run has published its test metrics, and each current one its drift."""
+    warehouse = Warehouse.scratch(spark)
+    finished = publications.of_finished_runs(Inputs(spark, data_dir).read("training_runs"))
+    metrics = regression_metrics(spark, data_dir).join(finished, "run_id")
+    records.publish_gauges(warehouse, finished, run_records.model_gauges(metrics, _monitored_drift(spark, data_dir)))
+    return warehouse
+
+
 def metric_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace each series' gauges with its current run's test metrics and drift scores, and read them back."""
-    warehouse = Warehouse.scratch(spark)
-    current = evaluation.current_runs(Inputs(spark, data_dir).read("training_runs"))
-    metrics = regression_metrics(spark, data_dir).join(current, "run_id")
-    records.publish_gauges(warehouse, current, run_records.model_gauges(metrics, top_feature_drift(spark, data_dir)))
-    return warehouse[catalog.MODEL_GAUGES].read()
+    return with_published_runs(spark, data_dir)[catalog.MODEL_GAUGES].read()
 
 
 def reselection_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

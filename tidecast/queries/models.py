@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,14 +15,13 @@ from tidecast.models.settings import SELECTION_MODEL, Bagging, Boosting, Tuning
 from tidecast.operators import features
 from tidecast.operators.features import FEATURES, LABEL
 from tidecast.operators.importance import rank_features
-from tidecast.plans import selection, series_training, training
-from tidecast.plans.cycle import refresh_and_forecast
+from tidecast.plans import cycle, history, selection, series_training, training
 from tidecast.plans.records import Run, current_feature_sets
 from tidecast.plans.selection import Selection
 from tidecast.plans.training import Training
 from tidecast.queries import defaults, runs
 from tidecast.queries.defaults import AS_OF, CALENDAR
-from tidecast.queries.monthly import daily_inputs, monthly_feature_table, training_table
+from tidecast.queries.monthly import daily_inputs, monthly_base_features, monthly_feature_table, training_table
 from tidecast.schemas import DAY_KEY
 from tidecast.session import concurrently, materialize
 from tidecast.sources import catalog
@@ -84,7 +84,7 @@ def gbt_fit_subspace(
 
 
 def bagging_fit(
-    spark: SparkSession, data_dir: str, boosting: Boosting = Boosting(trees=15), bagging: Bagging = Bagging(members=10)
+    spark: SparkSession, data_dir: str, boosting: Boosting = Boosting(), bagging: Bagging = Bagging(members=10)
 ) -> DataFrame:
     """The mean prediction of models fitted on bootstrap samples, with each member's own."""
     rows = _labelled(spark, data_dir)
@@ -101,7 +101,7 @@ def batch_predict(spark: SparkSession, data_dir: str, boosting: Boosting = Boost
 
 
 def model_roundtrip(
-    spark: SparkSession, data_dir: str, boosting: Boosting = Boosting(trees=10), bagging: Bagging = Bagging(members=3)
+    spark: SparkSession, data_dir: str, boosting: Boosting = Boosting(), bagging: Bagging = Bagging(members=10)
 ) -> DataFrame:
     """Train and test predictions of a whole bag after it has been saved and loaded again."""
     rows = _labelled(spark, data_dir)
@@ -116,7 +116,7 @@ def next_month_forecast(spark: SparkSession, data_dir: str, boosting: Boosting =
     return forecasts.selectExpr(*DAY_KEY, "prediction_month", "y_pred AS predicted_change")
 
 
-def walk_forward_backtest(spark: SparkSession, data_dir: str, boosting: Boosting = Boosting(trees=25)) -> DataFrame:
+def walk_forward_backtest(spark: SparkSession, data_dir: str, boosting: Boosting = Boosting()) -> DataFrame:
     """Monthly retraining replayed over the test months, beside the baseline of predicting the mean so far."""
     return validation.walk_forward(_labelled(spark, data_dir), FEATURES, LABEL, boosting)
 
@@ -136,7 +136,7 @@ def _settings(trial: Trial) -> tuple:
     return trial.boosting.family, trial.boosting.trees, trial.boosting.depth, trial.boosting.learning_rate
 
 
-def hyperparameter_search(spark: SparkSession, data_dir: str, tuning: Tuning = defaults.QUICK_SEARCH) -> DataFrame:
+def hyperparameter_search(spark: SparkSession, data_dir: str, tuning: Tuning = defaults.RANDOM_SEARCH) -> DataFrame:
     """Randomly drawn families and parameters, each with its error on every time fold. The trials are stored."""
     folds, trials = _search(spark, data_dir, tuning)
     best = best_trial(trials)
@@ -151,7 +151,7 @@ def hyperparameter_search(spark: SparkSession, data_dir: str, tuning: Tuning = d
     return local_rows(spark, schema, rows)
 
 
-def adaptive_search(spark: SparkSession, data_dir: str, tuning: Tuning = defaults.QUICK_ADAPTIVE_SEARCH) -> DataFrame:
+def adaptive_search(spark: SparkSession, data_dir: str, tuning: Tuning = defaults.ADAPTIVE_SEARCH) -> DataFrame:
     """Trials in waves, each wave proposed from the scores of all earlier ones, with the best score so far."""
     _, trials = _search(spark, data_dir, tuning)
     best = best_trial(trials)
@@ -187,14 +187,12 @@ def _training_inputs(spark: SparkSession, data_dir: str, settings: Training) ->
     return warehouse, settings.months(*daily_inputs(spark, data_dir)), sets
 
 
-def train_and_forecast(spark: SparkSession, data_dir: str, settings: Training = defaults.QUICK_TRAINING) -> DataFrame:
+def train_and_forecast(spark: SparkSession, data_dir: str, settings: Training = defaults.POOLED_TRAINING) -> DataFrame:
     """Tune, bag and publish one model for all series, and return its train, test and next-month predictions."""
     return training.train_for_all(*_training_inputs(spark, data_dir, settings), settings)
 
 
-def per_series_training(
-    spark: SparkSession, data_dir: str, settings: Training = defaults.QUICK_SERIES_TRAINING
-) -> DataFrame:
+def per_series_training(spark: SparkSession, data_dir: str, settings: Training = defaults.SERIES_TRAINING) -> DataFrame:
     """Tune, bag and publish a model for every series, and return its train, test and next-month predictions."""
     return series_training.train_each(*_training_inputs(spark, data_dir, settings), settings)
 
@@ -205,6 +203,30 @@ def best_model_refit(spark: SparkSession, data_dir: str, settings: Training = Tr
     return series_training.refit_each(*_training_inputs(spark, data_dir, settings), winners, settings)
 
 
-def monthly_cycle(spark: SparkSession, data_dir: str, settings: Training = defaults.QUICK_TRAINING) -> DataFrame:
+def monthly_cycle(spark: SparkSession, data_dir: str, settings: Training = defaults.POOLED_TRAINING) -> DataFrame:
     """Refresh the daily tables from the raw feeds, retrain on them, and return every series' forecast."""
-    return refresh_and_forecast(Inputs(spark, data_dir), Warehouse.scratch(spark), settings)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    return cycle.refresh_and_forecast(inputs, warehouse, current_feature_sets(inputs, warehouse), settings)
+
+
+def per_series_cycle(spark: SparkSession, data_dir: str, settings: Training = defaults.SERIES_TRAINING) -> DataFrame:
+    """Refresh the daily tables, retrain every series on its own, and list each one's forecast and test error."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    return cycle.refresh_and_forecast_each(inputs, warehouse, current_feature_sets(inputs, warehouse), settings)
+
+
+def select_then_train(spark: SparkSession, data_dir: str, settings: Training = defaults.POOLED_TRAINING) -> DataFrame:
+    """Select one feature set over all series, train on exactly that set, and return the model's predictions."""
+    return cycle.select_and_train(Warehouse.scratch(spark), *daily_inputs(spark, data_dir), settings)
+
+
+def forecast_track_record(
+    spark: SparkSession,
+    data_dir: str,
+    days: Sequence[date] = defaults.TRACKED_RUNS,
+    settings: Training = defaults.SERIES_TRAINING,
+) -> DataFrame:
+    """Train every series as of several days, and set the forecasts that the runs stored beside what happened."""
+    warehouse = Warehouse.scratch(spark)
+    history.catch_up(Inputs(spark, data_dir), warehouse, *daily_inputs(spark, data_dir), settings, days)
+    return history.stored_track_record(warehouse, monthly_base_features(spark, data_dir, settings.calendar))

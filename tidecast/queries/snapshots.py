@@ -102,7 +102,7 @@ def late_snapshot_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' newest readable snapshot, by the day and number in its file name."""
-    return snapshots.newest_readings(_files(spark, data_dir))
+    return snapshots.latest_stored_readings(Inputs(spark, data_dir).read("snapshot_files"))
 
 
 def snapshot_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:

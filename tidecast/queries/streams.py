@@ -25,8 +25,9 @@ def stream_latest_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_mean(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
     """The daily market means of all days before ``today``."""
-    warehouse = Warehouse.scratch(spark)
-    follow_daily_means(warehouse, Inputs(spark, data_dir).stream("snapshot_files"), lambda: today).awaitTermination()
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    files, unstreamed = inputs.stream("snapshot_files"), inputs.unstreamed_snapshots()
+    follow_daily_means(warehouse, files, lambda: today, unstreamed=unstreamed).awaitTermination()
     return warehouse[catalog.SNAPSHOT_MEANS].read().drop("n_late")
 
 
@@ -39,7 +40,7 @@ def stream_snapshot_assemble(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_bar_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored price table with the latest version of every arriving bar merged in."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark, fine_partitions=True)
     import_history(inputs, warehouse, [catalog.PRICES])
     follow_bars(warehouse, inputs.stream("price_bars")).awaitTermination()
     return warehouse[catalog.PRICES].read()

@@ -23,6 +23,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
+MAX_BROADCAST_KEYS = 1_000_000
+
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -66,11 +68,16 @@ def concurrently(spark: SparkSession, calls: Iterable[Callable[[], Result]], wor
         return list(pool.map(operator.call, [inheritable_thread_target(spark)(call) for call in calls]))
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Mark a stored list of keys for broadcast if it is short, which spares the other side of a join its shuffle."""
+    return keys.hint("broadcast") if keys.count() <= MAX_BROADCAST_KEYS else keys
+
+
 @contextmanager
-def one_shuffle_partition_per_core(spark: SparkSession) -> Iterator[None]:
-    """For starting a stateful stream, which keeps a state store per shuffle partition and never merges them."""
+def shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """For starting a stateful stream, whose state keeps for good the partitions that it first started with."""
     configured = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, min(int(configured), spark.sparkContext.defaultParallelism))
+    spark.conf.set(_SHUFFLE_PARTITIONS, count or configured)
     try:
         yield
     finally:

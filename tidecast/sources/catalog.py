@@ -1,6 +1,7 @@
 """Every table that the jobs and streams keep in a warehouse.
 
-In the tables of selections and runs, a null ``series_id`` stands for all series together.
+In the tables of selections and runs, a null ``series_id`` stands for all series together. Tables that every batch
+of a stream rewrites are always cut by day or hour.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from tidecast.functions.market import premium_rate, sentiment_class
 from tidecast.models.per_series import MODEL_TYPE
 from tidecast.operators.bars import BAR_TYPE
 from tidecast.operators.polls import ANSWER_TYPES, DOCUMENT_TYPE
+from tidecast.operators.snapshots import TOTAL_TYPES
 from tidecast.schemas import (
     DATE,
     DAY_KEY,
@@ -31,6 +33,7 @@ OPEN_ALERTS = "open"
 _FILE: Schema = {SERIES: "bigint", "file_name": "string"}
 _POLL: Schema = {SERIES: "bigint", "polled_at": "timestamp"}
 _RUN: Schema = {"run_id": "bigint", SERIES: "bigint"}
+_LOAD: Schema = {"load_number": "bigint"}
 _GAUGE: Schema = {SERIES: "bigint", "metric": "string", "feature_name": "string"}
 _MARKET_READINGS: Schema = {
     **doubles(["spot_price", "funding_rate", "open_interest", "leverage_ratio"]),
@@ -81,12 +84,11 @@ COLLECTED_SNAPSHOTS = TableSpec(
     "file_day",
     file_format="json",
 )
-POLL_ANSWERS = _keyed_table("poll_answers", _POLL, ANSWER_TYPES, utc_date("polled_at"), utc_hour("polled_at"))
+POLL_ANSWERS = _keyed_table("poll_answers", _POLL, ANSWER_TYPES, utc_hour("polled_at"))
 POLL_SNAPSHOTS = _keyed_table(
     "poll_snapshots",
     _POLL,
     {"local_time": "string", **_MARKET_READINGS, "usdt_symbol": "string", **_SUPPLY_READINGS},
-    utc_date("polled_at"),
     utc_hour("polled_at"),
 )
 CONSUMED_FILES = TableSpec("consumed_files", _FILE | {"run_date": "date"}, FILE_KEY, "run_date")
@@ -94,14 +96,17 @@ SNAPSHOT_INBOX = _keyed_table("snapshot_inbox", _FILE, {"landed_at": "timestamp"
 READINGS = _keyed_table(
     "snapshot_readings",
     _FILE,
-    {"landed_at": "timestamp", "local_time": "string", DATE: "date", **_MARKET_READINGS, **_SUPPLY_READINGS},
+    {"landed_at": "timestamp", "local_time": "string", DATE: "date", **_MARKET_READINGS, **_SUPPLY_READINGS, **_LOAD},
     DATE,
 )
-SNAPSHOT_MEANS = _daily_table(
+READING_TOTALS = _keyed_table("reading_totals", SERIES_DAY, TOTAL_TYPES | _LOAD, DATE)
+SNAPSHOT_MEANS = _keyed_table(
     "snapshot_means",
+    SERIES_DAY,
     {"n_snapshots": "bigint", "n_late": "bigint", **doubles(MARKET_MEASURES), "fear_greed_cls": "string"},
+    DATE,
 )
-SETTLED_BARS = _daily_table("settled_bars", dict.fromkeys(MARKETS, BAR_TYPE))
+SETTLED_BARS = _keyed_table("settled_bars", SERIES_DAY, dict.fromkeys(MARKETS, BAR_TYPE), DATE)
 SNAPSHOT_QUARANTINE = _keyed_table(
     "snapshot_quarantine",
     _FILE,
@@ -155,8 +160,11 @@ SERIES_MODELS = _run_table("series_models", {}, {"features": "array<string>", "p
 
 MODEL_GAUGES = _keyed_table("model_gauges", _GAUGE, {"run_id": "bigint", "metric_value": "double"})
 METRIC_HISTORY = _run_table(
-    "metric_history", {"metric": "string", "feature_name": "string"}, {"metric_value": "double"}
+    "metric_history",
+    {"metric": "string", "feature_name": "string"},
+    {"published_at": "timestamp", **doubles(["metric_value", "watched_value"])},
 )
+PUBLICATIONS = _run_table("publications", {}, {"published_at": "timestamp"})
 MARKET_GAUGES = _keyed_table(
     "market_gauges", {SERIES: "bigint", "metric": "string"}, {"metric_value": "double", "file_name": "string"}
 )
@@ -179,7 +187,7 @@ ALERTS = _keyed_table(
         "due_at": "timestamp",
         "holds_until": "timestamp",
     },
-    f"coalesce({_utc_month('ended_at')}, '{OPEN_ALERTS}')",
+    f"coalesce(string({utc_date('ended_at')}), '{OPEN_ALERTS}')",
     f"coalesce({utc_hour('ended_at')}, '{OPEN_ALERTS}')",
 )
 OUTBOX = _keyed_table(

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidecast.functions.numeric import finite
 from tidecast.functions.sql import derive, join_on, quoted, require_columns
 from tidecast.schemas import Schema, ddl
-from tidecast.session import materialize, scratch_folder
+from tidecast.session import MAX_BROADCAST_KEYS, materialize, scratch_folder
 from tidecast.sources.filesystem import Folder
 
 # A partition that has been appended to this often is rewritten, so that streams do not pile up small files.
@@ -116,7 +116,7 @@ class Table:
             self.rewrite(crowded, lambda stored: stored)
 
     def insert_new(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
-        """Add the rows whose key is not stored yet.
+        """Add the rows whose key is not stored yet. A small batch looks its keys up without shuffling the table.
 
         A caller that knows which ``partitions`` the rows belong to saves a pass over them.
         """
@@ -125,8 +125,11 @@ class Table:
             if partitions is None:
                 rows = materialize(rows)
                 partitions = self.partitions_of(rows)
+            keys, stored = self.spec.keys, self.read(partitions, base)
+            if rows.count() <= MAX_BROADCAST_KEYS:
+                stored = join_on(stored, rows.select(*keys).hint("broadcast"), keys, "semi")
             # Keys compress so well that Spark would take a large table for small and broadcast it.
-            rows = join_on(rows, self.read(partitions, base).hint("merge"), self.spec.keys, "anti")
+            rows = join_on(rows, stored.hint("merge"), keys, "anti")
         self.append(rows, base)
 
     def upsert(self, batch: DataFrame) -> DataFrame:
@@ -224,9 +227,9 @@ class Warehouse:
         self.fine_partitions = fine_partitions
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Warehouse:
+    def scratch(cls, spark: SparkSession, fine_partitions: bool = False) -> Warehouse:
         """An empty warehouse in the cluster's shared folder."""
-        return cls(spark, scratch_folder(spark))
+        return cls(spark, scratch_folder(spark), fine_partitions)
 
     def __getitem__(self, spec: TableSpec) -> Table:
         return Table(self.spark, f"{self.path}/{spec.name}", spec, self.fine_partitions)

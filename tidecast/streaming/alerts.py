@@ -1,7 +1,7 @@
 """The rule evaluator: follow metric samples and keep the table of pending, firing and ended alerts.
 
-A sample cannot change anything that happened before it. So only the time from a batch's earliest sample onwards is
-evaluated again, by the same operators as a full replay, starting from the alerts that were under way at that moment.
+A sample cannot change anything that happened before it. So only a batch's own gauges are evaluated again, from its
+earliest sample onwards, by the same operators as a full replay, starting from the alerts under way at that moment.
 Samples over an hour late are set apart, which keeps that time short. Neither the order of arrival nor the batch
 boundaries affect the result.
 """
@@ -15,15 +15,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tidecast.functions.clock import utc_hour
+from tidecast.functions.sql import join_on
 from tidecast.operators import alerts
 from tidecast.operators.alerts import TRACK, micros
-from tidecast.session import concurrently, materialize
+from tidecast.schemas import SERIES
+from tidecast.session import broadcast_if_few, concurrently, materialize
 from tidecast.sources import catalog
 from tidecast.sources.table import Warehouse
 from tidecast.streaming import runner
 
 LATE_AFTER_S = 3600
 
+_SAMPLED = (SERIES, "feature_name")
+
 
 def _revised(stored: DataFrame, samples: DataFrame, rules: DataFrame, restart_micros: int) -> DataFrame:
     """The ``stored`` alerts, with everything from the restart onwards derived from ``samples``."""
@@ -64,8 +68,14 @@ def evaluate_batch(warehouse: Warehouse, batch: DataFrame, rules: DataFrame, now
         advance_clock(warehouse, now)
         return
     recent = history.read(history.partitions(first_hour)).where(f"sampled_at >= timestamp_micros({needed_from})")
-    touched = {*table.partitions(first_hour), catalog.OPEN_ALERTS}
-    table.rewrite(touched, lambda stored: alerts.with_state(_revised(stored, recent, rules, restart), now))
+    sampled = broadcast_if_few(materialize(punctual.select(*_SAMPLED).distinct()))
+
+    def evaluated(stored: DataFrame) -> DataFrame:
+        own, others = (join_on(stored, sampled, _SAMPLED, how) for how in ("semi", "anti"))
+        revised = _revised(own, join_on(recent, sampled, _SAMPLED, "semi"), rules, restart)
+        return alerts.with_state(others.unionByName(revised, allowMissingColumns=True), now)
+
+    table.rewrite({*table.partitions(first_hour), catalog.OPEN_ALERTS}, evaluated)
 
 
 def advance_clock(warehouse: Warehouse, now: datetime) -> None:

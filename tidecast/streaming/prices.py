@@ -16,7 +16,8 @@ from tidecast.streaming import runner
 def follow_bars(warehouse: Warehouse, price_bars: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the price table at the latest version of every bar.
 
-    The winning versions are stored too, so an older download that lands later cannot undo a newer one.
+    The winning versions are stored too, so an older download that lands later cannot undo a newer one. A batch
+    rewrites the partitions of its days, so create the price table in a warehouse with fine partitions.
     """
     settled, prices = warehouse[catalog.SETTLED_BARS], warehouse[catalog.PRICES]
 

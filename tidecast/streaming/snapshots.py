@@ -12,17 +12,22 @@ from tidecast.functions.sql import literal
 from tidecast.operators import polls, snapshots
 from tidecast.plans import snapshot_load
 from tidecast.schemas import DATE, FILE_KEY, POLL_KEY
-from tidecast.session import materialize, one_shuffle_partition_per_core, spread
+from tidecast.session import materialize, shuffle_partitions, spread
 from tidecast.sources import catalog
 from tidecast.sources.table import Warehouse
 from tidecast.streaming import runner
 
 
-def follow_gauges(warehouse: Warehouse, files: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep four gauges per series at the values of its newest snapshot. The state is one row per series."""
+def follow_gauges(
+    warehouse: Warehouse, files: DataFrame, every: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
+    """Keep four gauges per series at the values of its newest snapshot.
+
+    The state is one row per series, in ``state_partitions`` or else in the session's number of shuffle partitions.
+    """
     newest = snapshots.newest_readings(files, list(snapshots.GAUGE_SOURCES.values()))
     table = warehouse[catalog.MARKET_GAUGES]
-    with one_shuffle_partition_per_core(warehouse.spark):
+    with shuffle_partitions(warehouse.spark, state_partitions):
         return runner.start(warehouse, table.spec.name, snapshots.market_gauges(newest), table.upsert, every)
 
 
@@ -39,9 +44,16 @@ def release_finished_days(warehouse: Warehouse, today: date) -> None:
 
 
 def follow_daily_means(
-    warehouse: Warehouse, files: DataFrame, today: Callable[[], date], every: str | None = None
+    warehouse: Warehouse,
+    files: DataFrame,
+    today: Callable[[], date],
+    every: str | None = None,
+    unstreamed: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Keep the daily means of finished days current, however late or often a file arrives."""
+    """Keep the daily means of finished days current, however late or often a file arrives.
+
+    The ``unstreamed`` files, which the stream will never deliver, are loaded before it starts.
+    """
 
     def store(batch: DataFrame) -> None:
         open_day = today()
@@ -53,6 +65,8 @@ def follow_daily_means(
     def catch_up() -> None:
         release_finished_days(warehouse, today())
 
+    if unstreamed is not None:
+        store(unstreamed)
     return runner.start(warehouse, catalog.SNAPSHOT_MEANS.name, files, store, every, catch_up)
 
 
