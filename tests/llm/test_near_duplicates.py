@@ -8,7 +8,8 @@ import pytest
 
 from tests.llm.texts import ODD_TEXTS, SPACED_WORD, documents, prose, words_of
 from tests.support import frame, tuples
-from tidecast.llm import groups, queries
+from tidecast import session
+from tidecast.llm import queries
 from tidecast.llm.components import connected_components
 from tidecast.llm.minhash import MinHash
 from tidecast.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
@@ -78,7 +79,7 @@ def test_groups_match_all_pairs_around_the_threshold(spark):
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark, monkeypatch):
-    monkeypatch.setattr(groups, "MAX_BROADCAST_IDS", 0)
+    monkeypatch.setattr(session, "MAX_BROADCAST_KEYS", 0)
     text, other = prose(80, 1), prose(80, 2)
     stay = [(None, text, 0), (None, text, 0), (1, text, None), (3, other, 3), (5, None, 5), (6, None, 6)]
     go = [(2, f"{text} tail", 2), (3, other, 3), (3, "shorter text under the same id", 3), (4, text.upper(), 4)]
@@ -87,6 +88,13 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark, monkeypatch):
     assert kept.columns == docs.columns and tuples(kept.drop("kept")) == stay
 
 
+def test_groups_of_copies_that_hold_most_rows(spark):
+    source, near = random.Random(3), prose(100, 2)
+    texts = [[prose(50, 1), edited(near, 1, source), prose(30, 10 + key)][key % 3] for key in range(6000)]
+    found = tuples(find_near_duplicates(documents(spark, texts)), "doc_id", "component_id")
+    assert found == [(key, key if key % 3 == 2 else key % 3) for key in range(6000)]
+
+
 def test_empty_table(spark):
     found = find_near_duplicates(documents(spark, []))
     assert found.columns == ["doc_id", "n_shingles", "component_id", "kept"] and found.isEmpty()

@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from tidecast.functions.sql import local_rows, over, summarize
 from tidecast.session import materialize
 
-MAX_BROADCAST_IDS = 1_000_000
-
 
 @dataclass(frozen=True)
 class FileBudget:
@@ -54,11 +52,6 @@ def lookup_table(rows: DataFrame, key: str, aggregates: Mapping[str, str]) -> Da
     return grouped.drop("group_key")
 
 
-def broadcast_if_few(ids: DataFrame) -> DataFrame:
-    """Mark a stored list of ids for broadcast if it is short, which spares the texts a shuffle."""
-    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
-
-
 def top_grades(rows: DataFrame, grade: str, limit: int) -> DataFrame:
     """The rows of as many of the highest grades as fit into ``limit``. A histogram finds the cut without a sort.
 

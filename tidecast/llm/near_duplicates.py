@@ -17,8 +17,9 @@ from tidecast.functions.sql import quoted, summarize
 from tidecast.llm.batches import per_text
 from tidecast.llm.columns import with_fields
 from tidecast.llm.components import connected_components, with_components
-from tidecast.llm.groups import FileBudget, broadcast_if_few, lookup_table, with_group_summary
+from tidecast.llm.groups import FileBudget, lookup_table, with_group_summary
 from tidecast.llm.minhash import SHINGLES, SKETCH, MinHash
+from tidecast.session import broadcast_if_few
 
 THRESHOLD = 0.75
 
