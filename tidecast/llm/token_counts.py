@@ -21,8 +21,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from tidecast.functions.sql import quoted, summarize
 from tidecast.llm.batches import Characters, Words, bounds_of, chunks, lists_of, per_text, run_sums, strings_of
 from tidecast.llm.columns import text_of, with_fields
-from tidecast.llm.groups import top_grades
-from tidecast.session import materialize
+from tidecast.llm.groups import FileBudget, top_grades
 
 MAX_COMMON_PRETOKENS = 500_000
 MAX_COMMON_BYTES = 32
@@ -152,7 +151,8 @@ def count_tokens(
     """
     splitter, tokenizer = load_tokenizer(tokenizer_path)
     texts = docs.selectExpr(f"{quoted(id_col)} AS id", f"{text_of(text_col)} AS text")
-    vocabulary = materialize(pretoken_vocabulary(texts, splitter, tokenizer))
+    budget = FileBudget.of(docs)
+    vocabulary = budget.store(pretoken_vocabulary(texts, splitter, tokenizer))
     common = _common_pretokens(vocabulary, max_common)
     common_words = common["pretoken"].combine_chunks().cast(pa.string())
     common_pieces = np.append(common["pieces"].to_numpy(), 0).astype(np.uint8)
@@ -185,4 +185,4 @@ def count_tokens(
         "n_tokens": "max(totals.common_tokens) + coalesce(sum(frequency * pieces), 0) div count(totals)",
     }
     counted = summarize(entries.join(vocabulary.hint("merge"), "pretoken", "left"), ["id", "variant"], counts)
-    return counted.select(F.col("id").alias(id_col), *counts)
+    return budget.gather(counted).select(F.col("id").alias(id_col), *counts)
