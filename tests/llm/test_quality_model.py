@@ -53,7 +53,8 @@ def test_unusable_labels_are_ignored(spark):
     clean = [(key, key % 2) for key in range(150)]
     dirty = [*clean, *clean[:20], (None, 1), (160, None), (161, 7), (999, 0)]
     docs = documents(spark, texts)
-    first, second = (train_quality_model(docs, frame(spark, "doc_id bigint, quality int", rows)) for rows in (clean, dirty))
+    tables = (frame(spark, "doc_id bigint, quality int", rows) for rows in (clean, dirty))
+    first, second = (train_quality_model(docs, labels) for labels in tables)
     assert np.array_equal(first.leaves, second.leaves)
     assert [round(row["score"]) for row in by_id(score_quality(docs, first))] == [key % 2 for key in range(200)]
 

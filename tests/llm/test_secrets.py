@@ -47,7 +47,8 @@ def random_tokens(encoding: str, length: int, count: int) -> list[str]:
 
 def test_signatures_match_plain_regular_expressions(spark):
     source = random.Random(3)
-    parts = ["token", "PassWord", "api_key", "ſecret", "=", ": ", '"', " ", "\n", "😀", "abc", "x1.y2/z", HEX, ACCESS, "AKIA"]
+    parts = ["token", "PassWord", "api_key", "ſecret", "=", ": ", '"', " ", "\n", "😀", "abc", "x1.y2/z"]
+    parts += [HEX, ACCESS, "AKIA"]
     texts = [*ODD_TEXTS, "token=token: abcdefg", HEX[:23], ACCESS[:19], f"é {HEX} " * 3000]
     texts += ["".join(source.choices(parts, k=30)) for _ in range(300)]
     for row, text in zip(by_id(find_secrets(documents(spark, texts))), texts, strict=True):
@@ -69,7 +70,8 @@ def test_random_tokens_are_found_and_longer_ones_more_surely(spark):
     rows = by_id(find_secrets(documents(spark, [f"see {token} here" for token in tokens])))
     short, long = np.array([bool(row["secrets"]) for row in rows]).reshape(2, -1).mean(axis=1)
     assert 0.7 < short < long and long > 0.93
-    assert all((s["start"], s["end"]) == (4, 4 + len(token)) for row, token in zip(rows, tokens) for s in row["secrets"])
+    for row, token in zip(rows, tokens):
+        assert all((span["start"], span["end"]) == (4, 4 + len(token)) for span in row["secrets"])
 
 
 def test_a_stricter_rate_finds_fewer(spark):

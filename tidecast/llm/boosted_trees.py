@@ -18,7 +18,7 @@ class Boosting:
 
 @dataclass(frozen=True)
 class Forest:
-    """Complete binary trees, one per row. Node ``i`` has the children ``2i + 1`` and, above its threshold, ``2i + 2``."""
+    """Complete binary trees, one per row. Node ``i`` leads to ``2i + 1`` and, above its threshold, ``2i + 2``."""
 
     bias: float
     features: np.ndarray

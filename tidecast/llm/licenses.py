@@ -79,7 +79,7 @@ class LicenseScanner:
             rule = self._rules[position]
             for match in re.finditer(f" (?:{rule.pattern})(?= )", line):
                 start, end = np.searchsorted(blanks, match.span()).tolist()
-                yield {"label": rule.label, "pattern": rule.pattern, "priority": rule.priority, "start": start, "end": end}
+                yield dict(label=rule.label, pattern=rule.pattern, priority=rule.priority, start=start, end=end)
 
 
 def _resolve(matches: list[dict], n_words: int) -> list[dict]:

@@ -55,7 +55,7 @@ class MinHash:
         return shingles[fresh[:-1]], bounds - np.searchsorted(np.flatnonzero(~fresh), bounds)
 
     def signatures(self, shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Each set's smallest hash in every bin. An empty bin copies the first filled one in a random order of its own."""
+        """Each set's smallest hash in every bin. An empty bin copies the first filled one in its own random order."""
         bins = self.bands * self.rows
         minima = np.full((len(bounds) - 1, bins), _EMPTY, np.uint64)
         cells = owners_of(bounds) * bins + ((shingles >> 32) * np.uint64(bins) >> 32).view(np.int64)

@@ -67,7 +67,8 @@ def _bridges(nodes: DataFrame, threshold: float, budget: FileBudget) -> DataFram
     entries = nodes.selectExpr("node", "component", "explode(shingles) AS shingle")
     spread = {"holders": "count(*)", "mixed": "min(component) <> max(component)"}
     shared = with_group_summary(entries, "shingle", spread, having="mixed")
-    ranked = summarize(shared, ["node"], {"ranked": "sort_array(collect_list(struct(holders, shingle)), false).shingle"})
+    commonest_first = "sort_array(collect_list(struct(holders, shingle)), false).shingle"
+    ranked = summarize(shared, ["node"], {"ranked": commonest_first})
     postings = (
         ranked.join(nodes.select("node", "component", "weight", "size"), "node")
         .selectExpr("node", "component", "weight", "size", "posexplode(ranked) AS (commoner, shingle)")

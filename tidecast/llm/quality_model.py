@@ -109,5 +109,8 @@ def score_quality(docs: DataFrame, model: Forest, text_col: str = "text") -> Dat
     Equal texts score alike, a null one as the empty one, and long ones are measured whole. Repeated rows stay, a
     column named ``score`` is replaced, and an empty table stays empty.
     """
-    score = per_text(lambda texts: {"score": model.probabilities(text_statistics(texts))}, {"score": "double"}, text_col)
-    return with_fields(docs, score)
+
+    def score(texts: pa.StringArray) -> dict:
+        return {"score": model.probabilities(text_statistics(texts))}
+
+    return with_fields(docs, per_text(score, {"score": "double"}, text_col))

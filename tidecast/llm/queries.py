@@ -28,7 +28,12 @@ PIECE_TOKENIZER = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 512
 GOOD_SCORE = 0.7
 HEADLINE_LICENSES = ("gnu general public license", "apache license", "cc by", "mit license")
-URL_RULES = (("net", "/", BLOCK), ("example.net", "/en/", ALLOW), ("example.com", "/de/", BLOCK), ("org", "/fr/", ALLOW))
+URL_RULES = (
+    ("net", "/", BLOCK),
+    ("example.net", "/en/", ALLOW),
+    ("example.com", "/de/", BLOCK),
+    ("org", "/fr/", ALLOW),
+)
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -49,7 +54,8 @@ def _held_out(folds: int, fold: int) -> str:
 def token_counts(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's size in bytes and byte-level BPE tokens, and whether it overflows a context of 512."""
     counts = count_tokens(read_table(spark, sf_dir, "documents"), tokenizer_path(BYTE_TOKENIZER, tokenizer_dir))
-    return counts.selectExpr("doc_id", "n_bytes", "n_tokens", f"n_tokens > {CONTEXT_TOKENS} AS over_limit", "n_pretokens")
+    over_limit = f"n_tokens > {CONTEXT_TOKENS} AS over_limit"
+    return counts.selectExpr("doc_id", "n_bytes", "n_tokens", over_limit, "n_pretokens")
 
 
 def piece_encoding(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
