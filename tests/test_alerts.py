@@ -110,7 +110,8 @@ def test_notices_of_training_runs_equal_a_step_by_step_replay(spark, small_dir):
     superseded = {key: later[1] for key, later in zip(run_at, list(run_at)[1:]) if key[0] == later[0]}
 
     tested = stated(small_dir, "regression_metrics").query("split_name == 'test'").to_dict("records")
-    gauges = [(row["run_id"], f"ml_model_{name}", None, row[name]) for row in tested for name in ("r2", "smape", "rmse")]
+    names = ("r2", "smape", "rmse")
+    gauges = [(row["run_id"], f"ml_model_{name}", None, row[name]) for row in tested for name in names]
     by_ks = drift_by_column(spark, small_dir).where("test_name = 'ks'")
     drifts = top_feature_drift(spark, small_dir).join(by_ks, ["series_id", "feature"], "semi")
     gauges += tuples(drifts.selectExpr("run_id", "'ml_feature_drift_score'", "feature", "statistic"))
