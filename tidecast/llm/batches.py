@@ -103,6 +103,10 @@ class Words:
         """Each distinct word's position in a vocabulary, or -1."""
         return pc.index_in(self.distinct, value_set=vocabulary).fill_null(-1).to_numpy()
 
+    def words_left(self) -> np.ndarray:
+        """For each word, how many its text has from there on."""
+        return np.repeat(self.bounds[1:], np.diff(self.bounds)) - np.arange(len(self.indexes))
+
     def frequencies(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each text's distinct words, how often it holds them, and the bounds of the texts among these."""
         pairs, counts = np.unique(owners_of(self.bounds) << 32 | self.indexes, return_counts=True)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -18,6 +19,7 @@ from tidecast.functions.sql import derive, literal, quoted
 from tidecast.llm.batches import NOT_ALPHANUMERIC, Words, per_text
 from tidecast.llm.columns import let, restore, restore_without, running, set_aside, struct_of, text_of, with_fields
 from tidecast.llm.suffix_automaton import ROOT, SuffixAutomaton
+from tidecast.llm.window_screen import WindowScreen
 from tidecast.session import materialize
 
 WINDOW = 13
@@ -32,20 +34,21 @@ _OVERLAP = {
     "items": "array<string>",
     "spans": "array<struct<start: int, end: int, first_word: int, n_words: int>>",
 }
+_NO_OVERLAP = {"longest_match": "0L", "items": "array()", "spans": "array()"}
+_SCREENED = {"n_words": "bigint", "suspect": "boolean"}
 
 
 def _pair_slots(words: np.ndarray) -> np.ndarray:
     return (words[:-1].astype(np.int64) * 1_000_003 + words[1:]) & (_PAIR_SLOTS - 1)
 
 
-class BenchmarkIndex:
+class BenchmarkShard:
     """The windows of some test items: any ``window`` consecutive words, or the whole of a shorter item.
 
     Words are runs of ASCII letters, digits and any non-ASCII characters, with A-Z lower-cased.
     """
 
-    def __init__(self, item_ids: Sequence[str | None], texts: pa.StringArray, window: int = WINDOW):
-        words = Words.split(texts, NOT_ALPHANUMERIC)
+    def __init__(self, item_ids: Sequence[str | None], words: Words, window: int = WINDOW):
         items = [part.tolist() for part in np.split(words.indexes, words.bounds[1:-1])]
         self._window = window
         self._vocabulary = words.distinct
@@ -102,25 +105,40 @@ class BenchmarkIndex:
         return zip(cuts[worthwhile].tolist(), cuts[worthwhile + 1].tolist())
 
 
+@dataclass(frozen=True)
+class BenchmarkIndex:
+    """The shards of a benchmark and, if there are several, one screen of all their windows."""
+
+    shards: Sequence[Broadcast[BenchmarkShard]]
+    screen: Broadcast[WindowScreen] | None
+
+
 def index_benchmark(
     benchmark: DataFrame,
     id_col: str = "item_id",
     text_col: str = "text",
     window: int = WINDOW,
     shard_bytes: int = SHARD_BYTES,
-) -> list[Broadcast[BenchmarkIndex]]:
+) -> BenchmarkIndex:
     """Index a table of items in shards of about ``shard_bytes`` of text. No process ever needs two shards at once."""
     items = benchmark.selectExpr(f"string({quoted(id_col)}) AS id", f"{text_of(text_col)} AS text").distinct()
     size = items.selectExpr("coalesce(sum(octet_length(concat_ws(' ', id, text)) + 8), 1)").first()[0]
-    n_shards, shards = math.ceil(size / shard_bytes), []
+    broadcast, n_shards = benchmark.sparkSession.sparkContext.broadcast, math.ceil(size / shard_bytes)
+    shards, screen = [], WindowScreen(size, window)
     for shard in range(n_shards):
         table = items.where(f"pmod(xxhash64(id, text), {n_shards}) = {shard}").toArrow()
-        index = BenchmarkIndex(table["id"].to_pylist(), table["text"].combine_chunks().cast(pa.string()), window)
-        shards.append(benchmark.sparkSession.sparkContext.broadcast(index))
-    return shards
+        words = Words.split(table["text"].combine_chunks().cast(pa.string()), NOT_ALPHANUMERIC)
+        shards.append(broadcast(BenchmarkShard(table["id"].to_pylist(), words, window)))
+        screen.add(words)
+    return BenchmarkIndex(shards, broadcast(screen) if n_shards > 1 else None)
+
 
+def _screen(screen: Broadcast[WindowScreen], texts: pa.StringArray) -> dict:
+    words = Words.split(texts, NOT_ALPHANUMERIC)
+    return {"n_words": np.diff(words.bounds), "suspect": screen.value.suspects(words)}
 
-def _overlap(shard: Broadcast[BenchmarkIndex], texts: pa.StringArray) -> dict:
+
+def _overlap(shard: Broadcast[BenchmarkShard], texts: pa.StringArray) -> dict:
     index, words = shard.value, Words.split(texts, NOT_ALPHANUMERIC)
     longest, items, spans = [0] * len(texts), [[]] * len(texts), [[]] * len(texts)
     for text, occurrences in groupby(index.occurrences(words), itemgetter(0)):
@@ -152,13 +170,13 @@ def _joined(spans: str) -> str:
     return let(values, f"transform(opens, (i, k) -> {struct_of(span)})")
 
 
-def _with_overlap(docs: DataFrame, shards: Sequence[Broadcast], text_col: str, percent: float) -> DataFrame:
-    """Each input row, set aside, with its hits. Every shard after the first takes one more pass over the texts."""
+def _search(rows: DataFrame, shards: Sequence[Broadcast]) -> DataFrame:
+    """Add the fields of ``_OVERLAP``. The rows are stored between shards, so that a task needs only one."""
 
     def searched(rows: DataFrame, shard: Broadcast) -> DataFrame:
         return with_fields(rows, per_text(partial(_overlap, shard), _OVERLAP, "given"))
 
-    rows = searched(set_aside(docs, text_col), shards[0])
+    rows = searched(rows, shards[0])
     combined = {
         "longest_match": "greatest(longest_match, earlier_longest_match)",
         "items": "sort_array(array_union(items, earlier_items))",
@@ -167,14 +185,29 @@ def _with_overlap(docs: DataFrame, shards: Sequence[Broadcast], text_col: str, p
     for shard in shards[1:]:
         earlier = materialize(derive(rows, {f"earlier_{name}": name for name in combined}))
         rows = derive(searched(earlier, shard), combined)
+    return rows
+
+
+def _with_overlap(docs: DataFrame, index: BenchmarkIndex, text_col: str, percent: float) -> DataFrame:
+    """Each input row, set aside, with its hits.
+
+    With several shards the texts are read twice, and only those that the screen suspects are stored and searched.
+    """
+    rows = set_aside(docs, text_col)
+    if index.screen:
+        screened = with_fields(rows, per_text(partial(_screen, index.screen), _SCREENED, "given"))
+        cleared = derive(screened.where("NOT suspect"), _NO_OVERLAP)
+        rows = _search(materialize(screened.where("suspect")), index.shards).select(cleared.columns).union(cleared)
+    else:
+        rows = _search(rows, index.shards)
     counted = derive(rows, {"n_hit": "aggregate(spans, 0L, (total, s) -> total + s.n_words)"})
     return derive(counted, {"contaminated": f"n_hit > 0 AND 100 * n_hit >= {literal(percent)} * n_words"})
 
 
 def find_contamination(
-    docs: DataFrame, shards: Sequence[Broadcast], text_col: str = "text", percent: float = CONTAMINATED_PERCENT
+    docs: DataFrame, index: BenchmarkIndex, text_col: str = "text", percent: float = CONTAMINATED_PERCENT
 ) -> DataFrame:
-    """Add how much of each text is benchmark material, given the ``shards`` of ``index_benchmark``.
+    """Add how much of each text is benchmark material, given the ``index`` from ``index_benchmark``.
 
     ``n_hit`` of its ``n_words`` lie in an occurrence of a window, and form ``spans`` (code points, end excluded).
     ``longest_match`` is the most words that such a place shares in a row with its item. ``items`` are the ids of all
@@ -185,12 +218,12 @@ def find_contamination(
     stay, columns with these names are replaced, an empty benchmark hits nothing and an empty table stays empty.
     """
     added = {name: name for name in ("n_words", "n_hit", "longest_match", "items", "spans", "contaminated")}
-    return restore(_with_overlap(docs, shards, text_col, percent), docs, added)
+    return restore(_with_overlap(docs, index, text_col, percent), docs, added)
 
 
 def decontaminate(
     docs: DataFrame,
-    shards: Sequence[Broadcast],
+    index: BenchmarkIndex,
     text_col: str = "text",
     percent: float = CONTAMINATED_PERCENT,
     cut_words: int = WINDOW,
@@ -199,5 +232,5 @@ def decontaminate(
 
     The columns stay as they are, and so does every row without such a span.
     """
-    clean = _with_overlap(docs, shards, text_col, percent).where("NOT contaminated")
+    clean = _with_overlap(docs, index, text_col, percent).where("NOT contaminated")
     return restore_without(clean, docs, text_col, f"filter(spans, s -> s.n_words >= {cut_words})")

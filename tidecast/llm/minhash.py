@@ -9,19 +9,12 @@ import pyarrow as pa
 import xxhash
 
 from tidecast.llm.batches import WHITE_SPACE, Words, bounds_of, lists_of, owners_of
+from tidecast.llm.hashing import ODD, mix, word_hashes
 
 SKETCH = {"size": "bigint", "fingerprint": "binary", "buckets": "array<bigint>"}
 SHINGLES = {"size": "bigint", "fingerprint": "binary", "shingles": "array<bigint>"}
 
 _EMPTY = np.iinfo(np.uint64).max
-_ODD = np.uint64(0x9E3779B97F4A7C15)
-
-
-def _mix(values: np.ndarray) -> np.ndarray:
-    """The SplitMix64 finaliser, a permutation of the 64-bit integers."""
-    values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ values >> 27) * np.uint64(0x94D049BB133111EB)
-    return values ^ values >> 31
 
 
 @dataclass(frozen=True)
@@ -35,16 +28,13 @@ class MinHash:
     def shingle_sets(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The sorted, distinct 64-bit hashes of each text's shingles in a row, and the texts' bounds among them."""
         words = Words.split(texts, WHITE_SPACE)
-        spelled = words.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64, len(spelled))[words.indexes]
-        lengths = np.diff(words.bounds)
-        words_left = np.repeat(words.bounds[1:], lengths) - np.arange(len(hashes))
+        hashes, lengths, words_left = word_hashes(words), np.diff(words.bounds), words.words_left()
 
         shingles = hashes.copy()
         for step in range(1, self.shingle_words):
-            shingles *= _ODD
+            shingles *= ODD
             shingles[:-step] += hashes[step:] * (words_left[:-step] > step)
-        shingles = _mix(shingles[words_left >= np.repeat(np.minimum(lengths, self.shingle_words), lengths)])
+        shingles = mix(shingles[words_left >= np.repeat(np.minimum(lengths, self.shingle_words), lengths)])
         bounds = bounds_of(np.maximum(lengths - self.shingle_words + 1, lengths > 0))
 
         for start, end in zip(bounds.tolist(), bounds[1:].tolist()):
@@ -63,7 +53,7 @@ class MinHash:
 
         dense = minima.copy()
         sets, empty = np.nonzero((minima == _EMPTY) & (np.diff(bounds) > 0)[:, None])
-        for donors in _mix(np.arange(1, bins * bins + 1, dtype=np.uint64) * _ODD).reshape(bins, bins).argsort(axis=0):
+        for donors in mix(np.arange(1, bins * bins + 1, dtype=np.uint64) * ODD).reshape(bins, bins).argsort(axis=0):
             if not sets.size:
                 break
             dense[sets, empty] = borrowed = minima[sets, donors[empty]]
@@ -76,7 +66,7 @@ class MinHash:
         signatures = self.signatures(shingles, bounds).reshape(len(texts), self.rows, self.bands)
         buckets = np.arange(self.bands, dtype=np.uint64)
         for row in range(self.rows):
-            buckets = _mix(buckets + signatures[:, row])
+            buckets = mix(buckets + signatures[:, row])
         listed = lists_of(buckets.ravel().view(np.int64), np.arange(len(texts) + 1) * self.bands)
         return _identity(shingles, bounds) | {"buckets": listed}
 
