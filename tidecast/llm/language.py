@@ -26,7 +26,7 @@ EXCERPT_CHARS = 120
 MAX_LANGUAGES = 200
 MAX_MODEL_BYTES = 1 << 29
 
-# Texts are parsed in blocks, all blocks in step. Every block starts a phrase, alike in all languages.
+# Texts are parsed in blocks, all blocks in step. Phrases run on across blocks, so their size changes no result.
 BLOCK_BYTES = 256
 _PADDING = 0
 _LETTERS_ONLY = bytes(code if code > 127 or chr(code) in string.ascii_lowercase else ord(" ") for code in range(256))
@@ -67,13 +67,35 @@ class PhraseCounter:
         table[:, _PADDING] = ROOT
         self.table = table.ravel()
 
-    def count(self, blocks: np.ndarray) -> np.ndarray:
-        """The number of phrases in each column of bytes."""
-        entries, phrases = np.zeros((2, blocks.shape[1]), np.int32)
+    def count(self, blocks: np.ndarray, continues: np.ndarray) -> np.ndarray:
+        """How many phrases start in each column of bytes. ``continues`` marks those that carry on the text before.
+
+        Parses that begin at different places soon fall into step, so a first pass nearly always finds the entry
+        that each block hands to the next. A block that got a wrong one is parsed again on its own.
+        """
+        guesses, _ = self._parse_all(blocks, np.zeros(len(continues), np.int32))
+        firsts = np.roll(guesses, 1) * continues
+        lasts, phrases = self._parse_all(blocks, firsts)
+        for block in np.flatnonzero(continues & (firsts != np.roll(lasts, 1))).tolist():
+            while block < len(continues) and continues[block] and firsts[block] != lasts[block - 1]:
+                firsts[block] = lasts[block - 1]
+                lasts[block], phrases[block] = self._parse_one(blocks[:, block], int(firsts[block]))
+                block += 1
+        return phrases
+
+    def _parse_all(self, blocks: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        phrases = np.zeros_like(entries)
         for step in blocks:
             entries = self.table.take((entries & ~1) + self._symbols.take(step))
             phrases += entries & 1
-        return phrases
+        return entries, phrases
+
+    def _parse_one(self, block: np.ndarray, entry: int) -> tuple[int, int]:
+        table, phrases = memoryview(self.table), 0
+        for symbol in self._symbols.take(block).tolist():
+            entry = table[(entry & ~1) + symbol]
+            phrases += entry & 1
+        return entry, phrases
 
 
 class LanguageModel:
@@ -93,7 +115,8 @@ class LanguageModel:
         padding = -np.diff(bounds) % BLOCK_BYTES
         block_bounds = bounds_of(np.diff(bounds) + padding) // BLOCK_BYTES
         blocks = np.insert(data, np.repeat(bounds[1:], padding), _PADDING).reshape(-1, BLOCK_BYTES).T.copy()
-        return np.column_stack([run_sums(counter.count(blocks), block_bounds) for counter in self._counters])
+        continues = ~np.isin(np.arange(blocks.shape[1]), block_bounds)
+        return np.column_stack([run_sums(counter.count(blocks, continues), block_bounds) for counter in self._counters])
 
     def predict(self, texts: pa.StringArray) -> dict:
         if not self.languages:
