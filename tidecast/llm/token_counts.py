@@ -170,8 +170,9 @@ def count_tokens(
             "rare": lists_of(pa.StructArray.from_arrays(entries, ["pretoken", "frequency"]), bounds_of(rare)[bounds]),
         }
 
+    variants = texts.withColumn("variant", F.xxhash64("text"))
+    tallies = with_fields(variants, per_text(tally, _TALLY, "text", _CHUNK_BYTES))
     # A document's totals travel on its first row. One without rare pre-tokens joins on its id to avoid a null hot key.
-    tallies = with_fields(texts.withColumn("variant", F.hash("text")), per_text(tally, _TALLY, "text", _CHUNK_BYTES))
     entries = tallies.selectExpr("*", "posexplode_outer(rare) AS (place, entry)").selectExpr(
         "id",
         "variant",
