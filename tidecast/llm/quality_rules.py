@@ -73,22 +73,41 @@ MEASURES = {name: f"c.{name}" for name in _COUNTS} | {
 }
 
 
+def _window_hashes() -> str:
+    """A 32-bit hash of each window of ``words``. Every pass doubles the number of words that a hash stands for."""
+    hashes, covered = "words", 1
+    while covered < REPEAT_WINDOW:
+        step = min(covered, REPEAT_WINDOW - covered)
+        halves = f"slice(parts, 1, size(parts) - {step}), slice(parts, {step + 1}, size(parts) - {step})"
+        hashes = let({"parts": hashes}, f"zip_with({halves}, (head, tail) -> hash(head, tail))")
+        covered += step
+    return hashes
+
+
+def _twins(values: str, key: str) -> str:
+    """The elements of an array that share their ``key``, the part by which they sort first, with another one."""
+    own, before, after = map(key.format, ("item", "get(ordered, i - 1)", "get(ordered, i + 1)"))
+    twins = f"filter(ordered, (item, i) -> {own} = {before} OR {own} = {after})"
+    return let({"ordered": f"sort_array({values})"}, twins)
+
+
 def _repeated_words() -> str:
-    """The number of ``words`` inside windows that occur twice or more. Only texts that have such are sorted."""
-    window = "concat_ws(' ', " + ", ".join(f"words[i + {step}]" for step in range(REPEAT_WINDOW)) + ")"
-    twin = "w.phrase = get(ordered, i - 1).phrase OR w.phrase = get(ordered, i + 1).phrase"
+    """The number of ``words`` inside windows that occur twice or more.
+
+    Spelling out every window would take many times a text's size, so only those with equal hashes are compared.
+    """
+    start = "int(mark & 2147483647)"
+    window = struct_of({"phrase": f"concat_ws(' ', slice(words, {start} + 1, {REPEAT_WINDOW}))", "start": start})
     gains = f"transform(starts, (start, i) -> least({REPEAT_WINDOW}, get(starts, i + 1) - start))"
     covered = let(
         {
-            "ordered": "sort_array(transform(windows, (phrase, i) -> named_struct('phrase', phrase, 'start', i)))",
-            "starts": f"sort_array(transform(filter(ordered, (w, i) -> {twin}), w -> w.start))",
+            "suspects": _twins("transform(hashes, (h, i) -> shiftleft(bigint(h), 32) | i)", "shiftright({}, 32)"),
+            "repeats": _twins(f"transform(suspects, mark -> {window})", "{}.phrase"),
+            "starts": "sort_array(repeats.start)",
         },
         f"aggregate({gains}, 0, (total, gain) -> total + gain)",
     )
-    counted = let(
-        {"windows": f"transform(sequence(0, size(words) - {REPEAT_WINDOW}), i -> {window})"},
-        f"if(size(array_distinct(windows)) = size(windows), 0, {covered})",
-    )
+    counted = let({"hashes": _window_hashes()}, f"if(size(array_distinct(hashes)) = size(hashes), 0, {covered})")
     return f"if(size(words) > {REPEAT_WINDOW}, {counted}, 0)"
 
 
