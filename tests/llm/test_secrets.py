@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from statistics import NormalDist
 
 import numpy as np
 import pytest
@@ -65,6 +66,26 @@ def test_p_values_of_random_tokens_are_about_uniform(spark):
         assert p_values.mean() == pytest.approx(0.5, abs=0.05) and 0.02 < (p_values < 0.05).mean() < 0.09
 
 
+def test_statistics_are_exact_across_the_blocks_of_a_long_token(spark):
+    tokens = [random_tokens("base62", length, 1)[0] for length in (64, 1023, 1024, 1025, 1026, 2049, 50_000)]
+    rows = by_id(documents(spark, tokens).selectExpr("doc_id", f"inline(array({randomness_tests('text')}))"))
+    signs, below = "".join(ENCODINGS["base62"]), NormalDist().cdf
+    for row, token in zip(rows, tokens, strict=True):
+        codes = np.array([signs.index(sign) for sign in token])
+        expected, centred, variance = len(token) / 62, codes - 30.5, 2 / (9 * 61)
+        chi_squared = ((np.bincount(codes, minlength=62) - expected) ** 2 / expected).sum()
+        correlation = centred[1:] @ centred[:-1] / (np.arange(62).var() * np.sqrt(len(token) - 1))
+        uniformity = below((1 - variance - np.cbrt(chi_squared / 61)) / np.sqrt(variance))
+        assert row["runs"] == len(re.findall("[0-9]+|[A-Z]+|[a-z]+", token))
+        assert row["uniformity"] == pytest.approx(uniformity, abs=1e-6)
+        assert row["independence"] == pytest.approx(2 * below(-abs(correlation)), abs=1e-6)
+
+
+def test_a_token_that_no_encoding_spells_is_no_secret(spark):
+    (row,) = by_id(find_secrets(documents(spark, ["+_" + random_tokens("base62", 3000, 1)[0]])))
+    assert row["secrets"] == []
+
+
 def test_random_tokens_are_found_and_longer_ones_more_surely(spark):
     tokens = [token for length in (20, 64) for name in ENCODINGS for token in random_tokens(name, length, 40)]
     rows = by_id(find_secrets(documents(spark, [f"see {token} here" for token in tokens])))

@@ -50,6 +50,7 @@ _CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 _CLASS_RUN = r"[0-9]+|[A-Z]+|[a-z]+|[^0-9A-Za-z]+"
 # Evidence against an ordinary token grows with its length: this many signs add as much as chance alone yields.
 _SIGNS_PER_EVIDENCE = 4
+_BLOCK_SIGNS = 1024
 
 
 def _matches(pattern: str) -> str:
@@ -90,6 +91,25 @@ def _encoding_of(token: str) -> str:
     return f"get(filter(array({', '.join(encodings)}), e -> btrim({token}, e.signs) = ''), 0)"
 
 
+def _neighbour_sums() -> str:
+    """Over all neighbouring signs of ``word``: the number of class ``changes``, and the sum of centred ``products``.
+
+    An embedded file is one token of millions of signs, so it is taken apart in blocks that overlap by one sign.
+    """
+    block = {
+        "block": f"string(substring(raw, first_sign, {_BLOCK_SIGNS + 1}))",
+        "codes": "transform(split(block, ''), sign -> instr(e.signs, sign) - (e.k + 1) / 2)",
+    }
+    products = "transform(codes, (c, i) -> c * coalesce(get(codes, i + 1), 0))"
+    sums = {
+        "changes": f"so_far.changes + regexp_count(block, {literal(_CLASS_RUN)}) - 1",
+        "products": f"aggregate({products}, so_far.products, (total, p) -> total + p)",
+    }
+    firsts = f"sequence(1, greatest(length(raw), 1), {_BLOCK_SIGNS})"
+    zeros, added = struct_of({"changes": "0", "products": "0D"}), let(block, struct_of(sums))
+    return let({"raw": "binary(word)"}, f"aggregate({firsts}, {zeros}, (so_far, first_sign) -> {added})")
+
+
 def randomness_tests(token: str) -> str:
     """SQL for a token's ``encoding``, its number of class ``runs``, and three p-values for "its signs are random".
 
@@ -97,19 +117,15 @@ def randomness_tests(token: str) -> str:
     tests the number of runs of digits, capitals, small letters and other signs, and ``independence`` tests the
     correlation of neighbouring signs. They are null if no encoding spells the token, which needs two signs or more.
     """
-    values = {
-        "word": token,
-        "e": _encoding_of("word"),
-        "codes": "transform(split(word, ''), sign -> instr(e.signs, sign) - (e.k + 1) / 2)",
-    }
-    n, runs = "length(word)", f"regexp_count(word, {literal(_CLASS_RUN)})"
-    squares = f"aggregate(array_distinct(codes), 0D, (total, c) -> total + pow({n} - size(array_remove(codes, c)), 2))"
+    values = {"word": token, "e": _encoding_of("word"), "neighbours": _neighbour_sums()}
+    n, runs = "octet_length(word)", "(neighbours.changes + 1)"
+    occurrences = f"{n} - octet_length(replace(word, sign, ''))"
+    squares = f"aggregate(split(e.signs, ''), 0D, (total, sign) -> total + pow({occurrences}, 2))"
     chi_squared = f"e.k * {squares} / {n} - {n}"
     uniformity = f"(cbrt(({chi_squared}) / (e.k - 1)) - 1 + 2 / (9 * (e.k - 1))) / sqrt(2 / (9 * (e.k - 1)))"
     run_variance = f"({n} - 1) * e.same2 * (1 - e.same2) + 2 * ({n} - 2) * (e.same3 - e.same2 * e.same2)"
     alternation = f"({runs} - 1 - ({n} - 1) * (1 - e.same2)) / sqrt({run_variance})"
-    products = "transform(codes, (c, i) -> c * coalesce(get(codes, i + 1), 0))"
-    independence = f"aggregate({products}, 0D, (total, p) -> total + p) / ((e.k * e.k - 1) / 12 * sqrt({n} - 1))"
+    independence = f"neighbours.products / ((e.k * e.k - 1) / 12 * sqrt({n} - 1))"
     results = {
         "encoding": "e.name",
         "runs": runs,
