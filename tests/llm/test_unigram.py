@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tests.llm.texts import ODD_TEXTS, by_id, documents
 from tests.support import frame
-from tidecast.llm import queries
+from tidecast.llm import queries, unigram
 from tidecast.llm.trie import DoubleArrayTrie
 from tidecast.llm.unigram import MARKER, UNKNOWN_PENALTY, PieceModel, decode_pieces, encode_pieces
 
@@ -74,6 +74,17 @@ def test_of_equal_paths_the_longer_last_piece_wins():
     assert ids.to_pylist() == [[256, 257, 258]]
 
 
+def test_a_stretch_searched_alone_takes_the_same_path(model, monkeypatch):
+    tied = PieceModel(dict(enumerate([(MARKER, -1.0), ("a", -1.0), ("aa", -2.0), ("aaa", -3.0)], 256)), range(256))
+    texts = pa.array([*ODD_TEXTS[1:-1], "=" * 1000 + " " * 700 + "ab" * 300 + "😀"])
+
+    def encoded(longest_in_step: int) -> list:
+        monkeypatch.setattr(unigram, "_LONG_STRETCH", longest_in_step)
+        return [each.encode(texts).to_pylist() for each in (model, tied)]
+
+    assert encoded(1) == encoded(256) == encoded(10**6)
+
+
 def test_a_unigram_model_gives_the_ids_that_the_library_gives(path, corpus, tmp_path):
     file = tmp_path / "unigram.model"
     file.write_bytes(as_unigram_model(sentencepiece.SentencePieceProcessor(model_file=path)))

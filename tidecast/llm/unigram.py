@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections import deque
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import count
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +35,7 @@ MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 UNKNOWN_PENALTY = 10.0
 
 _NO_PIECE, _UNKNOWN = -1, -2
+_LONG_STRETCH = 256
 _ENCODED = {
     "ids": "array<int>",
     "n_tokens": "bigint",
@@ -137,10 +141,20 @@ class PieceModel:
         return lattice, np.flatnonzero(np.maximum.accumulate(reach) == np.arange(size + 1))
 
     def _best_path(self, lattice: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-        """Where the pieces of the best path end. All stretches between two cuts are searched in step."""
+        """Where the pieces of the best path end.
+
+        The stretches between two cuts are searched in step. A long one, such as a run of one sign, would be alone
+        for most of its steps, so it takes a plain loop that finds the same path.
+        """
         order = np.argsort(np.diff(cuts))
         origins, spans = cuts[order], np.diff(cuts)[order]
         best, back = np.zeros(lattice.shape[1]), np.zeros(lattice.shape[1], np.int64)
+        long = spans > _LONG_STRETCH
+        for origin, span in zip(origins[long], spans[long]):
+            stretch = slice(origin + 1, origin + span + 1)
+            back[stretch] = np.fromiter(self._last_lengths(lattice[:, stretch]), np.int64, span)
+
+        origins, spans = origins[~long], spans[~long]
         for step in range(1, spans.max(initial=0) + 1):
             first, unfinished = np.searchsorted(spans, [step, step + 1])
             ends = origins[first:] + step
@@ -158,6 +172,15 @@ class PieceModel:
             cursors = cursors[~on_path[cursors]]
         return np.flatnonzero(on_path)[1:]
 
+    def _last_lengths(self, stretch: np.ndarray) -> Iterator[int]:
+        """For each position of one stretch of the lattice, the length of the last piece on the best path to it."""
+        latest_first = deque([0.0], len(stretch))
+        for start in range(0, stretch.shape[1], _LONG_STRETCH):
+            for scores in self._scores[stretch[:, start : start + _LONG_STRETCH].T].tolist():
+                total, length = max(zip(map(add, latest_first, scores), count(1)))
+                latest_first.appendleft(total)
+                yield length
+
 
 def encode_pieces(docs: DataFrame, model: PieceModel, text_col: str = "text") -> DataFrame:
     """Add the ``ids`` with the highest total ``log_score``, ``n_tokens``, ``n_byte_tokens`` and ``round_trip``.
