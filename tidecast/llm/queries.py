@@ -18,6 +18,7 @@ from tidecast.llm.licenses import scan_licenses
 from tidecast.llm.near_duplicates import find_near_duplicates
 from tidecast.llm.quality_model import score_quality, train_quality_model
 from tidecast.llm.quality_rules import MAX_REPEAT_PERCENT, MIN_WORDS, apply_quality_rules
+from tidecast.llm.repeated_spans import find_repeated_spans
 from tidecast.llm.secrets import SIGNATURES, find_secrets, from_signature
 from tidecast.llm.token_counts import count_tokens
 from tidecast.llm.unigram import PieceModel, encode_pieces
@@ -145,3 +146,14 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group of exact and near copies, and whether it is the one to keep."""
     return find_near_duplicates(read_table(spark, sf_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document earlier ones hold in passages of 50 bytes or more, and a digest of the rest."""
+    return find_repeated_spans(read_table(spark, sf_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - octet_length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
