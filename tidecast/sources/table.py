@@ -12,7 +12,9 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import asdict, dataclass, field
+from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,7 @@ from tidecast.functions.numeric import finite
 from tidecast.functions.sql import derive, join_on, quoted, require_columns
 from tidecast.schemas import Schema, ddl
 from tidecast.session import MAX_BROADCAST_KEYS, materialize, scratch_folder
+from tidecast.sources.buckets import reading_buckets, write_buckets
 from tidecast.sources.filesystem import Folder
 
 # A partition that has been appended to this often is rewritten, so that streams do not pile up small files.
@@ -38,7 +41,7 @@ class TableSpec:
 
     ``partition`` is SQL that is equal for rows with equal keys; a large warehouse uses ``fine_partition`` instead.
     ``derived`` columns are recomputed whenever a row is written. With ``finite_only``, NaN and infinities are
-    stored as null.
+    stored as null. A ``bucketed`` table is hashed by its keys in a warehouse that has buckets.
     """
 
     name: str
@@ -49,6 +52,7 @@ class TableSpec:
     derived: Mapping[str, str] = field(default_factory=dict)
     finite_only: bool = False
     file_format: str = "parquet"
+    bucketed: bool = False
 
 
 @dataclass(frozen=True)
@@ -58,6 +62,11 @@ class Version:
     number: int
     partitioned_by: str
     folders: dict[str, list[str]]
+    buckets: int = 0
+
+    def folders_of(self, partitions: Collection[str] | None) -> list[str]:
+        wanted = self.folders if partitions is None else self.folders.keys() & set(partitions)
+        return [folder for partition in sorted(wanted) for folder in self.folders[partition]]
 
 
 def _version_file(number: int) -> str:
@@ -67,11 +76,11 @@ def _version_file(number: int) -> str:
 class Table:
     """A stored table. Every write that takes keys into account can be repeated without harm."""
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, fine: bool = False):
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, unwritten: Version):
         self.spark = spark
         self.spec = spec
         self._folder = Folder(spark, path)
-        self._unwritten = Version(0, spec.fine_partition if fine and spec.fine_partition else spec.partition, {})
+        self._unwritten = unwritten
 
     def version(self) -> Version:
         """The current version. Numbers are consecutive, so a few probes find it without listing a long history."""
@@ -100,14 +109,28 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None, version: Version | None = None) -> DataFrame:
         """The table, or some partitions without even listing the others. Later writes do not change the result."""
-        folders = (version or self.version()).folders
-        wanted = sorted(folders if partitions is None else set(folders) & set(partitions))
-        paths = [f"{self._folder.path}/{folder}" for partition in wanted for folder in folders[partition]]
+        paths = [f"{self._folder.path}/{folder}" for folder in (version or self.version()).folders_of(partitions)]
         if not paths:
             return self._conform(self.spark.range(0)).where("false")
         reader = self.spark.read.format(self.spec.file_format).options(**_FORMAT_OPTIONS[self.spec.file_format])
         return reader.schema(ddl(self.spec.columns)).load(paths)
 
+    def joinable(self, partitions: Collection[str], version: Version) -> AbstractContextManager[DataFrame]:
+        """``read`` for a ``with`` block, within which Spark knows about the table's buckets."""
+        if not version.buckets:
+            return nullcontext(self.read(partitions, version))
+        layout = self.spec.columns, self.spec.keys, version.buckets
+        return reading_buckets(self.spark, self._folder, version.folders_of(partitions), *layout)
+
+    def arrange(self, rows: DataFrame, version: Version) -> DataFrame:
+        """Bring together the rows that go into the same files."""
+        if version.buckets:
+            return rows.repartition(version.buckets, *self.spec.keys)
+        # Rebalancing gathers small partitions into few files. Only adaptive execution splits a large one again.
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") != "true":
+            return rows
+        return rows.selectExpr("*", f"{version.partitioned_by} AS part").hint("rebalance", "part").drop("part")
+
     def append(self, rows: DataFrame, base: Version | None = None) -> None:
         """Add rows whose keys are known to be new."""
         written = self.replace_partitions((), rows, base)
@@ -169,19 +192,22 @@ class Table:
         base = self.version()
         self.replace_partitions(partitions, change(self.read(partitions, base)), base)
 
-    def replace_partitions(self, partitions: Collection[str], rows: DataFrame, base: Version | None = None) -> Version:
-        """In one step, retire the content of ``partitions`` and add ``rows``.
+    def replace_partitions(
+        self, partitions: Collection[str], rows: DataFrame, base: Version | None = None, arranged: bool = False
+    ) -> Version:
+        """In one step, retire the content of ``partitions`` and add ``rows``, which may be ``arranged`` already.
 
         Fails with ``FileExistsError`` if another job has written since ``base``, the version that the rows build on.
         """
         current = base or self.version()
         target = f"data/{uuid.uuid4().hex}"
-        placed = self._conform(rows).selectExpr("*", f"string({current.partitioned_by}) AS part")
-        # Rebalancing gathers small partitions into few files. Only adaptive execution splits a large one again.
-        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
-            placed = placed.hint("rebalance", "part")
+        typed = self._conform(rows) if arranged else self.arrange(self._conform(rows), current)
+        placed = typed.selectExpr("*", f"string({current.partitioned_by}) AS part")
         writer = placed.write.partitionBy("part").format(self.spec.file_format)
-        writer.options(**_FORMAT_OPTIONS[self.spec.file_format]).save(f"{self._folder.path}/{target}")
+        if current.buckets:
+            write_buckets(self.spark, writer, self._folder.uri(target), self.spec.keys, current.buckets)
+        else:
+            writer.options(**_FORMAT_OPTIONS[self.spec.file_format]).save(f"{self._folder.path}/{target}")
 
         folders = {name: list(kept) for name, kept in current.folders.items() if name not in partitions}
         for child in self._folder.children(target):
@@ -189,7 +215,7 @@ class Table:
                 folders.setdefault(unquote(child.removeprefix("part=")), []).append(f"{target}/{child}")
         if folders == current.folders:
             return current
-        following = Version(current.number + 1, current.partitioned_by, folders)
+        following = Version(current.number + 1, current.partitioned_by, folders, current.buckets)
         self._folder.publish_text(_version_file(following.number), json.dumps(asdict(following)))
         return following
 
@@ -218,18 +244,27 @@ class Warehouse:
     """A folder of stored tables, models and stream checkpoints.
 
     With ``fine_partitions``, new tables are cut by day instead of month, or by hour instead of day. That pays once
-    a day fills whole files, as updates then rewrite far less. A table keeps the choice that it was created with.
+    a day fills whole files, as updates then rewrite far less. Given as a date, it applies from that date's month on,
+    and older history stays in large files. With ``buckets``, the daily tables are hashed into that many files per
+    partition, and merges leave their rows where they are. A table keeps the choices that it was created with.
     """
 
-    def __init__(self, spark: SparkSession, path: str, fine_partitions: bool = False):
+    def __init__(self, spark: SparkSession, path: str, fine_partitions: bool | date = False, buckets: int = 0):
         self.spark = spark
         self.path = path.rstrip("/")
         self.fine_partitions = fine_partitions
+        self.buckets = buckets
 
     @classmethod
-    def scratch(cls, spark: SparkSession, fine_partitions: bool = False) -> Warehouse:
+    def scratch(cls, spark: SparkSession, fine_partitions: bool | date = False, buckets: int = 0) -> Warehouse:
         """An empty warehouse in the cluster's shared folder."""
-        return cls(spark, scratch_folder(spark), fine_partitions)
+        return cls(spark, scratch_folder(spark), fine_partitions, buckets)
 
     def __getitem__(self, spec: TableSpec) -> Table:
-        return Table(self.spark, f"{self.path}/{spec.name}", spec, self.fine_partitions)
+        fine, partition = self.fine_partitions, spec.partition
+        if spec.fine_partition and isinstance(fine, date):
+            partition = f"IF({partition} < '{fine:%Y-%m}', string({partition}), string({spec.fine_partition}))"
+        elif spec.fine_partition and fine:
+            partition = spec.fine_partition
+        unwritten = Version(0, partition, {}, self.buckets if spec.bucketed else 0)
+        return Table(self.spark, f"{self.path}/{spec.name}", spec, unwritten)
