@@ -7,6 +7,7 @@ from tests.planted import assert_beats_the_train_mean
 from tests.support import day, pandas_of, stated
 from tidecast.models.settings import Tuning
 from tidecast.operators.features import LABEL
+from tidecast.plans.training import Training
 from tidecast.queries import models
 
 KEY = ["series_id", "trade_date"]
@@ -130,6 +131,40 @@ def test_track_record_sets_each_stored_forecast_beside_its_outcome(spark, data_d
     np.testing.assert_allclose(result.forecast_error, result.predicted_change - actual)
 
 
+def test_each_series_champion_has_the_lower_error_on_the_same_months(spark, data_dir, labelled):
+    result = pandas_of(models.champion_challenger(spark, data_dir))
+    assert set(result.as_of) == {day("2025-02-21"), day("2025-03-21")} and np.isfinite(result.y_pred).all()
+    for series, rows in result.groupby("series_id"):
+        errors, months = {}, labelled[(labelled.series_id == series) & (labelled.split_name == "test")]
+        for as_of, own in rows.groupby("as_of"):
+            test = own[own.split_name == "test"]
+            assert keys(test) == keys(months) and len(own) == len(test) + 1
+            np.testing.assert_allclose(own.test_rmse, np.sqrt(((test.y_true - test.y_pred) ** 2).mean()))
+            errors[as_of] = own.test_rmse.fillna(0).max()
+        assert (rows.is_champion == (rows.as_of == min(sorted(errors, reverse=True), key=errors.get))).all()
+    projected = stated(data_dir, "feature_projection").groupby("series_id").feature.apply(set)
+    newest = result[result.as_of == day("2025-03-21")]
+    assert all(list(row.x_cols) == sorted(projected[row.series_id]) for row in newest.itertuples())
+
+
+def assert_ledger_holds(result, trials, stop_after):
+    assert result.trial.tolist() == list(range(trials)) and result.learning_rate.is_unique
+    assert (result.resumed == (result.trial >= stop_after)).all()
+    np.testing.assert_allclose(result.score, np.stack(result.fold_rmses).reshape(trials, 4).mean(axis=1))
+    assert result.trial[result.is_best].tolist() == [result.score.argmin()]
+    assert result.score.min() < result.baseline_score.max()
+
+
+def test_the_ledger_of_a_small_stopped_search(spark, data_dir):
+    settings = Training(day("2025-03-21"), tuning=Tuning(trials=6, wave_size=3, tree_counts=(2, 5)))
+    assert_ledger_holds(pandas_of(models.durable_tuning(spark, data_dir, settings, 3).orderBy("trial")), 6, 3)
+
+
+@pytest.mark.slow
+def test_the_ledger_of_the_whole_stopped_search(spark, data_dir):
+    assert_ledger_holds(pandas_of(models.durable_tuning(spark, data_dir).orderBy("trial")), 100, 50)
+
+
 @pytest.mark.slow
 @pytest.mark.parametrize("query", [models.train_and_forecast, models.select_then_train])
 def test_tuned_pooled_model_beats_the_train_mean(spark, data_dir, labelled, query):
@@ -149,5 +184,5 @@ def test_monthly_cycle_forecasts_each_series_once(spark, data_dir):
 @pytest.mark.parametrize("query", [models.hyperparameter_search, models.adaptive_search])
 def test_search_tries_whole_tree_counts(spark, data_dir, query):
     result = pandas_of(query(spark, data_dir))
-    assert set(result.trees) >= {50, 100, 150, 200} and result.score.nunique() == result.trial.nunique()
+    assert set(result.trees) >= {50, 100, 150, 200} and result.score.nunique() == result.trial.nunique() == 100
     assert (result.is_best == (result.score == result.score.min())).all()

@@ -67,7 +67,8 @@ def test_a_bag_is_the_mean_of_different_members(rows, design, bag):
     votes = np.stack(result.member_preds)
     np.testing.assert_allclose(result.y_pred, votes.mean(axis=1))
     assert len({tuple(member) for member in votes.T}) == 3
-    assert fit_members(design, Boosting(trees=1))[0].vectors is design.vectors
+    (alone,), unsampled = fit_members(design, SMALL), pooled.Booster.fit(design.vectors, SMALL)
+    assert alone.importances().tolist() == unsampled.importances().tolist()
 
 
 def test_importances_find_the_planted_features(design, bag):
@@ -103,6 +104,8 @@ def test_a_saved_model_scores_raw_rows_the_same(spark, rows, design, bag, tmp_pa
     assert tuple(json.loads(Path(folder, "signature.json").read_text())["example"]) == FEATURES
     with pytest.raises(ValueError, match="x1"):
         loaded.predict(rows.drop("x1"))
+    with pytest.raises(TypeError, match="x1 is string, not double"):
+        loaded.predict(derive(rows, {"x1": "string(x1)"}))
 
 
 def test_folds_follow_the_calendar(design):
@@ -113,18 +116,25 @@ def test_folds_follow_the_calendar(design):
     assert [(fold.n_train, fold.n_validation) for fold in expanding] == [(12 * months, 12) for months in range(33, 37)]
     assert [fold.n_validation for fold in contiguous] == [12 * months for months in (8, 8, 7, 7, 7)]
     for fold in (expanding[0], contiguous[1]):
-        assert (fold.train.count(), fold.validation.count()) == (fold.n_train, fold.n_validation)
-
-
-def test_a_fold_error_is_the_held_out_rmse_of_a_model_with_the_drawn_tree_count(design):
-    tuning = Tuning(trials=2, folds=2, tree_counts=(1, 3))
-    folds = validation.time_folds(design, tuning)
-    trials = validation.tune(folds, tuning)
-    assert sorted(trial.boosting.trees for trial in trials) == [1, 3]
-    for trial in trials:
-        model = pooled.Booster.fit(folds[0].train, trial.boosting).model
-        (error,) = model.transform(folds[0].validation).selectExpr("sqrt(avg(pow(label - prediction, 2)))").first()
-        assert (len(model.trees), trial.fold_errors[0]) == (trial.boosting.trees, pytest.approx(error))
+        train, held_out = (
+            pandas_of(design.vectors.where(months).select("label")).label
+            for months in (fold.trains_on, fold.validated.covers())
+        )
+        assert (len(train), len(held_out)) == (fold.n_train, fold.n_validation)
+        assert fold.baseline_rmse == pytest.approx(np.sqrt(np.mean((held_out - train.mean()) ** 2)))
+
+
+def test_a_fold_error_is_the_held_out_rmse_of_the_trial_fitted_alone(design):
+    trials = {4: Boosting(trees=3), 7: Boosting(trees=1, depth=6)}
+    folds, estimator = validation.time_folds(design, Tuning(folds=2)), pooled.lockstep_estimator()
+    finished = list(validation.fold_errors(design, folds, trials, 42))
+    assert [list(errors) for errors in finished] == [[4], [7]]
+    for number, errors in (finished[0] | finished[1]).items():
+        params = {estimator.boosting: trials[number], estimator.weight: folds[0].trains_on}
+        model = estimator.fit(design.vectors, params)
+        scored = model.transform(design.vectors.where(folds[0].validated.covers()))
+        (error,) = scored.selectExpr("sqrt(avg(pow(label - prediction, 2)))").first()
+        assert (len(set(model.nodes["tree"])), errors[0]) == (trials[number].trees, pytest.approx(error))
 
 
 def test_a_bootstrap_sample_depends_on_keys_and_not_on_partitions(design):

@@ -5,15 +5,17 @@ import pytest
 
 from tidecast.models.search import SPACES, best_trial, run_trials
 from tidecast.models.settings import FAMILY_OPTIONS, Bagging, Boosting, Tuning
+from tidecast.queries import defaults
 
 RANDOM_SEARCH = Tuning(families=tuple(FAMILY_OPTIONS), trials=60, wave_size=None)
+GUIDED_DEFAULTS = [defaults.ADAPTIVE_SEARCH, defaults.POOLED_TRAINING.tuning, defaults.SERIES_TRAINING.tuning]
 
 
 def bowl(wave):
     def error(model):
         return abs(model.learning_rate - 0.07) * 10 + abs(model.depth - 4) / 4 + (model.family != "sampled")
 
-    return [[[error(model)] * model.trees] for model in wave]
+    return {number: [error(model)] for number, model in wave.items()}
 
 
 @pytest.mark.parametrize(
@@ -78,21 +80,31 @@ def test_later_waves_learn_from_earlier_scores():
         ]
 
     adaptive, blind = outcomes(20), outcomes(None)
-    assert [trial.wave for trial in adaptive[0]] == [number // 20 for number in range(120)]
+    assert [trial.wave for trial in adaptive[0]] == [number // 20 + (number >= 10) for number in range(120)]
     assert fmean(best_trial(trials).score for trials in adaptive) < fmean(best_trial(trials).score for trials in blind)
 
 
 def test_the_earlier_trial_wins_a_tie():
-    assert best_trial(run_trials(RANDOM_SEARCH, lambda wave: [[[3.0] * 500, [4.0] * 500]] * len(wave))).number == 0
+    assert best_trial(run_trials(RANDOM_SEARCH, lambda wave: dict.fromkeys(wave, (3.0, 4.0)))).number == 0
 
 
-def test_one_fit_scores_four_different_tree_counts():
-    fitted = []
+@pytest.mark.parametrize("tuning", [defaults.RANDOM_SEARCH, *GUIDED_DEFAULTS])
+def test_default_searches_draw_a_hundred_trials_one_by_one(tuning):
+    drawn = [trial.boosting for trial in run_trials(tuning, bowl)]
+    assert len({model.learning_rate for model in drawn}) == len(drawn) == 100
+    assert {model.family for model in drawn} == set(tuning.families)
+    assert {model.trees for model in drawn} >= {50, 100, 150, 200} and len({model.depth for model in drawn}) > 4
 
-    def curves(wave):
-        fitted.extend(wave)
-        return [[range(1, model.trees + 1)] for model in wave]
 
-    trials = run_trials(Tuning(), curves)
-    assert (len(fitted), len({trial.boosting for trial in trials})) == (25, 100)
-    assert all(trial.score == trial.boosting.trees for trial in trials)
+@pytest.mark.parametrize("tuning", GUIDED_DEFAULTS)
+def test_opposite_scores_steer_default_searches_apart(tuning):
+    def rates(sign):
+        trials = run_trials(tuning, lambda wave: {n: [sign * model.learning_rate] for n, model in wave.items()})
+        return [trial.boosting.learning_rate for trial in trials]
+
+    slow, fast = rates(1), rates(-1)
+    assert slow[:10] == fast[:10] and fmean(slow[10:]) < 0.1 < 0.2 < fmean(fast[10:])
+
+
+def test_a_smaller_budget_is_the_start_of_a_larger_one():
+    assert run_trials(Tuning(trials=37), bowl) == run_trials(Tuning(), bowl)[:37]

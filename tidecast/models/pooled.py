@@ -1,13 +1,14 @@
-"""One model for all series, fitted by MLlib's distributed gradient boosting.
+"""One model for all series, by distributed gradient boosting.
 
-Rows stay on the executors. Only per-feature statistics and the trees themselves are collected.
+A model with given parameters is fitted by MLlib. Searches, and the bags that they tune, are fitted in lockstep. Either
+way the rows stay on the executors, and the result is an MLlib pipeline.
 """
 
 from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate, count
@@ -17,18 +18,20 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tidecast.functions.numeric import finite, is_finite
 from tidecast.functions.sql import column_list, literal, literal_list, local_rows, quoted, require_columns
-from tidecast.models.settings import SEED, Bagging, Boosting
+from tidecast.models.ensemble import Ensemble
+from tidecast.models.lockstep import LockstepBoosting, uniform
+from tidecast.models.settings import MIN_LEAF_ROWS, SEED, Bagging, Boosting
 from tidecast.operators.importance import IMPORTANCE_DECIMALS
 from tidecast.operators.scaling import fit_scaler
 from tidecast.operators.timeseries import to_long
-from tidecast.schemas import DATE, DAY_KEY
+from tidecast.schemas import DATE, DAY_KEY, ddl
 from tidecast.session import concurrently, materialize
 from tidecast.sources.filesystem import Folder
 
-MIN_LEAF_ROWS = 5
 CONCURRENT_FITS = 10
 
 _VECTOR = "scaled_features"
@@ -43,11 +46,6 @@ def _partition_count(cells: int) -> int:
     return max(math.isqrt(cells // _SMALL_PARTITION_CELLS), math.ceil(cells / _LARGE_PARTITION_CELLS), 1)
 
 
-def _uniform(*salts: int) -> str:
-    """SQL for a number between 0 and 1 that depends only on a row's ``lot`` and the salts."""
-    return f"(shiftrightunsigned(xxhash64(lot, {', '.join(map(str, salts))}), 12) + 0.5D) / pow(2, 52)"
-
-
 def _scaling_stages(scaler: dict[str, tuple[float, float]], features: Sequence[str]) -> list:
     """Stages that standardise raw features into one vector. A missing or infinite value takes the train mean."""
 
@@ -68,13 +66,21 @@ def _scaling_stages(scaler: dict[str, tuple[float, float]], features: Sequence[s
 
 @dataclass(frozen=True)
 class Design:
-    """Training rows as labelled vectors, with the fitted stages that make such a vector from a raw row."""
+    """Training rows as labelled vectors, with the fitted stages that make such a vector from a raw row.
+
+    ``inputs`` are the features' names and types. The ``digest`` covers every key, label and raw value.
+    """
 
-    features: tuple[str, ...]
+    inputs: Mapping[str, str]
     stages: list
     vectors: DataFrame
     n_rows: int
     label_mean: float
+    digest: int
+
+    @property
+    def features(self) -> tuple[str, ...]:
+        return tuple(self.inputs)
 
     @classmethod
     def prepare(cls, rows: DataFrame, features: Sequence[str], label: str) -> Design:
@@ -84,7 +90,8 @@ class Design:
         own draws go by position, so the vectors are also laid out by key, however the input was ordered or split.
         """
         usable = rows.where(is_finite(quoted(label)))
-        scaler = fit_scaler(to_long(usable, [], [*features, label]), counts={"n_values": "count(*)"})
+        counts = {"n_values": "count(*)", "digest": f"bit_xor(xxhash64({column_list(DAY_KEY)}, feature, value))"}
+        scaler = fit_scaler(to_long(usable, DAY_KEY, [*features, label]), counts=counts)
         statistics = {row.feature: row for row in scaler.collect()}
         if label not in statistics:
             raise ValueError("there are no labelled rows to train on")
@@ -98,15 +105,16 @@ class Design:
             .sortWithinPartitions(*DAY_KEY)
             .selectExpr(DATE, f"xxhash64({column_list(DAY_KEY)}) AS lot", f"double({quoted(label)}) AS label", _VECTOR)
         )
-        return cls(tuple(features), stages, materialize(vectors), n_rows, label_mean)
+        types, digest = dict(rows.dtypes), sum(row.digest for row in statistics.values())
+        return cls({name: types[name] for name in features}, stages, materialize(vectors), n_rows, label_mean, digest)
 
 
 @dataclass(frozen=True)
 class Booster:
-    """Fitted trees and the vectors that they learned from."""
+    """Fitted trees, and the means to work out each feature's share in them."""
 
     model: GBTRegressionModel
-    vectors: DataFrame
+    importances: Callable[[], np.ndarray]
 
     @classmethod
     def fit(cls, vectors: DataFrame, boosting: Boosting, seed: int = SEED) -> Booster:
@@ -122,35 +130,35 @@ class Booster:
             seed=seed,
         )
         if boosting.bootstrap == "bayesian":
-            vectors = vectors.selectExpr("*", f"-ln({_uniform(seed)}) AS weight")
+            vectors = vectors.selectExpr("*", f"-ln({uniform(seed)}) AS weight")
             estimator.setWeightCol("weight")
-        return cls(estimator.fit(vectors), vectors)
+        model = estimator.fit(vectors)
+        return cls(model, partial(_error_shares, model, vectors))
 
-    def error_curve(self, vectors: DataFrame) -> list[float]:
-        """The RMSE on ``vectors`` after each tree."""
-        equally_weighted = vectors.selectExpr("*", "1D AS weight")
-        return [math.sqrt(error) for error in self.model.evaluateEachIteration(equally_weighted, "squared")]
 
-    def importances(self) -> np.ndarray:
-        """Each feature's share of the reduction in training error; all zero if no tree splits.
+def _error_shares(model: GBTRegressionModel, vectors: DataFrame) -> np.ndarray:
+    """Each feature's share of the reduction in training error; all zero if no tree splits.
 
-        MLlib's own figure adds up raw split gains, which overrates the later trees: they fit doubled residuals and
-        are then shrunk. Here every tree counts by the error that it really removed.
-        """
-        spread = self.vectors.selectExpr("var_pop(label)").first()[0]
-        errors = np.minimum.accumulate([spread, *self.model.evaluateEachIteration(self.vectors, "squared")])
-        removed = errors[:-1] - errors[1:]
-        totals = removed @ np.array([tree.featureImportances.toArray() for tree in self.model.trees])
-        return totals / totals.sum() if totals.any() else totals
+    MLlib's own figure adds up raw split gains, which overrates the later trees: they fit doubled residuals and
+    are then shrunk. Here every tree counts by the error that it really removed.
+    """
+    spread = vectors.selectExpr("var_pop(label)").first()[0]
+    errors = np.minimum.accumulate([spread, *model.evaluateEachIteration(vectors, "squared")])
+    removed = errors[:-1] - errors[1:]
+    totals = removed @ np.array([tree.featureImportances.toArray() for tree in model.trees])
+    return totals / totals.sum() if totals.any() else totals
 
 
-def bootstrap_sample(vectors: DataFrame, fraction: float, seed: int, member: int) -> DataFrame:
-    """Each vector a Poisson number of times, as in drawing with replacement. An empty sample is drawn again."""
+def _copies(fraction: float, *salts: int) -> str:
+    """SQL for an array with a Poisson number of elements: a row's copies in a sample drawn with replacement."""
     chances = (math.exp(-fraction) * fraction**copies / math.factorial(copies) for copies in range(_MOST_COPIES))
-    steps = f"array({literal_list(accumulate(chances))})"
+    return f"filter(array({literal_list(accumulate(chances))}), step -> step < {uniform(*salts)})"
+
+
+def bootstrap_sample(vectors: DataFrame, fraction: float, seed: int, member: int) -> DataFrame:
+    """The vectors as drawn with replacement. An empty sample is drawn again."""
     for attempt in count():
-        copies = f"explode(filter({steps}, step -> step < {_uniform(seed, member, attempt)})) AS copy"
-        sample = vectors.selectExpr("*", copies).drop("copy")
+        sample = vectors.selectExpr("*", f"explode({_copies(fraction, seed, member, attempt)}) AS copy").drop("copy")
         if not sample.isEmpty():
             return sample
 
@@ -169,6 +177,24 @@ def fit_members(design: Design, boosting: Boosting, bagging: Bagging = Bagging()
     return concurrently(design.vectors.sparkSession, fits, CONCURRENT_FITS)
 
 
+def lockstep_estimator(seed: int = SEED) -> LockstepBoosting:
+    """The learner of searches, for the vectors of a ``Design``."""
+    return LockstepBoosting(featuresCol=_VECTOR, seed=seed)
+
+
+def fit_tuned_members(design: Design, boosting: Boosting, bagging: Bagging, seed: int = SEED) -> list[Booster]:
+    """``fit_members`` by the learner that scored the trials, with all members in the same passes over the rows."""
+    spark, estimator = design.vectors.sparkSession, lockstep_estimator(seed)
+    counts = [f"size({_copies(bagging.fraction, seed, member)})" for member in range(bagging.members)]
+    maps = [{estimator.boosting: boosting, estimator.weight: own if bagging.members > 1 else "1"} for own in counts]
+
+    def booster(ensemble: Ensemble) -> Booster:
+        return Booster(ensemble.to_mllib(spark), ensemble.importances)
+
+    fitted = estimator.fitMultiple(design.vectors, maps)
+    return concurrently(spark, [partial(booster, ensemble) for _, ensemble in fitted], CONCURRENT_FITS)
+
+
 def mean_importances(design: Design, members: Sequence[Booster]) -> DataFrame:
     """Each ``feature`` with its ``importance``, averaged over the members."""
     spark = design.vectors.sparkSession
@@ -181,28 +207,43 @@ def mean_importances(design: Design, members: Sequence[Booster]) -> DataFrame:
 class Forecaster:
     """Fill values, scaler and trees as one plain ``PipelineModel`` that scores raw feature rows."""
 
-    features: tuple[str, ...]
+    inputs: Mapping[str, str]
     pipeline: PipelineModel
 
+    @property
+    def features(self) -> tuple[str, ...]:
+        return tuple(self.inputs)
+
     @classmethod
     def of(cls, design: Design, members: Sequence[Booster]) -> Forecaster:
         votes = [f"member_{number}" for number in range(len(members))]
         models = [member.model.setPredictionCol(vote) for member, vote in zip(members, votes)]
         outputs = f"({' + '.join(votes)}) / {len(votes)} AS y_pred, array({', '.join(votes)}) AS member_preds"
         average = SQLTransformer(statement=f"SELECT *, {outputs} FROM __THIS__")
-        return cls(design.features, PipelineModel([*design.stages, *models, average]))
+        return cls(design.inputs, PipelineModel([*design.stages, *models, average]))
 
     def predict(self, rows: DataFrame, keep: Sequence[str] = DAY_KEY) -> DataFrame:
-        """The ``keep`` columns with ``y_pred`` and the ``member_preds`` that it is the mean of."""
+        """The ``keep`` columns with ``y_pred`` and the ``member_preds`` that it is the mean of.
+
+        A feature that is missing, or has another type than in training, is refused by name.
+        """
         require_columns(rows, self.features, "the input of the model")
+        types = dict(rows.dtypes)
+        wrong = [f"{name} is {types[name]}, not {kind}" for name, kind in self.inputs.items() if types[name] != kind]
+        if wrong:
+            raise TypeError(f"the input does not fit the model: {'; '.join(wrong)}")
         needed = rows.selectExpr(*map(quoted, dict.fromkeys([*keep, *self.features])))
         return self.pipeline.transform(needed).selectExpr(*map(quoted, keep), "y_pred", "member_preds")
 
     def save(self, folder: str, rows: DataFrame) -> None:
-        """Write to a new folder, with the input's schema and one of ``rows`` as an example."""
+        """Write to a new folder, with the schemas of input and output and one of ``rows`` as an example."""
         inputs = rows.selectExpr(*map(quoted, self.features))
         self.pipeline.save(f"{folder}/stages")
-        signature = {"input_schema": inputs.schema.jsonValue(), "example": inputs.first().asDict()}
+        signature = {
+            "input_schema": StructType.fromDDL(ddl(self.inputs)).jsonValue(),
+            "output_schema": self.predict(inputs, keep=()).schema.jsonValue(),
+            "example": inputs.first().asDict(),
+        }
         Folder(rows.sparkSession, folder).publish_text("signature.json", json.dumps(signature, indent=2))
 
     @classmethod
@@ -210,6 +251,6 @@ class Forecaster:
         files = Folder(spark, folder)
         if not files.has("signature.json"):
             raise FileNotFoundError(f"there is no trained model in {folder}")
-        fields = json.loads(files.read_text("signature.json"))["input_schema"]["fields"]
+        schema = StructType.fromJson(json.loads(files.read_text("signature.json"))["input_schema"])
         pipeline = PipelineModel.read().session(spark).load(f"{folder}/stages")
-        return cls(tuple(field["name"] for field in fields), pipeline)
+        return cls({field.name: field.dataType.simpleString() for field in schema}, pipeline)

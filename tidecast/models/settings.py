@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import json
 from dataclasses import asdict, dataclass, replace
+from itertools import pairwise
 
 SEED = 42
 MAX_DEPTH = 30
+MIN_LEAF_ROWS = 5
 BOOTSTRAPS = ("bayesian", "bernoulli")
 VALIDATION_METHODS = ("expanding", "contiguous")
 CONTIGUOUS_FOLDS = 5
@@ -98,26 +100,34 @@ class Bagging:
 class Tuning:
     """The budget and method of a parameter search.
 
-    Trials run in waves of ``wave_size``. The first wave is random and each later one learns from all scores so
-    far; without a wave size the whole search is random. ``tree_counts`` replaces the families' own choices.
+    The first ``random_trials`` are drawn blindly. The others run in waves that end at multiples of ``wave_size``, and
+    each wave learns from all scores before it. Without a wave size the whole search is random. ``tree_counts``
+    replaces the families' own choices.
     """
 
     families: tuple[str, ...] = ("basic",)
     trials: int = 100
-    wave_size: int | None = 20
+    wave_size: int | None = 50
     validation: str = "expanding"
     folds: int = 4
     tree_counts: tuple[int, ...] = ()
     seed: int = SEED
+    random_trials: int = 10
 
     def __post_init__(self):
         _check(len(self.families) > 0, "name at least one model family")
         for family in self.families:
             _check_family(family)
         _check(self.validation in VALIDATION_METHODS, f"validation must be one of {', '.join(VALIDATION_METHODS)}")
-        for name in ("trials", "wave_size", "folds"):
+        for name in ("trials", "wave_size", "folds", "random_trials"):
             _check(getattr(self, name) is None or getattr(self, name) >= 1, f"{name} must be at least 1")
 
+    def waves(self) -> list[range]:
+        """The trial numbers of each wave. Where a wave starts does not depend on the number of trials."""
+        starts = {self.random_trials, *range(0, self.trials, self.wave_size)} if self.wave_size else {0}
+        bounds = sorted({min(start, self.trials) for start in starts} | {self.trials})
+        return [range(start, end) for start, end in pairwise(bounds)]
+
     def held_out(self, periods: int) -> list[range]:
         """Per fold, the positions of the consecutive periods that it validates on.
 

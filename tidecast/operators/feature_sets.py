@@ -77,19 +77,22 @@ def unknown_features(sets: DataFrame, available: Sequence[str] = FEATURES) -> Da
 
 
 def project_vectors(
-    rows: DataFrame, chosen: DataFrame, keep: Sequence[str], available: Sequence[str] = FEATURES
+    rows: DataFrame,
+    chosen: DataFrame,
+    keep: Sequence[str],
+    available: Sequence[str] = FEATURES,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Each wide row as the ``keep`` columns, its series' chosen ``features`` and their ``feature_values``.
 
     Values are picked by position, so features that a series does not use never become rows. A name that is not
-    ``available`` gets null.
+    ``available`` gets null. A series may have several choices, told apart by their ``carry`` columns.
     """
     places = f"transform(features, name -> int(array_position(array({literal_list(available)}), name)) - 1) AS places"
-    positions = chosen.where("size(features) > 0").selectExpr(SERIES, "features", places)
+    positions = chosen.where("size(features) > 0").selectExpr(SERIES, *map(quoted, carry), "features", places)
     packed = rows.selectExpr(*map(quoted, keep), f"array({column_list(available)}) AS every_value")
-    return packed.join(positions, SERIES).selectExpr(
-        *map(quoted, keep), "features", "transform(places, place -> get(every_value, place)) AS feature_values"
-    )
+    picked = "transform(places, place -> get(every_value, place)) AS feature_values"
+    return packed.join(positions, SERIES).selectExpr(*map(quoted, [*keep, *carry]), "features", picked)
 
 
 def unpack_vectors(vectors: DataFrame, keep: Sequence[str]) -> DataFrame:

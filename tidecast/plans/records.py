@@ -22,7 +22,7 @@ from tidecast.sources.table import TableSpec, Warehouse
 logger = logging.getLogger(__name__)
 
 # The last digit of a run's id, after its date. Stored ids depend on these, so they must never be reassigned.
-JOB_NUMBERS = {"train": 1, "tune": 2, "fit": 3, "train_each": 4, "refit_each": 5}
+JOB_NUMBERS = {"train": 1, "tune": 2, "fit": 3, "train_each": 4, "refit_each": 5, "crown": 6}
 RUN_DATE = f"to_date(string(run_id div {catalog.RUNS_PER_PARTITION}), 'yyyyMMdd')"
 
 

@@ -20,10 +20,10 @@ INTRADAY_SPLIT = date(2025, 3, 8)
 
 SERIES_TRAINING = Training(AS_OF)
 TRACKED_RUNS = (AS_OF, date(2025, 1, 21), date(2025, 2, 21))
+CONTENDING_RUNS = (date(2025, 2, 21), AS_OF)
+NIGHTS = (AS_OF, date(2025, 3, 22), date(2025, 3, 23))
 
-# Every tree level of a pooled model is a Spark job, so its ready-made searches stop after fewer trials than the 100
-# of the jobs. Tree counts, folds and bag members are the jobs' own.
-POOLED_TRIALS = 8
-RANDOM_SEARCH = Tuning(families=tuple(FAMILY_OPTIONS), trials=POOLED_TRIALS, wave_size=None)
-ADAPTIVE_SEARCH = Tuning(trials=POOLED_TRIALS, wave_size=POOLED_TRIALS // 2)
-POOLED_TRAINING = Training(AS_OF, tuning=ADAPTIVE_SEARCH)
+POOLED_TRAINING = Training(AS_OF)
+RANDOM_SEARCH = Tuning(families=tuple(FAMILY_OPTIONS), wave_size=None)
+ADAPTIVE_SEARCH = Tuning(wave_size=25)
+TRIALS_BEFORE_STOP = 50

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial
+from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,16 +17,16 @@ from tidecast.models.settings import SELECTION_MODEL, Bagging, Boosting, Tuning
 from tidecast.operators import features
 from tidecast.operators.features import FEATURES, LABEL
 from tidecast.operators.importance import rank_features
-from tidecast.plans import cycle, history, selection, series_training, training
+from tidecast.plans import champions, cycle, history, selection, series_training, training
 from tidecast.plans.records import Run, current_feature_sets
 from tidecast.plans.selection import Selection
 from tidecast.plans.training import Training
+from tidecast.plans.tuning import tune
 from tidecast.queries import defaults, runs
 from tidecast.queries.defaults import AS_OF, CALENDAR
 from tidecast.queries.monthly import daily_inputs, monthly_base_features, monthly_feature_table, training_table
 from tidecast.schemas import DAY_KEY
 from tidecast.session import concurrently, materialize
-from tidecast.sources import catalog
 from tidecast.sources.inputs import Inputs
 from tidecast.sources.table import Warehouse
 
@@ -122,11 +124,8 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str, boosting: Boosting
 
 
 def _search(spark: SparkSession, data_dir: str, tuning: Tuning) -> tuple[list[validation.Fold], Sequence[Trial]]:
-    folds = validation.time_folds(_design(_labelled(spark, data_dir)), tuning)
-    trials = validation.tune(folds, tuning)
-    run = Run(Warehouse.scratch(spark), "tune", AS_OF)
-    run.store({catalog.TRIALS: training.trial_table(spark, trials)})
-    return folds, trials
+    search = tune(Run(Warehouse.scratch(spark), "tune", AS_OF), _design(_labelled(spark, data_dir)), tuning)
+    return search.folds, search.trials
 
 
 _TRIAL_SETTINGS = {"model_family": "string", "trees": "int", "depth": "int", "learning_rate": "double"}
@@ -192,6 +191,28 @@ def train_and_forecast(spark: SparkSession, data_dir: str, settings: Training =
     return training.train_for_all(*_training_inputs(spark, data_dir, settings), settings)
 
 
+def durable_tuning(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Training = defaults.POOLED_TRAINING,
+    stop_after: int = defaults.TRIALS_BEFORE_STOP,
+) -> DataFrame:
+    """The ledger of a search that stopped after some trials and was started again, beside the score of a mean."""
+    job = partial(training.tune_for_all, *_training_inputs(spark, data_dir, settings))
+    job(replace(settings, tuning=replace(settings.tuning, trials=stop_after)))
+    search = job(settings)
+    parsed = "from_json(params, 'trees int, depth int, learning_rate double') AS drawn"
+    return search.ledger.read().selectExpr("*", parsed).selectExpr(
+        "trial",
+        "resumed",
+        "drawn.*",
+        "fold_rmses",
+        "aggregate(fold_rmses, 0D, (total, rmse) -> total + rmse) / size(fold_rmses) AS score",
+        f"{literal(fmean(fold.baseline_rmse for fold in search.folds))} AS baseline_score",
+        f"trial = {best_trial(search.trials).number} AS is_best",
+    )
+
+
 def per_series_training(spark: SparkSession, data_dir: str, settings: Training = defaults.SERIES_TRAINING) -> DataFrame:
     """Tune, bag and publish a model for every series, and return its train, test and next-month predictions."""
     return series_training.train_each(*_training_inputs(spark, data_dir, settings), settings)
@@ -230,3 +251,15 @@ def forecast_track_record(
     warehouse = Warehouse.scratch(spark)
     history.catch_up(Inputs(spark, data_dir), warehouse, *daily_inputs(spark, data_dir), settings, days)
     return history.stored_track_record(warehouse, monthly_base_features(spark, data_dir, settings.calendar))
+
+
+def champion_challenger(
+    spark: SparkSession,
+    data_dir: str,
+    days: Sequence[date] = defaults.CONTENDING_RUNS,
+    settings: Training = defaults.SERIES_TRAINING,
+) -> DataFrame:
+    """Last month's and this month's model of every series on the same held-out months, with the better one marked."""
+    warehouse, daily = Warehouse.scratch(spark), daily_inputs(spark, data_dir)
+    history.catch_up(Inputs(spark, data_dir), warehouse, *daily, settings, days)
+    return champions.crown(warehouse, settings.months(*daily), settings)

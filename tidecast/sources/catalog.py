@@ -9,6 +9,7 @@ from __future__ import annotations
 from tidecast.functions.clock import month_label, utc_date, utc_hour
 from tidecast.functions.market import premium_rate, sentiment_class
 from tidecast.models.per_series import MODEL_TYPE
+from tidecast.models.signatures import SIGNATURE_TYPE
 from tidecast.operators.bars import BAR_TYPE
 from tidecast.operators.polls import ANSWER_TYPES, DOCUMENT_TYPE
 from tidecast.operators.snapshots import TOTAL_TYPES
@@ -29,11 +30,14 @@ from tidecast.sources.table import TableSpec
 
 RUNS_PER_PARTITION = 10_000
 OPEN_ALERTS = "open"
+OPEN_SHARDS, FINE_OPEN_SHARDS = 16, 1024
 
 _FILE: Schema = {SERIES: "bigint", "file_name": "string"}
 _POLL: Schema = {SERIES: "bigint", "polled_at": "timestamp"}
 _RUN: Schema = {"run_id": "bigint", SERIES: "bigint"}
 _LOAD: Schema = {"load_number": "bigint"}
+_DELIVERY: Schema = {"landed_at": "timestamp", "run_date": "date"}
+_FORECAST: Schema = {DATE: "date", "prediction_month": "string", "predicted_change": "double"}
 _GAUGE: Schema = {SERIES: "bigint", "metric": "string", "feature_name": "string"}
 _MARKET_READINGS: Schema = {
     **doubles(["spot_price", "funding_rate", "open_interest", "leverage_ratio"]),
@@ -47,8 +51,12 @@ def _utc_month(instant: str) -> str:
     return month_label(utc_date(instant))
 
 
+def _open_shard(count: int) -> str:
+    return f"concat('{OPEN_ALERTS}-', pmod(xxhash64({SERIES}), {count}))"
+
+
 def _daily_table(name: str, columns: Schema, **options) -> TableSpec:
-    return TableSpec(name, SERIES_DAY | columns, DAY_KEY, month_label(DATE), fine_partition=DATE, **options)
+    return TableSpec(name, SERIES_DAY | columns, DAY_KEY, month_label(DATE), DATE, bucketed=True, **options)
 
 
 def _keyed_table(name: str, keys: Schema, values: Schema, *partitioning: str) -> TableSpec:
@@ -91,8 +99,16 @@ POLL_SNAPSHOTS = _keyed_table(
     {"local_time": "string", **_MARKET_READINGS, "usdt_symbol": "string", **_SUPPLY_READINGS},
     utc_hour("polled_at"),
 )
-CONSUMED_FILES = TableSpec("consumed_files", _FILE | {"run_date": "date"}, FILE_KEY, "run_date")
-SNAPSHOT_INBOX = _keyed_table("snapshot_inbox", _FILE, {"landed_at": "timestamp", "run_date": "date"}, "run_date")
+CONSUMED_FILES = _keyed_table("consumed_files", _FILE, _DELIVERY, utc_date("landed_at"))
+SNAPSHOT_INBOX = _keyed_table("snapshot_inbox", _FILE, _DELIVERY, "run_date")
+# Once ``file_day`` has closed, a load must look at the files from ``landed_at`` on. The empty day is always closed.
+LOAD_MARKS = _keyed_table("load_marks", {"file_day": "string", "landed_at": "timestamp"}, {})
+INGEST_LOG = _keyed_table(
+    "ingest_log",
+    {"run_date": "date", **SERIES_DAY},
+    {"n_new": "bigint", "n_snapshots": "bigint", **doubles(MARKET_MEASURES), "fear_greed_cls": "string"},
+    "run_date",
+)
 READINGS = _keyed_table(
     "snapshot_readings",
     _FILE,
@@ -106,6 +122,7 @@ SNAPSHOT_MEANS = _keyed_table(
     {"n_snapshots": "bigint", "n_late": "bigint", **doubles(MARKET_MEASURES), "fear_greed_cls": "string"},
     DATE,
 )
+CLOSED_DAYS = _keyed_table("closed_days", {DATE: "date"}, {"n_punctual": "bigint"})
 SETTLED_BARS = _keyed_table("settled_bars", SERIES_DAY, dict.fromkeys(MARKETS, BAR_TYPE), DATE)
 SNAPSHOT_QUARANTINE = _keyed_table(
     "snapshot_quarantine",
@@ -136,10 +153,16 @@ FINDINGS = _keyed_table(
 RUN_LOG = _run_table("run_log", {"entry_name": "string"}, {"text_value": "string", "number_value": "double"})
 RUN_FEATURES = _run_table("run_features", {"feature": "string"}, {"importance": "double"})
 TEST_PREDICTIONS = _run_table("test_predictions", {DATE: "date", **doubles(["y_true", "y_pred"])}, {})
-FORECASTS = _run_table("forecasts", {}, {DATE: "date", "prediction_month": "string", "predicted_change": "double"})
+FORECASTS = _run_table("forecasts", {}, _FORECAST)
 TRIALS = _run_table(
     "trials", {"trial": "int"}, {"model_family": "string", "params": "string", "score": "double", "is_best": "boolean"}
 )
+TRIAL_LEDGER = _keyed_table(
+    "trial_ledger",
+    {"search_id": "string", "trial": "int", "params": "string"},
+    {"fold_rmses": "array<double>", "resumed": "boolean"},
+    "search_id",
+)
 COLUMN_DRIFT = _run_table(
     "column_drift",
     {"feature": "string"},
@@ -154,7 +177,18 @@ DATASET_DRIFT = _run_table(
     "dataset_drift", {}, {"n_columns": "int", "n_drifted": "int", "drift_share": "double", "dataset_drifted": "boolean"}
 )
 MODELS = _run_table("models", {}, {"folder": "string"})
-SERIES_MODELS = _run_table("series_models", {}, {"features": "array<string>", "params": "string", "model": MODEL_TYPE})
+SERIES_MODELS = _run_table(
+    "series_models",
+    {},
+    {
+        "features": "array<string>",
+        "params": "string",
+        "model": MODEL_TYPE,
+        "signature": SIGNATURE_TYPE,
+        "example": "array<double>",
+    },
+)
+CHAMPIONS = _run_table("champions", {}, {"model_run_id": "bigint", "test_rmse": "double"} | _FORECAST)
 
 # Monitoring.
 
@@ -176,7 +210,7 @@ PUNCTUAL_SAMPLES = TableSpec(
     utc_hour("sampled_at"),
 )
 LATE_SAMPLES = TableSpec("late_samples", INPUTS["metric_samples"], (*_GAUGE, "sampled_at"), _utc_month("sampled_at"))
-# An alert moves to another partition when it ends, so this table is only written by rewriting partitions.
+# An alert moves from its series' shard to another partition when it ends, so this table is only written by rewriting.
 ALERTS = _keyed_table(
     "alerts",
     {"alert_name": "string", SERIES: "bigint", "feature_name": "string", "pending_at": "timestamp"},
@@ -187,8 +221,8 @@ ALERTS = _keyed_table(
         "due_at": "timestamp",
         "holds_until": "timestamp",
     },
-    f"coalesce(string({utc_date('ended_at')}), '{OPEN_ALERTS}')",
-    f"coalesce({utc_hour('ended_at')}, '{OPEN_ALERTS}')",
+    f"coalesce(string({utc_date('ended_at')}), {_open_shard(OPEN_SHARDS)})",
+    f"coalesce({utc_hour('ended_at')}, {_open_shard(FINE_OPEN_SHARDS)})",
 )
 OUTBOX = _keyed_table(
     "alert_outbox",

@@ -3,19 +3,19 @@
 A sample cannot change anything that happened before it. So only a batch's own gauges are evaluated again, from its
 earliest sample onwards, by the same operators as a full replay, starting from the alerts under way at that moment.
 Samples over an hour late are set apart, which keeps that time short. Neither the order of arrival nor the batch
-boundaries affect the result.
+boundaries affect the result. Open alerts lie in shards by series, and a batch rewrites only those of its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tidecast.functions.clock import utc_hour
-from tidecast.functions.sql import join_on
+from tidecast.functions.sql import derive, join_on
 from tidecast.operators import alerts
 from tidecast.operators.alerts import TRACK, micros
 from tidecast.schemas import SERIES
@@ -68,24 +68,32 @@ def evaluate_batch(warehouse: Warehouse, batch: DataFrame, rules: DataFrame, now
         advance_clock(warehouse, now)
         return
     recent = history.read(history.partitions(first_hour)).where(f"sampled_at >= timestamp_micros({needed_from})")
-    sampled = broadcast_if_few(materialize(punctual.select(*_SAMPLED).distinct()))
+    gauges = materialize(punctual.select(*_SAMPLED).distinct())
+    sampled = broadcast_if_few(gauges)
 
     def evaluated(stored: DataFrame) -> DataFrame:
         own, others = (join_on(stored, sampled, _SAMPLED, how) for how in ("semi", "anti"))
         revised = _revised(own, join_on(recent, sampled, _SAMPLED, "semi"), rules, restart)
         return alerts.with_state(others.unionByName(revised, allowMissingColumns=True), now)
 
-    table.rewrite({*table.partitions(first_hour), catalog.OPEN_ALERTS}, evaluated)
+    ended = [name for name in table.partitions(first_hour) if not name.startswith(catalog.OPEN_ALERTS)]
+    shards = table.partitions_of(derive(gauges, {"ended_at": "timestamp(NULL)"}))
+    table.rewrite([*ended, *shards], evaluated)
+    advance_clock(warehouse, now, current=shards)
 
 
-def advance_clock(warehouse: Warehouse, now: datetime) -> None:
-    """Let time pass without samples: pending alerts fire, and those of series that fell silent end."""
+def advance_clock(warehouse: Warehouse, now: datetime, current: Collection[str] = ()) -> None:
+    """Let time pass without samples: pending alerts fire, and those of series that fell silent end.
+
+    Only the shards in which that changes something are rewritten. The ``current`` ones are not even read.
+    """
     table = warehouse[catalog.ALERTS]
-    if catalog.OPEN_ALERTS not in table.partitions():
+    shards = set(table.partitions(catalog.OPEN_ALERTS)) - set(current)
+    if not shards:
         return
-    restated = alerts.with_state(table.read([catalog.OPEN_ALERTS]).selectExpr("*", "alert_state AS stored_state"), now)
-    if not restated.where("NOT alert_state <=> stored_state").isEmpty():
-        table.rewrite([catalog.OPEN_ALERTS], lambda stored: alerts.with_state(stored, now))
+    restated = alerts.with_state(table.read(shards).selectExpr("*", "struct(*) AS stored"), now)
+    if changed := table.partitions_of(restated.where("NOT alert_state <=> stored.alert_state").select("stored.*")):
+        table.rewrite(changed, lambda stored: alerts.with_state(stored, now))
 
 
 def follow_alerts(
