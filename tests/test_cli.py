@@ -23,6 +23,8 @@ def test_jobs_build_on_each_other(spark, run, warehouse, tmp_path, capsys):
     run("refit")
     tuned, refitted = tuples(warehouse[catalog.SERIES_MODELS].read(), "params")
     assert tuned == refitted
+    run("crown")
+    assert warehouse[catalog.CHAMPIONS].read().count() == 1
     run("review")
     assert str(forecast[1]) in capsys.readouterr().out
     run("retired")
@@ -33,6 +35,9 @@ def test_jobs_build_on_each_other(spark, run, warehouse, tmp_path, capsys):
     ("words", "spec"),
     [
         (["collect"], catalog.COLLECTED_SNAPSHOTS),
+        (["ingest", "--buckets", "2"], catalog.INGEST_LOG),
+        (["tune", "--trials", "2", "--tree-counts", "1"], catalog.TRIAL_LEDGER),
+        (["stream", "means", "--close-after", "1 hour"], catalog.SNAPSHOT_MEANS),
         (["refit"], catalog.SERIES_MODELS),
         (["notify"], catalog.OUTBOX),
         *zip(

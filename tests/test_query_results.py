@@ -27,6 +27,7 @@ def test_query_matches_its_statement(spark, data_dir, name):
     [
         "snapshot_collect",
         "consume_once",
+        "keyed_upsert",
         "indicator_normalize",
         "split_calendar",
         "monthly_base_features",

@@ -14,14 +14,20 @@ from tests.support import assert_same_rows, at, day, duckdb_over, frame, land, s
 from tidecast.plans.refresh import import_history
 from tidecast.queries import sql
 from tidecast.queries.defaults import AS_OF, CUT_OFF
-from tidecast.queries.streams import stream_alerts
+from tidecast.queries.streams import stream_alerts, stream_bar_upsert
 from tidecast.sources import catalog
 from tidecast.sources.filesystem import Folder
 from tidecast.sources.inputs import Inputs
 from tidecast.sources.table import Warehouse
 from tidecast.streaming.alerts import follow_alerts
 from tidecast.streaming.prices import follow_bars
-from tidecast.streaming.snapshots import follow_daily_means, follow_gauges, follow_polls
+from tidecast.streaming.snapshots import (
+    first_open_day,
+    follow_closed_days,
+    follow_daily_means,
+    follow_gauges,
+    follow_polls,
+)
 
 STATES = {(True, False): "firing", (True, True): "resolved", (False, False): "pending", (False, True): "cleared"}
 
@@ -85,6 +91,22 @@ def test_a_held_back_day_is_published_once_it_has_ended(inputs, landing, warehou
         assert warehouse[catalog.SNAPSHOT_MEANS].read().count() == days
 
 
+def test_days_close_by_event_time_and_still_take_late_files(inputs, landing, warehouse, configure):
+    def arrive(*files):
+        land(landing, "snapshot_files", [snapshot(stamp, stamp, landed=at(hours * 3600)) for stamp, hours in files])
+        follow_closed_days(warehouse, inputs.stream("snapshot_files")).awaitTermination()
+        means = follow_daily_means(warehouse, inputs.stream("snapshot_files"), lambda: first_open_day(warehouse))
+        means.awaitTermination()
+        return tuples(warehouse[catalog.SNAPSHOT_MEANS].read().selectExpr("day(trade_date)", "n_snapshots"))
+
+    configure("spark.sql.session.timeZone", "America/Los_Angeles")
+    configure("spark.sql.shuffle.partitions", "2")
+    first, misdated = ("2025/03/01 09:00:00", 2), ("2099/01/01 00:00:00", 3)
+    assert arrive(first, misdated, ("2025/03/02 00:05:00", 17)) == []
+    assert arrive(("2025/03/02 00:15:00", 17)) == [(1, 1)]
+    assert arrive(first, ("2025/03/01 10:00:00", 900)) == [(1, 2)]
+
+
 def test_polls(deliver, warehouse, data_dir):
     responses = given(data_dir, "api_responses")
     deliver("api_responses", responses, catalog.POLL_ANSWERS, lambda stream: follow_polls(warehouse, stream))
@@ -99,6 +121,11 @@ def test_bars(spark, deliver, warehouse, small_dir):
     assert_same_rows(warehouse[catalog.PRICES].read(), expected(small_dir, "stream_bar_upsert"))
 
 
+def test_streamed_prices_keep_old_history_in_whole_months(spark, small_dir):
+    parts = {Path(file).parent.name for file in stream_bar_upsert(spark, small_dir).inputFiles()}
+    assert {"part=2025-01", "part=2025-02-01"} < parts and len(parts) < 110
+
+
 def alerts_by_hand(samples, rules, now):
     punctual = [row for row in samples if (row[5] - row[3]).total_seconds() <= 3600]
     return Counter((*row[:6], STATES[bool(row[4]), bool(row[5])]) for row in by_hand.episodes(punctual, rules, now))
@@ -141,6 +168,15 @@ def test_alert_of_a_silent_series_fires_and_then_ends(spark, inputs, landing, wa
         assert tuples(warehouse[catalog.ALERTS].read(), "alert_state") == [(state,)]
 
 
+def test_a_batch_leaves_the_open_alerts_of_other_shards_alone(spark, inputs, landing, warehouse):
+    rules, table = frame(spark, "alert_rules", by_hand.RULES[:1]), warehouse[catalog.ALERTS]
+    for second, series in ((0, range(40)), (70, [7])):
+        land(landing, "metric_samples", [(n, "m", None, at(second), 0.9, at(second)) for n in series])
+        follow_alerts(warehouse, inputs.stream("metric_samples"), rules, lambda: at(80)).awaitTermination()
+    assert tuples(table.read(), "series_id", "alert_state") == [(n, "firing") for n in range(40)]
+    assert len(table.partitions()) > 10 and len(table.retired_folders()) == 1
+
+
 def test_a_running_stream_ends_alerts_even_if_no_sample_arrives_at_all(spark, inputs, landing, warehouse):
     rules, clock = frame(spark, "alert_rules", by_hand.RULES[:1]), [at(60)]
     land(landing, "metric_samples", [(1, "m", None, at(0), 0.9, at(0))])

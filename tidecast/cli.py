@@ -7,24 +7,45 @@ import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import UTC, date, datetime
+from functools import partial
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame
 
 from tidecast.functions.clock import COLLECTOR_ZONE, midnight, utc_date
-from tidecast.functions.periods import DateRange, SplitCalendar
+from tidecast.functions.periods import DateRange, SplitCalendar, refresh_range
 from tidecast.functions.sql import literal
 from tidecast.models.settings import FAMILY_OPTIONS, VALIDATION_METHODS, Bagging, Tuning
 from tidecast.operators import evaluation, feature_sets, features
-from tidecast.plans import collect, cycle, history, notify, records, refresh, selection, series_training, training
+from tidecast.plans import (
+    champions,
+    collect,
+    cycle,
+    history,
+    nightly,
+    notify,
+    records,
+    refresh,
+    selection,
+    series_training,
+    snapshot_load,
+    training,
+)
 from tidecast.schemas import DAY_KEY, SERIES
 from tidecast.session import build_session
 from tidecast.sources import catalog
 from tidecast.sources.inputs import Inputs
+from tidecast.sources.listing import SETTLE_SECONDS
 from tidecast.sources.table import TableSpec, Warehouse
 from tidecast.streaming.alerts import follow_alerts
 from tidecast.streaming.prices import follow_bars
-from tidecast.streaming.snapshots import follow_daily_means, follow_gauges, follow_polls
+from tidecast.streaming.snapshots import (
+    first_open_day,
+    follow_closed_days,
+    follow_daily_means,
+    follow_gauges,
+    follow_polls,
+)
 
 STREAM_SOURCES = {
     "gauges": "snapshot_files",
@@ -42,7 +63,7 @@ class Jobs:
         spark = build_session()
         self.options = options
         self.inputs = Inputs(spark, options.inputs)
-        self.warehouse = Warehouse(spark, options.warehouse, options.fine_partitions)
+        self.warehouse = Warehouse(spark, options.warehouse, options.fine_partitions, options.buckets)
 
     def _today(self) -> date:
         return self.options.as_of or datetime.now(ZoneInfo(COLLECTOR_ZONE)).date()
@@ -70,8 +91,14 @@ class Jobs:
         """Store each poll's API responses as a numbered JSON snapshot."""
         collect.collect_snapshots(self.warehouse, self.inputs.api_responses(), self.inputs.read("snapshot_files"))
 
+    def ingest(self) -> DataFrame:
+        """The nightly run: collect the new polls, load the new files of finished days and update those days."""
+        return nightly.ingest(self.inputs, self.warehouse, self._today())
+
     def refresh(self) -> DataFrame:
         """Update the market, price and macro tables from the raw feeds."""
+        if self.options.rescan:
+            snapshot_load.forget_marks(self.warehouse)
         return refresh.refresh_all(self.inputs, self.warehouse, self._today(), self.options.start, self.options.end)
 
     def select(self) -> DataFrame:
@@ -83,6 +110,13 @@ class Jobs:
         job = selection.select_for_each if given.per_series else selection.select_for_all
         return job(self.warehouse, *self._daily_tables(settings.calendar.scan), settings)
 
+    def tune(self) -> DataFrame:
+        """Search the parameters of the model of all series, carrying on from the trials that are stored already."""
+        settings = self._training()
+        months = settings.months(*self._daily_tables(settings.calendar.scan))
+        training.tune_for_all(self.warehouse, months, self._feature_sets(settings, per_series=False), settings)
+        return records.Run(self.warehouse, "tune", settings.as_of).read(catalog.TRIALS).orderBy("score", "trial")
+
     def train(self) -> DataFrame:
         """Tune, bag, evaluate and publish, and forecast next month."""
         settings, per_series = self._training(), self.options.per_series
@@ -110,6 +144,13 @@ class Jobs:
         predictions = series_training.refit_each(self.warehouse, months, sets, winners, settings)
         return predictions.where("split_name = 'forecast'")
 
+    def crown(self) -> DataFrame:
+        """Score every series' two newest models on the same test months, and forecast with the better one."""
+        given = self.options
+        settings = training.Training(self._today(), given.target, given.train_years, given.test_months)
+        champions.crown(self.warehouse, settings.months(*self._daily_tables(settings.calendar.scan)), settings)
+        return records.Run(self.warehouse, "crown", settings.as_of).read(catalog.CHAMPIONS)
+
     def review(self) -> DataFrame:
         """Train every series for any missed days, then set all stored forecasts beside what happened."""
         settings, missed = self._training(), self.options.missed
@@ -152,17 +193,26 @@ class Jobs:
 
     def stream(self) -> None:
         """Keep a table current from a stream."""
-        warehouse, every = self.warehouse, self.options.every
-        source = self.inputs.stream(STREAM_SOURCES[self.options.name], self.options.files_per_batch)
+        given, warehouse, every = self.options, self.warehouse, self.options.every
+        follow = partial(self.inputs.stream, STREAM_SOURCES[given.name], given.files_per_batch, given.settle_seconds)
+        source = follow()
         match self.options.name:
             case "gauges":
                 query = follow_gauges(warehouse, source, every, self.options.state_partitions)
+            case "means" if given.close_after:
+                closing = follow_closed_days(warehouse, follow(), every, given.close_after)
+                if not every:
+                    closing.awaitTermination()
+                query = follow_daily_means(warehouse, source, partial(first_open_day, warehouse), every)
+                if every:
+                    warehouse.spark.streams.awaitAnyTermination()
             case "means":
-                query = follow_daily_means(warehouse, source, self._today, every, self.inputs.unstreamed_snapshots())
+                query = follow_daily_means(warehouse, source, self._today, every)
             case "polls":
                 query = follow_polls(warehouse, source, every)
             case "bars":
-                warehouse = Warehouse(warehouse.spark, warehouse.path, fine_partitions=True)
+                recent = warehouse.fine_partitions or refresh_range(self._today()).start
+                warehouse = Warehouse(warehouse.spark, warehouse.path, recent, warehouse.buckets)
                 refresh.import_history(self.inputs, warehouse, [catalog.PRICES])
                 query = follow_bars(warehouse, source, every)
             case _:
@@ -199,12 +249,14 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--warehouse", required=True, help="the folder of stored tables")
         command.add_argument("--as-of", type=date.fromisoformat, help="the day to run for; today if omitted")
         command.add_argument("--fine-partitions", action="store_true", help="cut new tables finer, for large data")
+        command.add_argument("--buckets", type=int, default=0, help="hash new daily tables into this many buckets")
 
     for bound in ("--start", "--end"):
         commands["refresh"].add_argument(bound, type=date.fromisoformat, help="give both bounds to reload that range")
-    for name in ("select", "train", "renew", "review", "cycle"):
+    commands["refresh"].add_argument("--rescan", action="store_true", help="look for new files of any landing time")
+    for name in ("select", "tune", "train", "renew", "crown", "review", "cycle"):
         _add_split_options(commands[name])
-    for name in ("train", "renew", "review", "cycle"):
+    for name in ("tune", "train", "renew", "review", "cycle"):
         _add_budget_options(commands[name])
     for name in ("select", "train", "predict", "cycle"):
         commands[name].add_argument("--per-series", action="store_true", help="treat every series on its own")
@@ -214,6 +266,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands["stream"].add_argument("--every", help="keep running at this interval, such as '30 minutes'")
     commands["stream"].add_argument("--files-per-batch", type=int)
     commands["stream"].add_argument("--state-partitions", type=int, help="of the gauges; fixed at the first start")
+    commands["stream"].add_argument("--close-after", help="close the means' days by event time, such as '10 minutes'")
+    commands["stream"].add_argument("--settle-seconds", type=float, default=SETTLE_SECONDS, help="the longest upload")
     commands["review"].add_argument("--missed", nargs="+", type=date.fromisoformat, default=(), help="days to make up")
     return parser
 

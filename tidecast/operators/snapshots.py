@@ -59,6 +59,9 @@ GAUGE_SOURCES = {
     "leverage_ratio": "leverage_ratio",
 }
 
+NAMES_A_DAY = "startswith(file_name, '2')"
+# Nine signs decide any comparison with a day of eight.
+NAMED_DAY = "left(substring_index(file_name, '_', 1), 9)"
 IS_LATE = f"date({wall_clock('landed_at')}) > {DATE}"
 
 # What one reading adds to the totals of its day.
@@ -133,10 +136,13 @@ def flatten(files: DataFrame, columns: Sequence[str] = READING_COLUMNS) -> DataF
     return accepted(decode(files, columns), columns).distinct()
 
 
+def has_closed(file_day: str, as_of: date) -> str:
+    return f"{file_day} <= '{as_of - ONE_DAY:%Y%m%d}'"
+
+
 def closed_files(files: DataFrame, as_of: date) -> DataFrame:
     """The files that are named after a day before ``as_of``. The open day is left for a later run."""
-    yesterday = literal(f"{as_of - ONE_DAY:%Y%m%d}")
-    return files.where(f"startswith(file_name, '2') AND substring_index(file_name, '_', 1) <= {yesterday}")
+    return files.where(f"{NAMES_A_DAY} AND {has_closed(NAMED_DAY, as_of)}")
 
 
 def daily_means(readings: DataFrame) -> DataFrame:

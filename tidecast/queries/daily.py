@@ -24,8 +24,8 @@ def _clean(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return timeseries.sanitize(Inputs(spark, data_dir).read(table))
 
 
-def _with_history(spark: SparkSession, data_dir: str, table: TableSpec) -> tuple[Inputs, Warehouse]:
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+def _with_history(spark: SparkSession, data_dir: str, table: TableSpec, buckets: int = 0) -> tuple[Inputs, Warehouse]:
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark, buckets=buckets)
     refresh.import_history(inputs, warehouse, [table])
     return inputs, warehouse
 
@@ -62,11 +62,15 @@ def anchor_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.align(Inputs(spark, data_dir).read("indicator_quotes"))
 
 
-def keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored price table after merging in the spot bars alone, with what happened to each row."""
-    inputs, warehouse = _with_history(spark, data_dir, catalog.PRICES)
+def keyed_upsert(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
+    """The stored price table after merging in the spot bars alone, with what happened to each row.
+
+    The table has one bucket per core unless another number is given, so the merge shuffles only the bars.
+    """
+    count = spark.sparkContext.defaultParallelism if buckets is None else buckets
+    inputs, warehouse = _with_history(spark, data_dir, catalog.PRICES, count)
     spot = bars.price_columns(bars.settle(inputs.read("price_bars").where("market = 'spot'")), ("spot",))
-    return refresh.Change.apply(warehouse[catalog.PRICES], spot).outcomes().drop("premium_rate")
+    return refresh.Change.apply(warehouse[catalog.PRICES], materialize(spot)).outcomes().drop("premium_rate")
 
 
 def market_metrics_refresh(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

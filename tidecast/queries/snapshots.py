@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tidecast.functions import clock
 from tidecast.functions.sql import literal
 from tidecast.operators import polls, snapshots
-from tidecast.plans import collect, snapshot_load
-from tidecast.queries.defaults import AS_OF
+from tidecast.plans import collect, nightly, snapshot_load
+from tidecast.queries.defaults import AS_OF, NIGHTS
 from tidecast.schemas import DATE, DAY_KEY, FILE_KEY, MARKET_MEASURES, POLL_KEY, SNAPSHOT_MEASURES
 from tidecast.session import materialize
 from tidecast.sources import catalog
@@ -78,10 +78,18 @@ def consume_once(
     warehouse, listing = Warehouse.scratch(spark), _listing(spark, data_dir)
     for run_date in run_dates:
         visible = listing.where(f"landed_at <= {literal(clock.midnight(run_date, clock.COLLECTOR_ZONE))}")
-        with snapshot_load.consuming(warehouse, snapshots.closed_files(visible, run_date), run_date) as taken:
+        with snapshot_load.consuming(warehouse, visible, run_date) as taken:
             delivery = taken.selectExpr("*", f"{literal(run_date)} AS run_date")
             warehouse[catalog.SNAPSHOT_INBOX].insert_new(delivery, [run_date.isoformat()])
-    return warehouse[catalog.CONSUMED_FILES].read()
+    return warehouse[catalog.CONSUMED_FILES].read().drop("landed_at")
+
+
+def daily_ingest_cycle(spark: SparkSession, data_dir: str, run_dates: Sequence[date] = NIGHTS) -> DataFrame:
+    """Collect and load night after night, and list the market rows that each night wrote with its new files."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    for run_date in run_dates:
+        nightly.ingest(inputs, warehouse, run_date)
+    return warehouse[catalog.INGEST_LOG].read()
 
 
 def daily_snapshot_mean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidecast.functions.periods import refresh_range
 from tidecast.plans.refresh import import_history
 from tidecast.queries.defaults import AS_OF, CUT_OFF
 from tidecast.sources import catalog
@@ -13,7 +14,13 @@ from tidecast.sources.inputs import Inputs
 from tidecast.sources.table import Warehouse
 from tidecast.streaming.alerts import follow_alerts
 from tidecast.streaming.prices import follow_bars
-from tidecast.streaming.snapshots import follow_daily_means, follow_gauges, follow_polls
+from tidecast.streaming.snapshots import (
+    first_open_day,
+    follow_closed_days,
+    follow_daily_means,
+    follow_gauges,
+    follow_polls,
+)
 
 
 def stream_latest_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,11 +30,13 @@ def stream_latest_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse[catalog.MARKET_GAUGES].read()
 
 
-def stream_daily_mean(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
-    """The daily market means of all days before ``today``."""
+def stream_daily_mean(spark: SparkSession, data_dir: str, today: date | None = AS_OF) -> DataFrame:
+    """The daily market means of all days before ``today`` or, without one, of all that later snapshots have closed."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    files, unstreamed = inputs.stream("snapshot_files"), inputs.unstreamed_snapshots()
-    follow_daily_means(warehouse, files, lambda: today, unstreamed=unstreamed).awaitTermination()
+    if today is None:
+        follow_closed_days(warehouse, inputs.stream("snapshot_files")).awaitTermination()
+        today = first_open_day(warehouse)
+    follow_daily_means(warehouse, inputs.stream("snapshot_files"), lambda: today).awaitTermination()
     return warehouse[catalog.SNAPSHOT_MEANS].read().drop("n_late")
 
 
@@ -38,9 +47,12 @@ def stream_snapshot_assemble(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse[catalog.POLL_SNAPSHOTS].read()
 
 
-def stream_bar_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored price table with the latest version of every arriving bar merged in."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark, fine_partitions=True)
+def stream_bar_upsert(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
+    """The stored price table with the latest version of every arriving bar merged in.
+
+    It is cut by day from last month on, where bars still arrive, and by month before that.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark, fine_partitions=refresh_range(today).start)
     import_history(inputs, warehouse, [catalog.PRICES])
     follow_bars(warehouse, inputs.stream("price_bars")).awaitTermination()
     return warehouse[catalog.PRICES].read()

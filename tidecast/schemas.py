@@ -8,6 +8,7 @@ Schema = dict[str, str]
 
 SERIES = "series_id"
 DATE = "trade_date"
+MONTH = "month"
 DAY_KEY = (SERIES, DATE)
 FILE_KEY = (SERIES, "file_name")
 POLL_KEY = (SERIES, "polled_at")

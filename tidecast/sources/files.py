@@ -2,57 +2,28 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
+from datetime import datetime
 from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidecast.functions.sql import literal_list
-from tidecast.schemas import FILE_KEY, Schema
+from tidecast.functions.sql import literal, literal_list
+from tidecast.schemas import FILE_KEY, SERIES, Schema
 from tidecast.session import materialize
+from tidecast.sources.filesystem import open_store
+from tidecast.sources.listing import source_options
 
-# The files that Spark's readers and streams pass over.
-SKIPPED_BY_SPARK = "size = 0 OR left(file_name, 1) IN ('_', '.') OR endswith(file_name, '._COPYING_')"
 
-_ENTRY = "folder string, name string, is_file boolean, size bigint, changed_ns bigint"
+def _spread(listing: DataFrame) -> DataFrame:
+    """The listed files with their series, dealt evenly over the cluster however many one series has."""
+    named = listing.selectExpr("*", f"try_cast(folder AS bigint) AS {SERIES}").where(f"{SERIES} IS NOT NULL")
+    return named.repartition(int(listing.sparkSession.conf.get("spark.sql.shuffle.partitions")), *FILE_KEY)
 
 
-def open_store(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system of an address as Hadoop writes it, and the path within it."""
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
-
-
-def _entries(folders: DataFrame, uri: str) -> DataFrame:
-    """What lies in each ``folder`` below ``uri``."""
-
-    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = open_store(uri)
-        for folder in (name for batch in batches for name in batch["folder"].to_pylist()):
-            found = store.get_file_info(fs.FileSelector(f"{root}/{folder}"))
-            rows = [(folder, entry.base_name, entry.is_file, entry.size or 0, entry.mtime_ns or 0) for entry in found]
-            if rows:
-                yield pa.record_batch(list(zip(*rows)), names=[field.split()[0] for field in _ENTRY.split(",")])
-
-    return folders.mapInArrow(list_folders, _ENTRY)
-
-
-def read_documents(spark: SparkSession, uri: str, only: str = "true") -> DataFrame:
-    """Every file ``<uri>/<series_id>/<file_name>`` as a row of ``snapshot_files``, whatever its name or size.
-
-    The listing is frozen and spread over the cluster; a file is opened only if a query needs its ``payload``. The
-    text stays unparsed, so that an unreadable document can be quarantined as it was written.
-    """
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    top = _entries(spark.range(1, numPartitions=1).selectExpr("'' AS folder"), uri)
-    folders = top.where("NOT is_file AND try_cast(name AS bigint) IS NOT NULL").selectExpr("name AS folder")
-    files = _entries(folders.repartition(tasks, "folder"), uri).where("is_file")
-    listing = files.selectExpr("*", "bigint(folder) AS series_id", "name AS file_name").where(only)
-
+def _with_payload(files: DataFrame, uri: str) -> DataFrame:
     @F.arrow_udf("binary")
     def content(paths: pa.Array) -> pa.Array:
         store, root = open_store(uri)
@@ -63,12 +34,23 @@ def read_documents(spark: SparkSession, uri: str, only: str = "true") -> DataFra
 
         return pa.array(map(read, paths.to_pylist()), pa.binary())
 
-    frozen = materialize(listing.repartition(tasks, *FILE_KEY))
-    return frozen.withColumn("content", content(F.concat_ws("/", "folder", "name"))).selectExpr(
-        *FILE_KEY,
-        "timestamp_millis(changed_ns div 1000000) AS landed_at",
-        "make_valid_utf8(string(content)) AS payload",
-    )
+    opened = files.withColumn("content", content(F.concat_ws("/", "folder", "file_name")))
+    return opened.selectExpr(*FILE_KEY, "landed_at", "make_valid_utf8(string(content)) AS payload")
+
+
+def read_documents(spark: SparkSession, uri: str, since: datetime | None = None) -> DataFrame:
+    """Every file ``<uri>/<series_id>/<file_name>`` as a row of ``snapshot_files``, whatever its name or size.
+
+    The listing is frozen, and a file is opened only if a query needs its ``payload``. The text stays unparsed, so that
+    an unreadable document can be quarantined as it was written.
+    """
+    listing = spark.read.load(**source_options(spark, uri)).where(f"landed_at >= {literal(since)}" if since else "true")
+    return _with_payload(materialize(_spread(listing)), uri)
+
+
+def stream_documents(spark: SparkSession, uri: str, settle_seconds: float) -> DataFrame:
+    """``read_documents`` as a stream, which delivers each file once when it arrives, and again if it is changed."""
+    return _with_payload(_spread(spark.readStream.load(**source_options(spark, uri, settle_seconds))), uri)
 
 
 def require_columns_in_every_file(spark: SparkSession, path: str, columns: Schema) -> None:

@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+def open_store(uri: str) -> tuple[fs.FileSystem, str]:
+    """For tasks, which have no such client: the file system of an address as Hadoop writes it, and the path in it."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
 class Folder:
     """A folder on a local disk, HDFS or an object store. Names are relative to it."""
 

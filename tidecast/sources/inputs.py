@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
 
-from tidecast.functions.sql import require_columns
-from tidecast.schemas import FILE_KEY, INPUTS, POLL_KEY, ddl
+from tidecast.functions.sql import literal, require_columns
+from tidecast.schemas import FILE_KEY, INPUTS, MONTH, POLL_KEY, ddl
 from tidecast.session import spread
-from tidecast.sources.files import SKIPPED_BY_SPARK, read_documents, require_columns_in_every_file
+from tidecast.sources.files import read_documents, require_columns_in_every_file, stream_documents
 from tidecast.sources.filesystem import Folder
+from tidecast.sources.listing import SETTLE_SECONDS
 
 FILE_FORMATS = {
     "parquet": {},
@@ -33,8 +35,11 @@ class Inputs:
     def has(self, name: str) -> bool:
         return any(self._folder.has(f"{name}.{file_format}") for file_format in FILE_FORMATS)
 
-    def read(self, name: str) -> DataFrame:
-        """Read a table. A missing column is an error, where Spark alone would fill it with nulls."""
+    def read(self, name: str, with_month: bool = False) -> DataFrame:
+        """Read a table. A missing column is an error, where Spark alone would fill it with nulls.
+
+        ``with_month`` keeps the column ``month`` if the table lies in folders ``month=yyyy-MM``.
+        """
         file_format = self._format_of(name)
         if file_format is None:
             return read_documents(self.spark, self._folder.uri(name))
@@ -45,34 +50,37 @@ class Inputs:
             require_columns(reader.load(path), INPUTS[name], path)
         if entries > 1 and name in DOWNLOADS and file_format == "parquet":
             require_columns_in_every_file(self.spark, path, INPUTS[name])
-        return reader.schema(ddl(INPUTS[name])).load(path)
+        rows = reader.schema(ddl(INPUTS[name])).load(path)
+        return rows.select(*INPUTS[name], *([MONTH] if with_month and (MONTH, "string") in rows.dtypes else []))
 
-    def snapshot_files(self) -> DataFrame:
-        """The snapshot listing, partitioned for parsing its documents."""
-        return spread(self.read("snapshot_files"), FILE_KEY)
+    def snapshot_files(self, since: datetime | None = None) -> DataFrame:
+        """The snapshot listing, or the part that landed ``since`` some time, partitioned for parsing its documents."""
+        if self._format_of("snapshot_files") is None:
+            return read_documents(self.spark, self._folder.uri("snapshot_files"), since)
+        files = self.read("snapshot_files")
+        return spread(files.where(f"landed_at >= {literal(since)}") if since else files, FILE_KEY)
 
     def api_responses(self) -> DataFrame:
         """The collector's responses, partitioned for parsing their payloads."""
         return spread(self.read("api_responses"), POLL_KEY)
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """Follow a table as files are added to it, oldest first."""
+    def stream(
+        self, name: str, files_per_batch: int | None = None, settle_seconds: float = SETTLE_SECONDS
+    ) -> DataFrame:
+        """Follow a table as files are added to it, oldest first.
+
+        A folder of snapshot documents is cut into batches by time alone; see ``listing`` for ``settle_seconds``.
+        """
+        file_format = self._format_of(name)
+        if file_format is None:
+            return stream_documents(self.spark, self._folder.uri(name), settle_seconds)
         reader = self.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        file_format = self._format_of(name)
-        if file_format is None:
-            return _stream_documents(reader, f"{self._folder.path}/{name}")
         # A file stream refuses the path of a single file, but accepts a pattern that matches it.
         pattern = f"{self._folder.path}/{{{name}.{file_format}}}"
         return reader.format(file_format).options(**FILE_FORMATS[file_format]).schema(ddl(INPUTS[name])).load(pattern)
 
-    def unstreamed_snapshots(self) -> DataFrame | None:
-        """The documents that a file stream passes over, being empty or named like hidden files; none in a table."""
-        if self._format_of("snapshot_files"):
-            return None
-        return read_documents(self.spark, self._folder.uri("snapshot_files"), only=SKIPPED_BY_SPARK)
-
     def _format_of(self, name: str) -> str | None:
         """The table's file format, or ``None`` for a folder of snapshot documents."""
         for file_format in FILE_FORMATS:
@@ -81,14 +89,3 @@ class Inputs:
         if name == "snapshot_files" and self._folder.has(name):
             return None
         raise FileNotFoundError(f"there is no table {name} in {self._folder.path}")
-
-
-def _stream_documents(reader: DataStreamReader, path: str) -> DataFrame:
-    files = reader.format("binaryFile").schema("path string, modificationTime timestamp, length bigint, content binary")
-    listing = files.load(f"{path}/*").selectExpr(
-        "try_cast(split_part(path, '/', -2) AS bigint) AS series_id",
-        "split_part(path, '/', -1) AS file_name",
-        "modificationTime AS landed_at",
-        "make_valid_utf8(string(content)) AS payload",
-    )
-    return listing.where("series_id IS NOT NULL")

@@ -9,6 +9,7 @@ from tidecast.operators import bars
 from tidecast.schemas import DAY_KEY
 from tidecast.session import materialize
 from tidecast.sources import catalog
+from tidecast.sources.merge import join_into
 from tidecast.sources.table import Warehouse
 from tidecast.streaming import runner
 
@@ -17,7 +18,7 @@ def follow_bars(warehouse: Warehouse, price_bars: DataFrame, every: str | None =
     """Keep the price table at the latest version of every bar.
 
     The winning versions are stored too, so an older download that lands later cannot undo a newer one. A batch
-    rewrites the partitions of its days, so create the price table in a warehouse with fine partitions.
+    rewrites the partitions of its days, so create the price table with fine partitions for the recent months.
     """
     settled, prices = warehouse[catalog.SETTLED_BARS], warehouse[catalog.PRICES]
 
@@ -25,7 +26,6 @@ def follow_bars(warehouse: Warehouse, price_bars: DataFrame, every: str | None =
         arrived = materialize(bars.settle(batch))
         touched = settled.partitions_of(arrived)
         settled.rewrite(touched, lambda stored: bars.latest_versions(stored.unionByName(arrived)))
-        winners = settled.read(touched).join(arrived, list(DAY_KEY), "semi")
-        prices.rewrite(prices.partitions_of(arrived), lambda stored: bars.overlay(stored, winners))
+        join_into(prices, materialize(settled.read(touched).join(arrived, list(DAY_KEY), "semi")), bars.overlay)
 
     return runner.start(warehouse, prices.spec.name, price_bars, store, every)

@@ -17,6 +17,7 @@ def start(
     store: Callable[[DataFrame], object],
     every: str | None,
     when_idle: Callable[[], None] | None = None,
+    output_mode: str = "update",
 ) -> StreamingQuery:
     """Pass new and updated rows to ``store``, resuming where the stream of this name last stopped.
 
@@ -39,7 +40,7 @@ def start(
         # A checkpoint is tied to its sources. Switching modes reads the files again, which the sinks tolerate.
         name = f"{name}_with_heartbeat"
     return (
-        stream.writeStream.outputMode("update")
+        stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.path}/stream_checkpoints/{name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(handle)

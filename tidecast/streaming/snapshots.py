@@ -6,8 +6,10 @@ from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidecast.functions.clock import wall_clock
 from tidecast.functions.sql import literal
 from tidecast.operators import polls, snapshots
 from tidecast.plans import snapshot_load
@@ -17,6 +19,8 @@ from tidecast.sources import catalog
 from tidecast.sources.table import Warehouse
 from tidecast.streaming import runner
 
+CLOSE_AFTER = "10 minutes"
+
 
 def follow_gauges(
     warehouse: Warehouse, files: DataFrame, every: str | None = None, state_partitions: int | None = None
@@ -43,16 +47,35 @@ def release_finished_days(warehouse: Warehouse, today: date) -> None:
         means.upsert(snapshot_load.stored_means(warehouse, held_back))
 
 
+def follow_closed_days(
+    warehouse: Warehouse, files: DataFrame, every: str | None = None, close_after: str = CLOSE_AFTER
+) -> StreamingQuery:
+    """Store each day once the snapshots' own time has passed its end by ``close_after``. No clock is read.
+
+    A snapshot counts as taken no later than it landed, so one with a wrong date cannot close days that are still open.
+    The state is a count for each open day.
+    """
+    stamped = snapshots.accepted(snapshots.decode(files, ["local_time"]), ["landed_at", "local_time"])
+    taken = f"least(to_timestamp_ntz(replace(local_time, '/', '-')), {wall_clock('landed_at')})"
+    # Windows are cut in UTC, so the collector's wall clock poses as that.
+    timed = stamped.selectExpr(f"timestamp_seconds(timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01', {taken})) AS taken")
+    days = timed.withWatermark("taken", close_after).groupBy(F.window("taken", "1 day")).count()
+    day = f"date_from_unix_date(int(unix_seconds(window.start) div 86400)) AS {DATE}"
+    table, closed = warehouse[catalog.CLOSED_DAYS], days.selectExpr(day, "count AS n_punctual")
+    return runner.start(warehouse, table.spec.name, closed, table.upsert, every, output_mode="append")
+
+
+def first_open_day(warehouse: Warehouse) -> date:
+    """The day after the last one that ``follow_closed_days`` has closed."""
+    return warehouse[catalog.CLOSED_DAYS].read().selectExpr(f"max({DATE}) + 1").first()[0] or date.min
+
+
 def follow_daily_means(
-    warehouse: Warehouse,
-    files: DataFrame,
-    today: Callable[[], date],
-    every: str | None = None,
-    unstreamed: DataFrame | None = None,
+    warehouse: Warehouse, files: DataFrame, today: Callable[[], date], every: str | None = None
 ) -> StreamingQuery:
-    """Keep the daily means of finished days current, however late or often a file arrives.
+    """Keep the daily means of the days before ``today`` current, however late or often a file arrives.
 
-    The ``unstreamed`` files, which the stream will never deliver, are loaded before it starts.
+    ``today`` may read a clock or be ``first_open_day``. A file behind the watermark still joins its day's totals.
     """
 
     def store(batch: DataFrame) -> None:
@@ -65,8 +88,6 @@ def follow_daily_means(
     def catch_up() -> None:
         release_finished_days(warehouse, today())
 
-    if unstreamed is not None:
-        store(unstreamed)
     return runner.start(warehouse, catalog.SNAPSHOT_MEANS.name, files, store, every, catch_up)
 
 
