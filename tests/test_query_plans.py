@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tests.support import assert_same_rows
 from tidecast.queries import alerts, daily, drift, monthly, runs, snapshots
 
 
@@ -76,3 +77,14 @@ def test_branches_of_a_query_share_one_scan_of_its_large_table(spark, small_dir,
     result.explain()
     executed = capsys.readouterr().out.split("== Initial Plan ==")[0]
     assert len(re.findall(r"FileScan parquet \[series_id", executed)) == 1
+
+
+def test_slices_do_not_open_months_that_no_run_needs(spark, small_dir, landing, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    prices = spark.read.parquet(f"{small_dir}/price_history.parquet").where("trade_date >= DATE'2024-01-01'")
+    by_month = prices.selectExpr("*", "left(string(trade_date), 7) AS month")
+    by_month.write.partitionBy("month").parquet(str(landing / "price_history.parquet"))
+    (landing / "training_runs.parquet").symlink_to(f"{small_dir}/training_runs.parquet")
+    # An unreadable file, made up for the test, fails any scan that opens its month.
+    (landing / "price_history.parquet" / "month=2024-03" / "broken.parquet").write_text("not Parquet")
+    assert_same_rows(runs.refresh_slice(spark, str(landing)), runs.refresh_slice(spark, small_dir))

@@ -6,10 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tidecast.functions.clock import month_number, month_start, utc_date
+from tidecast.functions.clock import month_end, month_label, month_number, month_start, utc_date
 from tidecast.functions.periods import LONGEST_SPLIT, MONTHS_PER_UNIT, WARMUP_MONTHS
 from tidecast.functions.sql import ALL_ROWS, literal, over, quoted, summarize
-from tidecast.schemas import DATE, SERIES
+from tidecast.schemas import DATE, MONTH, SERIES
 
 SPLIT_DATES = ("train_start", "train_end", "test_start", "test_end")
 
@@ -52,15 +52,22 @@ def run_calendars(runs: DataFrame) -> DataFrame:
 def _by_month(ranges: DataFrame, start: str, end: str) -> DataFrame:
     """One row per range and month in it. Joining on the month turns a range join into an equi-join, and spreads
     a series with many runs over as many keys as it has months."""
-    months = f"sequence({month_number(start)}, {month_number(end)})"
-    return ranges.where(f"{start} <= {end}").selectExpr("*", f"explode({months}) AS month")
+    months = f"transform(sequence({month_number(start)}, {month_number(end)}), n -> {month_label(month_end('n'))})"
+    return ranges.where(f"{start} <= {end}").selectExpr("*", f"explode({months}) AS {MONTH}")
 
 
 def rows_in_ranges(ranges: DataFrame, daily: DataFrame, start: str, end: str) -> DataFrame:
-    """Each row of ``ranges`` with the daily rows of its series from its ``start`` through its ``end`` column."""
-    monthly = daily.selectExpr("*", f"{month_number(DATE)} AS month")
-    joined = _by_month(ranges, start, end).join(monthly, [SERIES, "month"])
-    return joined.where(f"{DATE} BETWEEN {start} AND {end}").drop("month")
+    """Each row of ``ranges`` with the daily rows of its series from its ``start`` through its ``end`` column.
+
+    If ``daily`` is partitioned by ``month``, the months that no range needs are not read. Their list is bounded by the
+    calendar, so it can be broadcast for Spark to prune with, however many ranges there are.
+    """
+    wanted = _by_month(ranges, start, end)
+    if MONTH in daily.columns:
+        monthly = daily.join(wanted.select(MONTH).distinct().hint("broadcast"), MONTH, "semi")
+    else:
+        monthly = daily.selectExpr("*", f"{month_label(DATE)} AS {MONTH}")
+    return wanted.join(monthly, [SERIES, MONTH]).where(f"{DATE} BETWEEN {start} AND {end}").drop(MONTH)
 
 
 def slice_profile(calendars: DataFrame, daily: DataFrame) -> DataFrame:
@@ -78,12 +85,12 @@ def slice_profile(calendars: DataFrame, daily: DataFrame) -> DataFrame:
             'label', test_end + 1, scan_end) AS (slice_name, slice_start, slice_end)""",
     )
     months = summarize(
-        daily.selectExpr(SERIES, DATE, f"{month_number(DATE)} AS month"),
-        [SERIES, "month"],
+        daily.selectExpr(SERIES, DATE, f"{month_label(DATE)} AS {MONTH}"),
+        [SERIES, MONTH],
         {"n_days": "count(*)", "first_date": f"min({DATE})", "last_date": f"max({DATE})"},
     )
     return summarize(
-        _by_month(slices, "slice_start", "slice_end").join(months, [SERIES, "month"], "left"),
+        _by_month(slices, "slice_start", "slice_end").join(months, [SERIES, MONTH], "left"),
         ["run_id", "slice_name", SERIES],
         {
             "n_days": "coalesce(sum(n_days), 0)",

@@ -23,7 +23,7 @@ def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _prices_between(spark: SparkSession, data_dir: str, start: str, end: str) -> DataFrame:
-    prices = sanitize(Inputs(spark, data_dir).read("price_history"))
+    prices = sanitize(Inputs(spark, data_dir).read("price_history", with_month=True))
     sliced = splits.rows_in_ranges(splits.run_calendars(_runs(spark, data_dir)), prices, start, end)
     return sliced.select("run_id", *DAY_KEY, *PRICE_MEASURES)
 
