@@ -1,17 +1,19 @@
+import math
 from collections import Counter
 from datetime import timedelta
 
 import pytest
 
 from tests import alerts_by_hand as by_hand
-from tests.support import at, frame, stated, tuples
+from tests import drift_by_hand
+from tests.support import at, duckdb_over, frame, stated, tuples
 from tidecast.functions.numeric import two_decimals
 from tidecast.operators import alerts, notices
 from tidecast.plans.notify import fill_outbox, published_samples
 from tidecast.plans.records import publish_gauges
 from tidecast.queries.alerts import alert_messages, training_alert_notices
 from tidecast.queries.defaults import CUT_OFF
-from tidecast.queries.drift import drift_by_column, top_feature_drift
+from tidecast.queries.drift import drift_of_all_runs
 from tidecast.sources import catalog
 from tidecast.sources.inputs import Inputs
 
@@ -102,6 +104,25 @@ def test_a_poor_model_gives_one_notice_until_the_next_publication_and_a_good_one
     assert publish(2, 5000, {1: None}) == [(None, "first"), (1, "first"), (1, "resolved")]
 
 
+def run_drifts_by_hand(folder):
+    """The run, feature and statistic of every monitored feature that gets the Kolmogorov-Smirnov test."""
+    table = stated(folder, "training_table").sort_values("trade_date")
+    owners = duckdb_over(folder).sql("SELECT run_id, series_id FROM training_runs").df()
+    monitored = stated(folder, "top_k_features").query("monitored and feature in @table.columns")
+    for run in monitored.merge(stated(folder, "split_calendar").query("is_valid")).merge(owners).itertuples():
+        months = table[table.series_id == run.series_id]
+        train = months[months.trade_date.between(run.train_start, run.train_end)].tail(6)
+        test = months[months.trade_date.between(run.test_start, run.test_end)]
+        before, after = ([float(f"{x:.10g}") for x in rows[run.feature] if math.isfinite(x)] for rows in (train, test))
+        if before and after and len({*before, *after}) > 5:
+            yield run.run_id, run.feature, drift_by_hand.ks_statistic(before, after)
+
+
+def test_every_run_tests_its_monitored_features_between_its_own_dates(spark, data_dir):
+    found = tuples(drift_of_all_runs(spark, data_dir).where("test_name = 'ks'"), "run_id", "feature", "statistic")
+    assert found == sorted(run_drifts_by_hand(data_dir)) != []
+
+
 def test_notices_of_training_runs_equal_a_step_by_step_replay(spark, small_dir):
     inputs = Inputs(spark, small_dir)
     finished = tuples(inputs.read("training_runs").where("ended_at IS NOT NULL"), "series_id", "ended_at", "run_id")
@@ -112,9 +133,7 @@ def test_notices_of_training_runs_equal_a_step_by_step_replay(spark, small_dir):
     tested = stated(small_dir, "regression_metrics").query("split_name == 'test'").to_dict("records")
     names = ("r2", "smape", "rmse")
     gauges = [(row["run_id"], f"ml_model_{name}", None, row[name]) for row in tested for name in names]
-    by_ks = drift_by_column(spark, small_dir).where("test_name = 'ks'")
-    drifts = top_feature_drift(spark, small_dir).join(by_ks, ["series_id", "feature"], "semi")
-    gauges += tuples(drifts.selectExpr("run_id", "'ml_feature_drift_score'", "feature", "statistic"))
+    gauges += [(run, "ml_feature_drift_score", *drift) for run, *drift in run_drifts_by_hand(small_dir)]
     samples = [
         (published[run][0], metric, feature, published[run][1], round(value, 9), None)
         for run, metric, feature, value in gauges

@@ -11,6 +11,8 @@ from tidecast.functions.periods import SplitCalendar
 from tidecast.functions.sql import derive, literal, over
 from tidecast.operators import drift, feature_sets
 from tidecast.operators.features import FEATURES, LABEL
+from tidecast.operators.importance import RUN_KEY
+from tidecast.operators.splits import SPLIT_DATES
 from tidecast.operators.timeseries import to_long
 from tidecast.schemas import DATE, SERIES
 
@@ -20,20 +22,28 @@ COMPARED_DIGITS = 10
 MIN_TEST_R2 = 0.5
 
 
+def _compared_months(months: DataFrame, keys: Sequence[str]) -> DataFrame:
+    from_end = f"row_number() {over([*keys, 'split_name'], f'{DATE} DESC')} AS from_end"
+    baseline = f"split_name = 'train' AND from_end <= {BASELINE_MONTHS}"
+    return drift.two_samples(months.selectExpr("*", from_end), baseline, "split_name = 'test'")
+
+
+def _comparable(values: DataFrame) -> DataFrame:
+    return derive(values.where(is_finite("value")), {"value": significant_digits("value", COMPARED_DIGITS)})
+
+
 def monthly_samples(months: DataFrame, columns: Sequence[str], chosen: DataFrame | None = None) -> DataFrame:
     """The finite values of each series' last training months and of its test months.
 
     With ``chosen``, a series contributes only those of the ``columns`` that are among its own ``features``.
     """
-    from_end = f"row_number() {over([SERIES, 'split_name'], f'{DATE} DESC')} AS from_end"
-    baseline = f"split_name = 'train' AND from_end <= {BASELINE_MONTHS}"
-    compared = drift.two_samples(months.selectExpr("*", from_end), baseline, "split_name = 'test'")
+    compared = _compared_months(months, [SERIES])
     keep = [SERIES, "is_current"]
     if chosen is None:
         values = to_long(compared, keep, columns)
     else:
         values = feature_sets.unpack_vectors(feature_sets.project_vectors(compared, chosen, keep, columns), keep)
-    return derive(values.where(is_finite("value")), {"value": significant_digits("value", COMPARED_DIGITS)})
+    return _comparable(values)
 
 
 def series_drift(
@@ -56,6 +66,19 @@ def model_input_drift(
     return series_drift(months, calendar, [*available, label], chosen)
 
 
+def run_drift(months: DataFrame, runs: DataFrame, most_months: int) -> DataFrame:
+    """One drift test per run and name in its ``features``, on its series' months as split by its own dates.
+
+    No series has more than ``most_months``.
+    """
+    carried = ["run_id", *SPLIT_DATES]
+    vectors = feature_sets.project_vectors(months, runs, [SERIES, DATE], (*FEATURES, LABEL), carried)
+    covered = vectors.where(f"{DATE} BETWEEN train_start AND test_end")
+    split = derive(covered, {"split_name": f"IF({DATE} <= train_end, 'train', 'test')"})
+    values = feature_sets.unpack_vectors(_compared_months(split, RUN_KEY), [*RUN_KEY, "is_current"])
+    return drift.suitable_test(_comparable(values), [*RUN_KEY, "feature"], (BASELINE_MONTHS, most_months))
+
+
 def monitored_drift(column_drift: DataFrame, ranked: DataFrame, keys: Sequence[str] = (SERIES,)) -> DataFrame:
     """The drift rows of the most important features, with the score rounded as it is published."""
     watched = column_drift.join(ranked.where("monitored"), [*keys, "feature"])

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidecast.operators import alerts, breakouts, notices, publications, snapshots
 from tidecast.plans.notify import fill_outbox, published_samples
 from tidecast.queries.defaults import CUT_OFF
-from tidecast.queries.drift import with_published_runs
+from tidecast.queries.drift import drift_of_all_runs, with_published_runs
 from tidecast.schemas import DATE
 from tidecast.session import materialize
 from tidecast.sources import catalog
@@ -52,7 +52,8 @@ def alert_digest(spark: SparkSession, data_dir: str, cut_off: datetime = CUT_OFF
 
 def training_alert_notices(spark: SparkSession, data_dir: str, cut_off: datetime = CUT_OFF) -> DataFrame:
     """The notices that the gauges of finished runs give rise to, each with the run that was current at its time."""
-    warehouse, rules = with_published_runs(spark, data_dir), Inputs(spark, data_dir).read("alert_rules")
+    warehouse = with_published_runs(spark, data_dir, drift_of_all_runs(spark, data_dir))
+    rules = Inputs(spark, data_dir).read("alert_rules")
     fill_outbox(warehouse, materialize(published_samples(warehouse)), rules, cut_off)
     due = warehouse[catalog.OUTBOX].read().drop("severity", "title", "message")
     return publications.with_publishing_run(due, warehouse[catalog.PUBLICATIONS].read())

@@ -19,6 +19,7 @@ from tidecast.operators import (
     sketches,
     snapshots,
 )
+from tidecast.operators.splits import run_calendars
 from tidecast.operators.timeseries import sanitize, to_long
 from tidecast.plans import records
 from tidecast.queries.defaults import CALENDAR, DRIFT_BASELINE, INTRADAY_SPLIT
@@ -123,18 +124,26 @@ def top_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitored.select(SERIES, "feature", "run_id", "importance_rank", "drift_score", "statistic")
 
 
-def with_published_runs(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A new warehouse in which every finished run has published its test metrics, and each current one its drift."""
+def drift_of_all_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drift of every run's five most important features, between its own last training months and test months."""
+    runs = Inputs(spark, data_dir).read("training_runs")
+    top = importance.top_features(runs).where("monitored")
+    chosen = run_calendars(runs).join(summarize(top, ["run_id"], {"features": "collect_list(feature)"}), "run_id")
+    return model_drift.run_drift(training_table(spark, data_dir), chosen, CALENDAR.train_and_test.months)
+
+
+def with_published_runs(spark: SparkSession, data_dir: str, column_drift: DataFrame) -> Warehouse:
+    """A new warehouse in which every finished run has published its test metrics and its rows of ``column_drift``."""
     warehouse = Warehouse.scratch(spark)
     finished = publications.of_finished_runs(Inputs(spark, data_dir).read("training_runs"))
     metrics = regression_metrics(spark, data_dir).join(finished, "run_id")
-    records.publish_gauges(warehouse, finished, run_records.model_gauges(metrics, _monitored_drift(spark, data_dir)))
+    records.publish_gauges(warehouse, finished, run_records.model_gauges(metrics, column_drift))
     return warehouse
 
 
 def metric_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace each series' gauges with its current run's test metrics and drift scores, and read them back."""
-    return with_published_runs(spark, data_dir)[catalog.MODEL_GAUGES].read()
+    return with_published_runs(spark, data_dir, _monitored_drift(spark, data_dir))[catalog.MODEL_GAUGES].read()
 
 
 def reselection_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
