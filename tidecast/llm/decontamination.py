@@ -1,116 +1,103 @@
-"""Find and remove benchmark items in training text, by streaming its words through a suffix automaton of the items."""
+"""Find and remove benchmark items in training text, by streaming its words through a suffix automaton of the items.
+
+Words are runs of ASCII letters, digits and any non-ASCII characters, with A-Z lower-cased. A benchmark of any size is
+indexed on the executors, in shards that tasks map into memory, so the corpus is read once and never shuffled.
+"""
 
 from __future__ import annotations
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from tidecast.functions.sql import derive, literal, quoted
-from tidecast.llm.batches import NOT_ALPHANUMERIC, Words, per_text
-from tidecast.llm.columns import let, restore, restore_without, running, set_aside, struct_of, text_of, with_fields
-from tidecast.llm.suffix_automaton import ROOT, SuffixAutomaton
+from tidecast.functions.sql import derive, literal, quoted, summarize
+from tidecast.llm.batches import NOT_ALPHANUMERIC, Words, chunks, per_text
+from tidecast.llm.benchmark_shard import BenchmarkShard, build_shard
+from tidecast.llm.columns import restore, restore_without, set_aside, text_of, with_fields
+from tidecast.llm.mapped import Arrays, MappedArrays, build_per_group
 from tidecast.llm.window_screen import WindowScreen
-from tidecast.session import materialize
 
 WINDOW = 13
 CONTAMINATED_PERCENT = 5
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 3 << 19
 
 _WORD = re.compile(f"[^{re.escape(NOT_ALPHANUMERIC.decode())}]+")
-_PAIR_SLOTS = 1 << 22
 _OVERLAP = {
     "n_words": "bigint",
     "longest_match": "bigint",
     "items": "array<string>",
     "spans": "array<struct<start: int, end: int, first_word: int, n_words: int>>",
 }
-_NO_OVERLAP = {"longest_match": "0L", "items": "array()", "spans": "array()"}
-_SCREENED = {"n_words": "bigint", "suspect": "boolean"}
-
-
-def _pair_slots(words: np.ndarray) -> np.ndarray:
-    return (words[:-1].astype(np.int64) * 1_000_003 + words[1:]) & (_PAIR_SLOTS - 1)
 
 
-class BenchmarkShard:
-    """The windows of some test items: any ``window`` consecutive words, or the whole of a shorter item.
-
-    Words are runs of ASCII letters, digits and any non-ASCII characters, with A-Z lower-cased.
-    """
-
-    def __init__(self, item_ids: Sequence[str | None], words: Words, window: int = WINDOW):
-        items = [part.tolist() for part in np.split(words.indexes, words.bounds[1:-1])]
-        self._window = window
-        self._vocabulary = words.distinct
-        self._automaton = automaton = SuffixAutomaton(items)
-        shortest_first = sorted(range(1, len(automaton.link)), key=automaton.length.__getitem__)
-
-        # A state holds at most one window, since all its strings are suffixes of one another.
-        last_window = list(range(len(automaton.link)))
-        for state in shortest_first:
-            if automaton.length[automaton.link[state]] >= window:
-                last_window[state] = last_window[automaton.link[state]]
-        self._windows: dict[int, tuple[int, list[str | None]]] = {}
-        self._shortest_window = np.full(len(words.distinct) + 1, np.iinfo(np.int32).max, np.int32)
-        for item_id, item in zip(item_ids, items):
-            size = min(window, len(item))
-            np.minimum.at(self._shortest_window, item, size)
-            for state, length in automaton.longest_matches(item):
-                if length >= size:
-                    self._windows.setdefault(last_window[state], (size, []))[1].append(item_id)
-
-        self._nearest_window = [ROOT] * len(automaton.link)
-        for state in shortest_first:
-            inherited = self._nearest_window[automaton.link[state]]
-            self._nearest_window[state] = state if state in self._windows else inherited
-        self._pair_seen = np.zeros(_PAIR_SLOTS, bool)
-        self._pair_seen[_pair_slots(words.indexes)] = True
-
-    def occurrences(self, words: Words) -> Iterator[tuple[int, int, int, int, int]]:
-        """Each occurrence of a window, by its end: text, first word, end, longest match there, and its state."""
-        symbols = words.positions_in(self._vocabulary)[words.indexes]
-        for start, end in self._stretches(symbols, words.bounds):
-            text = int(np.searchsorted(words.bounds, start, "right")) - 1
-            matches = self._automaton.longest_matches(symbols[start:end].tolist())
-            for stop, (state, length) in enumerate(matches, start - int(words.bounds[text]) + 1):
-                while (state := self._nearest_window[state]) != ROOT:
-                    size, _ = self._windows[state]
-                    if size <= length:
-                        yield text, stop - size, stop, length if size == self._window else size, state
-                    state = self._automaton.link[state]
-
-    def items_of(self, states: set[int]) -> list[str]:
-        """The sorted ids of the items that hold the windows of these states."""
-        return sorted({item for state in states for item in self._windows[state][1]} - {None})
-
-    def _stretches(self, symbols: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int]]:
-        """The stretches worth streaming: no window spans two neighbours that are neighbours in no item."""
-        opens = np.ones(len(symbols) + 1, bool)
-        opens[1:-1] = ~self._pair_seen[_pair_slots(symbols)]
-        opens[bounds] = True
-        cuts = np.flatnonzero(opens)
-        room = np.repeat(np.diff(cuts), np.diff(cuts))
-        fitting = np.flatnonzero(self._shortest_window[symbols] <= room)
-        worthwhile = np.unique(np.searchsorted(cuts, fitting, "right") - 1)
-        return zip(cuts[worthwhile].tolist(), cuts[worthwhile + 1].tolist())
+def _extend(runs: list[tuple[int, int]], first: int, end: int) -> None:
+    """Add a run of words that ends no earlier than the others, joined with those that it overlaps or follows."""
+    while runs and runs[-1][1] >= first:
+        first = min(first, runs.pop()[0])
+    runs.append((first, end))
 
 
 @dataclass(frozen=True)
 class BenchmarkIndex:
-    """The shards of a benchmark and, if there are several, one screen of all their windows."""
-
-    shards: Sequence[Broadcast[BenchmarkShard]]
-    screen: Broadcast[WindowScreen] | None
+    """The shards of a benchmark and, if there are several, a screen that spares most texts the search in them."""
+
+    window: int
+    shards: Sequence[MappedArrays]
+    screen: MappedArrays | None
+
+    def overlap(self, texts: pa.StringArray) -> dict:
+        words, searched = Words.split(texts, NOT_ALPHANUMERIC), np.arange(len(texts))
+        n_words = np.diff(words.bounds)
+        if self.screen:
+            searched = searched[WindowScreen(self.screen()["cells"], self.window).suspects(words)]
+            words = Words.split(texts.take(searched), NOT_ALPHANUMERIC)
+
+        longest, items, hits = [0] * len(texts), defaultdict(set), defaultdict(list)
+        for arrays in self.shards if searched.size else ():
+            shard = BenchmarkShard(arrays(), self.window)
+            for place, occurrences in groupby(shard.occurrences(words), itemgetter(0)):
+                text, runs, states = int(searched[place]), [], set()
+                for _, first, end, length, state in occurrences:
+                    _extend(runs, first, end)
+                    states.add(state)
+                    longest[text] = max(longest[text], length)
+                hits[text] += runs
+                items[text] |= shard.items_of(states)
+
+        spans = [[]] * len(texts)
+        for text, own in hits.items():
+            runs, places = [], [word.span() for word in _WORD.finditer(texts[text].as_py())]
+            for run in sorted(own, key=itemgetter(1)):
+                _extend(runs, *run)
+            spans[text] = [(places[first][0], places[end - 1][1], first, end - first) for first, end in runs]
+        return dict(zip(_OVERLAP, (n_words, longest, [sorted(items[text]) for text in range(len(texts))], spans)))
+
+
+def _screen(items: DataFrame, n_bytes: int, window: int) -> MappedArrays:
+    """Tasks screen their own items, and Spark joins their bits cell by cell."""
+
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        screen = WindowScreen.empty(n_bytes, window)
+        for texts in (texts for batch in batches for texts in chunks(batch["text"])):
+            screen.add(Words.split(texts, NOT_ALPHANUMERIC))
+        used = np.flatnonzero(screen.cells)
+        yield pa.record_batch({"cell": used.astype(np.int32), "bits": screen.cells[used].view(np.int64)})
+
+    def assembled(used: pa.Table) -> Arrays:
+        cells = WindowScreen.empty(n_bytes, window).cells
+        cells[used["cell"].to_numpy()] = used["bits"].to_numpy()
+        return {"cells": cells}
+
+    joined = summarize(items.mapInArrow(marked, "cell int, bits bigint"), ["cell"], {"bits": "bit_or(bits)"})
+    return build_per_group(joined.selectExpr("*", "cell >= 0 AS whole"), "whole", 1, assembled)[True]
 
 
 def index_benchmark(
@@ -120,86 +107,24 @@ def index_benchmark(
     window: int = WINDOW,
     shard_bytes: int = SHARD_BYTES,
 ) -> BenchmarkIndex:
-    """Index a table of items in shards of about ``shard_bytes`` of text. No process ever needs two shards at once."""
-    items = benchmark.selectExpr(f"string({quoted(id_col)}) AS id", f"{text_of(text_col)} AS text").distinct()
+    """Index a table of items in shards of about ``shard_bytes`` of text. Building one takes a hundred times that."""
+
+    def build(shard: pa.Table) -> Arrays:
+        ids, texts = (shard[name].combine_chunks().cast(pa.string()) for name in ("id", "text"))
+        return build_shard(ids, Words.split(texts, NOT_ALPHANUMERIC), window)
+
+    items = benchmark.selectExpr(f"string({quoted(id_col)}) AS id", f"{text_of(text_col)} AS text")
+    items = items.where(r"text RLIKE r'[0-9A-Za-z\P{ASCII}]'").distinct()
     size = items.selectExpr("coalesce(sum(octet_length(concat_ws(' ', id, text)) + 8), 1)").first()[0]
-    broadcast, n_shards = benchmark.sparkSession.sparkContext.broadcast, math.ceil(size / shard_bytes)
-    shards, screen = [], WindowScreen(size, window)
-    for shard in range(n_shards):
-        table = items.where(f"pmod(xxhash64(id, text), {n_shards}) = {shard}").toArrow()
-        words = Words.split(table["text"].combine_chunks().cast(pa.string()), NOT_ALPHANUMERIC)
-        shards.append(broadcast(BenchmarkShard(table["id"].to_pylist(), words, window)))
-        screen.add(words)
-    return BenchmarkIndex(shards, broadcast(screen) if n_shards > 1 else None)
-
-
-def _screen(screen: Broadcast[WindowScreen], texts: pa.StringArray) -> dict:
-    words = Words.split(texts, NOT_ALPHANUMERIC)
-    return {"n_words": np.diff(words.bounds), "suspect": screen.value.suspects(words)}
-
-
-def _overlap(shard: Broadcast[BenchmarkShard], texts: pa.StringArray) -> dict:
-    index, words = shard.value, Words.split(texts, NOT_ALPHANUMERIC)
-    longest, items, spans = [0] * len(texts), [[]] * len(texts), [[]] * len(texts)
-    for text, occurrences in groupby(index.occurrences(words), itemgetter(0)):
-        runs: list[tuple[int, int]] = []
-        states: set[int] = set()
-        for _, first, end, length, state in occurrences:
-            while runs and runs[-1][1] >= first:
-                first = min(first, runs.pop()[0])
-            runs.append((first, end))
-            states.add(state)
-            longest[text] = max(longest[text], length)
-        places = [word.span() for word in _WORD.finditer(texts[text].as_py())]
-        spans[text] = [(places[first][0], places[end - 1][1], first, end - first) for first, end in runs]
-        items[text] = index.items_of(states)
-    return dict(zip(_OVERLAP, (np.diff(words.bounds), longest, items, spans)))
-
-
-def _joined(spans: str) -> str:
-    """SQL that makes one span of those whose words overlap or follow one another."""
-    values = {
-        "parts": f"sort_array({spans})",
-        "stops": running("transform(parts, p -> p.first_word + p.n_words)", "greatest({}, {})"),
-        "ends": running("transform(parts, p -> p.end)", "greatest({}, {})"),
-        "opens": "filter(transform(parts, (p, i) -> i), i -> i = 0 OR parts[i].first_word > get(stops, i - 1))",
-    }
-    last = "coalesce(get(opens, k + 1), size(parts)) - 1"
-    span = {"start": "parts[i].start", "end": f"ends[{last}]", "first_word": "parts[i].first_word"}
-    span["n_words"] = f"stops[{last}] - parts[i].first_word"
-    return let(values, f"transform(opens, (i, k) -> {struct_of(span)})")
-
-
-def _search(rows: DataFrame, shards: Sequence[Broadcast]) -> DataFrame:
-    """Add the fields of ``_OVERLAP``. The rows are stored between shards, so that a task needs only one."""
-
-    def searched(rows: DataFrame, shard: Broadcast) -> DataFrame:
-        return with_fields(rows, per_text(partial(_overlap, shard), _OVERLAP, "given"))
-
-    rows = searched(rows, shards[0])
-    combined = {
-        "longest_match": "greatest(longest_match, earlier_longest_match)",
-        "items": "sort_array(array_union(items, earlier_items))",
-        "spans": _joined("spans || earlier_spans"),
-    }
-    for shard in shards[1:]:
-        earlier = materialize(derive(rows, {f"earlier_{name}": name for name in combined}))
-        rows = derive(searched(earlier, shard), combined)
-    return rows
+    n_shards = math.ceil(size / shard_bytes)
+    dealt = items.selectExpr("*", f"pmod(xxhash64(id, text), {n_shards}) AS shard")
+    screen = _screen(dealt.repartition(n_shards, "shard"), size, window) if n_shards > 1 else None
+    return BenchmarkIndex(window, list(build_per_group(dealt, "shard", n_shards, build).values()), screen)
 
 
 def _with_overlap(docs: DataFrame, index: BenchmarkIndex, text_col: str, percent: float) -> DataFrame:
-    """Each input row, set aside, with its hits.
-
-    With several shards the texts are read twice, and only those that the screen suspects are stored and searched.
-    """
-    rows = set_aside(docs, text_col)
-    if index.screen:
-        screened = with_fields(rows, per_text(partial(_screen, index.screen), _SCREENED, "given"))
-        cleared = derive(screened.where("NOT suspect"), _NO_OVERLAP)
-        rows = _search(materialize(screened.where("suspect")), index.shards).select(cleared.columns).union(cleared)
-    else:
-        rows = _search(rows, index.shards)
+    """Each input row, set aside, with its hits."""
+    rows = with_fields(set_aside(docs, text_col), per_text(index.overlap, _OVERLAP, "given"))
     counted = derive(rows, {"n_hit": "aggregate(spans, 0L, (total, s) -> total + s.n_words)"})
     return derive(counted, {"contaminated": f"n_hit > 0 AND 100 * n_hit >= {literal(percent)} * n_words"})
 
@@ -230,7 +155,8 @@ def decontaminate(
 ) -> DataFrame:
     """Drop contaminated documents, and cut spans of at least ``cut_words`` words out of the others.
 
-    The columns stay as they are, and so does every row without such a span.
+    The columns stay as they are, whatever their names, and so does every row without such a span, null and empty texts
+    included. Long texts are read whole, repeated rows fare alike, and an empty table stays empty.
     """
     clean = _with_overlap(docs, index, text_col, percent).where("NOT contaminated")
     return restore_without(clean, docs, text_col, f"filter(spans, s -> s.n_words >= {cut_words})")

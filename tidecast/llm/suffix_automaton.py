@@ -3,6 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import chain
+
+import numpy as np
+
+from tidecast.llm.batches import bounds_of, owners_of
 
 ROOT = 0
 
@@ -35,6 +40,15 @@ class SuffixAutomaton:
             length += state != ROOT
             yield state, length
 
+    def arrays(self) -> dict[str, np.ndarray]:
+        """The automaton in a tenth of the memory. A state's moves lie between its ``move_bounds``, sorted by symbol."""
+        bounds = bounds_of(np.fromiter(map(len, self.moves), np.int32))
+        symbols = np.fromiter(chain.from_iterable(self.moves), np.int32)
+        targets = np.fromiter(chain.from_iterable(map(dict.values, self.moves)), np.int32)
+        order = np.argsort(owners_of(bounds) << 32 | symbols)
+        moves = {"move_bounds": bounds.astype(np.int32), "symbols": symbols[order], "targets": targets[order]}
+        return moves | {"link": np.array(self.link, np.int32), "length": np.array(self.length, np.int32)}
+
     def _add_state(self, moves: dict[int, int], link: int, length: int) -> int:
         self.moves.append(moves)
         self.link.append(link)

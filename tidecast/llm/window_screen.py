@@ -1,4 +1,4 @@
-"""A Bloom filter (Bloom 1970) of benchmark windows, which clears most texts of a benchmark too large to hold whole."""
+"""A Bloom filter (Bloom 1970) of benchmark windows, which spares most texts the search in a benchmark's shards."""
 
 from __future__ import annotations
 
@@ -20,15 +20,19 @@ class WindowScreen:
     stops at ``MAX_SCREEN_BYTES``, beyond which false alarms grow more frequent.
     """
 
-    def __init__(self, n_bytes: int, window: int):
-        self._bits = np.zeros(min(n_bytes, MAX_SCREEN_BYTES), np.uint8)
-        self._window = window
-        self._sizes: set[int] = set()
+    def __init__(self, cells: np.ndarray, window: int):
+        """The first ``window + 1`` cells say which sizes the windows have. Screens merge by the OR of their cells."""
+        self.cells, self._window = cells, window
+        self._has_size, self._bits = np.split(cells, [window + 1])
+
+    @classmethod
+    def empty(cls, n_bytes: int, window: int) -> WindowScreen:
+        return cls(np.zeros(window + 2 + min(n_bytes, MAX_SCREEN_BYTES) // 8, np.uint64), window)
 
     def add(self, items: Words) -> None:
         lengths = np.diff(items.bounds)
         own_size = np.repeat(np.minimum(lengths, self._window), lengths)
-        self._sizes.update(np.unique(own_size).tolist())
+        self._has_size[own_size] = 1
         for size, starts, hashes in self._windows(items):
             hashes = hashes[own_size[starts] == size]
             for _ in range(_PROBES):
@@ -48,14 +52,14 @@ class WindowScreen:
         return run_sums(alarms, texts.bounds) > 0
 
     def _places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return (hashes >> 3) % len(self._bits), (1 << (hashes & 7)).astype(np.uint8)
+        return (hashes >> 6) % len(self._bits), 1 << (hashes & 63)
 
     def _windows(self, words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each size that an item's windows have, the first words and the hashes of all sequences of that size."""
         single, words_left = word_hashes(words), words.words_left()
         hashes = np.zeros_like(single)
-        for size in range(1, max(self._sizes, default=0) + 1):
+        for size in range(1, np.flatnonzero(self._has_size).max(initial=0) + 1):
             hashes = hashes * ODD + np.roll(single, 1 - size)
-            if size in self._sizes:
+            if self._has_size[size]:
                 starts = np.flatnonzero(words_left >= size)
                 yield size, starts, hashes[starts]
