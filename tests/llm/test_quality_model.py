@@ -67,10 +67,9 @@ def test_without_labels_every_text_scores_a_half(spark):
 
 def test_sample_is_bounded_per_stratum_and_repeatable(spark):
     rows = spark.range(5000).selectExpr("id", "if(id < 7, 'rare', 'hot') AS kind")
-    first, second = (tuples(stratified_sample(r, 20, "xxhash64(id)", "kind", 2)) for r in (rows, rows.repartition(5)))
+    layouts = (rows, rows.union(rows).repartition(5))
+    first, second = (tuples(stratified_sample(layout, 20, "xxhash64(id)", "kind")) for layout in layouts)
     assert first == second and [kind for _, kind in first] == ["rare"] * 7 + ["hot"] * 20
-    with pytest.raises(ValueError, match="more than 1 distinct"):
-        stratified_sample(rows, 20, "xxhash64(id)", "kind", 1)
 
 
 def test_sample_nearly_fills_its_bound_and_takes_a_small_table_whole(spark):
@@ -88,3 +87,34 @@ def test_report_is_accurate_on_held_out_labels_and_never_reads_them(spark, data_
     flipped = "if(crc32(string(doc_id)) % 4 = 2, 1 - quality, quality) AS quality"
     labels.selectExpr("doc_id", flipped).write.parquet(str(tmp_path / "labels.parquet"))
     assert tuples(queries.quality_scores(spark, str(tmp_path))) == tuples(scores)
+
+
+def scores_by_hand(train, labels, rows, settings=Boosting()):
+    """Boosting that tries every threshold of every statistic in every node, on masks of rows."""
+    edges = np.quantile(train, np.arange(1, settings.bins + 1) / settings.bins, axis=0).T
+    edges[:, -1] = np.inf
+    everything = np.vstack([train, rows])
+    sides = np.array([column <= edge for column, own in zip(everything.T, edges) for edge in own])
+
+    def leaf_values(node, depth):
+        pulls, masses = gradients * node[: len(train)], hessians * node[: len(train)]
+        if not depth:
+            return node * pulls.sum() / (masses.sum() + settings.l2)
+        halves = (sides[:, : len(train)], ~sides[:, : len(train)])
+        left = sides[sum((half @ pulls) ** 2 / (half @ masses + settings.l2) for half in halves).round(9).argmax()]
+        return leaf_values(node & left, depth - 1) + leaf_values(node & ~left, depth - 1)
+
+    margins = np.full(len(everything), np.log((labels.sum() + 1) / ((1 - labels).sum() + 1)))
+    for _ in range(settings.trees):
+        chances = 1 / (1 + np.exp(-margins[: len(train)]))
+        gradients, hessians = labels - chances, chances * (1 - chances)
+        margins += settings.learning_rate * leaf_values(np.ones(len(everything), bool), settings.depth)
+    return 1 / (1 + np.exp(-margins[len(train) :]))
+
+
+def test_report_equals_boosting_by_exhaustive_search(spark, data_dir, corpus):
+    scores = queries.quality_scores(spark, data_dir)
+    learned = pandas_of(scores.join(queries.read_table(spark, data_dir, "labels"), "doc_id").where("NOT held_out"))
+    train = text_statistics(pa.array([corpus[key] for key in learned.doc_id]))
+    # Splits that part the labelled rows alike are equally good, so only those rows' scores are determined.
+    np.testing.assert_allclose(learned.score, scores_by_hand(train, learned.quality.to_numpy(), train), atol=1e-6)

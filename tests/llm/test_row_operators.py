@@ -27,7 +27,7 @@ OPERATORS = {
     "urls": lambda docs: filter_urls(docs, url_index(docs.sparkSession), "text"),
     "scores": lambda docs: score_quality(docs, fit_forest(text_statistics(pa.array(["a b", "#"])), np.array([1, 0]))),
     "rules": apply_quality_rules,
-    "language": partial(identify_language, model=LanguageModel({"en": ["same words"]})),
+    "language": partial(identify_language, model=LanguageModel.of({"en": ["same words"]})),
     "contamination": lambda docs: find_contamination(docs, benchmark_index(docs.sparkSession)),
 }
 WORKING_NAMES = ["body", "given", "input_0", "source", "words", "lines", "found", "c", "e", "i", "m", "s", "t", "a.b"]

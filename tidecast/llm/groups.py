@@ -9,8 +9,8 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidecast.functions.sql import local_rows, over, summarize
-from tidecast.session import materialize
+from tidecast.functions.sql import over, summarize
+from tidecast.session import broadcast_if_few, materialize
 
 
 @dataclass(frozen=True)
@@ -68,18 +68,13 @@ def bounded_sample(rows: DataFrame, size: int, draw: str) -> DataFrame:
     return top_grades(rows, f"floor(-256 * log2(({draw} + pow(2, 63) + 1) / pow(2, 64)))", size)
 
 
-def stratified_sample(rows: DataFrame, size: int, draw: str, stratum: str, max_strata: int) -> DataFrame:
-    """The ``size`` rows of each stratum with the lowest ``draw``, an evenly spread 64-bit hash given as SQL.
+def stratified_sample(rows: DataFrame, size: int, draw: str, stratum: str) -> DataFrame:
+    """The ``size`` distinct rows of each stratum with the lowest ``draw``: SQL for a 64-bit hash of the whole row.
 
-    The sample does not depend on row order or partitioning. Strata are counted first, so that only a few times
-    ``size`` rows of each are shuffled and ranked.
+    The sample does not depend on row order or partitioning. Only the hashes are ranked, and only the chosen rows move.
     """
     drawn = rows.selectExpr("struct(*) AS sampled", f"{stratum} AS stratum", f"{draw} AS draw")
-    counts = drawn.groupBy("stratum").count().limit(max_strata + 1).collect()
-    if len(counts) > max_strata:
-        raise ValueError(f"{stratum} has more than {max_strata} distinct values")
-    shares = [(name, (2 * size + 100) / count) for name, count in counts]
-    cuts = local_rows(rows.sparkSession, {"stratum": "string", "share": "double"}, shares)
-    shortlist = drawn.join(F.broadcast(cuts), "stratum").where("draw / pow(2, 64) + 0.5 <= share")
-    ranked = shortlist.selectExpr("sampled", f"row_number() {over(['stratum'], 'draw, sampled')} AS place")
-    return ranked.where(f"place <= {size}").select("sampled.*")
+    keys = drawn.select("stratum", "draw").distinct()
+    ranked = keys.selectExpr("*", f"row_number() {over(['stratum'], 'draw')} AS place")
+    chosen = FileBudget.of(rows).store(ranked.where(f"place <= {size}"))
+    return drawn.join(broadcast_if_few(chosen), keys.columns, "semi").select("sampled.*").distinct()

@@ -7,7 +7,9 @@ pointer into that text, so the number of phrases estimates the cross entropy, an
 from __future__ import annotations
 
 import string
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,19 +17,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tidecast.functions.sql import quoted
-from tidecast.llm.batches import bounds_of, bytes_of, per_text, run_sums
+from tidecast.llm.batches import bounds_of, bytes_of, owners_of, per_text, run_sums
 from tidecast.llm.columns import text_of, with_fields
 from tidecast.llm.groups import stratified_sample
-from tidecast.llm.suffix_automaton import ROOT, SuffixAutomaton
+from tidecast.llm.mapped import Arrays, build_per_group
+from tidecast.llm.suffix_automaton import SuffixAutomaton
 
 UNDETERMINED = "und"
-EXCERPTS_PER_LANGUAGE = 300
-EXCERPT_CHARS = 120
-MAX_LANGUAGES = 200
-MAX_MODEL_BYTES = 1 << 29
+TEXTS_PER_LANGUAGE = 64
+# Each block weighs the languages as this many of its bytes would, so that scores do not saturate.
+EVIDENCE_BYTES = 5
 
-# Texts are parsed in blocks, all blocks in step. Phrases run on across blocks, so their size changes no result.
+# Texts are parsed in blocks, all blocks in step. Phrases run on across blocks, so their size changes no count.
 BLOCK_BYTES = 256
+_RUN_UP_BYTES = 128
 _PADDING = 0
 _LETTERS_ONLY = bytes(code if code > 127 or chr(code) in string.ascii_lowercase else ord(" ") for code in range(256))
 
@@ -43,37 +46,50 @@ def normalize(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     return data[kept], bounds - np.searchsorted(np.flatnonzero(~kept), bounds)
 
 
-class PhraseCounter:
-    """One language's suffix automaton as a table, in which a missing move starts the next phrase at the root.
+def build_counter(texts: pa.StringArray) -> Arrays:
+    """The suffix automaton of some whole texts, in about 30 bytes for each of theirs.
 
-    An entry is the offset of the next state's row, which is even, plus 1 if the move starts a phrase.
+    A state has one cell per 32 symbols. Its low bits say which of them have a move, and its high bits where their
+    ``entries`` start. An entry is twice the next state's first cell, plus 1 if the move starts a phrase.
     """
+    data, bounds = normalize(texts)
+    alphabet, numbered = np.unique(data, return_inverse=True)
+    symbols = np.full(256, len(alphabet), np.int64)
+    symbols[alphabet] = np.arange(len(alphabet))
+    moves = SuffixAutomaton(numbered[start:end].tolist() for start, end in pairwise(bounds)).arrays()
+
+    width = len(alphabet) // 32 + 1
+    cell_of_move = owners_of(moves["move_bounds"]) * width + moves["symbols"] // 32
+    masks = np.bincount(cell_of_move, 2.0 ** (moves["symbols"] % 32), len(moves["link"]) * width).astype(np.int64)
+    entries = 2 * width * moves["targets"]
+    firsts = bounds_of(np.bitwise_count(masks))[:-1]
+    # A byte without a move starts the next phrase, by the root's move for it. So does any byte at the root.
+    masks[:width] = 0
+    restarts = np.ones(256, np.int32)
+    restarts[alphabet], restarts[_PADDING] = entries[: len(alphabet)] + 1, 0
+    return {
+        "cells": firsts << 32 | masks,
+        "entries": np.append(entries, np.int32(0)),
+        "restarts": restarts,
+        "cell_of_byte": (symbols // 32).astype(np.int32),
+        "bit_of_byte": 1 << symbols % 32,
+        "bits_per_phrase": np.log2([len(data) + 256]),
+    }
+
+
+class PhraseCounter:
+    """Parses texts with the arrays of ``build_counter``."""
 
-    def __init__(self, excerpts: Sequence[str]):
-        data, bounds = normalize(pa.array(excerpts, pa.string()))
-        self.bits_per_phrase = float(np.log2(len(data) + 256))
-        alphabet = np.unique(data)
-        unseen = len(alphabet) + 1
-        self._symbols = np.full(256, unseen, np.int32)
-        self._symbols[_PADDING], self._symbols[alphabet] = 0, np.arange(1, unseen)
-
-        moves = SuffixAutomaton(part.tolist() for part in np.split(self._symbols[data], bounds[1:-1])).moves
-        width = unseen + 2 & ~1
-        restart = [moves[ROOT].get(symbol, ROOT) * width + 1 for symbol in range(width)]
-        table = np.tile(np.array(restart, np.int32), (len(moves), 1))
-        for state, targets in enumerate(moves[1:], 1):
-            for symbol, target in targets.items():
-                table[state, symbol] = target * width
-        table[:, _PADDING] = ROOT
-        self.table = table.ravel()
+    def __init__(self, arrays: Arrays):
+        self._tables = [arrays[name] for name in ("cells", "entries", "restarts", "cell_of_byte", "bit_of_byte")]
 
     def count(self, blocks: np.ndarray, continues: np.ndarray) -> np.ndarray:
         """How many phrases start in each column of bytes. ``continues`` marks those that carry on the text before.
 
-        Parses that begin at different places soon fall into step, so a first pass nearly always finds the entry
-        that each block hands to the next. A block that got a wrong one is parsed again on its own.
+        Parses that begin at different places soon fall into step, so a run-up over each block's end nearly always
+        finds the entry that it hands to the next. A block that got a wrong one is parsed again on its own.
         """
-        guesses, _ = self._parse_all(blocks, np.zeros(len(continues), np.int32))
+        guesses, _ = self._parse_all(blocks[-_RUN_UP_BYTES:], np.zeros(len(continues), np.int32))
         firsts = np.roll(guesses, 1) * continues
         lasts, phrases = self._parse_all(blocks, firsts)
         for block in np.flatnonzero(continues & (firsts != np.roll(lasts, 1))).tolist():
@@ -83,49 +99,64 @@ class PhraseCounter:
                 block += 1
         return phrases
 
-    def _parse_all(self, blocks: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        phrases = np.zeros_like(entries)
+    def _parse_all(self, blocks: np.ndarray, current: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        (cells, entries, restarts, cell_of_byte, bit_of_byte), phrases = self._tables, np.zeros_like(current)
         for step in blocks:
-            entries = self.table.take((entries & ~1) + self._symbols.take(step))
-            phrases += entries & 1
-        return entries, phrases
+            cell, bit = cells.take((current >> 1) + cell_of_byte.take(step)), bit_of_byte.take(step)
+            moved = entries.take((cell >> 32) + np.bitwise_count(cell & bit - 1))
+            current = np.where(cell & bit, moved, restarts.take(step))
+            phrases += current & 1
+        return current, phrases
 
-    def _parse_one(self, block: np.ndarray, entry: int) -> tuple[int, int]:
-        table, phrases = memoryview(self.table), 0
-        for symbol in self._symbols.take(block).tolist():
-            entry = table[(entry & ~1) + symbol]
-            phrases += entry & 1
-        return entry, phrases
+    def _parse_one(self, block: np.ndarray, current: int) -> tuple[int, int]:
+        (cells, entries, restarts, cell_of_byte, bit_of_byte), phrases = map(memoryview, self._tables), 0
+        for byte in block.tolist():
+            cell, bit = cells[(current >> 1) + cell_of_byte[byte]], bit_of_byte[byte]
+            current = entries[(cell >> 32) + (cell & bit - 1).bit_count()] if cell & bit else restarts[byte]
+            phrases += current & 1
+        return current, phrases
 
 
 class LanguageModel:
-    """The phrase counters of all languages, built from excerpts of each. Its size is checked, as tasks get a copy."""
+    """For every language, the means to get at the arrays of its phrase counter."""
 
-    def __init__(self, excerpts: Mapping[str, Sequence[str]]):
-        self.languages = sorted(excerpts)
-        self._counters: list[PhraseCounter] = []
-        for language in self.languages:
-            self._counters.append(PhraseCounter(excerpts[language]))
-            if sum(counter.table.nbytes for counter in self._counters) > MAX_MODEL_BYTES:
-                raise ValueError(f"the language model exceeds {MAX_MODEL_BYTES} bytes; train it on fewer excerpts")
+    def __init__(self, counters: Mapping[str, Callable[[], Arrays]]):
+        self.languages = sorted(counters)
+        self._counters = [counters[language] for language in self.languages]
+
+    @classmethod
+    def of(cls, texts: Mapping[str, Sequence[str]]) -> LanguageModel:
+        """A model of a few given texts per language, which travels with the tasks."""
+        return cls({name: partial(dict, build_counter(pa.array(own, pa.string()))) for name, own in texts.items()})
 
     def phrases(self, texts: pa.StringArray) -> np.ndarray:
         """The number of phrases for each text (rows) in each language (columns)."""
+        counts, _, bounds = self._per_block(texts)
+        return np.column_stack([run_sums(own, bounds) for own in counts.T])
+
+    def _per_block(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The phrases that start in each block by language, the blocks' sizes, and the texts' bounds among them."""
         data, bounds = normalize(texts)
         padding = -np.diff(bounds) % BLOCK_BYTES
         block_bounds = bounds_of(np.diff(bounds) + padding) // BLOCK_BYTES
-        blocks = np.insert(data, np.repeat(bounds[1:], padding), _PADDING).reshape(-1, BLOCK_BYTES).T.copy()
+        blocks = np.insert(data, np.repeat(bounds[1:], padding), _PADDING).reshape(-1, BLOCK_BYTES)
+        blocks = blocks.T.astype(np.intp, order="C")
         continues = ~np.isin(np.arange(blocks.shape[1]), block_bounds)
-        return np.column_stack([run_sums(counter.count(blocks, continues), block_bounds) for counter in self._counters])
+        counts = [PhraseCounter(arrays()).count(blocks, continues) for arrays in self._counters]
+        return np.column_stack(counts), (blocks != _PADDING).sum(axis=0), block_bounds
 
     def predict(self, texts: pa.StringArray) -> dict:
         if not self.languages:
             return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
-        bits = self.phrases(texts) * [counter.bits_per_phrase for counter in self._counters]
-        share = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
+        counts, sizes, bounds = self._per_block(texts)
+        bits_per_phrase = np.concatenate([arrays()["bits_per_phrase"] for arrays in self._counters])
+        winners = (np.column_stack([run_sums(own, bounds) for own in counts.T]) * bits_per_phrase).argmin(axis=1)
+        likelihoods, text = np.exp2(-EVIDENCE_BYTES * counts * bits_per_phrase / sizes[:, None]), owners_of(bounds)
+        support = sizes * likelihoods[np.arange(len(text)), winners[text]] / likelihoods.sum(axis=1)
+        share = np.minimum(np.bincount(text, support, len(texts)) / np.maximum(run_sums(sizes, bounds), 1), 1)
         has_letter = pc.match_substring_regex(texts, r"\p{L}")
         return {
-            "lang_pred": pc.if_else(has_letter, pa.array(self.languages).take(bits.argmin(axis=1)), UNDETERMINED),
+            "lang_pred": pc.if_else(has_letter, pa.array(self.languages).take(winners), UNDETERMINED),
             "score": pc.if_else(has_letter, share, 0.0),
         }
 
@@ -135,33 +166,30 @@ def train_language_model(
     id_col: str = "doc_id",
     text_col: str = "text",
     lang_col: str = "lang",
-    excerpts_per_language: int = EXCERPTS_PER_LANGUAGE,
-    excerpt_chars: int = EXCERPT_CHARS,
-    max_languages: int = MAX_LANGUAGES,
+    texts_per_language: int = TEXTS_PER_LANGUAGE,
 ) -> LanguageModel:
-    """Learn from ``excerpt_chars`` characters of each of at most ``excerpts_per_language`` documents per language.
+    """Learn from the whole texts of at most ``texts_per_language`` documents per language, drawn by a hash.
 
-    A hash of the id draws the documents, and each excerpt's place anywhere in its text. Rows without a language or
-    text, and excerpts without a letter, teach nothing. More than ``max_languages`` labels are an error.
+    Each language is built in a task of its own, which needs some 400 times the size of those texts, and then mapped
+    into memory wherever it is used. Rows without a language or a letter teach nothing, and repeated rows count once.
     """
+    text = text_of(text_col)
     labelled = docs.selectExpr(
-        f"xxhash64({quoted(id_col)}) AS lot", f"string({quoted(lang_col)}) AS lang", f"{text_of(text_col)} AS text"
-    ).where("lang IS NOT NULL AND text <> ''")
-    start = f"int(pmod(lot, greatest(length(text) - {excerpt_chars} + 1, 1))) + 1"
-    candidates = labelled.selectExpr("lot", "lang", f"substring(text, {start}, {excerpt_chars}) AS excerpt")
-    sample = stratified_sample(candidates, excerpts_per_language, "lot", "lang", max_languages)
-    excerpts: dict[str, list[str]] = {}
-    for _, language, excerpt in sorted(sample.collect()):
-        if any(map(str.isalpha, excerpt)):
-            excerpts.setdefault(language, []).append(excerpt)
-    return LanguageModel(excerpts)
+        f"xxhash64({quoted(id_col)}, {text}) AS lot", f"string({quoted(lang_col)}) AS lang", f"{text} AS text"
+    ).where(r"lang IS NOT NULL AND text RLIKE r'\p{L}'")
+    sample = stratified_sample(labelled, texts_per_language, "lot", "lang")
+
+    def build(rows: pa.Table) -> Arrays:
+        return build_counter(rows.sort_by("lot")["text"].combine_chunks().cast(pa.string()))
+
+    return LanguageModel(build_per_group(sample, "lang", docs.sparkSession.sparkContext.defaultParallelism, build))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score``, the winner's share of the likelihoods that the code lengths imply.
+    """Add ``lang_pred`` and ``score``, the winner's share of the likelihoods, averaged over the text's blocks.
 
-    A tie goes to the first language by name. A text that is null or has no letter gets ``und`` and 0, as does every
-    text if the model learned nothing. Long texts are parsed whole. Repeated rows stay, columns with these names are
-    replaced, and an empty table stays empty.
+    A text that mixes two languages evenly scores about a half, and a tie goes to the first language by name. A text
+    that is null or has no letter gets ``und`` and 0, as does every text if the model learned nothing. Long texts are
+    parsed whole. Repeated rows stay, columns with these names are replaced, and an empty table stays empty.
     """
     return with_fields(docs, per_text(model.predict, {"lang_pred": "string", "score": "double"}, text_col))
