@@ -9,7 +9,7 @@ import pytest
 from tests.llm.texts import ODD_TEXTS, SPACED_WORD, documents, prose, words_of
 from tests.support import frame, tuples
 from tidecast import session
-from tidecast.llm import queries
+from tidecast.llm import near_duplicates, queries
 from tidecast.llm.components import connected_components
 from tidecast.llm.minhash import MinHash
 from tidecast.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
@@ -95,6 +95,24 @@ def test_groups_of_copies_that_hold_most_rows(spark):
     assert found == [(key, key if key % 3 == 2 else key % 3) for key in range(6000)]
 
 
+def test_pages_of_one_template_keep_their_links_and_make_few_pairs(spark, monkeypatch):
+    pairs, confirmed = [], near_duplicates._confirmed
+    monkeypatch.setattr(near_duplicates, "_confirmed", lambda *given: pairs.append(given[0]) or confirmed(*given))
+    template, choices = [f"w{place}" for place in range(610)], np.random.default_rng(0).integers(2, size=(600, 60))
+    texts = []
+    for own in choices:
+        template[10::10] = [f"slot{slot}is{choice}" for slot, choice in enumerate(own)]
+        texts.append(" ".join(template))
+    apart = 5 * (choices[:, None] != choices).sum(axis=2)
+    roots = smallest_reachable(range(600), np.argwhere(100 * (606 - apart) >= 75 * (606 + apart)).tolist())
+
+    found = tuples(find_near_duplicates(documents(spark, texts)), "doc_id", "component_id")
+    assert found == sorted(roots.items()) and len(set(roots.values())) < 550
+    assert pairs[0].count() <= MinHash().bands * 600 and pairs[1].count() < 600
+    quick = tuples(find_near_duplicates(documents(spark, texts), stars_only=True), "doc_id", "component_id")
+    assert len(pairs) == 3 and all(roots[key] == roots[root] for key, root in quick)
+
+
 def test_empty_table(spark):
     found = find_near_duplicates(documents(spark, []))
     assert found.columns == ["doc_id", "n_shingles", "component_id", "kept"] and found.isEmpty()

@@ -12,7 +12,8 @@ from tidecast.llm.batches import WHITE_SPACE, Words, bounds_of, lists_of, owners
 from tidecast.llm.hashing import ODD, mix, word_hashes
 
 SKETCH = {"size": "bigint", "fingerprint": "binary", "buckets": "array<bigint>"}
-SHINGLES = {"size": "bigint", "fingerprint": "binary", "shingles": "array<bigint>"}
+SHINGLES = {"size": "bigint", "fingerprint": "binary", "shingles": "array<bigint>", "parity": "array<bigint>"}
+PARITY_WORDS = 32
 
 _EMPTY = np.iinfo(np.uint64).max
 
@@ -71,9 +72,16 @@ class MinHash:
         return _identity(shingles, bounds) | {"buckets": listed}
 
     def shingles(self, texts: pa.StringArray) -> dict:
-        """The fields of ``SHINGLES``."""
+        """The fields of ``SHINGLES``. Each shingle flips one bit of the ``parity``, so two sets differ in at least as
+        many shingles as their parities do in bits (Sandes, Teodoro and Melo 2020)."""
         shingles, bounds = self.shingle_sets(texts)
-        return _identity(shingles, bounds) | {"shingles": lists_of(shingles.view(np.int64), bounds)}
+        parity = np.zeros(len(texts) * PARITY_WORDS, np.uint64)
+        words = owners_of(bounds) * PARITY_WORDS + ((shingles >> 6) % PARITY_WORDS).view(np.int64)
+        np.bitwise_xor.at(parity, words, 1 << (shingles & 63))
+        return _identity(shingles, bounds) | {
+            "shingles": lists_of(shingles.view(np.int64), bounds),
+            "parity": lists_of(parity.view(np.int64), np.arange(len(texts) + 1) * PARITY_WORDS),
+        }
 
 
 def _identity(shingles: np.ndarray, bounds: np.ndarray) -> dict:

@@ -3,7 +3,9 @@
 1. Documents with equal sets collapse into one node, so any number of exact copies costs one row.
 2. Each bucket is a star: its members are compared with its centre only, which makes one pair per member.
 3. Where the stars leave a bucket's members in different groups, they may still resemble each other. An exact
-   prefix-filtered join (Xiao et al. 2008) finds those links without going through the bucket's pairs.
+   prefix-filtered join (Xiao et al. 2008) finds those links. It compares short parity signatures on the spot, so only
+   pairs close to the threshold leave it. Pages filled in from one template still meet in it pair by pair; for a corpus
+   with very many of those, ``stars_only`` skips this step and may lose links.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from tidecast.llm.batches import per_text
 from tidecast.llm.columns import with_fields
 from tidecast.llm.components import connected_components, with_components
 from tidecast.llm.groups import FileBudget, lookup_table, with_group_summary
-from tidecast.llm.minhash import SHINGLES, SKETCH, MinHash
+from tidecast.llm.minhash import PARITY_WORDS, SHINGLES, SKETCH, MinHash
 from tidecast.session import broadcast_if_few
 
 THRESHOLD = 0.75
@@ -78,16 +80,29 @@ def _bridges(nodes: DataFrame, threshold: float, budget: FileBudget) -> DataFram
     partners = {"smallest": "min(size)", "leader": "max(struct(weight, component)).component"}
     viable = with_group_summary(budget.store(postings), "shingle", partners)
     # Once stored, the postings are shuffled anew for their self-join, and Spark can split a hot shingle in both joins.
-    viable = budget.store(viable.where(_similar("remaining", "size + smallest", threshold)))
-    within_reach = _similar("least(x.remaining, y.remaining)", "x.size + y.size", threshold)
+    viable = viable.where(_similar("remaining", "size + smallest", threshold))
+    viable = budget.store(viable.join(nodes.select("node", "parity"), "node"))
+    differing = " + ".join(f"bit_count(x.parity[{word}] ^ y.parity[{word}])" for word in range(PARITY_WORDS))
+    bounds = ("least(x.remaining, y.remaining)", f"((x.size + y.size - ({differing})) div 2)")
+    within_reach = " AND ".join(_similar(most_shared, "x.size + y.size", threshold) for most_shared in bounds)
     once = "y.component = y.leader OR x.component < y.component"
     pairs = viable.where("component <> leader").alias("x").join(viable.alias("y"), "shingle")
-    sides = ["x.node AS a", "y.node AS b", "x.component AS a_component", "y.component AS b_component"]
+    sides = [
+        f"{end}(x.{name}, y.{name}) AS {side}{suffix}"
+        for name, suffix in (("node", ""), ("component", "_component"))
+        for side, end in (("a", "least"), ("b", "greatest"))
+    ]
     return pairs.where(f"({once}) AND {within_reach}").selectExpr(*sides).distinct()
 
 
 def _groups(
-    docs: DataFrame, id_col: str, text_col: str, threshold: float, minhash: MinHash, budget: FileBudget
+    docs: DataFrame,
+    id_col: str,
+    text_col: str,
+    threshold: float,
+    minhash: MinHash,
+    stars_only: bool,
+    budget: FileBudget,
 ) -> DataFrame:
     """Each ``id`` with its ``n_rows``, its set's ``size`` and its ``component``."""
     if not 0 < threshold <= 1:
@@ -99,22 +114,25 @@ def _groups(
 
     # Full sets are made only for the nodes that share a bucket.
     candidates = texts.join(broadcast_if_few(spokes.selectExpr("node AS id").distinct()), "id", "semi")
-    sets = _largest_set_per_id(with_fields(candidates, per_text(minhash.shingles, SHINGLES, "text")), "shingles")
-    sets = budget.store(sets.selectExpr("id AS node", "size", "shingles"))
+    shingled = with_fields(candidates, per_text(minhash.shingles, SHINGLES, "text"))
+    sets = _largest_set_per_id(shingled, "shingles, parity")
+    sets = budget.store(sets.selectExpr("id AS node", "size", "shingles", "parity"))
 
     rim = spokes.where("node <> centre")
     links = _confirmed(rim.selectExpr("node AS a", "centre AS b").distinct(), sets, threshold)
     stars = connected_components(links, budget)
 
+    copies = sketches.join(lookup_table(sketches, "fingerprint", {"first_id": "min(id)"}), "fingerprint")
+    members = with_components(copies.selectExpr("id", "n_rows", "size", "if(size = 0, id, first_id) AS node"), stars)
+    if stars_only:
+        return members
+
     mixed = {"mixed": "min(component) <> max(component)"}
     unsettled = with_group_summary(with_components(rim, stars), "bucket", mixed, having="mixed")
     nodes = sets.hint("merge").join(budget.store(unsettled.select("node", "component", "weight").distinct()), "node")
     bridges = _confirmed(_bridges(nodes, threshold, budget), sets, threshold)
     merged = connected_components(bridges.selectExpr("a_component AS a", "b_component AS b"), budget)
-
-    copies = sketches.join(lookup_table(sketches, "fingerprint", {"first_id": "min(id)"}), "fingerprint")
-    members = copies.selectExpr("id", "n_rows", "size", "if(size = 0, id, first_id) AS node")
-    return with_components(with_components(members, stars), merged, "component")
+    return with_components(members, merged, "component")
 
 
 def find_near_duplicates(
@@ -123,6 +141,7 @@ def find_near_duplicates(
     text_col: str = "text",
     threshold: float = THRESHOLD,
     minhash: MinHash = MinHash(),
+    stars_only: bool = False,
 ) -> DataFrame:
     """Each document's id with ``n_shingles``, ``component_id`` (the smallest id of its group) and ``kept``.
 
@@ -135,7 +154,7 @@ def find_near_duplicates(
     no rows.
     """
     budget = FileBudget.of(docs)
-    return budget.gather(_groups(docs, id_col, text_col, threshold, minhash, budget)).selectExpr(
+    return budget.gather(_groups(docs, id_col, text_col, threshold, minhash, stars_only, budget)).selectExpr(
         f"id AS {quoted(id_col)}", "size AS n_shingles", "component AS component_id", "id = component AS kept"
     )
 
@@ -146,13 +165,15 @@ def drop_near_duplicates(
     text_col: str = "text",
     threshold: float = THRESHOLD,
     minhash: MinHash = MinHash(),
+    stars_only: bool = False,
 ) -> DataFrame:
     """Keep one row of each group, with all its columns: of those with the smallest id, that with the longest text.
 
-    Rows with a null id all stay.
+    Rows with a null id all stay, and so do null and empty texts. Long texts are compared whole. Of repeated rows one
+    stays, a tie going to the greatest row. Other columns may have any name, and an empty table stays empty.
     """
     budget = FileBudget.of(docs)
-    groups = _groups(docs, id_col, text_col, threshold, minhash, budget)
+    groups = _groups(docs, id_col, text_col, threshold, minhash, stars_only, budget)
     surplus = budget.store(groups.where("id <> component OR n_rows > 1").selectExpr("id", "id = component AS kept"))
     rows = docs.selectExpr(f"{quoted(id_col)} AS id", "struct(*) AS source")
     single = rows.join(broadcast_if_few(surplus), "id", "anti")
