@@ -3,14 +3,16 @@
 import hashlib
 import random
 import re
+from pathlib import Path
 from statistics import NormalDist
 
 import numpy as np
+import pyspark
 import pytest
 
 from tests.llm.texts import ODD_TEXTS, by_id, documents
 from tidecast.llm import queries
-from tidecast.llm.secrets import ENCODINGS, find_secrets, randomness_tests, redact_secrets
+from tidecast.llm.secrets import ENCODINGS, FALSE_DISCOVERY_RATE, TESTS, find_secrets, randomness_tests, redact_secrets
 
 KINDS = {
     "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
@@ -61,7 +63,7 @@ def test_p_values_of_random_tokens_are_about_uniform(spark):
     tokens = random_tokens("base62", 64, 400) + random_tokens("upper_hex", 64, 400)
     tested = documents(spark, tokens).selectExpr(f"inline(array({randomness_tests('text')}))").toArrow()
     assert set(tested["encoding"].to_pylist()) == {"base62", "upper_hex"}
-    for test in ("uniformity", "alternation", "independence"):
+    for test in TESTS:
         p_values = tested[test].to_numpy()
         assert p_values.mean() == pytest.approx(0.5, abs=0.05) and 0.02 < (p_values < 0.05).mean() < 0.09
 
@@ -81,9 +83,31 @@ def test_statistics_are_exact_across_the_blocks_of_a_long_token(spark):
         assert row["independence"] == pytest.approx(2 * below(-abs(correlation)), abs=1e-6)
 
 
-def test_a_token_that_no_encoding_spells_is_no_secret(spark):
-    (row,) = by_id(find_secrets(documents(spark, ["+_" + random_tokens("base62", 3000, 1)[0]])))
-    assert row["secrets"] == []
+def test_of_a_token_that_no_encoding_spells_only_the_random_part_is_a_secret(spark):
+    (row,) = by_id(find_secrets(documents(spark, ["+_+" + random_tokens("base62", 3000, 1)[0]])))
+    assert [(span["kind"], span["start"], span["end"]) for span in row["secrets"]] == [("random_base62", 3, 3003)]
+
+
+def test_keys_in_paths_are_found_as_often_as_bare_ones(spark):
+    keys, leads = random_tokens("base62", 32, 200), ["", "example.com/services/hooks/incoming/", "example.com/my-app/"]
+    rows = by_id(redact_secrets(documents(spark, [lead + key for lead in leads for key in keys])))
+    bare, *in_paths = np.reshape([key not in row["text"] for row, key in zip(rows, keys * 3)], (3, -1)).mean(axis=1)
+    assert min(in_paths) >= bare > 0.95
+
+
+def test_errors_in_source_code_stay_within_the_rate(spark):
+    files = sorted(Path(pyspark.__file__).parent.glob("ml*/*.py"))
+    keys = random_tokens("base62", 24, 10) + random_tokens("base64url", 40, 10)
+    texts = [file.read_text() for file in files]
+    texts[: len(keys)] = [f"connect('{key}')\n{text}" for key, text in zip(keys, texts)]
+    found = [
+        row["text"][span["start"] : span["end"]]
+        for row in by_id(find_secrets(documents(spark, texts)))
+        for span in row["secrets"]
+        if span["kind"] not in KINDS
+    ]
+    assert len(set(found) & set(keys)) >= 18
+    assert sum(token not in keys for token in found) <= FALSE_DISCOVERY_RATE * len(found)
 
 
 def test_random_tokens_are_found_and_longer_ones_more_surely(spark):
@@ -128,3 +152,13 @@ def test_report_lists_the_signature_spans(spark, data_dir, corpus):
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         assert (row["spans"], row["base_sha256"]) == (listed, hashlib.sha256(listed.encode()).hexdigest())
         assert all(row[f"n_{kind}"] == sum(span[0] == kind for span in spans) for kind in KINDS)
+
+
+def test_report_adds_the_spans_of_the_randomness_tests_without_python(spark, tmp_path):
+    (key,) = random_tokens("base62", 40, 1)
+    documents(spark, [f"{HEX} {key}"]).write.parquet(str(tmp_path / "documents.parquet"))
+    report = queries.secret_scan(spark, str(tmp_path))
+    (row,) = by_id(report)
+    assert row["spans"] == "hex:0:32,random_base62:33:73"
+    assert row["base_sha256"] == hashlib.sha256(b"hex:0:32").hexdigest()
+    assert not re.search("Python|Arrow|Pandas|RDD", report._jdf.queryExecution().executedPlan().toString())

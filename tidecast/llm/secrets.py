@@ -1,18 +1,22 @@
-"""Find and redact credentials, in Spark SQL alone and without a shuffle.
+"""Find and redact credentials, in Spark SQL alone and without shuffling any text.
 
-Signatures catch secrets of a known shape. Any other long token is a secret if it looks drawn at random from the
-alphabet of its encoding, which three statistical tests decide together.
+Signatures catch secrets of a known shape. Any other long token, or part of one between separators, is a secret if it
+looks drawn at random from the alphabet of its encoding. A battery of tests decides that, weighed against how rare
+secrets are among the corpus' tokens of that encoding and length.
 """
 
 from __future__ import annotations
 
+import math
 import string
+from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidecast.functions.sql import literal, literal_list
+from tidecast.functions.sql import literal, literal_list, summarize
 from tidecast.llm.columns import let, restore, restore_without, running, set_aside, struct_of, with_fields
 
 
@@ -47,23 +51,37 @@ FALSE_DISCOVERY_RATE = 0.2
 PLACEHOLDER = "[REDACTED]"
 
 _CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
+# What may stand between the slashes of a path, between the dashes of a name, and between any separators.
+_PARTS = (r"[A-Za-z0-9_-]{20,}", r"[A-Za-z0-9+/]{20,}", r"[A-Za-z0-9]{20,}")
 _CLASS_RUN = r"[0-9]+|[A-Z]+|[a-z]+|[^0-9A-Za-z]+"
-# Evidence against an ordinary token grows with its length: this many signs add as much as chance alone yields.
-_SIGNS_PER_EVIDENCE = 4
+TESTS = ("uniformity", "balance", "alternation", "independence")
+# The sum of the tests' negative log p-values follows a Gamma law (Brown 1975). Its mean is 4 for a random token. For
+# an ordinary one, the mean grows with the token's length; these values fit 900 names in Python code.
+_RANDOM_SHAPE, _RANDOM_MEDIAN = 3, 3.565
+_ORDINARY_SHAPE, _EVIDENCE_PER_SIGN = 12, 1.1
+# Many sure secrets in a text must not carry a token that is almost surely none.
+_HOPELESS = 0.9
 _BLOCK_SIGNS = 1024
 
 
-def _matches(pattern: str) -> str:
-    """The matches in ``body`` with their places, which follow from the lengths of the matches and their gaps."""
-    gaps = f"slice(split(if(size(found) = 0, '', body), {literal(pattern)}), 1, size(found))"
+def _matches(pattern: str, text: str = "body", offset: str = "0") -> str:
+    """The matches in a text with their places, which follow from the lengths of the matches and their gaps."""
+    gaps = f"slice(split(if(size(found) = 0, '', {text}), {literal(pattern)}), 1, size(found))"
     ends = running(f"zip_with({gaps}, found, (gap, token) -> length(gap) + length(token))")
-    placed = struct_of({"start": "stop - length(token)", "end": "stop", "token": "token"})
-    found = f"regexp_extract_all(body, {literal(pattern)}, 0)"
+    placed = struct_of({"start": f"{offset} + stop - length(token)", "end": f"{offset} + stop", "token": "token"})
+    found = f"regexp_extract_all({text}, {literal(pattern)}, 0)"
     return let({"found": found}, f"zip_with(found, {ends}, (token, stop) -> {placed})")
 
 
+def _candidates() -> str:
+    parts = ", ".join(_matches(pattern, "whole.token", "whole.start") for pattern in _PARTS)
+    with_parts = f"IF(whole.token RLIKE '[+/_-]', array_distinct(concat(array(whole), {parts})), array(whole))"
+    return f"flatten(transform({_matches(_CANDIDATE)}, whole -> {with_parts}))"
+
+
 def _span(rank: int, kind: str, value_start: str) -> str:
-    return struct_of({"start": "m.start", "rank": str(rank), "end": "m.end", "kind": kind, "value_start": value_start})
+    order = {"start": "m.start", "rank": str(rank), "longest_first": "-m.end"}
+    return struct_of(order | {"end": "m.end", "kind": kind, "value_start": value_start})
 
 
 def _signature_spans(rank: int, signature: Signature) -> str:
@@ -80,6 +98,12 @@ def _upper_tail(z: str) -> str:
     return let(steps, f"abs(int(z < 0) - exp(-z * z / 2) / sqrt(2 * pi()) * {series})")
 
 
+def _chi_squared_tail(statistic: str, degrees: str) -> str:
+    """By the Wilson-Hilferty transform."""
+    variance = f"(2 / (9 * {degrees}))"
+    return _upper_tail(f"(cbrt(({statistic}) / {degrees}) - 1 + {variance}) / sqrt({variance})")
+
+
 def _encoding_of(token: str) -> str:
     """The first encoding that can spell a token, with the chances that two and three signs share a class."""
     encodings = []
@@ -87,7 +111,8 @@ def _encoding_of(token: str) -> str:
         signs = "".join(classes)
         same2, same3 = (sum((len(members) / len(signs)) ** power for members in classes) for power in (2, 3))
         fields = {"name": name, "signs": signs, "k": float(len(signs)), "same2": same2, "same3": same3}
-        encodings.append(struct_of({field: literal(value) for field, value in fields.items()}))
+        listed = {"classes": f"array({literal_list(classes)})"}
+        encodings.append(struct_of({field: literal(value) for field, value in fields.items()} | listed))
     return f"get(filter(array({', '.join(encodings)}), e -> btrim({token}, e.signs) = ''), 0)"
 
 
@@ -111,54 +136,81 @@ def _neighbour_sums() -> str:
 
 
 def randomness_tests(token: str) -> str:
-    """SQL for a token's ``encoding``, its number of class ``runs``, and three p-values for "its signs are random".
+    """SQL for a token's ``encoding``, its number of class ``runs``, and four p-values for "its signs are random".
 
-    ``uniformity`` is the chi-squared test of the sign counts (by the Wilson-Hilferty transform), ``alternation``
-    tests the number of runs of digits, capitals, small letters and other signs, and ``independence`` tests the
-    correlation of neighbouring signs. They are null if no encoding spells the token, which needs two signs or more.
+    ``uniformity`` is the chi-squared test of the sign counts, and ``balance`` the likelihood-ratio form of it for the
+    counts of digits, capitals, small letters and other signs. ``alternation`` tests the number of runs of those
+    classes, and ``independence`` the correlation of neighbouring signs. They are null if no encoding spells the token,
+    which needs two signs or more.
     """
     values = {"word": token, "e": _encoding_of("word"), "neighbours": _neighbour_sums()}
     n, runs = "octet_length(word)", "(neighbours.changes + 1)"
     occurrences = f"{n} - octet_length(replace(word, sign, ''))"
     squares = f"aggregate(split(e.signs, ''), 0D, (total, sign) -> total + pow({occurrences}, 2))"
-    chi_squared = f"e.k * {squares} / {n} - {n}"
-    uniformity = f"(cbrt(({chi_squared}) / (e.k - 1)) - 1 + 2 / (9 * (e.k - 1))) / sqrt(2 / (9 * (e.k - 1)))"
+    counts = f"transform(e.classes, members -> {n} - octet_length(translate(word, members, '')))"
+    terms = f"zip_with({counts}, e.classes, (seen, members) -> seen * ln(seen * e.k / {n} / length(members)))"
     run_variance = f"({n} - 1) * e.same2 * (1 - e.same2) + 2 * ({n} - 2) * (e.same3 - e.same2 * e.same2)"
     alternation = f"({runs} - 1 - ({n} - 1) * (1 - e.same2)) / sqrt({run_variance})"
     independence = f"neighbours.products / ((e.k * e.k - 1) / 12 * sqrt({n} - 1))"
     results = {
         "encoding": "e.name",
         "runs": runs,
-        "uniformity": _upper_tail(uniformity),
+        "uniformity": _chi_squared_tail(f"e.k * {squares} / {n} - {n}", "(e.k - 1)"),
+        "balance": _chi_squared_tail(f"aggregate({terms}, 0D, (g, x) -> g + 2 * nvl(x, 0))", "(size(e.classes) - 1)"),
         "alternation": "2 * " + _upper_tail(f"abs({alternation})"),
         "independence": "2 * " + _upper_tail(f"abs({independence})"),
     }
     return let(values, struct_of(results))
 
 
-def _chance_ordinary(tests: str, length: str) -> str:
-    """The local false-discovery rate: the chance, at even prior odds, that a token with these results is no secret.
+def _tested() -> str:
+    """The ``candidates`` that mix classes, each with its ``encoding``, ``stratum`` and ``evidence`` against chance."""
+    fields = {
+        "start": "c.start",
+        "end": "c.end",
+        "encoding": "tests.encoding",
+        "stratum": "concat(tests.encoding, ':', floor(log2(c.end - c.start)))",
+        "evidence": f"IF(tests.runs > 1, -ln(1e-300 + {' * '.join(f'tests.{name}' for name in TESTS)}), NULL)",
+    }
+    tested = let({"tests": randomness_tests("c.token")}, struct_of(fields))
+    return f"filter(transform(candidates, c -> {tested}), m -> m.evidence IS NOT NULL)"
+
+
+def estimate_shares(docs: DataFrame, text_col: str = "text") -> dict[str, float]:
+    """For each encoding and power of two in length, the share of secrets among all tokens of the corpus.
 
-    Fisher's sum of the three p-values' negative logarithms is Gamma(3) for a random token. For an ordinary one the
-    same law is stretched in proportion to the length, so a short token must pass the tests more clearly.
+    Half of all random tokens, and hardly any others, have less than their median evidence (Storey 2002). The odds are
+    never put above even. There are a few hundred strata at most, whatever the corpus.
     """
-    evidence = f"-ln(1e-300 + {tests}.uniformity * {tests}.alternation * {tests}.independence)"
-    stretch = f"(1 + {length} / {_SIGNS_PER_EVIDENCE})"
-    return f"1 / (1 + pow({stretch}, 3) * exp({evidence} * (1 / {stretch} - 1)))"
+    texts = with_fields(set_aside(docs, text_col), F.expr(struct_of({"candidates": _candidates()})))
+    share = f"least((2 * count_if(evidence < {_RANDOM_MEDIAN}) + 1) / (count(*) + 2), 0.5D)"
+    shares = summarize(texts.selectExpr(f"inline({_tested()})"), ["stratum"], {"share": share})
+    return dict(sorted(shares.collect()))
 
 
-def _with_spans(docs: DataFrame, text_col: str, rate: float) -> DataFrame:
+def _chance_ordinary(shares: Mapping[str, float]) -> str:
+    """The local false-discovery rate of ``m``: the chance that a token of its kind and evidence is no secret."""
+
+    def log_density(shape: int, scale: str) -> str:
+        return f"({shape - 1} * ln(x) - x / {scale} - {shape} * ln({scale}) - {math.lgamma(shape)}D)"
+
+    known = literal_list(chain.from_iterable(({"": 0.5} | dict(shares)).items()))
+    values = {"x": "greatest(m.evidence, 1e-9)", "share": f"nvl(try_element_at(map({known}), m.stratum), 0.5D)"}
+    ordinary = log_density(_ORDINARY_SHAPE, f"((m.end - m.start) * {_EVIDENCE_PER_SIGN / _ORDINARY_SHAPE}D)")
+    random = log_density(_RANDOM_SHAPE, f"({len(TESTS)} / {_RANDOM_SHAPE})")
+    return let(values, f"(1 - share) / (1 - share + share * exp({random} - {ordinary}))")
+
+
+def _with_spans(docs: DataFrame, text_col: str, rate: float, shares: Mapping[str, float] | None) -> DataFrame:
     """Each input row, set aside, with its sorted ``spans``."""
     texts = set_aside(docs, text_col)
     known = ", ".join(_signature_spans(rank, signature) for rank, signature in enumerate(SIGNATURES))
-    tested = struct_of({"start": "m.start", "end": "m.end", "tests": randomness_tests("m.token")})
     rated = struct_of(
         {
-            "chance": _chance_ordinary("m.tests", "(m.end - m.start)"),
-            "span": _span(len(SIGNATURES), "'random_' || m.tests.encoding", "m.start"),
+            "chance": _chance_ordinary(estimate_shares(docs, text_col) if shares is None else shares),
+            "span": _span(len(SIGNATURES), "'random_' || m.encoding", "m.start"),
         }
     )
-    mixed = f"filter(transform(candidates, m -> {tested}), m -> m.tests.runs > 1)"
 
     # Step-up selection (Sun and Cai 2007): take the likeliest secrets while their mean chance of error is tolerable.
     discoveries = let(
@@ -170,8 +222,8 @@ def _with_spans(docs: DataFrame, text_col: str, rate: float) -> DataFrame:
         f"filter(merged, (s, i) -> s.rank < {len(SIGNATURES)} OR s.end > coalesce(get(reach, i - 1), 0))",
     )
     steps = (
-        {"known": f"concat({known})", "candidates": _matches(_CANDIDATE)},
-        {"ranked": f"sort_array(filter(transform({mixed}, m -> {rated}), r -> r.chance < 0.5))"},
+        {"known": f"concat({known})", "candidates": _candidates()},
+        {"ranked": f"sort_array(filter(transform({_tested()}, m -> {rated}), r -> r.chance < {_HOPELESS}))"},
         {"merged": f"sort_array(concat(known, {discoveries}))"},
         {"spans": uncovered},
     )
@@ -180,27 +232,41 @@ def _with_spans(docs: DataFrame, text_col: str, rate: float) -> DataFrame:
     return texts
 
 
-def find_secrets(docs: DataFrame, text_col: str = "text", rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
+def find_secrets(
+    docs: DataFrame,
+    text_col: str = "text",
+    rate: float = FALSE_DISCOVERY_RATE,
+    shares: Mapping[str, float] | None = None,
+) -> DataFrame:
     """Add ``secrets``, a list of ``kind``, ``start``, ``end`` and ``value_start``, in code points from 0.
 
     A span covers a whole match and excludes its end; the secret itself begins at ``value_start``. Spans are sorted by
     start, ties in the order of ``SIGNATURES``. Those of different signatures may overlap. Tokens of 20 signs or more
     that mix classes, pass the randomness tests and lie in no other span are added as ``random_<encoding>``, such
-    that the expected share of errors among a text's random tokens is at most ``rate``.
+    that the expected share of errors among a text's random tokens is at most ``rate``. The texts are read once more for
+    ``estimate_shares``, unless its result is passed as ``shares``, as it must be for a stream.
 
     A null or empty text has an empty list, and a long one is scanned whole. Repeated rows stay, a column named
     ``secrets`` is replaced, and an empty table stays empty.
     """
     public = struct_of({field: f"s.{field}" for field in ("kind", "start", "end", "value_start")})
-    return restore(_with_spans(docs, text_col, rate), docs, {"secrets": f"transform(spans, s -> {public})"})
+    return restore(_with_spans(docs, text_col, rate, shares), docs, {"secrets": f"transform(spans, s -> {public})"})
 
 
 def redact_secrets(
-    docs: DataFrame, text_col: str = "text", rate: float = FALSE_DISCOVERY_RATE, placeholder: str = PLACEHOLDER
+    docs: DataFrame,
+    text_col: str = "text",
+    rate: float = FALSE_DISCOVERY_RATE,
+    placeholder: str = PLACEHOLDER,
+    shares: Mapping[str, float] | None = None,
 ) -> DataFrame:
-    """Replace each secret, or stretch of overlapping ones, in the text. Other texts, null included, are unchanged."""
+    """Replace each secret, or stretch of overlapping ones, in the text. Long texts are scanned whole.
+
+    Other texts are unchanged, null and empty ones included, and so are other columns, whatever their names. Repeated
+    rows stay, and an empty table stays empty.
+    """
     values = "transform(spans, s -> named_struct('start', s.value_start, 'end', s.end))"
-    return restore_without(_with_spans(docs, text_col, rate), docs, text_col, values, placeholder)
+    return restore_without(_with_spans(docs, text_col, rate, shares), docs, text_col, values, placeholder)
 
 
 def from_signature(span: str) -> str:
