@@ -120,3 +120,24 @@ def test_report_decodes_to_the_corpus(spark, data_dir, corpus, path):
     rows = by_id(queries.piece_encoding(spark, data_dir))
     assert {row["doc_id"]: library.decode(row["ids"]) for row in rows if row["round_trip"]} == corpus
     assert sum(row["n_tokens"] for row in rows) <= 1.02 * sum(map(len, library.encode(list(corpus.values()))))
+
+
+def test_decoding_keeps_repeats_replaces_a_clashing_column_and_takes_an_empty_table(spark, model):
+    rows = frame(spark, "doc_id int, TEXT int, ids array<int>", [(1, 7, [3 + ord("a")] * 10**6)] * 2)
+    assert [row["text"] for row in by_id(decode_pieces(rows, model).drop("ids"))] == ["a" * 10**6] * 2
+    nothing = decode_pieces(rows.where("false"), model)
+    assert nothing.columns == ["doc_id", "ids", "text"] and nothing.isEmpty()
+
+
+def test_report_scores_equal_a_plain_search_of_all_segmentations(spark, data_dir, corpus, path):
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    ordinary = [i for i in range(1, len(library)) if not library.is_byte(i) and not library.is_control(i)]
+    total = sum(1 / rank for rank in range(1, len(ordinary) + 1))
+    scores = {library.id_to_piece(i).replace(MARKER, " "): -np.log(rank * total) for rank, i in enumerate(ordinary, 1)}
+    unknown, longest = min(scores.values()) - UNKNOWN_PENALTY, max(map(len, scores))
+    for row in by_id(queries.piece_encoding(spark, data_dir))[:40]:
+        text, best = " " + corpus[row["doc_id"]], [0.0]
+        for end in range(1, len(text) + 1):
+            starts = range(max(end - longest, 0), end)
+            best.append(max(best[-1] + unknown, *(best[at] + scores.get(text[at:end], -np.inf) for at in starts)))
+        assert row["log_score"] == pytest.approx(best[-1])

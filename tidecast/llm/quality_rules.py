@@ -170,6 +170,10 @@ def drop_low_quality(
     thresholds: Sequence[Threshold] = THRESHOLDS,
     stop_words: Iterable[str] = STOP_WORDS,
 ) -> DataFrame:
-    """The rows that break no rule, with their own columns and no others."""
+    """The rows that break no rule, with their own columns, whatever their names, and no others.
+
+    Null and empty texts are too short, and long ones are measured whole. A value exactly on a threshold passes.
+    Repeated rows fare alike, and an empty table stays empty.
+    """
     judged = apply_quality_rules(set_aside(docs, text_col), "given", thresholds, stop_words)
     return restore(judged.where("kept"), docs, {})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import re
 from collections import deque
 from collections.abc import Iterator, Mapping, Sequence
@@ -35,6 +36,8 @@ MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 UNKNOWN_PENALTY = 10.0
 
 _NO_PIECE, _UNKNOWN = -1, -2
+# Field numbers and the value for a unigram model in SentencePiece's file format.
+_TRAINER_SPEC, _MODEL_TYPE, _UNIGRAM = 2, 3, 1
 _LONG_STRETCH = 256
 _ENCODED = {
     "ids": "array<int>",
@@ -45,6 +48,20 @@ _ENCODED = {
 }
 
 
+def _fields(message: bytes) -> dict[int, int | bytes]:
+    """The last value of each field of a protocol buffer. The library offers no other way to a model's type."""
+    stream, fields = io.BytesIO(message), {}
+
+    def number() -> int:
+        (byte,) = stream.read(1)
+        return byte if byte < 128 else byte - 128 + 128 * number()
+
+    while stream.tell() < len(message):
+        field, wire_type = divmod(number(), 8)
+        fields[field] = stream.read({1: 8, 5: 4}.get(wire_type) or number()) if wire_type else number()
+    return fields
+
+
 class PieceModel:
     """Pieces with log scores, and the ids of the 256 bytes that spell any character without a piece.
 
@@ -73,7 +90,7 @@ class PieceModel:
         """Read a SentencePiece model that has byte fallback and keeps the text as it is, after a leading blank.
 
         A unigram model brings its log scores. A BPE model only ranks its pieces, so each gets the log probability
-        that Zipf's law gives its rank. Its ids then decode alike everywhere, but may differ from those of merging.
+        that Zipf's law gives its rank. Its ids then decode alike everywhere, but seldom equal those of merging.
         """
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         every_id = range(model.get_piece_size())
@@ -84,7 +101,7 @@ class PieceModel:
         special = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
         ids = [piece_id for piece_id in every_id if not any(test(piece_id) for test in special)]
         scores = np.array(model.get_score(ids))
-        if np.array_equal(scores, scores.round()):
+        if _fields(_fields(model.serialized_model_proto())[_TRAINER_SPEC]).get(_MODEL_TYPE, _UNIGRAM) != _UNIGRAM:
             weights = 1 / np.arange(1, len(ids) + 1)
             scores = np.log(weights / weights.sum())
         return cls(dict(zip(ids, zip(model.id_to_piece(ids), scores))), byte_ids)
@@ -201,7 +218,8 @@ def decode_pieces(rows: DataFrame, model: PieceModel, ids_col: str = "ids", text
     """Add the text that a list of ids spells, with markers as blanks and without the leading blank.
 
     A null list gives the empty text. Null ids, control ids and ids outside the model spell nothing, and byte ids that
-    form no character give U+FFFD.
+    form no character give U+FFFD. Long lists are decoded whole. Repeated rows stay, a column of the text's name is
+    replaced, and an empty table stays empty.
     """
     ids = F.col(quoted(ids_col))
     return with_fields(rows, per_chunk(lambda chunk: {text_col: model.decode(chunk)}, {text_col: "string"}, ids))
