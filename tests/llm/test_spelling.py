@@ -18,7 +18,7 @@ def one_edit_apart(a, b):
 
 
 def by_hand(occurrences, min_length=7, min_count=2, dominance=10):
-    counts = {word: n for word, n in Counter(occurrences).items() if word and len(word) >= min_length and n >= min_count}
+    counts = {word: n for word, n in Counter(occurrences).items() if len(word or "") >= min_length and n >= min_count}
     near = {word: [other for other in counts if one_edit_apart(word, other)] for word in counts}
     best = {word: min(others, key=lambda other: (-counts[other], other)) for word, others in near.items() if others}
     forms = {word: form for word, form in best.items() if counts[form] >= dominance * counts[word]}

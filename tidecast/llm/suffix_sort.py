@@ -6,7 +6,6 @@ Hashes only steer the sort. Neighbours in the result are then compared byte by b
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import lru_cache
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -15,18 +14,25 @@ BASE = 0xD6E8FEB86659FD93
 
 Extensions = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
+_KEPT_POWERS = 1 << 20
+_known_powers: dict[int, np.ndarray] = {}
+
 
-@lru_cache(maxsize=2)
 def _powers(base: int, count: int) -> np.ndarray:
-    return np.cumprod(np.full(count, base, np.uint64))
+    """At least ``count`` powers of the base, from the first on."""
+    if count > _KEPT_POWERS:
+        return np.cumprod(np.full(count, base, np.uint64))
+    if base not in _known_powers:
+        _known_powers[base] = np.cumprod(np.full(_KEPT_POWERS, base, np.uint64))
+    return _known_powers[base]
 
 
 class PrefixHashes:
     """Gives the hash of any substring of some bytes in constant time. The ``base`` must be odd."""
 
     def __init__(self, data: np.ndarray, base: int = BASE):
-        count = max(1 << len(data).bit_length(), 1 << 20)
-        self._sums = np.zeros(len(data) + 1, np.uint64)
+        count = len(data) + 1
+        self._sums = np.zeros(count, np.uint64)
         np.cumsum(data * _powers(base, count)[: len(data)], out=self._sums[1:])
         self._scales = _powers(pow(base, -1, 1 << 64), count)
 
