@@ -7,7 +7,6 @@ from tests.planted import assert_beats_the_train_mean
 from tests.support import day, pandas_of, stated
 from tidecast.models.settings import Tuning
 from tidecast.operators.features import LABEL
-from tidecast.plans.training import Training
 from tidecast.queries import models
 
 KEY = ["series_id", "trade_date"]
@@ -147,22 +146,13 @@ def test_each_series_champion_has_the_lower_error_on_the_same_months(spark, data
     assert all(list(row.x_cols) == sorted(projected[row.series_id]) for row in newest.itertuples())
 
 
-def assert_ledger_holds(result, trials, stop_after):
-    assert result.trial.tolist() == list(range(trials)) and result.learning_rate.is_unique
-    assert (result.resumed == (result.trial >= stop_after)).all()
-    np.testing.assert_allclose(result.score, np.stack(result.fold_rmses).reshape(trials, 4).mean(axis=1))
+def test_the_whole_search_is_carried_across_a_stop_and_steered_by_its_scores(spark, data_dir):
+    result = pandas_of(models.durable_tuning(spark, data_dir).orderBy("trial"))
+    assert result.trial.tolist() == list(range(100)) and result.learning_rate.is_unique
+    assert (result.resumed == (result.trial >= 50)).all() and set(result.trees) == {50, 100, 150, 200}
+    np.testing.assert_allclose(result.score, np.stack(result.fold_rmses).reshape(100, 4).mean(axis=1))
     assert result.trial[result.is_best].tolist() == [result.score.argmin()]
-    assert result.score.min() < result.baseline_score.max()
-
-
-def test_the_ledger_of_a_small_stopped_search(spark, data_dir):
-    settings = Training(day("2025-03-21"), tuning=Tuning(trials=6, wave_size=3, tree_counts=(2, 5)))
-    assert_ledger_holds(pandas_of(models.durable_tuning(spark, data_dir, settings, 3).orderBy("trial")), 6, 3)
-
-
-@pytest.mark.slow
-def test_the_ledger_of_the_whole_stopped_search(spark, data_dir):
-    assert_ledger_holds(pandas_of(models.durable_tuning(spark, data_dir).orderBy("trial")), 100, 50)
+    assert result.score[50:].mean() < result.score[:10].mean() < result.baseline_score.max()
 
 
 @pytest.mark.slow

@@ -2,7 +2,7 @@
 
 MLlib runs a job for each level of each tree of each model: some 300,000 for a search of 100 trials on four folds. Here
 all models share their passes, and their trees overlap in time. A pass adds one level to every unfinished tree, which
-completes each model's oldest, so any number of models needs only ``trees + depth`` passes.
+completes each model's oldest, so hundreds of models need only ``trees + depth`` passes.
 
 Every split and every leaf comes from sums over all rows. Upper splits are chosen on residuals that are a few trees old,
 but leaves always fit the current ones. As in extremely randomised trees (Geurts et al. 2006), a level tries a few
@@ -31,6 +31,8 @@ from tidecast.models.settings import MIN_LEAF_ROWS, SEED, Boosting
 THRESHOLDS = 127
 TRIED_SPLITS = 96
 LEAF_PENALTY = 1
+# Bounds the sums of one pass to about 100 MB. Further models wait for their turn.
+MOST_NODES = 60_000
 
 _NO_SPLIT = 255
 _STEPS_PER_DEVIATION = 128
@@ -49,8 +51,8 @@ class _Growth:
     Arrays about trees start with ``_tree``. Those about their lowest nodes start with ``_node``, and are in tree order.
     """
 
-    def __init__(self, settings: Sequence[Boosting], cuts: np.ndarray, seed: int):
-        self._cuts, self._seed, self.passes = cuts, seed, 0
+    def __init__(self, settings: Sequence[Boosting], cuts: np.ndarray, seed: int, keeps_trees: bool):
+        self._cuts, self._seed, self._keeps_trees, self.passes = cuts, seed, keeps_trees, 0
         self.trees, self.levels = np.array([(own.trees, own.levels) for own in settings]).T
         shares = [(own.learning_rate, own.row_fraction or 1, own.feature_fraction or 1) for own in settings]
         self._rates, self._row_shares, self._feature_shares = np.array(shares, float).T
@@ -59,7 +61,7 @@ class _Growth:
         self._feature_ranks = np.array([draw.permutation(len(cuts)) for draw in draws]) / len(cuts)
         self._tree_model = self._tree_number = self._node_tree = self._node_id = np.zeros(0, int)
         self._node_open = np.zeros(0, bool)
-        self.nodes: list[list[np.ndarray]] = [[] for _ in settings]
+        self.nodes = [[np.zeros(0, NODE)] for _ in settings]
 
     def first_step(self) -> SimpleNamespace:
         nothing = np.zeros(0, np.int32)
@@ -75,7 +77,7 @@ class _Growth:
         choice[split], gain[split] = choices[gains > 0], gains[gains > 0]
         features, cuts = step.tried_features[choice], step.tried_cuts[choice]
         thresholds = self._cuts[features[split], cuts[split]]
-        branches = self._records(tree[split], self._node_id[split], features[split], thresholds, gain[split])
+        self._keep(tree[split], self._node_id[split], features[split], thresholds, gain[split])
 
         parent = np.repeat(np.arange(len(tree)), 1 + split)
         right = np.diff(parent, prepend=-1) == 0
@@ -88,7 +90,7 @@ class _Growth:
         weight, completed = of_children(weights), self._at_last_level()
         values = self._rates[self._tree_model[tree[parent]]] * of_children(pulls) / (weight + LEAF_PENALTY * ROW_WEIGHT)
         leaf = completed[tree[parent]]
-        self._keep(np.concatenate([branches, self._records(tree[parent][leaf], ids[leaf], LEAF, values[leaf], 0)]))
+        self._keep(tree[parent][leaf], ids[leaf], LEAF, values[leaf], 0)
         descent = {
             "features": features,
             "cuts": cuts,
@@ -142,17 +144,15 @@ class _Growth:
             tried_cuts=np.append(tried, _NO_SPLIT).astype(np.uint8),
         )
 
-    def _records(self, trees: np.ndarray, *fields) -> np.ndarray:
-        records = np.zeros(len(trees), [("model", "i4"), ("node", NODE)])
-        records["model"] = self._tree_model[trees]
+    def _keep(self, trees: np.ndarray, *fields) -> None:
+        """File decided nodes under their models."""
+        if not self._keeps_trees:
+            return
+        nodes, order = np.zeros(len(trees), NODE), np.argsort(self._tree_model[trees], kind="stable")
         for name, values in zip(NODE.names, (self._tree_number[trees], *fields), strict=True):
-            records["node"][name] = values
-        return records
-
-    def _keep(self, records: np.ndarray) -> None:
-        records = records.take(np.argsort(records["model"], kind="stable"))
-        models, starts = np.unique(records["model"], return_index=True)
-        for model, own in zip(models, np.split(records["node"], starts[1:])):
+            nodes[name] = values
+        models, starts = np.unique(self._tree_model[trees[order]], return_index=True)
+        for model, own in zip(models, np.split(nodes[order], starts[1:])):
             self.nodes[model].append(own)
 
 
@@ -160,17 +160,18 @@ class LockstepBoosting(Estimator, HasFeaturesCol, HasLabelCol, HasSeed):
     """Boosted regression trees whose ``fitMultiple`` fits all its models at once.
 
     Besides finite features and labels, the rows need a ``lot``: a hash of their key, from which all draws follow. The
-    thresholds are the values of the rows with the lowest lots. A parameter map may set any of the three below.
+    thresholds are the values of the rows with the lowest lots. A parameter map may set the first three below.
     """
 
     boosting = Param(Params._dummy(), "boosting", "the family and its parameters, as a Boosting")
     weight = Param(Params._dummy(), "weight", "SQL for how often the model sees a row")
     heldOut = Param(Params._dummy(), "heldOut", "SQL for whether a row counts in the model's held-out error")
+    keepTrees = Param(Params._dummy(), "keepTrees", "false if only the held-out errors are wanted")
 
-    def __init__(self, featuresCol: str = "features", labelCol: str = "label", seed: int = SEED):
+    def __init__(self, featuresCol: str, labelCol: str = "label", seed: int = SEED, keepTrees: bool = True):
         super().__init__()
         self._setDefault(boosting=Boosting(), weight="1", heldOut="false")
-        self._set(featuresCol=featuresCol, labelCol=labelCol, seed=seed)
+        self._set(featuresCol=featuresCol, labelCol=labelCol, seed=seed, keepTrees=keepTrees)
 
     def fitMultiple(self, dataset: DataFrame, paramMaps: Sequence[dict]) -> Iterator[tuple[int, Ensemble]]:
         """Each model with the index of its map, as soon as it is complete. Several threads may share the iterator."""
@@ -213,20 +214,40 @@ class LockstepBoosting(Estimator, HasFeaturesCol, HasLabelCol, HasSeed):
 
         weights, flags = (f"array({', '.join(side)})" for side in zip(*distinct))
         needed = rows.selectExpr("values", f"{label} / {literal(unit)}", "lot", weights, flags)
-        growth = _Growth(settings, cuts, seed)
-        tasks = _partition_count(dataset, n_rows, int(growth.levels.sum()))
-        with Passes(needed.repartition(tasks, "lot").sortWithinPartitions("lot"), cuts, roles, intercepts) as passes:
-            step, complete_at = growth.first_step(), growth.trees + growth.levels - 1
-            while True:
-                *sums, errors = passes.run(step)
-                for model in np.flatnonzero(complete_at == growth.passes).tolist():
-                    nodes, size = np.concatenate(growth.nodes[model]), sizes[roles[model]]
+        for turn in _turns(settings, n_rows):
+            growth = _Growth([settings[model] for model in turn], cuts, seed, self.getOrDefault(self.keepTrees))
+            dealt = needed.repartition(_partition_count(dataset, n_rows, int(growth.levels.sum())), "lot")
+            with Passes(dealt.sortWithinPartitions("lot"), cuts, roles[turn], intercepts[turn]) as passes:
+                for place, squared_error in _completed(growth, passes):
+                    model, nodes = turn[place], np.concatenate(growth.nodes[place])
                     nodes["value"][nodes["feature"] == LEAF] *= unit
-                    rmse = float(f"{unit * math.sqrt(errors[model] / size):.10g}") if size else None
+                    size = sizes[roles[model]]
+                    rmse = float(f"{unit * math.sqrt(squared_error / size):.10g}") if size else None
                     yield model, Ensemble(nodes, unit * intercepts[model], len(cuts), self.getFeaturesCol(), rmse)
-                if growth.passes == complete_at.max():
-                    return
-                step = growth.next_step(step, *sums)
+
+
+def _turns(settings: Sequence[Boosting], n_rows: int) -> list[list[int]]:
+    """The models in groups that stay within ``MOST_NODES``, those with few trees first."""
+    turns, room = [], 0
+    for model in sorted(range(len(settings)), key=lambda model: settings[model].trees):
+        nodes = sum(min(2**level, n_rows // MIN_LEAF_ROWS + 1) for level in range(settings[model].levels))
+        if nodes > room:
+            turns.append([])
+            room = MOST_NODES
+        turns[-1].append(model)
+        room -= nodes
+    return turns
+
+
+def _completed(growth: _Growth, passes: Passes) -> Iterator[tuple[int, float]]:
+    """Run the passes, and give each model with its squared held-out error once its last tree has been applied."""
+    step, complete_at = growth.first_step(), growth.trees + growth.levels - 1
+    while True:
+        *sums, errors = passes.run(step)
+        yield from ((model, errors[model]) for model in np.flatnonzero(complete_at == growth.passes))
+        if growth.passes == complete_at.max():
+            return
+        step = growth.next_step(step, *sums)
 
 
 def _partition_count(rows: DataFrame, n_rows: int, growing_trees: int) -> int:

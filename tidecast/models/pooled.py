@@ -177,9 +177,9 @@ def fit_members(design: Design, boosting: Boosting, bagging: Bagging = Bagging()
     return concurrently(design.vectors.sparkSession, fits, CONCURRENT_FITS)
 
 
-def lockstep_estimator(seed: int = SEED) -> LockstepBoosting:
+def lockstep_estimator(seed: int = SEED, keep_trees: bool = True) -> LockstepBoosting:
     """The learner of searches, for the vectors of a ``Design``."""
-    return LockstepBoosting(featuresCol=_VECTOR, seed=seed)
+    return LockstepBoosting(featuresCol=_VECTOR, seed=seed, keepTrees=keep_trees)
 
 
 def fit_tuned_members(design: Design, boosting: Boosting, bagging: Bagging, seed: int = SEED) -> list[Booster]:
