@@ -145,7 +145,7 @@ class Jobs:
         return predictions.where("split_name = 'forecast'")
 
     def crown(self) -> DataFrame:
-        """Score every series' two newest models on the same test months, and forecast with the better one."""
+        """Set every series' newest model against the one before it, and forecast with the better one."""
         given = self.options
         settings = training.Training(self._today(), given.target, given.train_years, given.test_months)
         champions.crown(self.warehouse, settings.months(*self._daily_tables(settings.calendar.scan)), settings)
