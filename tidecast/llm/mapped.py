@@ -8,6 +8,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -26,15 +27,22 @@ class MappedArrays:
 
     file_name: str
 
+    def batch(self) -> pa.RecordBatch:
+        return pa.ipc.open_file(pa.memory_map(SparkFiles.get(self.file_name))).get_batch(0)
+
     def __call__(self) -> Arrays:
-        batch = pa.ipc.open_file(pa.memory_map(SparkFiles.get(self.file_name))).get_batch(0)
+        batch = self.batch()
         return {name: column.values.to_numpy() for name, column in zip(batch.schema.names, batch.columns)}
 
 
-def _write(arrays: Arrays, uri: str) -> str:
+def _as_one_row(arrays: Arrays) -> pa.RecordBatch:
+    return pa.record_batch({name: pa.LargeListArray.from_arrays([0, len(own)], own) for name, own in arrays.items()})
+
+
+def _write(content: Arrays | pa.RecordBatch, uri: str) -> str:
     """Every attempt of a task writes a file of its own, so only whole ones are ever used."""
     (store, folder), file_name = open_store(uri), f"arrays-{uuid.uuid4().hex}.arrow"
-    batch = pa.record_batch({name: pa.LargeListArray.from_arrays([0, len(own)], own) for name, own in arrays.items()})
+    batch = content if isinstance(content, pa.RecordBatch) else _as_one_row(content)
     store.create_dir(folder)
     with store.open_output_stream(f"{folder}/{file_name}") as stream, pa.ipc.new_file(stream, batch.schema) as writer:
         writer.write_batch(batch)
@@ -46,8 +54,10 @@ def _distribute(spark: SparkSession, folder: Folder, file_name: str) -> MappedAr
     return MappedArrays(file_name)
 
 
-def build_per_group(rows: DataFrame, key: str, tasks: int, build: Callable[[pa.Table], Arrays]) -> dict:
-    """The ``MappedArrays`` that ``build`` makes of each group, by sorted key. The groups must be of bounded size."""
+def build_per_group(
+    rows: DataFrame, key: str, tasks: int, build: Callable[[pa.Table], Arrays | pa.RecordBatch]
+) -> dict[Any, MappedArrays]:
+    """What ``build`` makes of each group, by sorted key. The groups must be of bounded size."""
     spark = rows.sparkSession
     folder = Folder(spark, scratch_folder(spark))
     uri = folder.uri("")

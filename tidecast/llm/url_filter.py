@@ -6,21 +6,18 @@ All Python workers of a machine share one mapping of the index, so even millions
 from __future__ import annotations
 
 import math
-import uuid
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
 from tidecast.functions.sql import summarize
 from tidecast.llm.batches import per_text
 from tidecast.llm.columns import ascii_lower, with_fields
-from tidecast.session import scratch_folder
-from tidecast.sources.filesystem import Folder
+from tidecast.llm.mapped import MappedArrays, build_per_group
 
 ALLOW, BLOCK = "allow", "block"
 SHARD_BYTES = 1 << 27
@@ -45,22 +42,26 @@ def find_keys(entries: pa.RecordBatch, keys: pa.StringArray, digest_bits: int) -
     return rows[distinct.indices.to_numpy()]
 
 
-def _index_file(rules: DataFrame, digest_bits: int) -> bytes:
-    """An Arrow file with one entry for each rule and each host that has rules, sorted by digest.
+def _index_files(rules: DataFrame, n_shards: int, digest_bits: int) -> tuple[str, ...]:
+    """Per shard, an Arrow file with one entry for each rule and each host that has rules, sorted by digest.
 
     A host's entry lists the lengths of its rules' paths, so only those prefixes of a URL's path are looked up.
     """
-    keyed = rules.selectExpr("stack(2, host || path, verdict, NULL, host, NULL, length(path)) AS (key, verdict, size)")
+
+    def build(entries: pa.Table) -> pa.RecordBatch:
+        return entries.sort_by([("digest", "ascending"), ("key", "ascending")]).combine_chunks().to_batches()[0]
+
+    keyed = rules.selectExpr(
+        f"pmod(hash(host, path), {n_shards}) AS shard",
+        "stack(2, host || path, verdict, NULL, host, NULL, length(path)) AS (key, verdict, size)",
+    )
     fields = {
         "digest": f"shiftright(xxhash64(key), {64 - digest_bits})",
         "blocks": f"bool_or(verdict = '{BLOCK}')",
         "path_lengths": "collect_set(size)",
     }
-    table = summarize(keyed, ["key"], fields).orderBy("digest", "key").toArrow()
-    content = pa.BufferOutputStream()
-    with pa.ipc.new_file(content, table.schema) as writer:
-        writer.write_batch(pa.record_batch([column.combine_chunks() for column in table.columns], table.schema))
-    return content.getvalue().to_pybytes()
+    files = build_per_group(summarize(keyed, ["shard", "key"], fields), "shard", n_shards, build)
+    return tuple(file.file_name for file in files.values())
 
 
 @dataclass(frozen=True)
@@ -73,13 +74,12 @@ class UrlIndex:
 
     @classmethod
     def build(cls, rules: DataFrame, shard_bytes: int = SHARD_BYTES, digest_bits: int = 64) -> UrlIndex:
-        """Index a table of ``host``, ``path`` and ``verdict`` of any size, one file of about ``shard_bytes`` at a time.
+        """Index a table of ``host``, ``path`` and ``verdict`` of any size, in a task per about ``shard_bytes``.
 
         A null path is the empty one and fits every URL of the host. Rules without a host, with another verdict than
         ``allow`` or ``block``, or with a path that does not start with ``/`` are ignored. Of equal rules, a blocking
         one wins.
         """
-        spark = rules.sparkSession
         usable = rules.selectExpr(f"{ascii_lower('host')} AS host", "coalesce(path, '') AS path", "verdict").where(
             f"host <> '' AND NOT contains(host, '/') AND left(path, 1) IN ('', '/') AND verdict IN {(ALLOW, BLOCK)}"
         )
@@ -87,13 +87,7 @@ class UrlIndex:
             "coalesce(sum(2 * octet_length(host) + octet_length(path) + 40), 0)",
             r"coalesce(max(size(split(host, '\\.'))), 0)",
         ).first()
-        folder = Folder(spark, scratch_folder(spark))
-        file_names = tuple(f"url-rules-{uuid.uuid4().hex}.arrow" for _ in range(math.ceil(size / shard_bytes)))
-        for shard, file_name in enumerate(file_names):
-            own = usable.where(f"pmod(hash(host, path), {len(file_names)}) = {shard}")
-            folder.publish(file_name, _index_file(own, digest_bits))
-            spark.sparkContext.addFile(f"{folder.path}/{file_name}")
-        return cls(file_names, digest_bits, max_labels)
+        return cls(_index_files(usable, max(math.ceil(size / shard_bytes), 1), digest_bits), digest_bits, max_labels)
 
     def judge(self, urls: pa.StringArray, default: str) -> dict:
         parts = pc.extract_regex(urls, _HOST_AND_PATH).fill_null({"host": "", "path": ""})
@@ -104,8 +98,7 @@ class UrlIndex:
             suffix = rf"(?:^|\.)(?P<domain>[^.]*(?:\.[^.]*){{{labels - 1}}})$"
             domains = pc.struct_field(pc.extract_regex(hosts, suffix), "domain").fill_null("")
             for file_name in self.file_names:
-                with pa.memory_map(SparkFiles.get(file_name)) as mapping:
-                    owners, fitting = self._fitting_rules(pa.ipc.open_file(mapping).get_batch(0), domains, paths)
+                owners, fitting = self._fitting_rules(MappedArrays(file_name).batch(), domains, paths)
                 ranks = pc.utf8_length(fitting["key"]).to_numpy().astype(np.int64) * self.max_labels + labels
                 np.maximum.at(best, owners, ranks)
                 wins = ranks == best[owners]
