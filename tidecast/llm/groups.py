@@ -32,6 +32,13 @@ class FileBudget:
     def store(self, rows: DataFrame) -> DataFrame:
         return materialize(self.gather(rows))
 
+    def store_and_release(self, rows: DataFrame) -> DataFrame:
+        """``store``, and have Spark free the shuffles behind the rows now instead of at some garbage collection."""
+        gathered = self.gather(rows)
+        stored = materialize(gathered)
+        gathered._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
+        return stored
+
 
 def with_group_summary(rows: DataFrame, key: str, aggregates: Mapping[str, str], having: str = "true") -> DataFrame:
     """Give every row some aggregates of its group, and keep the groups that meet ``having``.

@@ -227,7 +227,7 @@ def _with_spans(docs: DataFrame, id_col: str, text_col: str, min_bytes: int, hot
     """One row per ``id`` with its ``text`` and ``spans``."""
     anchoring, budget = Anchoring(min_bytes), FileBudget.of(docs)
     given = docs.selectExpr(f"bigint({quoted(id_col)}) AS id", f"{text_of(text_col)} AS text").where("id IS NOT NULL")
-    shared = budget.store(_shared_runs(given, anchoring, hot_documents))
+    shared = budget.store_and_release(_shared_runs(given, anchoring, hot_documents))
     summary = shared.selectExpr("count(id)", "sort_array(collect_set(IF(id IS NULL, value, NULL)))")
     n_excerpts, hot_marks = summary.first()
     comparison = _Comparison(anchoring, docs.sparkSession.sparkContext.broadcast(np.array(hot_marks, np.int32)))
