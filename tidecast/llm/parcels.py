@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 Batches = Iterator[pa.RecordBatch]
 
-_PARCEL = pa.schema({"bucket": pa.int64(), "size": pa.int64(), "content": pa.binary()})
+_PARCEL = pa.schema({"bucket": pa.int32(), "size": pa.int64(), "content": pa.binary()})
 _BUCKETS_PER_TASK = 2
 _WORTH_COMPRESSING = 512
 
@@ -47,7 +47,7 @@ def _pack(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
         return codec.compress(part[:, :numbers].T.tobytes() + part[:, numbers:].tobytes(), asbytes=True)
 
     contents = [content(rows[start:end]) for start, end in pairwise([0, *counts.cumsum().tolist()])]
-    return pa.record_batch([names.astype(np.int64), counts * records.itemsize, contents], _PARCEL)
+    return pa.record_batch([names.astype(np.int32), counts * records.itemsize, contents], _PARCEL)
 
 
 def _unpack(batches: Batches, record: np.dtype) -> Iterator[tuple[int, np.ndarray]]:
@@ -90,5 +90,5 @@ def by_bucket(
             yield from receive(map(itemgetter(1), pieces))
         pa.default_memory_pool().release_unused()
 
-    parcels = rows.mapInArrow(sent, "bucket bigint, size bigint, content binary")
-    return parcels.repartition(tasks, "bucket").sortWithinPartitions("bucket").mapInArrow(received, schema)
+    parcels = rows.mapInArrow(sent, "bucket int, size bigint, content binary")
+    return parcels.repartitionById(tasks, "bucket").sortWithinPartitions("bucket").mapInArrow(received, schema)
