@@ -25,7 +25,7 @@ LETTERS = r"A-Za-zÀ-ÿ"
 MIN_LENGTH = 7
 MIN_COUNT = 2
 DOMINANCE = 10
-SYMBOLS = 4
+SYMBOLS = 6
 
 _CHUNK_BYTES = 1 << 16
 _SHORT_WORD = 256
