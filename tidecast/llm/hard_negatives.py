@@ -68,10 +68,11 @@ class _Search:
         """The ``id``, ``score`` and ``rank`` of the best rows for each ``anchor_id`` and window's ``tag``."""
 
         def grouped(side: DataFrame, own: str, count: int, other: str, others: int) -> GroupedData:
-            placed = [f"int(pmod(xxhash64(id), {count})) AS {own}", f"explode(sequence(0, {others - 1})) AS {other}"]
+            placed = [f"pmod(xxhash64(id), {count}) AS {own}", f"explode(sequence(0, {others - 1})) AS {other}"]
             copies = side.toDF(*side.columns).selectExpr("*", *placed)
-            # The work is heavy for its bytes, so Spark must not merge these partitions by size.
-            return copies.repartition(shards * blocks, "shard", "block").groupBy("shard", "block")
+            numbered = copies.selectExpr(*side.columns, f"int(shard * {blocks} + block) AS task")
+            # The work is heavy for its bytes, so each pairing of a shard and a block gets a task of its own.
+            return numbered.repartitionById(shards * blocks, "task").groupBy("task")
 
         asking = grouped(anchors, "block", blocks, "shard", shards)
         pairs = grouped(rows, "shard", shards, "block", blocks).cogroup(asking)
