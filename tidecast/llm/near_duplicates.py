@@ -64,25 +64,29 @@ def _bridges(nodes: DataFrame, threshold: float, budget: FileBudget) -> DataFram
 
     Only shingles that occur in two components can be shared. Taken from rarest to commonest, a similar pair's first
     common shingle has enough ``remaining`` in both sets, so passages that many documents quote pair none of them.
-    The heaviest component of a shingle is only probed, and never paired with itself.
+    Shingles with the same holders count as one. The heaviest component of a shingle is only probed, and never paired
+    with itself.
     """
     entries = nodes.selectExpr("node", "component", "explode(shingles) AS shingle")
-    spread = {"holders": "count(*)", "mixed": "min(component) <> max(component)"}
+    spread = {"holders": "count(*)", "company": "bit_xor(xxhash64(node))", "mixed": "min(component) <> max(component)"}
     shared = with_group_summary(entries, "shingle", spread, having="mixed")
-    commonest_first = "sort_array(collect_list(struct(holders, shingle)), false).shingle"
+    commonest_first = "sort_array(collect_list(struct(holders, company)), false).company"
     ranked = summarize(shared, ["node"], {"ranked": commonest_first})
+    last_of_each = "transform(ranked, (company, place) -> nullif(company, get(ranked, place + 1)))"
     postings = (
         ranked.join(nodes.select("node", "component", "weight", "size"), "node")
-        .selectExpr("node", "component", "weight", "size", "posexplode(ranked) AS (commoner, shingle)")
+        .selectExpr("node", "component", "weight", "size", f"posexplode({last_of_each}) AS (commoner, shingle)")
         .selectExpr("node", "component", "weight", "size", "shingle", "commoner + 1 AS remaining")
-        .where(_similar("remaining", "size + remaining", threshold))
+        .where(f"shingle IS NOT NULL AND {_similar('remaining', 'size + remaining', threshold)}")
     )
     partners = {"smallest": "min(size)", "leader": "max(struct(weight, component)).component"}
     viable = with_group_summary(budget.store(postings), "shingle", partners)
     # Once stored, the postings are shuffled anew for their self-join, and Spark can split a hot shingle in both joins.
     viable = viable.where(_similar("remaining", "size + smallest", threshold))
-    viable = budget.store(viable.join(nodes.select("node", "parity"), "node"))
-    differing = " + ".join(f"bit_count(x.parity[{word}] ^ y.parity[{word}])" for word in range(PARITY_WORDS))
+    # As plain columns without nulls, the parities compare in code that is small enough for the JVM to compile.
+    words = (f"coalesce(parity[{word}], 0) AS parity_{word}" for word in range(PARITY_WORDS))
+    viable = budget.store(viable.join(nodes.selectExpr("node", *words), "node"))
+    differing = " + ".join(f"bit_count(x.parity_{word} ^ y.parity_{word})" for word in range(PARITY_WORDS))
     bounds = ("least(x.remaining, y.remaining)", f"((x.size + y.size - ({differing})) div 2)")
     within_reach = " AND ".join(_similar(most_shared, "x.size + y.size", threshold) for most_shared in bounds)
     once = "y.component = y.leader OR x.component < y.component"
