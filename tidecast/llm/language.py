@@ -26,7 +26,7 @@ from tidecast.llm.suffix_automaton import SuffixAutomaton
 UNDETERMINED = "und"
 TEXTS_PER_LANGUAGE = 64
 # Each block weighs the languages as this many of its bytes would, so that scores do not saturate.
-EVIDENCE_BYTES = 5
+EVIDENCE_BYTES = 3
 
 # Texts are parsed in blocks, all blocks in step. Phrases run on across blocks, so their size changes no count.
 BLOCK_BYTES = 256
