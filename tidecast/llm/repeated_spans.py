@@ -28,7 +28,7 @@ from tidecast.functions.sql import BEFORE_THIS_ROW, THROUGH_THIS_ROW, over, quot
 from tidecast.llm.anchors import Anchoring, window_offsets
 from tidecast.llm.batches import bytes_of, chunks
 from tidecast.llm.columns import let, text_of
-from tidecast.llm.groups import FileBudget
+from tidecast.llm.groups import FileBudget, top_grades
 from tidecast.llm.hashing import mix
 from tidecast.llm.parcels import Batches, by_bucket, gathered
 from tidecast.llm.suffix_sort import PrefixHashes, Suffixes
@@ -70,10 +70,9 @@ def _anywhere(ids: np.ndarray, places: np.ndarray) -> np.ndarray:
 def _shared_runs(texts: DataFrame, anchoring: Anchoring, hot_documents: int) -> DataFrame:
     """The ``id`` and number (``value``) of each run whose anchor another document may hold.
 
-    Rows with a null id give the marks of the hot anchors, of which there are at most ``MOST_HOT_ANCHORS``.
+    Rows with a null id give the marks of the hot anchors, with the logarithm of their holders as ``heat``.
     """
     (n_bytes,) = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()
-    hot_documents = max(hot_documents, n_bytes // MOST_HOT_ANCHORS)
 
     def anchors(batches: Batches) -> Iterator[np.ndarray]:
         for rows, data, bounds in _text_chunks(batches):
@@ -98,11 +97,12 @@ def _shared_runs(texts: DataFrame, anchoring: Anchoring, hot_documents: int) ->
         marks, anchor = np.unique(sightings["mark"], return_inverse=True)
         holders = np.bincount(anchor, np.maximum(sightings["holders"], 0))
         shared = sightings[(holders[anchor] > 1) | (sightings["holders"] == _KNOWN_SHARED)]
-        hot = marks[holders > hot_documents]
-        yield pa.record_batch({"id": shared["id"].copy(), "value": shared["run"].astype(np.int32)})
-        yield pa.record_batch({"id": pa.nulls(len(hot), pa.int64()), "value": hot.view(np.int32)})
+        cold, hot = pa.nulls(len(shared), pa.int32()), holders > hot_documents
+        yield pa.record_batch({"id": shared["id"].copy(), "value": shared["run"].astype(np.int32), "heat": cold})
+        nobody, heat = pa.nulls(hot.sum(), pa.int64()), np.log2(holders[hot]).astype(np.int32)
+        yield pa.record_batch({"id": nobody, "value": marks[hot].view(np.int32), "heat": heat})
 
-    return by_bucket(texts, _SIGHTING, n_bytes // _BUCKET_TEXT_BYTES, send, receive, "id bigint, value int")
+    return by_bucket(texts, _SIGHTING, n_bytes // _BUCKET_TEXT_BYTES, send, receive, "id bigint, value int, heat int")
 
 
 def _earliest(suffixes: Suffixes, depth: int, starts: np.ndarray, groups: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -228,9 +228,8 @@ def _with_spans(docs: DataFrame, id_col: str, text_col: str, min_bytes: int, hot
     anchoring, budget = Anchoring(min_bytes), FileBudget.of(docs)
     given = docs.selectExpr(f"bigint({quoted(id_col)}) AS id", f"{text_of(text_col)} AS text").where("id IS NOT NULL")
     shared = budget.store_and_release(_shared_runs(given, anchoring, hot_documents))
-    summary = shared.selectExpr("count(id)", "sort_array(collect_set(IF(id IS NULL, value, NULL)))")
-    n_excerpts, hot_marks = summary.first()
-    comparison = _Comparison(anchoring, docs.sparkSession.sparkContext.broadcast(np.array(hot_marks, np.int32)))
+    hottest = top_grades(shared.where("id IS NULL"), "heat", MOST_HOT_ANCHORS).select("value").toArrow()
+    comparison = _Comparison(anchoring, docs.sparkSession.sparkContext.broadcast(np.sort(hottest["value"])))
 
     # Both joins read the one shuffle of the texts. Their other sides grow with the corpus, however small they look.
     texts = summarize(given, ["id"], {"text": "max(text)"})
@@ -238,7 +237,7 @@ def _with_spans(docs: DataFrame, id_col: str, text_col: str, min_bytes: int, hot
     covered = by_bucket(
         texts.join(wanted.hint("merge"), "id"),
         comparison.record,
-        2 * n_excerpts // _BUCKET_EXCERPTS,
+        2 * shared.count() // _BUCKET_EXCERPTS,
         comparison.send,
         comparison.receive,
         "id bigint, start int, end int",
