@@ -78,10 +78,14 @@ def bounded_sample(rows: DataFrame, size: int, draw: str) -> DataFrame:
 def stratified_sample(rows: DataFrame, size: int, draw: str, stratum: str) -> DataFrame:
     """The ``size`` distinct rows of each stratum with the lowest ``draw``: SQL for a 64-bit hash of the whole row.
 
-    The sample does not depend on row order or partitioning. Only the hashes are ranked, and only the chosen rows move.
+    The sample does not depend on row order or partitioning. Strata are counted first, so that only a few times
+    ``size`` hashes of each are ranked, and only the chosen rows move.
     """
     drawn = rows.selectExpr("struct(*) AS sampled", f"{stratum} AS stratum", f"{draw} AS draw")
-    keys = drawn.select("stratum", "draw").distinct()
-    ranked = keys.selectExpr("*", f"row_number() {over(['stratum'], 'draw')} AS place")
-    chosen = FileBudget.of(rows).store(ranked.where(f"place <= {size}"))
-    return drawn.join(broadcast_if_few(chosen), keys.columns, "semi").select("sampled.*").distinct()
+    budget = FileBudget.of(rows)
+    keys = budget.store(drawn.select("stratum", "draw").distinct())
+    counted = keys.join(broadcast_if_few(budget.store(keys.groupBy("stratum").count())), "stratum")
+    shortlist = counted.where(f"draw / pow(2, 64) + 0.5 <= {2 * size + 100} / count")
+    ranked = shortlist.selectExpr("*", f"row_number() {over(['stratum'], 'draw')} AS place")
+    chosen = broadcast_if_few(budget.store(ranked.where(f"place <= {size}")))
+    return drawn.join(chosen, keys.columns, "semi").select("sampled.*").distinct()
