@@ -1,6 +1,6 @@
 """Named arrays that one task writes to the shared folder and that all tasks then map into memory.
 
-They never pass through Python on the driver, and the workers of a machine share one copy.
+They are never collected, and the workers of a machine share one copy.
 """
 
 from __future__ import annotations
