@@ -139,7 +139,7 @@ class _Growth:
             row_shares=self._row_shares[self._tree_model],
             salts=self._salts[self._tree_number],
             slots=np.where(measured, measured.cumsum() - 1, -1).astype(np.int32),
-            n_slots=int(measured.sum()),
+            n_slots=max(int(measured.sum()), 1),
             tried_features=np.append(np.arange(width).repeat(each), 0).astype(np.int32),
             tried_cuts=np.append(tried, _NO_SPLIT).astype(np.uint8),
         )
