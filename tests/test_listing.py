@@ -3,6 +3,9 @@ import time
 import tracemalloc
 from types import SimpleNamespace
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from tests.support import EPOCH, day, snapshot, tuples
 from tidecast.sources import catalog, listing
 from tidecast.streaming import runner
@@ -51,17 +54,22 @@ def test_a_bucket_is_listed_through_all_its_pages():
 
 
 def test_a_restarted_stream_delivers_each_file_once_even_one_moved_in_with_an_old_time(inputs, landing, warehouse):
-    def catch_up():
+    def catch_up(value="file_name"):
+        def store(batch):
+            delivered.extend(sorted(batch.selectExpr(value).collect()))
+
         delivered, files = [], inputs.stream("snapshot_files", settle_seconds=0.1)
-        query = runner.start(warehouse, "names", files, lambda rows: delivered.extend(tuples(rows, "file_name")), None)
-        query.awaitTermination()
+        runner.start(warehouse, "names", files, store, None).awaitTermination()
         return delivered
 
     put(landing, 1, "first")
     waiting = put(landing, "elsewhere", "moved")
     os.utime(waiting, (0, 0))
     assert catch_up() == [("first",)]
-    waiting.rename(put(landing, 2, "_second").with_name("moved"))
+    second = put(landing, 2, "_second")
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        catch_up("raise_error('stopped')")
+    waiting.rename(second.with_name("moved"))
     assert catch_up() == [("_second",), ("moved",)]
 
 

@@ -22,6 +22,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Otherwise a catch-up run over a folder of documents ends after redoing a failed batch.
+    "spark.sql.streaming.triggerAvailableNowWrapper.enabled": "true",
 }
 MAX_BROADCAST_KEYS = 1_000_000
 

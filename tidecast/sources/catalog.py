@@ -16,7 +16,6 @@ from tidecast.operators.snapshots import TOTAL_TYPES
 from tidecast.schemas import (
     DATE,
     DAY_KEY,
-    FILE_KEY,
     INPUTS,
     MARKET_MEASURES,
     MARKETS,

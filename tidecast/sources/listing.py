@@ -1,6 +1,6 @@
 """A data source that lists ``<folder>/<series_id>/<file_name>``, as a batch or as a stream.
 
-Spark's file sources list on the driver, remember every name, and pass over empty and hidden files. This one lists on
+Spark's file sources list in one process, remember every name, and pass over empty and hidden files. This one lists on
 the executors, a page at a time, and omits nothing. A stream's offset is a single instant: a batch holds the files that
 arrived between two of them, so it needs no state however many there have been.
 """
