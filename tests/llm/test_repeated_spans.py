@@ -88,6 +88,12 @@ def test_a_passage_in_most_documents_stays_only_in_the_first(spark):
     assert by_id(found) == by_hand(dict(enumerate(texts)))
 
 
+def test_very_long_runs_of_one_sign(spark):
+    texts = ["=" * 3_000_000, "x" + "=" * 2_000_000 + "y", "=" * 49]
+    found = find_repeated_spans(documents(spark, texts)).select("doc_id", "spans")
+    assert [row["spans"] for row in by_id(found)] == [[], [{"start": 1, "end": 2_000_001}], []]
+
+
 def test_removal_keeps_columns_and_whole_characters(spark):
     shared = prose(20, seed=4)
     rows = [(1, f"é{shared}é", "a"), (2, f"©{shared}è", None), (3, None, "c"), (None, shared, "d"), (4, shared, "e")]

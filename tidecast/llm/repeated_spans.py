@@ -187,15 +187,30 @@ class _Comparison:
                 excerpts["repeated"][part] |= self._repeated(excerpts[part]).astype(np.uint32)
         return excerpts
 
+    def _originals(self, excerpts: np.ndarray) -> np.ndarray:
+        """For each excerpt, the index of the equal one with the smallest id.
+
+        Very many excerpts of one anchor are mostly copies, as in a long run of one sign, so they are thinned in parts.
+        """
+        width, original = self.anchoring.run_bytes, np.arange(len(excerpts))
+
+        def settle(places: np.ndarray) -> None:
+            own = excerpts[places]
+            suffixes, alike = Suffixes(own["text"].ravel(), width), own["mark"].astype(np.int64) << 8 | own["windows"]
+            original[places] = places[_earliest(suffixes, width, np.arange(len(own)) * width, alike, own["id"])]
+
+        if len(excerpts) > 4 * _SORTED_EXCERPTS:
+            for part in np.array_split(original.copy(), len(excerpts) // _SORTED_EXCERPTS):
+                settle(part)
+        settle(np.unique(original))
+        return original[original]
+
     def _repeated(self, excerpts: np.ndarray) -> np.ndarray:
         """First the suffixes at which excerpts begin are sorted, and then all suffixes of the distinct excerpts."""
         window, width = self.anchoring.window, self.anchoring.run_bytes
         marks, ids, windows, leads = (excerpts[name].astype(np.int64) for name in ("mark", "id", "windows", "lead"))
-        everyone = np.arange(len(excerpts))
-        whole = Suffixes(excerpts["text"].ravel(), width)
-        original = _earliest(whole, width, everyone * width, marks << 8 | windows, ids)
-
-        distinct = everyone[original == everyone]
+        original = self._originals(excerpts)
+        distinct = np.unique(original)
         distinct = distinct[_in_company(marks[distinct])]
         bits = np.zeros(len(excerpts), np.int64)
         if distinct.size:
