@@ -63,6 +63,7 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     roots = smallest_reachable({node for link in links for node in link}, links)
     found = connected_components(frame(spark, "a bigint, b bigint", links + links[:9]))
     assert tuples(found) == sorted((node, root) for node, root in roots.items() if node != root)
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**64
 
 
 def test_groups_match_all_pairs_around_the_threshold(spark):

@@ -8,6 +8,13 @@ from tidecast.functions.sql import summarize
 from tidecast.llm.groups import FileBudget, lookup_table, with_group_summary
 
 
+def _without_estimate(rows: DataFrame) -> DataFrame:
+    """A checkpoint keeps Spark's size estimate, and every join multiplies it. After a few passes that number would
+    have millions of digits, and planning would stall on it."""
+    spark = rows.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema()), spark)
+
+
 def connected_components(links: DataFrame, budget: FileBudget = FileBudget()) -> DataFrame:
     """From links between ``a`` and ``b``: each ``node`` with the smallest node that it reaches as its ``component``.
 
@@ -26,7 +33,7 @@ def connected_components(links: DataFrame, budget: FileBudget = FileBudget()) ->
         handed = with_group_summary(slid, "high", {"parent": "min(low)"}).selectExpr(
             "if(low = parent, high, low) AS high", "parent AS low", "moved OR low <> parent AS moved"
         )
-        edges = budget.store(summarize(handed, ["high", "low"], {"moved": "bool_or(moved)"}))
+        edges = _without_estimate(budget.store(summarize(handed, ["high", "low"], {"moved": "bool_or(moved)"})))
     return edges.selectExpr("high AS node", "low AS component")
 
 
