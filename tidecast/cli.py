@@ -37,6 +37,7 @@ from tidecast.sources import catalog
 from tidecast.sources.inputs import Inputs
 from tidecast.sources.listing import SETTLE_SECONDS
 from tidecast.sources.table import TableSpec, Warehouse
+from tidecast.streaming.alert_events import follow_alert_events
 from tidecast.streaming.alerts import follow_alerts
 from tidecast.streaming.prices import follow_bars
 from tidecast.streaming.snapshots import (
@@ -53,6 +54,7 @@ STREAM_SOURCES = {
     "polls": "api_responses",
     "bars": "price_bars",
     "alerts": "metric_samples",
+    "events": "metric_samples",
 }
 
 
@@ -215,6 +217,9 @@ class Jobs:
                 warehouse = Warehouse(warehouse.spark, warehouse.path, recent, warehouse.buckets)
                 refresh.import_history(self.inputs, warehouse, [catalog.PRICES])
                 query = follow_bars(warehouse, source, every)
+            case "events":
+                rules = self.inputs.read("alert_rules")
+                query = follow_alert_events(warehouse, source, rules, every, state_partitions=given.state_partitions)
             case _:
                 query = follow_alerts(warehouse, source, self.inputs.read("alert_rules"), self._now, every)
         query.awaitTermination()
@@ -265,7 +270,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands["stream"].add_argument("name", choices=STREAM_SOURCES)
     commands["stream"].add_argument("--every", help="keep running at this interval, such as '30 minutes'")
     commands["stream"].add_argument("--files-per-batch", type=int)
-    commands["stream"].add_argument("--state-partitions", type=int, help="of the gauges; fixed at the first start")
+    commands["stream"].add_argument("--state-partitions", type=int, help="of gauges or events; set at first start")
     commands["stream"].add_argument("--close-after", help="close the means' days by event time, such as '10 minutes'")
     commands["stream"].add_argument("--settle-seconds", type=float, default=SETTLE_SECONDS, help="the longest upload")
     commands["review"].add_argument("--missed", nargs="+", type=date.fromisoformat, default=(), help="days to make up")

@@ -144,6 +144,39 @@ def episodes(spans: DataFrame) -> DataFrame:
     )
 
 
+def slot_stretches(spans: DataFrame) -> DataFrame:
+    """Each track's stretches within slots of an hour, as if nothing came before or after a slot.
+
+    A stretch lasts ``since`` its first sample ``until`` its end, and is ``due`` to fire after the hold time. A slot's
+    first and last are ``at_edge``, where they may join or end another slot's. Only those are kept if without length.
+    """
+    slot = ["block", *TRACK]
+    opening = f"IF(lag(until) {over(slot, 'since')} >= since, NULL, since) AS opening"
+    chained = derive(with_time_blocks(spans).selectExpr("*", opening), {"start": f"max(opening) {over(slot, 'since')}"})
+    stretches = summarize(chained, [*slot, "for_s", "start"], {"until": "max_by(until, since)"})
+    at_edge = f"start IN (min(start) {over(slot)}, max(start) {over(slot)}) AS at_edge"
+    marked = stretches.selectExpr(*TRACK, "start AS since", f"start + {micros('for_s')} AS due", "until", at_edge)
+    return marked.where("at_edge OR since < until")
+
+
+def state_changes(stretches: DataFrame) -> DataFrame:
+    """A row for every ``alert_state`` that a stretch passes through, with the moment that it ``changed_at``."""
+    moments = "map('pending', since, 'firing', due, IF(due < until, 'resolved', 'cleared'), until)"
+    changes = stretches.where("since < until").selectExpr("*", f"explode({moments}) AS (alert_state, moment)")
+    times = {"pending_at": "timestamp_micros(since)", "changed_at": "timestamp_micros(moment)"}
+    return derive(changes.where("alert_state <> 'firing' OR due < until"), times).drop("moment")
+
+
+def from_changes(changes: DataFrame, now: datetime) -> DataFrame:
+    """The alerts of a log of state changes, as they stood at ``now``."""
+    standing = {
+        "fired_at": "max(IF(alert_state = 'firing', changed_at, NULL))",
+        "ended_at": "max(IF(alert_state IN ('resolved', 'cleared'), changed_at, NULL))",
+        "alert_state": "max_by(alert_state, (changed_at, alert_state <> 'pending'))",
+    }
+    return summarize(changes.where(f"changed_at <= {literal(now)}"), [*TRACK, "pending_at"], standing)
+
+
 def with_state(alerts: DataFrame, now: datetime) -> DataFrame:
     """Episodes as they stand at ``now``. One that has not begun yet has no ``alert_state``."""
     fired = f"due_at < holds_until AND due_at <= {literal(now)}"

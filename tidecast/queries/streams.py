@@ -7,11 +7,13 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tidecast.functions.periods import refresh_range
+from tidecast.operators.alerts import from_changes
 from tidecast.plans.refresh import import_history
 from tidecast.queries.defaults import AS_OF, CUT_OFF
 from tidecast.sources import catalog
 from tidecast.sources.inputs import Inputs
 from tidecast.sources.table import Warehouse
+from tidecast.streaming.alert_events import follow_alert_events, settle
 from tidecast.streaming.alerts import follow_alerts
 from tidecast.streaming.prices import follow_bars
 from tidecast.streaming.snapshots import (
@@ -58,9 +60,16 @@ def stream_bar_upsert(spark: SparkSession, data_dir: str, today: date = AS_OF) -
     return warehouse[catalog.PRICES].read()
 
 
-def stream_alerts(spark: SparkSession, data_dir: str, cut_off: datetime = CUT_OFF) -> DataFrame:
-    """Every alert that has begun by ``cut_off``: pending, firing, resolved, or cleared without having fired."""
+def stream_alerts(spark: SparkSession, data_dir: str, cut_off: datetime = CUT_OFF, from_log: bool = False) -> DataFrame:
+    """Every alert that has begun by ``cut_off``: pending, firing, resolved, or cleared without having fired.
+
+    They come from the live alert table or, ``from_log``, from the settled changes that keyed state has logged.
+    """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     samples, rules = inputs.stream("metric_samples"), inputs.read("alert_rules")
+    if from_log:
+        follow_alert_events(warehouse, samples, rules).awaitTermination()
+        settle(warehouse, rules, cut_off)
+        return from_changes(warehouse[catalog.ALERT_EVENTS].read(), cut_off)
     follow_alerts(warehouse, samples, rules, lambda: cut_off).awaitTermination()
     return warehouse[catalog.ALERTS].read().where("alert_state IS NOT NULL").drop("due_at", "holds_until")

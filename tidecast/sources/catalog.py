@@ -38,6 +38,7 @@ _LOAD: Schema = {"load_number": "bigint"}
 _DELIVERY: Schema = {"landed_at": "timestamp", "run_date": "date"}
 _FORECAST: Schema = {DATE: "date", "prediction_month": "string", "predicted_change": "double"}
 _GAUGE: Schema = {SERIES: "bigint", "metric": "string", "feature_name": "string"}
+_ALERT: Schema = {"alert_name": "string", SERIES: "bigint", "feature_name": "string", "pending_at": "timestamp"}
 _MARKET_READINGS: Schema = {
     **doubles(["spot_price", "funding_rate", "open_interest", "leverage_ratio"]),
     "fear_greed_value": "int",
@@ -212,7 +213,7 @@ LATE_SAMPLES = TableSpec("late_samples", INPUTS["metric_samples"], (*_GAUGE, "sa
 # An alert moves from its series' shard to another partition when it ends, so this table is only written by rewriting.
 ALERTS = _keyed_table(
     "alerts",
-    {"alert_name": "string", SERIES: "bigint", "feature_name": "string", "pending_at": "timestamp"},
+    _ALERT,
     {
         "fired_at": "timestamp",
         "ended_at": "timestamp",
@@ -223,6 +224,14 @@ ALERTS = _keyed_table(
     f"coalesce(string({utc_date('ended_at')}), {_open_shard(OPEN_SHARDS)})",
     f"coalesce({utc_hour('ended_at')}, {_open_shard(FINE_OPEN_SHARDS)})",
 )
+ALERT_EVENTS = _keyed_table(
+    "alert_events",
+    _ALERT | {"alert_state": "string"},
+    {"changed_at": "timestamp"},
+    utc_date("changed_at"),
+    utc_hour("changed_at"),
+)
+ALERT_HORIZON = _keyed_table("alert_horizon", {"settled_before": "timestamp"}, {})
 OUTBOX = _keyed_table(
     "alert_outbox",
     {"alert_name": "string", SERIES: "bigint", "incident_start": "timestamp", "notice_at": "timestamp"},

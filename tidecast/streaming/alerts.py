@@ -29,6 +29,10 @@ LATE_AFTER_S = 3600
 _SAMPLED = (SERIES, "feature_name")
 
 
+def is_late(late_after_s: int) -> str:
+    return f"unix_micros(received_at) - unix_micros(sampled_at) > {micros(late_after_s)}"
+
+
 def _revised(stored: DataFrame, samples: DataFrame, rules: DataFrame, restart_micros: int) -> DataFrame:
     """The ``stored`` alerts, with everything from the restart onwards derived from ``samples``."""
     restart = f"timestamp_micros({restart_micros})"
@@ -48,13 +52,12 @@ def evaluate_batch(warehouse: Warehouse, batch: DataFrame, rules: DataFrame, now
     """Store a batch of samples, the late ones apart, and bring the alert table up to date."""
     history, table = warehouse[catalog.PUNCTUAL_SAMPLES], warehouse[catalog.ALERTS]
     samples = materialize(batch.distinct())
-    is_late = f"unix_micros(received_at) - unix_micros(sampled_at) > {micros(late_after_s)}"
-    punctual = samples.where(f"NOT {is_late}")
+    punctual = samples.where(f"NOT {is_late(late_after_s)}")
     concurrently(
         warehouse.spark,
         [
             lambda: history.insert_new(punctual),
-            lambda: warehouse[catalog.LATE_SAMPLES].insert_new(samples.where(is_late)),
+            lambda: warehouse[catalog.LATE_SAMPLES].insert_new(samples.where(is_late(late_after_s))),
         ],
     )
 
