@@ -7,6 +7,7 @@ large one. Each shard is packed into an R-tree, every block of anchors searches
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +27,7 @@ PERCENT_WINDOW = (50, 95)
 BLOCK_COMPONENTS = 1 << 22
 
 _QUERIES_AT_ONCE = 2048
+_COMMON_LABEL_SHARE = 1 / 16
 _FEWEST_SHARD_ROWS = 4096
 
 
@@ -35,6 +37,14 @@ def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
     return matrix
 
 
+def _window_rows(windows: pa.ChunkedArray) -> np.ndarray:
+    """The tags, the lows and the highs, each with a row per anchor that is padded with empty windows."""
+    counts = pc.list_value_length(windows).to_numpy()
+    padded = np.tile(np.array([0, HIGHEST, LOWEST])[:, None, None], (len(counts), counts.max()))
+    padded[:, np.arange(counts.max()) < counts[:, None]] = windows.combine_chunks().flatten().flatten()
+    return padded
+
+
 @dataclass(frozen=True)
 class _Search:
     """For each of an anchor's score ``windows``, the ``k`` best other rows with its label, or else with another."""
@@ -43,26 +53,31 @@ class _Search:
     same_label: bool
 
     def in_shard(self, rows: pa.Table, anchors: pa.Table) -> pa.Table:
-        found = [np.zeros((0, 4), np.int64)]
-        if len(rows) and len(anchors):
-            rows = rows.sort_by("id")
-            width = max(pc.max(pc.list_value_length(table["vector"])).as_py() for table in (rows, anchors))
-            tree, vectors = PackedTree(_matrix(rows["vector"], width)), _matrix(anchors["vector"], width)
-            ids, anchor_ids, names = rows["id"].to_numpy(), anchors["id"].to_numpy(), rows["label"].unique()
-            labels, wanted = (pc.index_in(table["label"], names).fill_null(-1).to_numpy() for table in (rows, anchors))
-            windows = anchors["windows"].combine_chunks()
-            queries = np.column_stack([windows.value_parent_indices(), *windows.flatten().flatten()])
-
-            for part in np.split(queries, range(_QUERIES_AT_ONCE, len(queries), _QUERIES_AT_ONCE)):
-                anchor, tags, lowest, highest = part.T
-
-                def admits(query: np.ndarray, row: np.ndarray) -> np.ndarray:
-                    fits = (labels[row] == wanted[anchor[query]]) == self.same_label
-                    return fits & (ids[row] != anchor_ids[anchor[query]])
-
-                query, row, scores = tree.search(vectors[anchor], lowest, highest, self.k, admits)
-                found.append(np.column_stack([anchor_ids[anchor[query]], tags[query], ids[row], scores]))
-        return pa.table(list(np.concatenate(found).T), ["anchor_id", "tag", "id", "score"])
+        found = self._matches(rows.sort_by("id"), anchors.sort_by("label")) if len(rows) and len(anchors) else ()
+        columns = np.concatenate([np.zeros((0, 4), np.int64), *found]).T
+        return pa.table(list(columns), ["anchor_id", "tag", "id", "score"])
+
+    def _matches(self, rows: pa.Table, anchors: pa.Table) -> Iterator[np.ndarray]:
+        width = max(pc.max(pc.list_value_length(table["vector"])).as_py() for table in (rows, anchors))
+        ids, anchor_ids, names = rows["id"].to_numpy(), anchors["id"].to_numpy(), rows["label"].unique().sort()
+        labels, wanted = (pc.index_in(table["label"], names).fill_null(-1).to_numpy() for table in (rows, anchors))
+        # Skipping a rare label saves nothing, so for negatives those share a group, and their boxes stay tight.
+        is_apart = self.same_label | (np.bincount(labels)[labels] >= len(labels) * _COMMON_LABEL_SHARE)
+        tree = PackedTree(_matrix(rows["vector"], width), np.where(is_apart, labels, len(names)))
+        vectors, (tags, lowest, highest) = _matrix(anchors["vector"], width), _window_rows(anchors["windows"])
+
+        for part in np.split(np.arange(len(anchors)), range(_QUERIES_AT_ONCE, len(anchors), _QUERIES_AT_ONCE)):
+            own_label, own_id = wanted[part], anchor_ids[part]
+
+            def admits(query: np.ndarray, row: np.ndarray) -> np.ndarray:
+                return ((labels[row] == own_label[query]) == self.same_label) & (ids[row] != own_id[query])
+
+            def admits_groups(query: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+                own = own_label[query]
+                return (first <= own) & (own <= last) if self.same_label else (first != own) | (last != own)
+
+            window, row, scores = tree.search(vectors[part], lowest[part], highest[part], self.k, admits, admits_groups)
+            yield np.column_stack([own_id[window // tags.shape[1]], tags[part].ravel()[window], ids[row], scores])
 
     def in_all(self, rows: DataFrame, anchors: DataFrame, shards: int, blocks: int) -> DataFrame:
         """The ``id``, ``score`` and ``rank`` of the best rows for each ``anchor_id`` and window's ``tag``."""

@@ -1,12 +1,12 @@
 """An R-tree of integer vectors, packed by sort-tile-recursive (Leutenegger et al. 1997) and searched best first.
 
 A box bounds every coordinate of its vectors, and so their inner products with any query. The search is exact.
+The first slabs are cut by the vectors' group, so a box also bounds the groups, which prunes in any dimension.
 """
 
 from __future__ import annotations
 
 import heapq
-import math
 from collections.abc import Callable
 
 import numpy as np
@@ -16,86 +16,136 @@ FAN_OUT = 8
 LOWEST, HIGHEST = -(2**62), 2**62
 
 Admits = Callable[[np.ndarray, np.ndarray], np.ndarray]
+AdmitsGroups = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
+
+def _exact_type(queries: np.ndarray, largest: int) -> type:
+    """The fastest type that holds every partial sum of the queries' products with components up to ``largest``."""
+    reach = int(np.abs(queries).sum(axis=1).max(initial=1)) * max(largest, 1)
+    return np.float32 if reach < 2**24 else np.float64 if reach < 2**53 else object
 
 
 def inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Those of all rows with all rows, held between ``LOWEST`` and ``HIGHEST``. Doubles serve while they are exact."""
-    if int(np.abs(left).max(initial=0)) * int(np.abs(right).max(initial=0)) * left.shape[1] < 2**53:
-        return (left.astype(float) @ right.astype(float).T).astype(np.int64)
-    return np.clip(left.astype(object) @ right.astype(object).T, LOWEST, HIGHEST).astype(np.int64)
+    """Those of all rows with all rows, in the type of ``left``, held between ``LOWEST`` and ``HIGHEST``."""
+    products = left @ right.astype(left.dtype).T
+    return (np.clip(products, LOWEST, HIGHEST) if left.dtype == object else products).astype(np.int64)
+
 
+def _group_slabs(ordered_groups: np.ndarray, capacity: int) -> np.ndarray:
+    """Where each point's slab starts. A slab is the full pages of one group, or one page in which groups meet."""
+    page_starts = np.arange(0, len(ordered_groups), capacity)
+    firsts, lasts = ordered_groups[page_starts], np.maximum.reduceat(ordered_groups, page_starts)
+    continues = np.append(False, firsts[:-1] == lasts[1:])
+    return np.maximum.accumulate(np.where(continues, 0, page_starts)).repeat(capacity)[: len(ordered_groups)]
 
-def _tiles(points: np.ndarray, capacity: int) -> list[np.ndarray]:
-    """Full groups of neighbouring points: cut into slabs along one axis after the other, the widest first."""
-    order, places, slab_start = np.arange(len(points)), np.arange(len(points)), np.zeros(len(points), np.int64)
-    pages = math.ceil(len(points) / capacity)
+
+def _tiles(points: np.ndarray, groups: np.ndarray, capacity: int) -> list[np.ndarray]:
+    """Full pages of neighbouring points: cut by group, then along one axis after the other, the widest first."""
+    order, places = np.argsort(groups, kind="stable"), np.arange(len(points))
+    slab_start = _group_slabs(groups[order], capacity)
+    pages = np.ceil(np.bincount(slab_start)[slab_start] / capacity)
     for used, axis in enumerate(np.argsort(-points.var(axis=0))):
-        if pages == 1:
+        if pages.max() == 1:
             break
         order = order[np.lexsort((points[order, axis], slab_start))]
-        pages = math.ceil(pages / math.ceil(pages ** (1 / (points.shape[1] - used))))
+        pages = np.ceil(pages / np.ceil(pages ** (1 / (points.shape[1] - used)))).astype(np.int64)
         slab_start += (places - slab_start) // (pages * capacity) * (pages * capacity)
     return np.split(order, range(capacity, len(points), capacity))
 
 
 class _Best:
-    """The ``k`` best vectors so far for every query. ``floor`` is the least score that can still enter."""
+    """The ``k`` best vectors so far for every window. ``floor`` is the least score that can still enter."""
 
     def __init__(self, lowest: np.ndarray, k: int):
         self.floor = lowest.copy()
         self.scores, self.vectors = np.full((len(lowest), k), LOWEST - 1), np.full((len(lowest), k), -1)
 
-    def offer(self, queries: np.ndarray, vectors: np.ndarray, scores: np.ndarray) -> None:
-        beats = (scores > self.scores[queries, -1]) | (vectors < self.vectors[queries, -1])
-        touched, k = np.unique(queries[beats]), self.scores.shape[1]
-        queries = np.append(queries[beats], touched.repeat(k))
+    def offer(self, windows: np.ndarray, vectors: np.ndarray, scores: np.ndarray) -> None:
+        beats = (scores > self.scores[windows, -1]) | (vectors < self.vectors[windows, -1])
+        touched, k = np.unique(windows[beats]), self.scores.shape[1]
+        windows = np.append(windows[beats], touched.repeat(k))
         vectors = np.append(vectors[beats], self.vectors[touched])
         scores = np.append(scores[beats], self.scores[touched])
-        order = np.lexsort((vectors, -scores, queries))
-        kept = order[np.searchsorted(queries[order], touched)[:, None] + np.arange(k)]
+        order = np.lexsort((vectors, -scores, windows))
+        kept = order[np.searchsorted(windows[order], touched)[:, None] + np.arange(k)]
         self.vectors[touched], self.scores[touched] = vectors[kept], scores[kept]
         self.floor[touched] = np.maximum(self.floor[touched], self.scores[touched, -1])
 
 
 class PackedTree:
-    """Level 0 holds the leaves. Each level has its nodes' members, and the low and high corners of their boxes."""
-
-    def __init__(self, vectors: np.ndarray, leaf_vectors: int = LEAF_VECTORS, fan_out: int = FAN_OUT):
+    """Level 0 holds the leaves. Each level has its nodes' members, and the low and high corners of their boxes.
+
+    A corner's first coordinate is the group.
+    """
+
+    def __init__(
+        self,
+        vectors: np.ndarray,
+        groups: np.ndarray | None = None,
+        leaf_vectors: int = LEAF_VECTORS,
+        fan_out: int = FAN_OUT,
+    ):
         self._vectors, self._members, self._corners = vectors, [], []
-        lows = highs = vectors
+        lows = highs = np.column_stack([np.zeros(len(vectors), np.int64) if groups is None else groups, vectors])
         while not self._members or len(lows) > 1:
-            tiles = _tiles(lows + highs, fan_out if self._members else leaf_vectors)
+            centres = lows + highs
+            tiles = _tiles(centres[:, 1:], centres[:, 0], fan_out if self._members else leaf_vectors)
             lows = np.array([lows[tile].min(axis=0) for tile in tiles])
             highs = np.array([highs[tile].max(axis=0) for tile in tiles])
             self._members.append(tiles)
             self._corners.append((lows, highs))
+        self._largest = int(np.abs([lows[0, 1:], highs[0, 1:]]).max(initial=0))
 
     def search(
-        self, queries: np.ndarray, lowest: np.ndarray, highest: np.ndarray, k: int, admits: Admits
+        self,
+        queries: np.ndarray,
+        lowest: np.ndarray,
+        highest: np.ndarray,
+        k: int,
+        admits: Admits,
+        admits_groups: AdmitsGroups | None = None,
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Query, vector and score of each query's ``k`` highest inner products from ``lowest`` through ``highest``.
+        """Window, vector and score of the ``k`` highest inner products in each window from ``lowest`` to ``highest``.
 
-        ``admits`` says which pairs of query and vector count, and the earlier vector wins a tie. All queries share one
-        queue: an entry is a box and the queries that it may still serve, and the highest bound goes first.
+        A query has one window or a row of them, which share its products; windows are numbered row by row. ``admits``
+        says which pairs of query and vector count, and ``admits_groups`` whether any in a range of groups may. The
+        earlier vector wins a tie. All queries share one queue: an entry is a box and the queries that it may still
+        serve, and the highest bound goes first.
         """
-        best, signed = _Best(lowest, k), np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)])
-        queue = [(0, len(self._members) - 1, 0, np.arange(len(queries)), highest)]
+        best, tops = _Best(lowest.ravel(), k), highest.reshape(len(queries), -1)
+        floors = best.floor.reshape(tops.shape)
+        floors[floors > tops] = HIGHEST + 1
+        least, most = floors.min(axis=1), tops.max(axis=1)
+        queries = queries.astype(_exact_type(queries, self._largest))
+        signed = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)])
+
+        def scan_leaf(asking: np.ndarray, members: np.ndarray) -> None:
+            products = inner_products(queries[asking], self._vectors[members])
+            inside = np.flatnonzero((products >= least[asking, None]) & (products <= most[asking, None]))
+            query, scores = asking[inside // len(members)], products.ravel()[inside, None]
+            hit, place = np.nonzero((scores >= floors[query]) & (scores <= tops[query]))
+            query, vector = query[hit], members[inside[hit] % len(members)]
+            if (wanted := np.flatnonzero(admits(query, vector))).size:
+                query = query[wanted]
+                best.offer(query * tops.shape[1] + place[wanted], vector[wanted], scores[hit[wanted], 0])
+                least[query] = floors[query].min(axis=1)
+
+        queue = [(0, len(self._members) - 1, 0, np.arange(len(queries)), most)]
         while queue:
             _, level, node, asking, ceilings = heapq.heappop(queue)
-            asking, members = asking[ceilings >= best.floor[asking]], self._members[level][node]
+            asking, members = asking[ceilings >= least[asking]], self._members[level][node]
             if not asking.size:
                 continue
-            floors, tops = best.floor[asking, None], highest[asking, None]
             if level == 0:
-                scores = inner_products(queries[asking], self._vectors[members])
-                rows, columns = np.nonzero((scores >= floors) & (scores <= tops))
-                wanted = admits(asking[rows], members[columns])
-                rows, columns = rows[wanted], columns[wanted]
-                best.offer(asking[rows], members[columns], scores[rows, columns])
+                scan_leaf(asking, members)
                 continue
             lows, highs = (corners[members] for corners in self._corners[level - 1])
-            upper, lower = np.hsplit(inner_products(signed[asking], np.block([[highs, lows], [lows, highs]])), 2)
-            for child, bounds, useful in zip(members.tolist(), upper.T, ((upper >= floors) & (lower <= tops)).T):
+            corners = np.block([[highs[:, 1:], lows[:, 1:]], [lows[:, 1:], highs[:, 1:]]])
+            upper, lower = np.hsplit(inner_products(signed[asking], corners), 2)
+            promising = (upper >= least[asking, None]) & (lower <= most[asking, None])
+            if admits_groups:
+                promising &= admits_groups(asking[:, None], lows[:, 0], highs[:, 0])
+            for child, bounds, useful in zip(members.tolist(), upper.T, promising.T):
                 if useful.any():
                     heapq.heappush(queue, (-bounds[useful].max(), level - 1, child, asking[useful], bounds[useful]))
         found = best.vectors >= 0
