@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.texts import ODD_TEXTS, by_id, documents, prose
-from tests.support import frame, tuples
+from tests.support import assert_same_rows, duckdb_over, frame, tuples
 from tidecast.llm import queries
 from tidecast.llm.anchors import Anchoring
 from tidecast.llm.repeated_spans import find_repeated_spans, remove_repeated_spans
@@ -117,3 +117,9 @@ def test_report_equals_a_search_of_all_windows(spark, data_dir, corpus):
         for row in by_hand(corpus)
     ]
     assert tuples(queries.repeated_passages(spark, data_dir)) == expected
+
+
+def test_report_equals_its_sql(spark, data_dir):
+    expected = duckdb_over(data_dir).sql(queries.REPEATED_PASSAGES_SQL).to_arrow_table()
+    assert any(expected["n_removed"].to_pylist())
+    assert_same_rows(queries.repeated_passages(spark, data_dir), expected)

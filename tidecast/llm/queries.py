@@ -36,6 +36,29 @@ URL_RULES = (
     ("org", "/fr/", ALLOW),
 )
 
+# ``repeated_passages`` for DuckDB, by spelling out every window. Bytes are pairs of hex digits.
+REPEATED_PASSAGES_SQL = """
+WITH texts AS (SELECT doc_id, hex(encode(coalesce(text, ''))) AS digits, length(digits) // 2 AS n_bytes FROM documents),
+bytes AS (
+    SELECT doc_id, n_bytes, unnest(range(n_bytes)) AS place, unnest(regexp_extract_all(digits, '..')) AS byte FROM texts
+),
+windows AS (
+    SELECT *, string_agg(byte, '') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING) AS passage
+    FROM bytes
+),
+judged AS (
+    SELECT doc_id, place, byte, place + 50 <= n_bytes AND min(doc_id) OVER (PARTITION BY passage) < doc_id AS repeated
+    FROM windows
+),
+covered AS (SELECT *, max(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS gone FROM judged),
+marked AS (SELECT *, gone AND NOT lag(gone, 1, false) OVER (PARTITION BY doc_id ORDER BY place) AS opens FROM covered)
+SELECT doc_id, n_bytes, count(*) FILTER (gone) AS n_removed, count(*) FILTER (opens) AS n_spans,
+    sha256(unhex(coalesce(string_agg(byte, '' ORDER BY place) FILTER (NOT gone), ''))) AS kept_sha256
+FROM texts LEFT JOIN marked USING (doc_id)
+GROUP BY doc_id, n_bytes
+"""
+
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
