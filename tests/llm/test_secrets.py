@@ -3,11 +3,11 @@
 import hashlib
 import random
 import re
+from importlib.util import find_spec
 from pathlib import Path
 from statistics import NormalDist
 
 import numpy as np
-import pyspark
 import pytest
 
 from tests.llm.texts import ODD_TEXTS, by_id, documents
@@ -95,8 +95,9 @@ def test_keys_in_paths_are_found_as_often_as_bare_ones(spark):
     assert min(in_paths) >= bare > 0.95
 
 
-def test_errors_in_source_code_stay_within_the_rate(spark):
-    files = sorted(Path(pyspark.__file__).parent.glob("ml*/*.py"))
+@pytest.mark.parametrize("package, pattern", [("pyspark", "ml*/*.py"), ("pandas", "io/**/*.py"), ("xml", "**/*.py")])
+def test_errors_in_source_code_stay_within_the_rate(spark, package, pattern):
+    files = sorted(Path(find_spec(package).origin).parent.glob(pattern))
     keys = random_tokens("base62", 24, 10) + random_tokens("base64url", 40, 10)
     texts = [file.read_text() for file in files]
     texts[: len(keys)] = [f"connect('{key}')\n{text}" for key, text in zip(keys, texts)]
