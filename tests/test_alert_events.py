@@ -42,6 +42,7 @@ def open_tracks(warehouse):
 
 def test_log_equals_a_replay_despite_stops_on_either_side_of_the_horizon(spark, arrive, warehouse, monkeypatch):
     samples, log, publish = by_hand.random_samples(4, count=60), warehouse[catalog.ALERT_EVENTS], Folder.publish_text
+    rules = frame(spark, "alert_rules", by_hand.RULES)
     for first, last, horizon_moves in ((0, 15_000, False), (15_000, 500_000, True)):
 
         def stop_at_horizon(folder, file, text, horizon_moves=horizon_moves):
@@ -54,10 +55,10 @@ def test_log_equals_a_replay_despite_stops_on_either_side_of_the_horizon(spark,
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
             patch.setattr(Folder, "publish_text", stop_at_horizon)
             arrive([row for row in samples if at(first) < row[5] <= at(last)], by_hand.RULES)
+        settle(warehouse, rules, at(last - 3600))
         arrive([], by_hand.RULES)
-    settle(warehouse, frame(spark, "alert_rules", by_hand.RULES), at(500_000))
 
-    for now in (at(9000), at(30_000), at(500_000)):
+    for now in (at(9000), at(30_000), at(400_000)):
         assert Counter(tuples(from_changes(log.read(), now))) == alerts_by_hand(samples, by_hand.RULES, now)
     assert log.read().count() == log.read().select(*log.spec.keys).distinct().count()
     late = {row[:4] for row in samples if (row[5] - row[3]).total_seconds() > 3600}

@@ -48,6 +48,7 @@ def test_jobs_build_on_each_other(spark, run, warehouse, tmp_path, capsys):
                 catalog.POLL_SNAPSHOTS,
                 catalog.SETTLED_BARS,
                 catalog.ALERTS,
+                catalog.ALERT_EVENTS,
             ),
             strict=True,
         ),

@@ -25,6 +25,7 @@ from tidecast.operators.alerts import TRACK
 from tidecast.schemas import SERIES, ddl
 from tidecast.session import concurrently, materialize, shuffle_partitions
 from tidecast.sources import catalog
+from tidecast.sources.filesystem import Folder
 from tidecast.sources.table import Warehouse
 from tidecast.streaming import runner
 from tidecast.streaming.alerts import LATE_AFTER_S, is_late
@@ -84,10 +85,6 @@ def _edge_folder(warehouse: Warehouse) -> str:
     return f"{warehouse.path}/slot_edges"
 
 
-def _horizon(warehouse: Warehouse) -> int:
-    return warehouse[catalog.ALERT_HORIZON].read().selectExpr("max(unix_micros(settled_before))").first()[0] or 0
-
-
 def _hour(moment: int) -> str:
     return f"{_EPOCH + timedelta(microseconds=moment):%Y-%m-%d %H}"
 
@@ -116,10 +113,26 @@ def _seal(warehouse: Warehouse, rules: DataFrame, start: int, horizon: int) -> N
     marks.replace_partitions(marks.partitions(), tick.selectExpr("timestamp_micros(horizon) AS settled_before"))
 
 
-def _advance(warehouse: Warehouse, rules: DataFrame, horizon: int, state_partitions: int | None) -> None:
+def _periods(warehouse: Warehouse) -> Folder:
+    """Each period's end, filed under its start before anything is written, so that a retry gives the same edges."""
+    return Folder(warehouse.spark, f"{warehouse.path}/slot_periods")
+
+
+def _finish_period(warehouse: Warehouse, rules: DataFrame) -> int:
+    """Seal the period that is under way, if there is one. Returns the horizon, before which all is settled."""
+    (start,) = warehouse[catalog.ALERT_HORIZON].read().selectExpr("nvl(max(unix_micros(settled_before)), 0)").first()
+    if not _periods(warehouse).has(str(start)):
+        return start
+    horizon = int(_periods(warehouse).read_text(str(start)))
+    _seal(warehouse, rules, start, horizon)
+    return horizon
+
+
+def _advance(warehouse: Warehouse, rules: DataFrame, start: int, horizon: int, state_partitions: int | None) -> None:
     """Complete the log before ``horizon``. The keyed stream runs between writes, so it never sees half a period."""
-    start, horizon = _horizon(warehouse), horizon - horizon % _MICROS_PER_MILLI
+    horizon -= horizon % _MICROS_PER_MILLI
     if horizon > start:
+        _periods(warehouse).publish_text(str(start), str(horizon))
         _seal(warehouse, rules, start, horizon)
     elif not start:
         return
@@ -140,7 +153,8 @@ def _advance(warehouse: Warehouse, rules: DataFrame, horizon: int, state_partiti
 
 def settle(warehouse: Warehouse, rules: DataFrame, through: datetime, state_partitions: int | None = None) -> None:
     """Complete the log ``through`` an instant for which no more samples are expected, as at the end of a replay."""
-    _advance(warehouse, rules, (through - _EPOCH) // timedelta(microseconds=1) + _MICROS_PER_MILLI, state_partitions)
+    horizon = (through - _EPOCH) // timedelta(microseconds=1) + _MICROS_PER_MILLI
+    _advance(warehouse, rules, _finish_period(warehouse, rules), horizon, state_partitions)
 
 
 def follow_alert_events(
@@ -159,8 +173,8 @@ def follow_alert_events(
     history, late = warehouse[catalog.PUNCTUAL_SAMPLES], warehouse[catalog.LATE_SAMPLES]
 
     def store(batch: DataFrame) -> None:
-        arrived, delayed = materialize(batch.distinct()), is_late(late_after_s)
-        overtaken = f"NOT {delayed} AND unix_micros(sampled_at) < {_horizon(warehouse)}"
+        start, arrived, delayed = _finish_period(warehouse, rules), materialize(batch.distinct()), is_late(late_after_s)
+        overtaken = f"NOT {delayed} AND unix_micros(sampled_at) < {start}"
         newest, n_overtaken = arrived.selectExpr("max(unix_micros(received_at))", f"count_if({overtaken})").first()
         set_apart = arrived.where(delayed)
         if n_overtaken:
@@ -169,6 +183,6 @@ def follow_alert_events(
             set_apart = set_apart.union(join_on(behind, known, history.spec.keys, "anti"))
         punctual = arrived.where(f"NOT ({delayed} OR {overtaken})")
         concurrently(warehouse.spark, [lambda: history.insert_new(punctual), lambda: late.insert_new(set_apart)])
-        _advance(warehouse, rules, (newest or 0) - late_after_s * MICROS_PER_SECOND, state_partitions)
+        _advance(warehouse, rules, start, (newest or 0) - late_after_s * MICROS_PER_SECOND, state_partitions)
 
     return runner.start(warehouse, catalog.ALERT_EVENTS.name, samples, store, every)
