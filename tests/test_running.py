@@ -2,6 +2,7 @@
 
 import random
 from itertools import groupby
+from unittest import mock
 
 import pytest
 
@@ -58,3 +59,18 @@ def test_stretches_cross_blocks(spark, width, superseding):
             expected.append((key, since, until, start))
     blocked = frame(spark, "k int, since bigint, until bigint", spans).selectExpr("*", f"since div {width} AS block")
     assert tuples(label_stretches(blocked, ["k"], superseding).drop("block")) == sorted(expected)
+
+
+def test_more_rows_take_more_tasks_than_the_session_would_give(spark, configure):
+    configure("spark.sql.shuffle.partitions", "2")
+    configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    settings = spark.conf.getAll
+    count = 4000 * spark.sparkContext.defaultParallelism
+    rows = spark.range(count).selectExpr("'hot' AS k", f"{count} - id AS t", "1 AS x")
+    with mock.patch("tidecast.session._SMALL_TASK_BYTES", 8192, create=True):
+        blocked = with_range_blocks(rows, ["k"], ["t"])
+    assert blocked.rdd.getNumPartitions() > 2 * spark.sparkContext.defaultParallelism
+    assert spark.conf.getAll == settings
+    summed = add_running(blocked, ["k"], ["t"], {"total": ("sum", "x")}, keep_tasks=True)
+    assert summed.rdd.getNumPartitions() == blocked.rdd.getNumPartitions()
+    assert summed.where("total = t").count() == count

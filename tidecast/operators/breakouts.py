@@ -42,7 +42,7 @@ def find_breakouts(readings: DataFrame, prices: DataFrame) -> DataFrame:
 
     run = ["horizon", "side", "period_start", "limit_price", "n_kept"]
     stacked = f"stack({len(cases)}, {', '.join(cases)}) AS ({', '.join(run)}, broken)"
-    broken = add_running(limited, [SERIES], _ORDER, counts).selectExpr("*", stacked).where("broken")
+    broken = add_running(limited, [SERIES], _ORDER, counts, keep_tasks=True).selectExpr("*", stacked).where("broken")
     summary = {
         "first_file": "min(struct(local_time, file_name)).file_name",
         "first_time": "min(local_time)",

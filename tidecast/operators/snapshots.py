@@ -202,4 +202,5 @@ def fill_readings(readings: DataFrame, columns: Sequence[str] = SNAPSHOT_MEASURE
     """Carry the last known readings over failed polls. A long series is filled by many tasks, in equal shares."""
     order = ["local_time", "file_name"]
     blocks = with_range_blocks(readings, [SERIES], order)
-    return add_running(blocks, [SERIES], order, {name: ("last", name) for name in columns}).drop("block")
+    carried = {name: ("last", name) for name in columns}
+    return add_running(blocks, [SERIES], order, carried, keep_tasks=True).drop("block")
